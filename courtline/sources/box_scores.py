@@ -35,7 +35,7 @@ _COLUMNS = {
 }
 RESULT_SETS = ("player", "team")
 
-_ENVELOPE = "body struct<resultSets: array<string>>, closed boolean"
+_ENVELOPE = "body array<struct<resultSets: array<string>>>, closed boolean"
 _RESULT_SET = "headers array<string>, rowSet array<string>"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 _NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\z"
@@ -45,16 +45,16 @@ def open_responses(responses: DataFrame) -> DataFrame:
     """Add ``result_sets``, the JSON text of each set, and the ``reason`` why a response is unusable.
 
     Spark's parser stops at the end of the first value and keeps what it could read of a broken
-    one. Each payload is therefore parsed inside an envelope whose last field is reached only if
-    the payload is exactly one whole value.
+    one. Each payload is therefore parsed as a list inside an envelope: it is one whole value if
+    the list has one entry and the parser gets to the field behind it.
     """
-    wrapped = F.concat(F.lit('{"body":'), "payload", F.lit(',"closed":true}'))
+    wrapped = F.concat(F.lit('{"body":['), "payload", F.lit('],"closed":true}'))
     opened = responses.withColumn("envelope", F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
-    result_sets = F.col("envelope.body.resultSets")
+    result_sets = F.get("envelope.body", 0)["resultSets"]
     reason = first_problem(
         http_status=~F.col("http_status").eqNullSafe(200),
         no_payload=F.col("payload").isNull(),
-        broken_json=F.col("envelope.closed").isNull(),
+        broken_json=F.col("envelope.closed").isNull() | (F.array_size("envelope.body") != 1),
         result_sets=F.coalesce(F.array_size(result_sets), F.lit(0)) < len(RESULT_SETS),
     )
     return opened.select(*responses.columns, result_sets.alias("result_sets"), reason.alias("reason"))

@@ -51,6 +51,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_league(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "messy_dir"])
+def league_dir(request) -> str:
+    """The realistic league and the messy one in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the paths of huge ones: series are sliced and joins shuffle."""

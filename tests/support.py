@@ -44,9 +44,15 @@ def expected_frame(data_dir: str, name: str) -> pd.DataFrame:
     return run_duckdb(data_dir, expected_sql(name)).to_pandas()
 
 
-def as_tuples(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:
+def expected_records(data_dir: str, name: str) -> list[dict]:
+    return run_duckdb(data_dir, expected_sql(name)).to_pylist()
+
+
+def as_tuples(rows: DataFrame | pd.DataFrame | pa.Table | Iterable) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
+    if isinstance(rows, pd.DataFrame):
+        rows = pa.Table.from_pandas(rows, preserve_index=False)
     if isinstance(rows, pa.Table):
         rows = zip(*(column.to_pylist() for column in rows.columns))
     return [tuple(row) for row in rows]
