@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from courtline.functions.ratios import from_hundredths
 from courtline.sources.schemas import MINUTES, SHARE
 
 # The patterns end in \z because $ would also accept a trailing line break.
@@ -35,8 +36,7 @@ def decimal_minutes(mins: Column) -> Column:
     """Convert a clock or plain number to minutes at two places, halves up; anything else is null."""
     whole = F.substring_index(mins, ":", 1).try_cast("int")
     seconds = F.substring_index(mins, ":", -1).try_cast("int")
-    hundredths = whole * 100 + F.floor((seconds * 100 + 30) / 60)
-    clock = hundredths.cast("decimal(6,0)") * F.lit("0.01").cast("decimal(2,2)")
+    clock = from_hundredths(whole * 100 + F.floor((seconds * 100 + 30) / 60))
     return F.when(mins.rlike(_CLOCK_MINUTES), clock.cast(MINUTES)).when(
         mins.rlike(_PLAIN_MINUTES), mins.try_cast(MINUTES)
     )

@@ -8,6 +8,7 @@ ranking are decided on integers, and a float is made only for display.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,15 @@ def whole_quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def to_hundredths(minutes: Column) -> Column:
+    """Turn minutes at two places into a whole number, which is exact and cheap to add and divide."""
+    return (minutes * 100).cast("long")
+
+
+def from_hundredths(hundredths: Column) -> Column:
+    return (hundredths.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
+
+
 @dataclass(frozen=True, eq=False)
 class Ratio:
     """A fraction with a positive denominator. Both parts are null where it is undefined."""

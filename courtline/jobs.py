@@ -3,6 +3,7 @@
 from courtline.ingest.averages import player_season_averages, refresh_season_averages
 from courtline.ingest.games import backfill_players, load_games, load_player_stats, load_team_stats
 from courtline.ingest.publishing import publish_season_folders
+from courtline.ingest.recovery import recover_box_scores
 from courtline.ingest.repairs import apply_stat_corrections, remove_reloaded_stats
 from courtline.ingest.rosters import load_rosters, upsert_rosters
 from courtline.ingest.teams import load_teams
@@ -63,6 +64,7 @@ __all__ = [
     "load_player_stats",
     "load_team_stats",
     "backfill_players",
+    "recover_box_scores",
     "remove_reloaded_stats",
     "apply_stat_corrections",
     "player_season_averages",

@@ -34,12 +34,12 @@ def unfitted_rules(test_rows: DataFrame) -> DataFrame:
     """
     rules = {"always_under": F.lit(0.0), "cold_goes_over": F.round(-F.col("hot_cold_diff"), 9)}
     scored = test_rows.withColumns(rules).unpivot(LABEL, list(rules), "rule_name", "rule_score")
-    return evaluate(scored, ["rule_name"], "rule_score", threshold=0.0).drop("test_rows")
+    return evaluate(scored, "rule_name", "rule_score", threshold=0.0).drop("test_rows")
 
 
 def calibration(scored: DataFrame, groups: int = 10) -> DataFrame:
     """Cut the rows into equal groups by rising probability, and compare promise with outcome."""
-    by_probability = Series(key=(), order=("probability", "stat_id"), sample_on=("stat_id",))
+    by_probability = Series(order=("probability", "stat_id"), sample_on=("stat_id",))
     ranked = scan(scored, by_probability, running={"place": F.lit(1)}, totals={"rows": F.lit(1)})
     decile = whole_quotient((F.col("place") - 1) * groups, F.col("rows")).cast("int") + 1
     return ranked.groupBy(decile.alias("decile")).agg(

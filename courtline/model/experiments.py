@@ -37,7 +37,7 @@ _DEFENSE_SCHEMA = schema(
 def _compare(candidates: Sequence[DataFrame], by: str, facts: DataFrame) -> DataFrame:
     """Evaluate several sets of scored rows at once, and add each one's row of ``facts``."""
     scored = reduce(DataFrame.unionByName, candidates)
-    return evaluate(scored, [by], log_loss=log_loss(F.col("margin"))).join(facts, by)
+    return evaluate(scored, by, log_loss=log_loss(F.col("margin"))).join(facts, by)
 
 
 def quarterly_backtest(period: Period, min_train_rows: int = 100) -> DataFrame:

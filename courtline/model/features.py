@@ -110,8 +110,8 @@ def label_shares(appearances: DataFrame) -> DataFrame:
 
 def export_history(appearances: DataFrame, outputs: Outputs) -> None:
     """Write the ``extract`` CSV in order. Sorting on all four columns spreads a hot player over files."""
-    extract = appearances.select(*EXTRACT_SCHEMA.names).orderBy(*PLAYER_GAMES.sort_columns)
-    log.info("Exported %d appearances.", write_csv(extract, outputs["extract"]))
+    exported = write_csv(appearances.select(*EXTRACT_SCHEMA.names), outputs["extract"], PLAYER_GAMES.sort_columns)
+    log.info("Exported %d appearances.", exported)
 
 
 def read_extract(outputs: Outputs) -> DataFrame:

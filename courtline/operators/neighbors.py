@@ -25,6 +25,7 @@ MAX_CELL_POINTS = 262_144
 _MAX_DEPTH = 16
 _SAMPLES_PER_CELL = 32
 _LEAF_POINTS = 64
+_SEEKERS_AT_ONCE = 32_768
 _PAIRS = "id long, neighbor_id long, distance double"
 
 
@@ -98,6 +99,10 @@ class _Cell:
 
     def nearest(self, ids: np.ndarray, points: np.ndarray, reach: np.ndarray, count: int) -> pd.DataFrame:
         """Find for each point its ``count`` nearest residents within its reach, ties to the lower id."""
+        chunks = (slice(start, start + _SEEKERS_AT_ONCE) for start in range(0, len(ids), _SEEKERS_AT_ONCE))
+        return pd.concat([self._nearest(ids[chunk], points[chunk], reach[chunk], count) for chunk in chunks])
+
+    def _nearest(self, ids: np.ndarray, points: np.ndarray, reach: np.ndarray, count: int) -> pd.DataFrame:
         found = [(ids[:0], ids[:0], reach[:0])]
         for seekers, members, distances in self._distances(ids, points, *self.leaves.within_reach(points, reach)):
             row, column = np.nonzero(distances <= reach[seekers, None])
@@ -112,8 +117,10 @@ def _plan_cells(points: DataFrame, total: int) -> Halving:
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = max(total / MAX_CELL_POINTS, min(total / MIN_CELL_POINTS, tasks), 1)
     depth = min(math.ceil(math.log2(wanted)), _MAX_DEPTH)
+    if depth == 0:
+        return Halving(np.empty(0), 0)
     sample = points.where(F.xxhash64("id") % max(1, total // (_SAMPLES_PER_CELL << depth)) == 0)
-    return Halving(np.array(sample.select("point").toArrow()["point"].to_pylist() if depth else []), depth)
+    return Halving(np.stack(sample.select("point").toArrow()["point"].to_numpy()), depth)
 
 
 def _search(points: DataFrame, total: int, count: int) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    others = F.struct(*[name for name in rows.columns if name not in key])
+    """Pick column by column: unlike a struct of the row, numbers can be aggregated without a sort."""
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    return rows.groupBy(*key).agg(pick(others, rank).alias("_picked")).select(*key, "_picked.*")
+    return rows.groupBy(*key).agg(*[pick(F.col(name), rank).alias(name) for name in rows.columns if name not in key])
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:

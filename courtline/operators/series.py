@@ -4,7 +4,7 @@
 career, but not the shared id that scorers book unidentified players under, and not a ranking of
 a whole table. Here a sample first shows whether any series is oversized. If none is, the plan is
 that plain window. Otherwise long series are cut into consecutive slices, and each slice is given
-what it needs from the others: copies of the few rows just before it, and their sums.
+what it needs from the others: a run-up of the rows just before it, and their sums.
 
 The sample only places the cuts. Results are exact wherever the cuts fall, and as they are placed
 on the whole sort key, even a single game or date is split if it holds most of the rows.
@@ -12,145 +12,125 @@ on the whole sort key, even a single game or date is split if it holds most of t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from courtline.functions.conditions import is_among, or_zero
+from courtline.functions.conditions import flag, is_among, or_zero
 
 MIN_SLICE_ROWS_SETTING = "spark.courtline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 32_768
-MAX_SLICES = 16_384
-SLICES_PER_PARTITION = 4
-
-# Every slice that has a successor holds this many sampled rows, so it alone can serve a look-back
-# of up to that length.
-SAMPLES_PER_SLICE = 32
+MAX_CUTS = 16_384
 
+_SLICES_PER_PARTITION = 4
+_SAMPLES_PER_SLICE = 128
 _SLICE = "_slice"
-_BORROWED = "_borrowed"
+_OWN_SLICE = "_own_slice"
 
 Trailing = Callable[[WindowSpec], Mapping[str, Column]]
 
 
 @dataclass(frozen=True)
 class Series:
-    """How rows form series: one per ``key``, ascending by ``order``, which must not tie.
+    """How rows form series: ascending by ``order``, which must not tie, and one per value of ``per``.
 
-    ``sample_on`` names columns that identify a row. If they all come from one input of a join,
-    sampling happens at that input's scan. By default they are the key and order columns.
+    Without ``per`` the whole table is one series. ``sample_on`` names columns that identify a
+    row; if they come from one input of a join, sampling happens at that input's scan.
     """
 
-    key: tuple[str, ...]
     order: tuple[str, ...]
+    per: str | None = None
     sample_on: tuple[str, ...] = ()
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        return () if self.per is None else (self.per,)
+
     @property
     def sort_columns(self) -> tuple[str, ...]:
         return (*self.key, *self.order)
 
-    def sample(self, rows: DataFrame, one_in: int) -> DataFrame:
-        """Pick rows by hash, so that a retried task picks the same ones."""
-        return rows.where(F.xxhash64(*(self.sample_on or self.sort_columns)) % one_in == 0)
-
 
 @dataclass(frozen=True)
 class Slices:
     """Where the series of one table are cut. Without cuts, every series is a single slice.
 
-    ``cuts`` holds the sort columns of each slice's last row as JSON, in ascending order.
-    ``cut_keys`` holds the first key column's values among them.
+    Cuts ascend. Each has its ``series`` and, as JSON of the sort columns, the ``last_row`` of a
+    slice and the row at which the next slice's ``run_up`` starts.
     """
 
     series: Series
-    cuts: Sequence[str] = ()
-    cut_keys: frozenset = frozenset()
+    cuts: Sequence[Row] = ()
 
     def scan(
         self,
         rows: DataFrame,
         *,
         trailing: Trailing | None = None,
-        lookback: int = 0,
         running: Mapping[str, Column] | None = None,
         totals: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """Add window columns to the rows that these slices were planned for.
 
-        ``trailing`` builds columns over the ordered window it is given, reaching back at most
-        ``lookback`` rows. ``running`` values are summed up to and including each row, and
-        ``totals`` over the whole series; both sums treat null as 0. The result can be scanned
-        again, and keeps a helper column so that this needs no further shuffle.
+        ``trailing`` builds columns over the ordered window it is given, reaching back no further
+        than was planned. ``running`` values are summed up to and including each row, and
+        ``totals`` over the whole series; both sums treat null as 0. The result keeps a helper
+        column, so that it can be filtered and scanned for more sums without another shuffle.
         """
-        if lookback > SAMPLES_PER_SLICE:
-            raise ValueError(f"A scan can look back at most {SAMPLES_PER_SLICE} rows, not {lookback}.")
         running, totals = running or {}, totals or {}
         key, order = self.series.key, self.series.order
         if not self.cuts:
             window = Window.partitionBy(*key).orderBy(*order)
             return rows.withColumns(_window_columns(window, trailing, running, totals))
 
-        already_sliced = _SLICE in rows.columns
-        if not already_sliced:
-            rows = self._with_slice_number(rows)
-        long_series = rows.where(self._may_be_cut())
-
-        padded = rows.withColumn(_BORROWED, F.lit(False))
-        if lookback:
-            padded = padded.unionByName(self._borrowed_rows(long_series, lookback))
-        if not already_sliced:
+        is_own = F.col(_SLICE) == F.col(_OWN_SLICE)
+        if _SLICE in rows.columns:
+            placed = spread = rows
+        else:
+            placed = self._place(rows)
             # Rows that arrive partitioned by key alone would otherwise stay that way.
-            padded = padded.repartition(*key, _SLICE)
-
-        def own(values: Mapping[str, Column]) -> dict[str, Column]:
-            return {name: F.when(~F.col(_BORROWED), value) for name, value in values.items()}
-
+            spread = placed.repartition(*key, _SLICE)
+        own_running, own_totals = ({name: F.when(is_own, x) for name, x in sums.items()} for sums in (running, totals))
         window = Window.partitionBy(*key, _SLICE).orderBy(*order)
-        scanned = padded.withColumns(_window_columns(window, trailing, own(running), own(totals)))
-        scanned = scanned.where(~F.col(_BORROWED)).drop(_BORROWED)
-        return self._add_other_slices(scanned, long_series, running, totals) if running or totals else scanned
-
-    def _with_slice_number(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts below each row by binary search, with one projection per halving."""
-        position = F.struct(*self.series.sort_columns)
-        cut_list = ArrayType(rows.select(*self.series.sort_columns).schema)
-        rows = rows.withColumn(_SLICE, F.lit(0))
-        for level in reversed(range(len(self.cuts).bit_length())):
-            stride = 1 << level
-            pivots = F.from_json(F.lit(f"[{','.join(self.cuts[stride - 1 :: 2 * stride])}]"), cut_list)
-            above = F.when(F.get(pivots, F.col(_SLICE)) < position, 1).otherwise(0)
-            rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + above)
-        return rows
+        scanned = spread.withColumns(_window_columns(window, trailing, own_running, own_totals)).where(is_own)
+        return self._add_other_slices(scanned, placed.where(is_own), running, totals) if running or totals else scanned
 
-    def _may_be_cut(self) -> Column:
+    def _is_cut(self) -> Column:
         """Select the long series with a filter that is simple enough to reach the scan."""
-        return is_among(F.col(self.series.key[0]), self.cut_keys) if self.series.key else F.lit(True)
-
-    def _borrowed_rows(self, long_series: DataFrame, lookback: int) -> DataFrame:
-        """Copy the last rows of each slice into the next one."""
-        newest_first = Window.partitionBy(*self.series.key, _SLICE).orderBy(*map(F.desc, self.series.order))
-        return (
-            long_series.withColumn("_from_end", F.row_number().over(newest_first))
-            .where(F.col("_from_end") <= lookback)
-            .drop("_from_end")
-            .withColumns({_SLICE: F.col(_SLICE) + 1, _BORROWED: F.lit(True)})
+        per = self.series.per
+        return F.lit(True) if per is None else is_among(F.col(per), {cut.series for cut in self.cuts})
+
+    def _place(self, rows: DataFrame) -> DataFrame:
+        """Find each row's slice by binary search among the cuts, and copy run-up rows into the next."""
+        list_type = ArrayType(rows.select(*self.series.sort_columns).schema)
+        position, own_slice = F.col("_position"), F.col(_OWN_SLICE)
+
+        def for_own_slice(positions: Iterable[str]) -> Column:
+            return F.get(F.from_json(F.lit(f"[{','.join(positions)}]"), list_type), own_slice)
+
+        rows = rows.withColumns(
+            {"_position": F.when(self._is_cut(), F.struct(*self.series.sort_columns)), _OWN_SLICE: F.lit(0)}
         )
+        for level in reversed(range(len(self.cuts).bit_length())):
+            pivot = for_own_slice(cut.last_row for cut in self.cuts[(1 << level) - 1 :: 2 << level])
+            rows = rows.withColumn(_OWN_SLICE, own_slice * 2 + flag(pivot < position))
+        is_run_up = for_own_slice(cut.run_up for cut in self.cuts) <= position
+        copies = rows.withColumn("_ahead", F.explode(F.when(is_run_up, F.lit([0, 1])).otherwise(F.lit([0]))))
+        return copies.withColumn(_SLICE, own_slice + F.col("_ahead")).drop("_position", "_ahead")
 
     def _add_other_slices(
-        self,
-        scanned: DataFrame,
-        long_series: DataFrame,
-        running: Mapping[str, Column],
-        totals: Mapping[str, Column],
+        self, scanned: DataFrame, placed: DataFrame, running: Mapping[str, Column], totals: Mapping[str, Column]
     ) -> DataFrame:
         """Complete each slice's sums with those of the slices before it, or of all the others."""
         values = {**running, **totals}
         identity = [*self.series.key, _SLICE]
-        per_slice = long_series.groupBy(*identity).agg(
-            *[or_zero(F.sum(value)).alias(name) for name, value in values.items()]
+        per_slice = (
+            placed.where(self._is_cut())
+            .groupBy(*identity)
+            .agg(*[or_zero(F.sum(value)).alias(name) for name, value in values.items()])
         )
         across = _window_columns(
             Window.partitionBy(*self.series.key).orderBy(_SLICE),
@@ -162,19 +142,14 @@ class Slices:
             *[F.col(name).alias(f"_of_{name}") for name in identity],
             *[(across[name] - F.col(name)).alias(f"_carried_{name}") for name in values],
         )
-        if len(self.series.key) <= 1:
-            # Only cut series are left, so there are at most two rows for each of MAX_SLICES cuts.
-            carried = F.broadcast(carried)
         same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in identity]
         completed = {name: F.col(name) + or_zero(F.col(f"_carried_{name}")) for name in values}
-        return scanned.join(carried, same_slice, "left").withColumns(completed).drop(*carried.columns)
+        # The broadcast is bounded: a cut series has one slice more than cuts, of which there are MAX_CUTS at most.
+        return scanned.join(F.broadcast(carried), same_slice, "left").withColumns(completed).drop(*carried.columns)
 
 
 def _window_columns(
-    window: WindowSpec,
-    trailing: Trailing | None,
-    running: Mapping[str, Column],
-    totals: Mapping[str, Column],
+    window: WindowSpec, trailing: Trailing | None, running: Mapping[str, Column], totals: Mapping[str, Column]
 ) -> dict[str, Column]:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -185,40 +160,51 @@ def _window_columns(
     }
 
 
-def _estimate_sizes(rows: DataFrame, series: Series, one_in: int) -> tuple[int, int]:
-    """Estimate the rows in the table and in its longest series."""
-    sample = series.sample(rows, one_in)
-    if not series.key:
-        total = sample.count() * one_in
+def _total_and_longest(sample: DataFrame, series: Series) -> tuple[int, int]:
+    if series.per is None:
+        total = sample.count()
         return total, total
-    sizes = sample.groupingSets([series.key, []], *series.key).agg(F.count("*").alias("size"))
-    largest = [row.size * one_in for row in sizes.select("size").orderBy(F.desc("size")).take(2)]
-    return (largest[0], largest[-1]) if largest else (0, 0)
+    sizes = [size for (size,) in sample.rollup(series.per).count().select("count").orderBy(F.desc("count")).take(2)]
+    return (sizes[0], sizes[-1]) if sizes else (0, 0)
+
+
+def _cuts(sample: DataFrame, series: Series, every: int, lookback: int) -> list[Row]:
+    """Cut at every so many sampled rows. A run-up that spans ``lookback`` of them is surely long enough."""
+    window = Window.partitionBy(*series.key).orderBy(*series.order)
+    position = F.struct(*series.sort_columns)
+    marks = {"_place": F.row_number().over(window), "_run_up": F.lag(position, max(0, lookback - 1)).over(window)}
+    return (
+        sample.withColumns(marks)
+        .where(F.col("_place") % every == 0)
+        .orderBy(*series.sort_columns)
+        .select(
+            F.to_json(position).alias("last_row"),
+            F.to_json("_run_up").alias("run_up"),
+            *[F.col(name).alias("series") for name in series.key],
+        )
+        .take(MAX_CUTS)
+    )
 
 
-def plan_slices(rows: DataFrame, series: Series) -> Slices:
+def plan_slices(rows: DataFrame, series: Series, lookback: int = 0) -> Slices:
     """Place cuts if some series is longer than a task's fair share of ``rows``.
 
-    ``rows`` is evaluated more than once, so materialize it if it is costly or not repeatable.
+    ``lookback`` is the number of rows that trailing columns may reach back. ``rows`` is evaluated
+    more than once, so materialize it if it is costly or not repeatable.
     """
     settings = rows.sparkSession.conf
     min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    total, longest = _estimate_sizes(rows, series, max(1, min_rows // 256))
-    if longest <= max(min_rows, total // partitions):
-        return Slices(series)
+    per_slice = max(min(_SAMPLES_PER_SLICE, min_rows), lookback)
+    one_in = max(1, min_rows // per_slice)
 
-    slice_rows = max(min_rows, total // min(partitions * SLICES_PER_PARTITION, MAX_SLICES // 2))
-    sample = series.sample(rows, max(1, slice_rows // SAMPLES_PER_SLICE))
-    place = F.row_number().over(Window.partitionBy(*series.key).orderBy(*series.order))
-    cuts = (
-        sample.select(*series.sort_columns, place.alias("_place"))
-        .where(F.col("_place") % SAMPLES_PER_SLICE == 0)
-        .orderBy(*series.sort_columns)
-        .select(F.to_json(F.struct(*series.sort_columns)).alias("_cut"), *series.key[:1])
-        .take(MAX_SLICES)
-    )
-    return Slices(series, [cut[0] for cut in cuts], frozenset(key for cut in cuts for key in cut[1:]))
+    drawn = rows.select(*series.sort_columns, F.xxhash64(*(series.sample_on or series.sort_columns)).alias("_draw"))
+    sample = drawn.where(F.col("_draw") % one_in == 0)
+    total, longest = _total_and_longest(sample, series)
+    if longest <= max(per_slice, total // partitions):
+        return Slices(series)
+    thinning = 1 + total // (per_slice * min(partitions * _SLICES_PER_PARTITION, MAX_CUTS // 2))
+    return Slices(series, _cuts(sample.where(F.col("_draw") % (one_in * thinning) == 0), series, per_slice, lookback))
 
 
 def scan(
@@ -230,9 +216,9 @@ def scan(
     running: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Plan slices for ``rows`` and scan them once; see :meth:`Slices.scan`."""
-    slices = plan_slices(rows, series)
-    return slices.scan(rows, trailing=trailing, lookback=lookback, running=running, totals=totals).drop(_SLICE)
+    """Plan slices for ``rows`` and scan them once; see :func:`plan_slices` and :meth:`Slices.scan`."""
+    scanned = plan_slices(rows, series, lookback).scan(rows, trailing=trailing, running=running, totals=totals)
+    return scanned.drop(_SLICE, _OWN_SLICE)
 
 
 def number_rows(rows: DataFrame, series: Series, name: str) -> DataFrame:
@@ -240,16 +226,13 @@ def number_rows(rows: DataFrame, series: Series, name: str) -> DataFrame:
     return scan(rows, series, running={name: F.lit(1)})
 
 
-def with_standing(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+def with_standing(rows: DataFrame, per: str, value: str) -> DataFrame:
     """Add ``rows_at_most`` (rows of the group whose non-null ``value`` is not greater) and ``group_rows``.
 
     Ties are counted before the scan, so a value that most rows share takes one row of it.
     """
-    ties = rows.groupBy(*key, value).agg(F.count("*").alias("_ties"))
+    ties = rows.groupBy(per, value).agg(F.count("*").alias("_ties"))
     standing = scan(
-        ties,
-        Series(tuple(key), (value,)),
-        running={"rows_at_most": F.col("_ties")},
-        totals={"group_rows": F.col("_ties")},
+        ties, Series((value,), per), running={"rows_at_most": F.col("_ties")}, totals={"group_rows": F.col("_ties")}
     )
-    return rows.join(standing.drop("_ties"), [*key, value])
+    return rows.join(standing.drop("_ties"), [per, value])

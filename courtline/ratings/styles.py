@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from courtline.functions.ratios import to_hundredths
 from courtline.operators.neighbors import nearest_neighbors
 from courtline.session import map_together
 from courtline.sources.schemas import DOUBLE, INT, schema
@@ -26,7 +27,7 @@ def player_profiles(appearances: DataFrame, min_minutes: int = MIN_PROFILE_MINUT
     Only appearances with time played and all five counts are used. A rate that is the same for
     everyone scores 0.
     """
-    hundredths = (F.sum("minutes_played") * 100).cast("long")
+    hundredths = to_hundredths(F.sum("minutes_played"))
     rates, spread = materialize_measured(
         appearances.where(F.col("minutes_played") > 0)
         .dropna(subset=list(PROFILE_STATS))

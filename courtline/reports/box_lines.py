@@ -16,7 +16,7 @@ from courtline.sources.schemas import HEADLINE_COUNTS
 from courtline.sources.scratch import materialize
 from courtline.sources.tables import read_tables
 
-PLAYER_LINES = Series(key=("player_id",), order=("game_date", "game_id", "team_id"))
+PLAYER_LINES = Series(per="player_id", order=("game_date", "game_id", "team_id"))
 LOG_LENGTH = 5
 
 
@@ -52,8 +52,8 @@ def latest_matchups(player_lines: DataFrame, game_list: DataFrame, length: int =
 def team_stints(player_lines: DataFrame, game_list: DataFrame) -> DataFrame:
     """Cut each player's dated lines into unbroken spells with one team; a return starts a new one."""
     lines = materialize(listed_lines(player_lines, game_list).dropna(subset=["game_date"]).drop("matchup"))
-    slices = plan_slices(lines, PLAYER_LINES)
-    moves = slices.scan(lines, trailing=lambda window: {"team_before": F.lag("team_id").over(window)}, lookback=1)
+    slices = plan_slices(lines, PLAYER_LINES, lookback=1)
+    moves = slices.scan(lines, trailing=lambda window: {"team_before": F.lag("team_id").over(window)})
     numbered = slices.scan(moves, running={"stint_number": flag(~F.col("team_id").eqNullSafe(F.col("team_before")))})
     stints = materialize(
         numbered.groupBy("player_id", "stint_number", "team_id").agg(

@@ -18,7 +18,7 @@ FEATURED_SEARCH = "^tavrin|ić"
 def numbered_names(players: DataFrame) -> DataFrame:
     """Number the distinct names in code point order; players without games are included."""
     names = players.select("player_name").distinct()
-    return number_rows(names, Series(key=(), order=("player_name",)), "list_number")
+    return number_rows(names, Series(order=("player_name",)), "list_number")
 
 
 def search_players(players: DataFrame, pattern: str) -> DataFrame:
@@ -54,7 +54,7 @@ def timelines(appearances: DataFrame, recent_games: int = RECENT_GAMES) -> DataF
 
 def newest_first(appearances: DataFrame) -> DataFrame:
     """Number appearances from the newest, as one log even if they belong to several namesakes."""
-    one_log = Series(key=(), order=PLAYER_GAMES.order, sample_on=PLAYER_GAMES.sample_on)
+    one_log = Series(order=PLAYER_GAMES.order, sample_on=PLAYER_GAMES.sample_on)
     counted = scan(appearances, one_log, running={"from_oldest": F.lit(1)}, totals={"length": F.lit(1)})
     return counted.select(
         (F.col("length") - F.col("from_oldest") + 1).alias("log_number"),

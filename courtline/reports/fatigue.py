@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.conditions import or_zero
+from courtline.functions.ratios import from_hundredths, to_hundredths
 from courtline.operators.series import scan
 from courtline.reports.history import PLAYER_GAMES, days_since_previous, mean_of, series_sums
 from courtline.sources.tables import read_appearances
@@ -46,22 +47,17 @@ def scoring_by_rest(appearances: DataFrame, long_rest_days: int = LONG_REST_DAYS
 def workloads(appearances: DataFrame, periods: Sequence[int] = WORKLOAD_DAYS) -> DataFrame:
     """Total each player's games and minutes in the calendar days before each of their game days.
 
-    The window runs over one row per day, so the calendar bounds it however many rows a player
-    has. Minutes are summed as whole hundredths, which is exact and cheaper than wide decimals.
+    The window runs over one row per day, so the calendar bounds it however many rows a player has.
     """
     days = appearances.groupBy("player_id", "game_date").agg(
-        F.count("*").alias("games"), F.sum((F.col("minutes_played") * 100).cast("long")).alias("hundredths")
+        F.count("*").alias("games"), to_hundredths(F.sum("minutes_played")).alias("hundredths")
     )
-
-    def as_minutes(hundredths: Column) -> Column:
-        return (or_zero(hundredths).cast("decimal(18,0)") / 100).cast("decimal(18,2)")
-
-    columns = [as_minutes(F.col("hundredths")).alias("minutes_today")]
+    columns = [from_hundredths(or_zero(F.col("hundredths"))).alias("minutes_today")]
     calendar = Window.partitionBy("player_id").orderBy("day_number")
     for length in periods:
         before = calendar.rangeBetween(-length, -1)
         columns.append(or_zero(F.sum("games").over(before)).alias(f"games_{length}"))
-        columns.append(as_minutes(F.sum("hundredths").over(before)).alias(f"minutes_{length}"))
+        columns.append(from_hundredths(or_zero(F.sum("hundredths").over(before))).alias(f"minutes_{length}"))
     return days.withColumn("day_number", F.unix_date("game_date")).select("player_id", "game_date", *columns)
 
 

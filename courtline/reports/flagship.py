@@ -5,7 +5,7 @@ The last two group by name, so namesakes merge; ``namesake_audit`` shows whom th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.form import RECENT_GAMES
@@ -37,18 +37,23 @@ def _gap_key(first: str, second: str) -> Column:
 def rank_by_form(appearances: DataFrame, recent_games: int = RECENT_GAMES, top: int = TOP) -> DataFrame:
     """Rank the latest date's appearances by recent minus overall scoring, as shown to one decimal.
 
-    An appearance whose gap is unknown comes first, so that missing numbers get noticed.
+    An appearance whose gap is unknown comes first, so that missing numbers get noticed. Ranking by
+    date before anything else finds the latest date in the same pass.
     """
-    latest_date = appearances.agg(F.max("game_date")).scalar()
     recent, overall = mean_of("recent"), mean_of("all")
     shown = {
         "rolling_10_avg": recent.to_one_decimal(),
         "season_avg": overall.to_one_decimal(),
         "diff_from_season_avg": (recent - overall).to_one_decimal(),
     }
-    latest = with_form(appearances, recent_games).where(F.col("game_date") == latest_date).withColumns(shown)
-    order = [F.desc_nulls_first("diff_from_season_avg"), *map(F.asc, ("player_name", "player_id", "stat_id"))]
-    return top_rows(latest, order, top).select("place", "player_name", "game_date", "points", *shown)
+    tie_breaks = map(F.asc, ("player_name", "player_id", "stat_id"))
+    order = [F.desc("game_date"), F.desc_nulls_first("diff_from_season_avg"), *tie_breaks]
+    return (
+        top_rows(with_form(appearances, recent_games).withColumns(shown), order, top)
+        .withColumn("latest_date", F.max("game_date").over(Window.orderBy("place")))
+        .where(F.col("game_date") == F.col("latest_date"))
+        .select("place", "player_name", "game_date", "points", *shown)
+    )
 
 
 def rank_by_home_edge(appearances: DataFrame, min_games: int = MIN_GAMES, top: int = TOP) -> DataFrame:

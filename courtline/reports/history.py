@@ -13,7 +13,7 @@ from courtline.operators.series import Series, scan
 from courtline.sources.schemas import DATE, INT, LONG, TEXT, schema
 
 # Nothing resets at a season's end; filter the appearances first for a single season.
-PLAYER_GAMES = Series(key=("player_id",), order=("game_date", "game_id", "stat_id"), sample_on=("stat_id",))
+PLAYER_GAMES = Series(per="player_id", order=("game_date", "game_id", "stat_id"), sample_on=("stat_id",))
 
 SUMMARY_SCHEMA = schema(
     player_id=LONG,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.functions.ratios import Ratio
+from courtline.functions.ratios import Ratio, to_hundredths
 from courtline.functions.sides import side_name
 from courtline.operators.picks import top_per_group
 from courtline.operators.series import with_standing
@@ -51,13 +51,13 @@ def rates_per_36(appearances: DataFrame, min_minutes: int = 100) -> DataFrame:
         .dropna(subset=["season", *HEADLINE_COUNTS])
         .groupBy("season", "player_id")
         .agg(
-            (F.sum("minutes_played") * 100).cast("long").alias("hundredths"),
+            to_hundredths(F.sum("minutes_played")).alias("hundredths"),
             *[F.sum(stat).alias(stat) for stat in HEADLINE_COUNTS],
         )
         .where(F.col("hundredths") >= min_minutes * 100)
         .withColumn("pace", Ratio.of("points", "hundredths").sort_key())
     )
-    return with_standing(seasons, ["season"], "pace").select(
+    return with_standing(seasons, "season", "pace").select(
         "season",
         "player_id",
         (F.col("hundredths") / 100).alias("total_minutes"),
@@ -81,7 +81,7 @@ def scoring_cube(appearances: DataFrame) -> DataFrame:
             F.count("*").alias("games"),
             F.sum("points").alias("points"),
             F.count("points").alias("scored"),
-            F.sum("minutes_played").alias("minutes"),
+            to_hundredths(F.sum("minutes_played")).alias("hundredths"),
             F.count("minutes_played").alias("timed"),
         )
     )
@@ -90,7 +90,7 @@ def scoring_cube(appearances: DataFrame) -> DataFrame:
         F.sum("games").alias("appearances"),
         F.count_distinct("player_id").alias("player_count"),
         F.try_divide(F.sum("points"), F.sum("scored")).alias("avg_points"),
-        F.try_divide(F.sum((F.col("minutes") * 100).cast("long")), F.sum("timed") * 100).alias("avg_minutes"),
+        F.try_divide(F.sum("hundredths"), F.sum("timed") * 100).alias("avg_minutes"),
     )
     return cube.select("rollup_code", *dimensions, "appearances", "player_count", "avg_points", "avg_minutes")
 

@@ -14,7 +14,7 @@ from courtline.reports.results import is_result, team_sides
 from courtline.sources.scratch import materialize
 from courtline.sources.tables import read_table, read_tables
 
-TEAM_GAMES = Series(key=("team_id",), order=("game_date", "game_id"), sample_on=("game_id",))
+TEAM_GAMES = Series(per="team_id", order=("game_date", "game_id"), sample_on=("game_id",))
 FORM_STATS = ("points", "turnovers", "field_goal_pct", "three_point_pct")
 FULL_REST_DAYS = 3
 
@@ -38,7 +38,7 @@ def standings(games: DataFrame, teams: DataFrame) -> DataFrame:
         .withColumn("merit", win_share.sort_key())
     )
     return (
-        with_standing(records, ["season"], "merit")
+        with_standing(records, "season", "merit")
         .join(teams, "team_id", "left")
         .select(
             "season",

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from courtline.functions.conditions import or_zero
 from courtline.functions.parsing import first_problem
 from courtline.session import run_together
 from courtline.sources.schemas import DOUBLE, INT, LONG, TEXT
@@ -35,27 +36,27 @@ _COLUMNS = {
 }
 RESULT_SETS = ("player", "team")
 
-_ENVELOPE = "body array<struct<resultSets: array<string>>>, closed boolean"
+_BODY = "resultSets array<string>, faulty_text string"
 _RESULT_SET = "headers array<string>, rowSet array<string>"
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "faulty_text"}
 _NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\z"
 
 
 def open_responses(responses: DataFrame) -> DataFrame:
     """Add ``result_sets``, the JSON text of each set, and the ``reason`` why a response is unusable.
 
-    Spark's parser stops at the end of the first value and keeps what it could read of a broken
-    one. Each payload is therefore parsed as a list inside an envelope: it is one whole value if
-    the list has one entry and the parser gets to the field behind it.
+    ``from_json`` ignores whatever follows the first value and keeps what it can of a broken one.
+    So a payload must also be exactly one entry when put in a list, and must parse without a fault.
     """
-    wrapped = F.concat(F.lit('{"body":['), "payload", F.lit('],"closed":true}'))
-    opened = responses.withColumn("envelope", F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
-    result_sets = F.get("envelope.body", 0)["resultSets"]
+    opened = responses.withColumn("body", F.from_json("payload", _BODY, _STRICT_JSON))
+    without_nan = F.replace("payload", F.lit("NaN"), F.lit("0"))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), without_nan, F.lit(",0]"))).eqNullSafe(2)
+    has_fault, result_sets = F.col("body.faulty_text").isNotNull(), F.col("body.resultSets")
     reason = first_problem(
         http_status=~F.col("http_status").eqNullSafe(200),
         no_payload=F.col("payload").isNull(),
-        broken_json=F.col("envelope.closed").isNull() | (F.array_size("envelope.body") != 1),
-        result_sets=F.coalesce(F.array_size(result_sets), F.lit(0)) < len(RESULT_SETS),
+        broken_json=~is_one_value | (has_fault & F.try_parse_json(without_nan).isNull()),
+        result_sets=has_fault | (or_zero(F.array_size(result_sets)) < len(RESULT_SETS)),
     )
     return opened.select(*responses.columns, result_sets.alias("result_sets"), reason.alias("reason"))
 

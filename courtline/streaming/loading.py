@@ -9,9 +9,9 @@ from courtline.functions.parsing import count_or_null, is_away_matchup, is_home_
 from courtline.ingest.games import typed_player_lines
 from courtline.ingest.validation import played_line_problem
 from courtline.operators.picks import absent_from, first_per_key
+from courtline.session import run_together
 from courtline.sources.feeds import LEAGUE_ID, LINE_KEY, SEASON, listed_in, played_lines
 from courtline.sources.schemas import CLOCK_TIME, DATE, FEEDS, INT, LONG, MINUTES, PLAYER_COUNTS, TEXT, extended, schema
-from courtline.sources.scratch import staged
 from courtline.sources.tables import read_table
 from courtline.streaming.runtime import REPLAY_BATCHES, FeedStream
 from courtline.streaming.sinks import InsertOnlyTable
@@ -54,8 +54,11 @@ class PlayerLineLoader(FeedStream):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         good = typed_player_lines(rows.where(F.col("reason").isNull()))
-        self.lines.insert(first_per_key(good, LINE_KEY, "src_seq"))
-        self.quarantine.insert(rows.where(F.col("reason").isNotNull()).dropDuplicates(["src_seq"]))
+        run_together(
+            self.spark,
+            lambda: self.lines.insert(first_per_key(good, LINE_KEY, "src_seq")),
+            lambda: self.quarantine.insert(rows.where(F.col("reason").isNotNull()).distinct()),
+        )
 
     def result(self) -> DataFrame:
         return self.lines.read()
@@ -106,8 +109,7 @@ class GamePairer(FeedStream):
         )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with staged(rows, self.spark) as complete:
-            self.paired.insert(absent_from(complete, read_table(self.spark, self.data_dir, "games"), ["game_id"]))
+        self.paired.insert(absent_from(rows, read_table(self.spark, self.data_dir, "games"), ["game_id"]))
 
     def result(self) -> DataFrame:
         return self.paired.read()

@@ -7,20 +7,23 @@ player's rows through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.conditions import flag, or_zero
 from courtline.functions.form import form_status
 from courtline.functions.parsing import count_or_zero
 from courtline.model.features import LABEL, with_history_sums, with_inputs_and_label
-from courtline.model.linear import load_model, save_model, with_predictions
-from courtline.model.over_under import Training
+from courtline.model.fitting import fit_logistic
+from courtline.model.linear import LinearModel, load_model, save_model, with_predictions
 from courtline.model.periods import read_period
 from courtline.reports.history import SUMMARY_SCHEMA, mean_of, merge_histories, summarize_history, with_latest_form
+from courtline.session import run_together
 from courtline.sources.feeds import LINE_KEY, attributed_lines
-from courtline.sources.schemas import DATE, DOUBLE, HEADLINE_COUNTS, INT, LONG, TEXT, extended, schema
-from courtline.sources.scratch import staged
+from courtline.sources.schemas import DATE, DOUBLE, HEADLINE_COUNTS, INT, LONG, SCHEMAS, TEXT, extended, schema
+from courtline.sources.scratch import materialize, staged
 from courtline.sources.tables import join_appearances, read_appearances, read_table, read_tables
 from courtline.streaming.runtime import REPLAY_BATCHES, FeedStream
 from courtline.streaming.sinks import InsertOnlyTable, UpsertTable
@@ -64,7 +67,7 @@ class FormTracker(_AppearanceStream):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         with staged(rows, self.spark) as appearances:
-            earlier = self.form.read(before=batch_id, keys=appearances.select("player_id").distinct())
+            earlier = self.form.read(before=batch_id, keys=appearances)
             merged = with_latest_form(merge_histories(earlier, summarize_history(appearances)))
             shown = {
                 "season_avg": mean_of("all").value(),
@@ -82,6 +85,13 @@ class OverUnderScorer(_AppearanceStream):
 
     name = "over_under"
 
+    @cached_property
+    def model(self) -> LinearModel:
+        model = load_model(self.outputs["model"])
+        if model is None:
+            raise ValueError(f"The latest training in {self.outputs.root} produced no model to score with.")
+        return model
+
     @property
     def histories(self) -> UpsertTable:
         return UpsertTable(self.outputs["player_histories"], SUMMARY_SCHEMA, ["player_id"])
@@ -95,12 +105,15 @@ class OverUnderScorer(_AppearanceStream):
         self.histories.upsert(summarize_history(appearances), batch_id=-1)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with staged(rows, self.spark) as appearances:
-            players = appearances.select("player_id").distinct()
-            with staged(self.histories.read(before=batch_id, keys=players), self.spark) as earlier:
-                features = continued_features(appearances, earlier)
-                self.predictions.insert(with_predictions(features, load_model(self.outputs["model"])))
-                self.histories.upsert(merge_histories(earlier, summarize_history(appearances)), batch_id)
+        with (
+            staged(rows, self.spark) as appearances,
+            staged(self.histories.read(before=batch_id, keys=appearances), self.spark) as earlier,
+        ):
+            run_together(
+                self.spark,
+                lambda: self.predictions.insert(with_predictions(continued_features(appearances, earlier), self.model)),
+                lambda: self.histories.upsert(merge_histories(earlier, summarize_history(appearances)), batch_id),
+            )
 
     def result(self) -> DataFrame:
         """Give each date's number of predictions, and how good they were."""
@@ -151,39 +164,46 @@ class CorrectedAverages(FeedStream):
         )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with staged(rows, self.spark) as arrived:
-            replaced = self.lines.read(before=batch_id, keys=arrived)
-            with staged(_newest_lines(replaced.unionByName(arrived)), self.spark) as current:
-                earlier = self.averages.read(before=batch_id, keys=current.select("player_id").distinct())
-                tallies = (
-                    earlier.select("player_id", *_TALLIES)
-                    .union(_contribution(current, 1))
-                    .union(_contribution(replaced, -1))
-                    .groupBy("player_id")
-                    .agg(*[F.sum(name).alias(name) for name in _TALLIES])
-                )
-                means = {f"avg_{stat}": F.col(stat) / F.col("games_played") for stat in HEADLINE_COUNTS}
-                self.averages.upsert(tallies.withColumns(means), batch_id)
-                self.lines.upsert(current, batch_id)
+        replaced = self.lines.read(before=batch_id, keys=rows).withColumn("was_counted", F.lit(True))
+        with staged(_revised_lines(rows.unionByName(replaced, allowMissingColumns=True)), self.spark) as revised:
+            shifts = revised.select("player_id", *[F.col(f"{name}_shift").alias(name) for name in _TALLIES])
+            earlier = self.averages.read(before=batch_id, keys=revised)
+            tallies = (
+                shifts.unionByName(earlier.select(*shifts.columns))
+                .groupBy("player_id")
+                .agg(*[F.sum(name).alias(name) for name in _TALLIES])
+                .withColumns({f"avg_{stat}": F.col(stat) / F.col("games_played") for stat in HEADLINE_COUNTS})
+            )
+            run_together(
+                self.spark, lambda: self.averages.upsert(tallies, batch_id), lambda: self.lines.upsert(revised, batch_id)
+            )
 
     def result(self) -> DataFrame:
         return self.averages.read().drop(*HEADLINE_COUNTS)
 
 
-def _newest_lines(deliveries: DataFrame) -> DataFrame:
+def _revised_lines(deliveries: DataFrame) -> DataFrame:
+    """Give each line's newest values, and the shift in each tally from the version that ``was_counted``."""
+
+    def shift(now: Column, before: Column) -> Column:
+        return now - or_zero(F.sum(F.when(F.col("was_counted"), before)))
+
+    current = {stat: F.max_by(stat, "last_seq") for stat in HEADLINE_COUNTS}
+    shifts = {
+        "games_played": shift(F.lit(1), F.lit(1)),
+        "refetched_games": shift(
+            flag(F.min("first_seq") != F.max("last_seq")), flag(F.col("first_seq") != F.col("last_seq"))
+        ),
+        **{stat: shift(value, F.col(stat)) for stat, value in current.items()},
+    }
     return deliveries.groupBy(*LINE_KEY).agg(
         F.min("first_seq").alias("first_seq"),
         F.max("last_seq").alias("last_seq"),
-        *[F.max_by(stat, "last_seq").alias(stat) for stat in HEADLINE_COUNTS],
+        *[value.alias(stat) for stat, value in current.items()],
+        *[amount.alias(f"{name}_shift") for name, amount in shifts.items()],
     )
 
 
-def _contribution(lines: DataFrame, sign: int) -> DataFrame:
-    """Give what each line adds to its player's tallies, in their order, or takes from them."""
-    amounts = [F.lit(1), flag(F.col("first_seq") != F.col("last_seq")), *map(F.col, HEADLINE_COUNTS)]
-    return lines.select("player_id", *[amount.cast("long") * sign for amount in amounts])
-
-
 def stream_player_form(spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Replay the stored stats in load order through the form tracker, and return the form table."""
     feeds = {"player_game_stats": read_table(spark, data_dir, "player_game_stats")}
@@ -199,10 +219,14 @@ def stream_corrected_averages(spark: SparkSession, data_dir: str, *, batches: in
 def stream_score_over_under(spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Train the model, replay the game days after its cutoff through the scorer, and rate each day."""
     scorer = OverUnderScorer(spark, data_dir=data_dir)
-    training = Training.on(read_period(spark, data_dir))
-    if training.model is None:
+    split = read_period(spark, data_dir).split()
+    if not split.train.has_both_labels:
         return scorer.result()
-    save_model(training.model, scorer.outputs["model"])
-    appearances, is_history = read_appearances(spark, data_dir), F.col("game_date") <= training.split.cutoff
-    scorer.seed(appearances.where(is_history))
-    return scorer.replay({"player_game_stats": appearances.where(~is_history)}, F.col("game_date"), batches)
+    appearances, is_history = read_appearances(spark, data_dir), F.col("game_date") <= split.cutoff
+    later, _, _ = run_together(
+        spark,
+        lambda: materialize(appearances.where(~is_history).select(*SCHEMAS["player_game_stats"].names, "game_date")),
+        lambda: save_model(fit_logistic(split.train.rows), scorer.outputs["model"]),
+        lambda: scorer.seed(appearances.where(is_history)),
+    )
+    return scorer.replay({"player_game_stats": later}, F.col("game_date"), batches)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from courtline.operators.picks import absent_from, last_per_key
 from courtline.sources.schemas import LONG, extended
+from courtline.sources.scratch import staged
 from courtline.sources.tables import small_table
 from courtline.sources.versions import VersionedFolder
 
@@ -21,6 +22,16 @@ def _read_if_any(folder: VersionedFolder, schema: StructType) -> DataFrame:
     return small_table(folder.spark, [], schema) if folder.find_current() is None else folder.read(schema)
 
 
+def matching(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Narrow a growing table to a batch's keys, so that a batch's cost follows its own size.
+
+    The range of the first key column lets the scan skip files from other times by their footers.
+    """
+    lowest, highest = batch.agg(F.min(key[0]), F.max(key[0])).first()
+    in_range = table.where(F.col(key[0]).between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(batch.select(*key).distinct(), list(key), "left_semi")
+
+
 @dataclass(frozen=True)
 class InsertOnlyTable:
     """A table in which the first row written for a key stays."""
@@ -34,7 +45,13 @@ class InsertOnlyTable:
 
     def insert(self, rows: DataFrame) -> None:
         """Append the rows whose key is new. ``rows`` must not repeat a key."""
-        self.folder.append(absent_from(rows, self.read(), self.key).select(*self.schema.names))
+        rows = rows.select(*self.schema.names)
+        if self.folder.find_current() is None:
+            self.folder.replace(rows)
+            return
+        with staged(rows, self.folder.spark) as batch:
+            unseen = absent_from(batch, matching(self.read(), batch, self.key), self.key)
+            self.folder.append(unseen.select(*self.schema.names))
 
 
 @dataclass(frozen=True)
@@ -55,8 +72,8 @@ class UpsertTable:
         written = _read_if_any(self.folder, extended(self.schema, **{_BATCH: LONG}))
         if before is not None:
             written = written.where(F.col(_BATCH) < before)
-        if keys is not None:
-            written = written.join(keys.select(*self.key), list(self.key), "left_semi")
+        if keys is not None and self.folder.find_current():
+            written = matching(written, keys, self.key)
         return last_per_key(written, self.key, _BATCH)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:

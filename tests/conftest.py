@@ -60,5 +60,5 @@ def league_dir(request) -> str:
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the paths of huge ones: series are sliced and joins shuffle."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "32", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import shutil
 from pathlib import Path
@@ -66,6 +67,33 @@ def test_a_bad_game_leaves_nothing_behind_and_spares_the_others(spark, tmp_path)
     assert jobs.check_constraints(spark, store.root, with_averages=True).where("violations > 0").collect() == []
 
 
+def test_games_without_lines_are_loaded_from_their_first_complete_response(spark, tmp_path):
+    feeds = Feeds()
+
+    def respond(game_id: str, player_rows: list[list], status: int = 200) -> None:
+        players = {"headers": ["TEAM_ID", "PLAYER_ID", "PLAYER_NAME", "MIN", "PTS"], "rowSet": player_rows}
+        payload = json.dumps({"resultSets": [players, {"headers": ["TEAM_ID"], "rowSet": [[1], [2]]}]})
+        row = feeds.row("box_score_responses", game_id=game_id, http_status=status, payload=payload)
+        row["response_id"] = row["src_seq"]
+
+    for game_id in ("has lines", "recoverable", "spoiled", "unanswered"):
+        feeds.game(game_id, box_score=game_id == "has lines")
+    respond("has lines", [[1, 7, "Seven", "10:00", 1]])
+    respond("recoverable", [[1, 7, "Seven", "10:00", 2]], status=503)
+    respond("recoverable", [])
+    respond("recoverable", [[1, 7, "Seven", "10:00", 3], [2, 8, "Eight", "", None], [2, 9, "Nine", None, None]])
+    respond("recoverable", [[1, 6, "Six", "10:00", 4]])
+    respond("spoiled", [[1, 5, "Five", "soon", 5]])
+
+    data_dir = feeds.write(tmp_path)
+    store = _copy(spark, data_dir)
+    outcomes = [("recoverable", "loaded", None), ("spoiled", "failed", "line"), ("unanswered", "failed", "box_score")]
+    assert_same_rows(jobs.recover_box_scores(spark, data_dir, store_dir=store.root), outcomes)
+    appearances = read_appearances(spark, store.root).select("game_id", "player_name", "points")
+    assert_same_rows(appearances, [("recoverable", "Seven", 3), ("recoverable", "Eight", 0)])
+    assert store.read("team_game_stats").count() == 2
+
+
 @pytest.fixture(scope="module")
 def loaded(spark, messy_dir) -> Store:
     store = _copy(spark, messy_dir)
@@ -85,7 +113,7 @@ def test_loading_again_adds_nothing(loaded, messy_dir):
     assert again.added == dict.fromkeys(LOADED_TABLES, 0)
 
 
-@pytest.mark.parametrize("stop_after", ["players", "team_game_stats"])
+@pytest.mark.parametrize("stop_after", ["rosters", "box_scores"])
 def test_a_stopped_load_shows_no_new_game_and_can_be_finished(spark, messy_dir, loaded, stop_after):
     store = _copy(spark, messy_dir)
     SeasonLoad(store, messy_dir).run(stop_after)
@@ -99,7 +127,7 @@ def test_a_load_whose_stats_files_arrived_only_in_part_can_be_finished(spark, me
     stats_folder = Path(store.root) / "player_game_stats"
     stored = data_files(stats_folder)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        SeasonLoad(store, messy_dir).run(stop_after="player_game_stats")
+        SeasonLoad(store, messy_dir).run(stop_after="box_scores")
     lost = sorted(path.name for path in data_files(stats_folder) if path not in stored)[::2]
     assert len(lost) > 1
 

@@ -11,7 +11,7 @@ from courtline.operators.series import MIN_SLICE_ROWS_SETTING, Series, number_ro
 from courtline.operators.smoothing import with_smoothed
 from tests.support import assert_same_rows, physical_plan, settings
 
-SERIES = Series(key=("who",), order=("label", "id"))
+SERIES = Series(per="who", order=("label", "id"))
 
 
 def _rows(spark, count: int, hot_key):
@@ -44,7 +44,7 @@ def test_a_sliced_scan_equals_plain_windows(spark, as_if_large, hot_key):
     assert_same_rows(scanned, rows.withColumns(plain))
 
 
-@pytest.mark.parametrize("series", [SERIES, Series(key=(), order=("label", "id"))])
+@pytest.mark.parametrize("series", [SERIES, Series(order=("label", "id"))])
 def test_no_task_gets_a_long_series_whole(spark, series):
     rows = _rows(spark, 90_000, 5).repartition("who")
     spread = {MIN_SLICE_ROWS_SETTING: "512", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -58,9 +58,12 @@ def test_even_series_are_scanned_with_one_shuffle(spark):
     assert physical_plan(number_rows(rows, SERIES, "place")).count("Exchange") == 1
 
 
-def test_a_look_back_beyond_one_slice_is_refused(spark):
-    with pytest.raises(ValueError, match="at most"):
-        scan(_rows(spark, 10, 5), SERIES, trailing=_trailing, lookback=33)
+def test_slices_grow_to_fit_a_long_look_back(spark, as_if_large):
+    rows, far_back = _rows(spark, 6000, 5), F.lag("id", 300)
+    scanned = scan(rows, SERIES, trailing=lambda window: {"far_back": far_back.over(window)}, lookback=300)
+    plain = far_back.over(Window.partitionBy("who").orderBy("label", "id"))
+    assert plan_slices(rows, SERIES, lookback=300).cuts
+    assert_same_rows(scanned, rows.withColumn("far_back", plain))
 
 
 def test_standing_counts_ties_together(spark, as_if_large):
@@ -69,7 +72,7 @@ def test_standing_counts_ties_together(spark, as_if_large):
         "rows_at_most": F.count("*").over(Window.partitionBy("who").orderBy("label")),
         "group_rows": F.count("*").over(Window.partitionBy("who")),
     }
-    assert_same_rows(with_standing(rows, ["who"], "label").select(*rows.columns, *plain), rows.withColumns(plain))
+    assert_same_rows(with_standing(rows, "who", "label").select(*rows.columns, *plain), rows.withColumns(plain))
 
 
 @pytest.mark.parametrize("span", [2, 10, 200])

@@ -106,6 +106,13 @@ def test_the_landed_game_list_comes_back_exactly_and_pruned(spark, messy_dir, tm
         assert "PartitionFilters: [isnotnull(season_folder" in physical_plan(landed)
 
 
+def _responses(answers: list[tuple]) -> list[dict]:
+    return [
+        {"response_id": number, "game_id": "007", "http_status": status, "payload": payload, "fetched_at": FETCHED_AT}
+        for number, (status, payload) in enumerate(answers)
+    ]
+
+
 def _unpacked(responses: list[dict]) -> list[tuple]:
     def typed(header, value):
         if value is None or header in ("PLAYER_NAME", "MIN"):
@@ -149,10 +156,7 @@ def test_awkward_responses_are_unpacked_or_quarantined(spark, tmp_path):
     broken.append(json.dumps({"resultSets": [teams, teams]}).replace('"', "'"))
     misshapen = [f"[{good}]", "null", "{}", '{"resultSets": 2}', json.dumps({"resultSets": [players]})]
     answers = [(200, payload) for payload in (*usable, *broken, *misshapen, None)] + [(503, good), (None, good)]
-    responses = [
-        {"response_id": number, "game_id": "007", "http_status": status, "payload": payload, "fetched_at": FETCHED_AT}
-        for number, (status, payload) in enumerate(answers)
-    ]
+    responses = _responses(answers)
     data_dir, outputs = write_league(tmp_path / "in", box_score_responses=responses), Outputs(spark, str(tmp_path))
     assert_same_rows(jobs.scan_box_scores(spark, data_dir, out_dir=outputs.root), _unpacked(responses))
 
@@ -161,6 +165,15 @@ def test_awkward_responses_are_unpacked_or_quarantined(spark, tmp_path):
     assert [row.reason for row in quarantined.collect()] == reasons
 
 
+def test_no_cut_or_gap_in_a_payload_lets_half_read_lines_through(spark, tmp_path):
+    lines = {"headers": ["PTS", "MIN"], "rowSet": [[12, "1:05"], [None, "7"]]}
+    good = json.dumps({"note": {"a": [1]}, "resultSets": [lines, lines, lines], "more": ["x"]})
+    damaged = [text for place in range(len(good)) for text in (good[:place], good[:place] + good[place + 1 :])]
+    responses = _responses([(200, payload) for payload in damaged])
+    data_dir = write_league(tmp_path, box_score_responses=responses)
+    assert_same_rows(jobs.scan_box_scores(spark, data_dir), _unpacked(responses))
+
+
 @pytest.mark.parametrize(
     "keys", [list(range(-5, 95)), [3], [2**62, -(2**62)], [f"00{n}" for n in range(100, 200)], ["", "a'b", "7", "é"]]
 )
