@@ -1,4 +1,4 @@
-"""Which side of a game an appearance was on, judged by the player's one stored team."""
+"""Which side of a game an appearance was on, going by the player's one stored team."""
 
 from __future__ import annotations
 

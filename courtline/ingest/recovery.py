@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.ingest.games import BOX_SCORE_TABLES, add_from_games
-from courtline.ingest.validation import JudgedFeeds, judge_games
+from courtline.ingest.validation import ValidatedFeeds, validate_games
 from courtline.operators.joins import join_summary
 from courtline.operators.series import Series, number_rows
 from courtline.quality.audits import games_to_refetch
@@ -42,7 +42,7 @@ def recover_box_scores(
     season: str = SEASON,
     league_id: str = LEAGUE_ID,
 ) -> DataFrame:
-    """Load the games that lack lines from their raw responses, and give the verdict on each of them."""
+    """Load the games that lack lines from their raw responses, and give the outcome for each of them."""
     store = open_store(spark, data_dir, store_dir, *LOADED_TABLES)
     game_list, *line_feeds, responses = read_tables(
         spark, data_dir, "game_feed", "player_line_feed", "team_line_feed", "box_score_responses"
@@ -50,9 +50,9 @@ def recover_box_scores(
     listed = listed_in(game_list, season, league_id)
     lacking = materialize(games_to_refetch(listed, *line_feeds, responses).select("game_id"))
     lines = lines_from_responses(responses.join(lacking, "game_id", "left_semi"))
-    outcomes = materialize(judge_games(listed.join(lacking, "game_id", "left_semi"), *lines, store.read("teams")))
+    outcomes = materialize(validate_games(listed.join(lacking, "game_id", "left_semi"), *lines, store.read("teams")))
 
-    feeds = JudgedFeeds(season, outcomes, *lines)
+    feeds = ValidatedFeeds(season, outcomes, *lines)
     map_together(spark, lambda table: add_from_games(store, feeds, table), BOX_SCORE_TABLES)
     add_from_games(store, feeds, "games")
     return outcomes.select("game_id", "status", "reason")

@@ -4,4 +4,4 @@ SELECT (SELECT coalesce(max(stat_id), 0) FROM player_game_stats)
        margin AS plus_minus
 FROM $first_played_lines
 ANTI JOIN player_game_stats USING (game_id, player_id)
-WHERE game_id IN (SELECT game_id FROM $judged_games WHERE reason IS NULL)
+WHERE game_id IN (SELECT game_id FROM $validated_games WHERE reason IS NULL)

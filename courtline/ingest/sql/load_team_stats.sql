@@ -7,5 +7,5 @@ SELECT (SELECT coalesce(max(stat_id), 0) FROM team_game_stats)
        try_cast(fg3_pct::VARCHAR AS DECIMAL(4, 3)) AS three_point_pct
 FROM team_line_feed
 ANTI JOIN team_game_stats USING (game_id, team_id)
-WHERE game_id IN (SELECT game_id FROM $judged_games WHERE reason IS NULL)
+WHERE game_id IN (SELECT game_id FROM $validated_games WHERE reason IS NULL)
 QUALIFY row_number() OVER (PARTITION BY game_id, team_id ORDER BY src_seq) = 1

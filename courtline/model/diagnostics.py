@@ -66,9 +66,10 @@ def _resampled_aucs(scored: DataFrame, edges: list[float], games: int, resamples
         resample, band = np.divmod(np.arange(overs.size), bands)
         return pd.DataFrame({"resample": resample, "band": band, "unders": unders, "overs": overs})
 
-    banded = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="probability", outputCol="band").transform(scored)
+    banding = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="probability", outputCol="band")
     ladders = (
-        banded.groupBy("game_id", F.col("band").cast("int").alias("band"), LABEL)
+        banding.transform(scored)
+        .groupBy("game_id", F.col("band").cast("int").alias("band"), LABEL)
         .count()
         .withColumn("block", F.pmod(F.xxhash64("game_id"), math.ceil(games / _GAMES_PER_BLOCK)))
         .groupBy("block")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,22 +125,38 @@ def predicted_points(split: Split) -> DataFrame:
     return rows.select("stat_id", "player_id", "game_date", "points", prediction.alias("predicted_points"))
 
 
-def forest_predictions(split: Split, trees: int = 20, depth: int = 6) -> DataFrame:
-    """Score the test rows with a random forest, kept shallow and leafy because the signal is weak."""
+def forest_predictions(split: Split, trees: int = 20, depth: int = 6, bins: int = 24) -> DataFrame:
+    """Score the test rows with a random forest, kept shallow and leafy because the signal is weak.
+
+    Trees only ever see which quantile bin a value is in. The training rows are therefore counted
+    per combination of bins first, and the forest is grown on those weighted combinations, whose
+    number does not grow with the data.
+    """
     if not split.train.has_both_labels:
         return split.test.rows.limit(0).select("stat_id", LABEL, F.lit(0.0).alias("probability"))
+    flags = ["is_home", "is_back_to_back"]
+    binned = {name: f"{name}_bin" for name in INPUTS if name not in flags}
+    binning = QuantileDiscretizer(
+        numBuckets=bins, inputCols=list(binned), outputCols=list(binned.values()), relativeError=0.005
+    ).fit(split.train.rows)
+    assembler = VectorAssembler(inputCols=[*flags, *binned.values()], outputCol="features")
+    # The cast drops the metadata that would make the trees treat bins as unordered categories.
+    ordered = {name: F.col(name).cast("int") for name in binned.values()}
+    train, test = (binning.transform(side.rows).withColumns(ordered) for side in (split.train, split.test))
+    combinations = materialize(train.groupBy(*assembler.getInputCols(), LABEL).count())
     forest = RandomForestClassifier(
         labelCol=LABEL,
+        weightCol="count",
         numTrees=trees,
         maxDepth=depth,
-        minInstancesPerNode=min(100, 1 + split.train.row_count // 100),
+        minWeightFractionPerNode=0.005,
+        bootstrap=False,
         seed=0,
     )
-    assemble = VectorAssembler(inputCols=list(INPUTS), outputCol="features").transform
     # The copy sheds the training summary, which holds the session and cannot always be sent to tasks.
-    fitted = forest.fit(assemble(split.train.rows)).copy()
-    over = vector_to_array("probability")[1]
-    return fitted.transform(assemble(split.test.rows)).select("stat_id", LABEL, over.alias("probability"))
+    fitted = forest.fit(assembler.transform(combinations)).copy()
+    scored = fitted.transform(assembler.transform(test))
+    return scored.select("stat_id", LABEL, vector_to_array("probability")[1].alias("probability"))
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,7 +99,9 @@ def label_shares(appearances: DataFrame) -> DataFrame:
     ]
     return (
         with_inputs_and_label(with_history_sums(appearances), min_history=0)
-        .agg(F.array(*tallies).alias("tallies"), F.count_if(usable).alias("usable_rows"), F.count("*").alias("all_rows"))
+        .agg(
+            F.array(*tallies).alias("tallies"), F.count_if(usable).alias("usable_rows"), F.count("*").alias("all_rows")
+        )
         .select("*", F.inline("tallies"))
         .where(F.col("label_rows") > 0)
         .withColumn("label_share", F.col("label_rows") / F.col("usable_rows"))

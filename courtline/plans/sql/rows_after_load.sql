@@ -1,4 +1,4 @@
--- One row per stored row after a season load, and one per verdict. Later steps see the grown
+-- One row per stored row after a season load, and one per outcome. Later steps see the grown
 -- tables because those hide the stored ones of the same name.
 WITH all_teams AS $load_teams,
 all_players AS (WITH teams AS (FROM all_teams) FROM $load_rosters)

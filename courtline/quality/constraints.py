@@ -46,7 +46,7 @@ def _check_key(tables: Mapping[str, DataFrame], parent: str) -> DataFrame:
     required = REQUIRED_COLUMNS.get(parent)
     children = [(table, column) for table, column in FOREIGN_KEYS.get(parent, []) if table in tables]
     incomplete = F.col(required).isNull() if required else F.lit(False)
-    mentions = tables[parent].select(F.col(key).alias("value"), F.lit(0).alias("source"), incomplete.alias("incomplete"))
+    mentions = tables[parent].select(key, F.lit(0), incomplete).toDF("value", "source", "incomplete")
     for source, (table, column) in enumerate(children, start=1):
         mentions = mentions.union(tables[table].select(column, F.lit(source), F.lit(False)))
     per_value = mentions.groupBy("value").agg(

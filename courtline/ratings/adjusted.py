@@ -95,7 +95,10 @@ def adjusted_scoring(appearances: DataFrame, prior_points: float = 1000.0) -> Da
             .agg(F.log((prior_points + F.sum("points")) / (prior_points + expected)).alias("value"))
         )
 
-    return players(solve_fixed_point(pairs.select("opponent_id").distinct(), opponents))
+    # The common scale of all eases settles slowest, but is known: the two rules make their mean 1.
+    solved = solve_fixed_point(pairs.select("opponent_id").distinct(), opponents)
+    excess = solved.agg(F.log(F.avg(F.exp("value")))).scalar()
+    return players(solved.withColumn("value", F.col("value") - excess))
 
 
 def linked_teams(games: DataFrame) -> DataFrame:

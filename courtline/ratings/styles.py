@@ -63,7 +63,7 @@ def _with_cluster(profiles: DataFrame, count: int) -> DataFrame:
     vectors = profiles.withColumn("features", array_to_vector("profile"))
 
     def attempt(seed: int) -> KMeansModel:
-        return KMeans(k=count, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(vectors)
+        return KMeans(k=count, seed=seed, maxIter=100, tol=5e-3, predictionCol="cluster").fit(vectors)
 
     def shortcoming(model: KMeansModel) -> tuple[int, float]:
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost

@@ -86,7 +86,7 @@ def _form_by_name(appearances: DataFrame, recent_games: int) -> DataFrame:
 def form_summaries(
     appearances: DataFrame, recent_games: int = RECENT_GAMES, threshold: int = FORM_THRESHOLD
 ) -> DataFrame:
-    """Give every name's overall and recent scoring, the gap between them, and its verdict."""
+    """Give every name's overall and recent scoring, the gap between them, and its status."""
     gap = mean_of("recent") - mean_of("all")
     return _form_by_name(appearances, recent_games).select(
         "player_name",

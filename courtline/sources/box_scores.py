@@ -15,7 +15,7 @@ from courtline.functions.parsing import first_problem
 from courtline.session import run_together
 from courtline.sources.schemas import DOUBLE, INT, LONG, TEXT
 from courtline.sources.scratch import materialize
-from courtline.sources.tables import read_table
+from courtline.sources.tables import on_all_cores, read_table
 from courtline.sources.versions import Outputs
 
 # Each column with its header in a payload, and its type.
@@ -96,9 +96,9 @@ def unpack_lines(opened: DataFrame) -> DataFrame:
 def scan_box_scores(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Unpack responses into a player table and a team table, and quarantine the unusable ones."""
     outputs = Outputs.at(spark, out_dir)
-    opened = open_responses(read_table(spark, data_dir, "box_score_responses"))
+    responses = on_all_cores(read_table(spark, data_dir, "box_score_responses"))
     unusable = F.col("reason").isNotNull()
-    opened = materialize(opened.withColumn("payload", F.when(unusable, F.col("payload"))))
+    opened = materialize(open_responses(responses).withColumn("payload", F.when(unusable, F.col("payload"))))
     lines = unpack_lines(opened)
     players, teams, _ = run_together(
         spark,

@@ -37,7 +37,7 @@ def read_game_list(folder: VersionedFolder, season: str, league_id: str) -> Data
 
 
 def typed_game_list(game_list: DataFrame) -> DataFrame:
-    """Type every row without judging it: bad and repeated games stay."""
+    """Type every row without validating it: bad and repeated games stay."""
     return game_list.select(
         "src_seq",
         "league_id",

@@ -1,4 +1,4 @@
-"""A table kept in one folder per season, where a season can be replaced by itself."""
+"""A table kept in one folder per season, where seasons can be replaced by themselves."""
 
 from __future__ import annotations
 
@@ -11,14 +11,17 @@ from pyspark.sql.types import StructType
 from courtline.functions.names import folder_name
 from courtline.sources import files
 from courtline.sources.tables import small_table
-from courtline.sources.versions import VERSION, VersionedFolder
+from courtline.sources.versions import COMPLETE, VERSION, VersionedFolder
 
 _SEASON_FOLDER = "season_folder"
 
 
 @dataclass(frozen=True)
 class SeasonFolders:
-    """Parquet files under ``season_folder=<season>/version=<N>``; a null season has a folder too."""
+    """Parquet files under ``season_folder=<season>/version=<N>``; a null season has a folder too.
+
+    One marker covers all the seasons of a write, so they take effect together or not at all.
+    """
 
     spark: SparkSession
     root: str
@@ -28,20 +31,28 @@ class SeasonFolders:
         names = files.child_names(self.spark, self.root, f"{_SEASON_FOLDER}=")
         return [VersionedFolder(self.spark, f"{self.root}/{name}") for name in names]
 
+    def _finished(self) -> set[int]:
+        return set(map(int, files.child_names(self.spark, f"{self.root}/{COMPLETE}")))
+
     def replace_seasons(self, rows: DataFrame) -> None:
         """Replace the seasons that occur in ``rows``, in one pass and without a shuffle."""
-        number = max((number for season in self._seasons() for number in season.numbers()), default=0) + 1
+        used = self._finished().union(*(season.numbers() for season in self._seasons()))
+        number = max(used, default=0) + 1
         filed = rows.select(
             *self.schema.names, folder_name(F.col("season")).alias(_SEASON_FOLDER), F.lit(number).alias(VERSION)
         )
         filed.write.mode("append").partitionBy(_SEASON_FOLDER, VERSION).parquet(self.root)
-        for season in self._seasons():
-            if number in season.numbers():
-                season.mark_complete(number)
+        files.create_marker(self.spark, f"{self.root}/{COMPLETE}/{number}")
+
+    def current_paths(self) -> list[str]:
+        """List the newest finished version of every season."""
+        finished = self._finished()
+        versions = ((season, finished.intersection(season.numbers())) for season in self._seasons())
+        return [season.path(max(numbers)) for season, numbers in versions if numbers]
 
     def read(self) -> DataFrame:
-        """Read every season's current version. A filter on ``season`` skips other seasons' data."""
-        paths = [path for season in self._seasons() if (path := season.find_current())]
+        """Read every season. A filter on ``season`` skips the other seasons' files by their footers."""
+        paths = self.current_paths()
         if not paths:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -34,6 +34,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
 def join_appearances(stats: DataFrame, players: DataFrame, games: DataFrame) -> DataFrame:
     """Return the *appearances*: stats rows with a known player and game, and the columns of all three.
 

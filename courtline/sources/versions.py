@@ -19,7 +19,7 @@ from courtline.sources import files
 from courtline.sources.scratch import new_folder
 
 VERSION = "version"
-_COMPLETE = "_COMPLETE"
+COMPLETE = "_COMPLETE"
 
 
 @dataclass(frozen=True)
@@ -34,13 +34,13 @@ class VersionedFolder:
         names = files.child_names(self.spark, self.root, f"{VERSION}=")
         return sorted((int(name.partition("=")[2]) for name in names), reverse=True)
 
-    def _path(self, number: int) -> str:
+    def path(self, number: int) -> str:
         return f"{self.root}/{VERSION}={number}"
 
     def find_current(self) -> str | None:
         """Return the path of the newest finished version, if there is one."""
-        paths = map(self._path, self.numbers())
-        return next((path for path in paths if files.exists(self.spark, f"{path}/{_COMPLETE}")), None)
+        paths = map(self.path, self.numbers())
+        return next((path for path in paths if files.exists(self.spark, f"{path}/{COMPLETE}")), None)
 
     def current(self) -> str:
         """Return the path of the newest finished version, which must exist."""
@@ -49,15 +49,12 @@ class VersionedFolder:
             raise FileNotFoundError(f"Nothing has been written to {self.root} yet.")
         return path
 
-    def mark_complete(self, number: int) -> None:
-        files.create_marker(self.spark, f"{self._path(number)}/{_COMPLETE}")
-
     @contextmanager
     def next_version(self) -> Iterator[str]:
         """Yield an unused path to write to. It becomes current if the block ends normally."""
-        number = max(self.numbers(), default=0) + 1
-        yield self._path(number)
-        self.mark_complete(number)
+        path = self.path(max(self.numbers(), default=0) + 1)
+        yield path
+        files.create_marker(self.spark, f"{path}/{COMPLETE}")
 
     def read(self, schema: StructType) -> DataFrame:
         """Read the current version as Parquet, with the files that it has now.

@@ -133,9 +133,13 @@ def continued_features(appearances: DataFrame, earlier: DataFrame) -> DataFrame:
     run_up = earlier.select("player_id", F.inline("latest"), F.lit(True).alias("is_run_up"))
     older = with_latest_form(earlier).select(
         "player_id",
-        *[(F.col(f"all_{part}") - F.col(f"recent_{part}")).alias(f"older_{part}") for part in ("points", "scored")],
+        (F.col("all_points") - F.col("recent_points")).alias("older_points"),
+        (F.col("all_scored") - F.col("recent_scored")).alias("older_scored"),
     )
-    completed = {f"past_{part}": F.col(f"past_{part}") + or_zero(F.col(f"older_{part}")) for part in ("points", "scored")}
+    completed = {
+        "past_points": F.col("past_points") + or_zero(F.col("older_points")),
+        "past_scored": F.col("past_scored") + or_zero(F.col("older_scored")),
+    }
     history = with_history_sums(appearances.unionByName(run_up, allowMissingColumns=True))
     return with_inputs_and_label(
         history.where(F.col("is_run_up").isNull()).join(older, "player_id", "left").withColumns(completed)
@@ -175,7 +179,9 @@ class CorrectedAverages(FeedStream):
                 .withColumns({f"avg_{stat}": F.col(stat) / F.col("games_played") for stat in HEADLINE_COUNTS})
             )
             run_together(
-                self.spark, lambda: self.averages.upsert(tallies, batch_id), lambda: self.lines.upsert(revised, batch_id)
+                self.spark,
+                lambda: self.averages.upsert(tallies, batch_id),
+                lambda: self.lines.upsert(revised, batch_id),
             )
 
     def result(self) -> DataFrame:

@@ -75,11 +75,18 @@ class FeedStream(ABC):
         rows.select(*SCHEMAS[feed].names).write.mode("append").parquet(f"{self.landing_dir}/{feed}")
 
     def replay(self, feeds: Mapping[str, DataFrame], order: Column, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Deliver stored feeds in batches of rising ``order``, stopping and resuming between them."""
-        deliveries = dict(map_together(self.spark, lambda feed: (feed, _cut(feeds[feed], order, batches)), feeds))
-        for delivery in zip(*deliveries.values(), strict=True):
-            map_together(self.spark, lambda pair: self.land(*pair), zip(deliveries, delivery, strict=True))
-            self.catch_up()
+        """Deliver stored feeds in batches of rising ``order``, stopping and resuming between them.
+
+        Adaptive execution cannot merge state partitions, so unless the session has chosen their
+        number, it follows the size of the feeds.
+        """
+        splits = sum(rows.rdd.getNumPartitions() for rows in feeds.values())
+        state_partitions = max(splits, self.spark.sparkContext.defaultParallelism)
+        cut_feeds = map_together(self.spark, lambda rows: _cut(rows, order, batches), feeds.values())
+        for delivery in zip(*cut_feeds, strict=True):
+            map_together(self.spark, lambda pair: self.land(*pair), zip(feeds, delivery, strict=True))
+            with temporary_defaults(self.spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+                self.catch_up()
         return self.result()
 
 

@@ -7,10 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from courtline.operators.series import MIN_SLICE_ROWS_SETTING
 from courtline.session import build_session
 from tests.leagues import messy_league, write_league
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -59,6 +60,5 @@ def league_dir(request) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of huge ones: series are sliced and joins shuffle."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_LARGE):
         yield

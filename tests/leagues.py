@@ -87,8 +87,8 @@ class Feeds:
         self.tables["teams"] = [{"team_id": 1, "team_name": "One"}, {"team_id": 2, "team_name": "Two"}]
 
     def row(self, feed: str, **values) -> dict:
-        usual = {"src_seq": len(self.tables[feed]) + 1, "season": "2023-24", "league_id": "00", "fetched_at": FETCHED_AT}
-        self.tables[feed].append({**usual, **values})
+        usual = {"season": "2023-24", "league_id": "00", "fetched_at": FETCHED_AT}
+        self.tables[feed].append({"src_seq": len(self.tables[feed]) + 1, **usual, **values})
         return self.tables[feed][-1]
 
     def line(self, game_id: str, player_id: int | None, **values) -> dict:
@@ -146,7 +146,7 @@ def _stored_tables(dice: _Dice) -> dict[str, list[dict]]:
             "away_score": dice.spoil(dice.randrange(95, 102)),
         }
         games += [game] * (dice.random() > 0.03)
-        lineup = [player["player_id"] for player in players if player["team_id"] in (home, away) or dice.random() < 0.03]
+        lineup = [row["player_id"] for row in players if row["team_id"] in (home, away) or dice.random() < 0.03]
         for player_id in [*lineup, *lineup[: dice.randrange(2)], *[SHARED_ID] * (400 if number == 5 else 3)]:
             player_stats.append(
                 {
@@ -164,9 +164,10 @@ def _stored_tables(dice: _Dice) -> dict[str, list[dict]]:
     for stats in (player_stats, team_stats):
         for row, stat_id in zip(stats, dice.sample(range(-50, 10_000), len(stats)), strict=True):
             row["stat_id"] = stat_id
+    teamless = [{"player_id": SHARED_ID, "player_name": "Shared"}, {"player_id": 8, "player_name": "Idle"}]
     return {
         "teams": [{"team_id": team_id, "team_name": f"Club {team_id}"} for team_id in _TEAM_IDS],
-        "players": [*players, {"player_id": SHARED_ID, "player_name": "Shared"}, {"player_id": 8, "player_name": "Idle"}],
+        "players": [*players, *teamless],
         "games": [*games, {"game_id": "999999", "game_date": day(90)}],
         "player_game_stats": player_stats,
         "team_game_stats": team_stats,

@@ -13,8 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline.expected import expected_sql
+from courtline.operators.series import MIN_SLICE_ROWS_SETTING
 from courtline.sources.schemas import SCHEMAS
 
+# These make small tables take the paths of huge ones: series are sliced and joins shuffle.
+AS_IF_LARGE = {MIN_SLICE_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:

@@ -31,7 +31,8 @@ def test_help_describes_the_jobs():
 
 def test_a_stream_catches_up_with_landed_files(spark, sample_dir, tmp_path):
     read_table(spark, sample_dir, "game_feed").write.parquet(str(tmp_path / "in" / "game_feed"))
-    _run(spark, "--save", tmp_path / "seen", "stream", "games", tmp_path / "in", tmp_path / "out", "--data-dir", sample_dir)
+    command = ["stream", "games", tmp_path / "in", tmp_path / "out", "--data-dir", sample_dir]
+    _run(spark, "--save", tmp_path / "seen", *command)
     assert_matches_sql(spark.read.parquet(str(tmp_path / "seen")), sample_dir, "stream_pair_games")
 
 

@@ -104,7 +104,8 @@ def loaded(spark, messy_dir) -> Store:
 def _assert_same_tables(store: Store, other: Store) -> None:
     for name in LOADED_TABLES:
         assert_same_rows(store.read(name).drop("stat_id"), other.read(name).drop("stat_id"))
-    assert jobs.check_constraints(store.spark, store.root).where("rule_kind = 'primary_key' AND violations > 0").isEmpty()
+    rules = jobs.check_constraints(store.spark, store.root)
+    assert rules.where("rule_kind = 'primary_key' AND violations > 0").isEmpty()
 
 
 def test_loading_again_adds_nothing(loaded, messy_dir):
@@ -234,7 +235,8 @@ def test_republishing_a_season_replaces_only_that_season(spark, tmp_path):
 
 def test_broken_keys_and_required_columns_are_counted(spark, tmp_path):
     teams = [{"team_id": team_id, "team_name": name} for team_id, name in ((1, ""), (1, "A"), (None, None), (2, "B"))]
-    players = [{"player_id": number, "player_name": "P", "team_id": team} for number, team in enumerate([1, 3, 3, None])]
+    signings = enumerate([1, 3, 3, None])
+    players = [{"player_id": player_id, "player_name": "P", "team_id": team_id} for player_id, team_id in signings]
     data_dir = write_league(tmp_path, teams=teams, players=players)
     found = constraint_violations({name: read_table(spark, data_dir, name) for name in ("teams", "players")})
     expected = [

@@ -40,13 +40,15 @@ NEED_A_MODEL = [
 
 
 def test_training_finds_the_optimum_and_saves_it_with_a_report(spark, league_dir, tmp_path):
-    train, _ = train_and_test(league_dir)
+    train, test = train_and_test(league_dir)
     expected = list(zip([*INPUTS, "intercept"], logistic_weights(train).tolist()))
     assert_same_rows(jobs.train_over_under(spark, league_dir, out_dir=str(tmp_path)), expected)
 
     report = read_report(Outputs(spark, str(tmp_path)))
     assert_same_rows(report.where("section = 'weights'").select("metric", "amount"), expected)
-    assert report.count() == 22 + 7
+    sizes = [("train_rows", float(len(train))), ("test_rows", float(len(test)))]
+    assert_same_rows(report.where("section = 'split'").select("metric", "amount"), sizes)
+    assert report.count() == 22 + len(expected) + len(sizes)
     assert {row.cutoff_date for row in report.collect()} == set(train.cutoff_date)
 
 
@@ -105,7 +107,8 @@ def test_measures_of_a_worked_example(spark):
         "macro": {"precision": 5 / 6, "recall": 5 / 6, "f1": 0.8},
         "weighted": {"precision": 13 / 15, "recall": 0.8, "f1": 0.8},
     }
-    assert_same_rows(report, [(part, name, float(x)) for part, values in expected.items() for name, x in values.items()])
+    lines = [(section, name, float(amount)) for section in expected for name, amount in expected[section].items()]
+    assert_same_rows(report, lines)
 
 
 def test_one_label_gives_no_auc_and_zero_for_the_absent_class(spark):
@@ -238,6 +241,12 @@ def test_the_forest_keeps_up_with_the_logistic_model(spark, larger_dir):
     assert pairwise_auc(forest[LABEL], forest.probability) > pairwise_auc(linear[LABEL], linear.probability) - 0.01
 
 
+def test_the_forest_copes_with_a_few_rows_and_constant_inputs(spark, tmp_path):
+    data_dir = Careers().add("A", [0, 20] * 12).write(tmp_path)
+    chances = [row.probability for row in jobs.nonlinear_over_under(spark, data_dir).collect()]
+    assert len(chances) == 4 and all(0 <= chance <= 1 for chance in chances)
+
+
 @pytest.mark.parametrize("name", NEED_A_MODEL)
 def test_one_label_gives_no_model_and_no_rows(spark, tmp_path, name):
     data_dir = Careers().add("Steady", [10] * 300).write(tmp_path)

@@ -89,7 +89,10 @@ def test_a_fetch_that_lands_again_in_a_later_batch(spark, tmp_path, stream_class
 def test_streamed_days_are_rated_like_a_batch(spark, sample_dir):
     scored = brute_force.scored_test_rows(sample_dir).eval("squared = (probability - target_over) ** 2")
     expected = scored.groupby("game_date").agg(
-        rows=("stat_id", "size"), overs=("target_over", "sum"), chance=("probability", "mean"), brier=("squared", "mean")
+        rows=("stat_id", "size"),
+        overs=("target_over", "sum"),
+        chance=("probability", "mean"),
+        brier=("squared", "mean"),
     )
     assert_same_rows(jobs.stream_score_over_under(spark, sample_dir), expected.reset_index())
 
