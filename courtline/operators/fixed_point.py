@@ -35,12 +35,12 @@ def _bordered(products: np.ndarray, newest: Sequence[float | None]) -> np.ndarra
     return grown
 
 
-def _blend(products: np.ndarray) -> list[float]:
+def _blend(products: np.ndarray) -> np.ndarray:
     """Find the shares, adding up to 1, in which the remembered misses cancel best."""
     scale = np.diag(products) ** -0.5
     similarity = products * np.outer(scale, scale) + 1e-13 * np.eye(len(scale))
     shares = scale * np.linalg.solve(similarity, scale)
-    return (shares / shares.sum()).tolist()
+    return shares / shares.sum()
 
 
 def solve_fixed_point(
@@ -62,17 +62,15 @@ def solve_fixed_point(
         "worst": F.max(F.abs(miss)) / F.greatest(F.max(F.abs(result)), F.lit(1.0)),
         "products": F.array(*[F.sum(miss * F.get("misses", age)) for age in range(_MEMORY)]),
     }
+    remembered = [_push("results", F.col("result")), _push("misses", F.col("result") - F.col("value"))]
+    corrections = F.transform("shares", lambda share, age: share * (F.col("results")[age] - result))
+    blended = F.aggregate(corrections, result, lambda total, correction: total + correction)
     for number in range(1, MAX_STEPS + 1):
         stepped = state.join(step(state.select(*key, "value")).withColumnRenamed("value", "result"), key)
-        history, seen = materialize_measured(
-            stepped.select(*key, _push("results", F.col("result")), _push("misses", F.col("result") - F.col("value"))),
-            **measures,
-        )
+        history, seen = materialize_measured(stepped.select(*key, *remembered), **measures)
         log.debug("Step %d moved values by at most %s.", number, seen["worst"])
         if seen["worst"] is None or seen["worst"] <= tolerance:
             return history.select(*key, result.alias("value"))
         products = _bordered(products, seen["products"])
-        shares = _blend(products)
-        corrections = F.zip_with(F.slice("results", 1, len(shares)), F.lit(shares), lambda x, w: (x - result) * w)
-        state = history.withColumn("value", F.aggregate(corrections, result, lambda total, part: total + part))
+        state = history.withColumn("shares", F.lit(_blend(products))).withColumn("value", blended)
     raise ArithmeticError(f"No fixed point was found in {MAX_STEPS} steps.")

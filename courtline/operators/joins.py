@@ -7,14 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A hash table of this many rows of a few keys and numbers takes some 32 MB.
+MAX_BROADCAST_KEYS = 500_000
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a freshly aggregated table that has one row per key.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle. An aggregate on
-    the join key needs none and would pin a hot key to one task, so it is rebalanced first.
+def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], keys: int | None = None) -> DataFrame:
+    """Join rows to a freshly aggregated, narrow table that has one row per key.
+
+    Spark cannot foresee an aggregate's size, so a caller that has counted the ``keys`` can say
+    so, and the summary is broadcast up to ``MAX_BROADCAST_KEYS`` of them. Otherwise it is
+    rebalanced: Spark splits a skewed join only if both sides come straight from a shuffle, and an
+    aggregate on the join key would need none and so pin a hot key to one task.
     """
-    return rows.join(summary.hint("rebalance"), list(key), how)
+    fits = keys is not None and keys <= MAX_BROADCAST_KEYS
+    return rows.join(F.broadcast(summary) if fits else summary.hint("rebalance"), list(key))
 
 
 def with_group_totals(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> DataFrame:

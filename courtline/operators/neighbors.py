@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators.joins import join_summary
 from courtline.operators.picks import top_per_group
+from courtline.session import shuffle_partitions
 from courtline.sources.scratch import materialize, materialize_measured
 
 MIN_CELL_POINTS = 1024
@@ -114,7 +115,7 @@ class _Cell:
 
 def _plan_cells(points: DataFrame, total: int) -> Halving:
     """Aim at one cell per task within the size limits. The sample is bounded by the greatest depth."""
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(points.sparkSession)
     wanted = max(total / MAX_CELL_POINTS, min(total / MIN_CELL_POINTS, tasks), 1)
     depth = min(math.ceil(math.log2(wanted)), _MAX_DEPTH)
     if depth == 0:

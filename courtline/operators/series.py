@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from courtline.functions.conditions import flag, is_among, or_zero
+from courtline.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.courtline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 32_768
@@ -192,9 +193,8 @@ def plan_slices(rows: DataFrame, series: Series, lookback: int = 0) -> Slices:
     ``lookback`` is the number of rows that trailing columns may reach back. ``rows`` is evaluated
     more than once, so materialize it if it is costly or not repeatable.
     """
-    settings = rows.sparkSession.conf
-    min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    partitions = shuffle_partitions(rows.sparkSession)
     per_slice = max(min(_SAMPLES_PER_SLICE, min_rows), lookback)
     one_in = max(1, min_rows // per_slice)
 

@@ -6,7 +6,7 @@ reads that table only, however often a pair met.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.sides import of_opponent
@@ -31,27 +31,23 @@ def team_ratings(games: DataFrame, shrinkage: float = 10.0) -> DataFrame:
     )
     pairs = materialize(with_group_totals(pairs, ["season"], mean=F.sum("scored") / F.sum("games")))
     team = ["season", "team_id"]
-
-    def best_reply(opposing: DataFrame, points: str) -> DataFrame:
+    teams = pairs.select(*team).distinct()
+    team_count = teams.count()
+    expected = F.col("games") * (F.col("mean") + F.col("value"))
+    effects = {
+        points: (F.sum(F.col(points) - expected) / (F.sum("games") + shrinkage)).alias("value")
+        for points in ("scored", "allowed")
+    }
+
+    def best_reply(opposing: DataFrame, points: str, *extras: Column) -> DataFrame:
         """Solve one side of every team, given the other side of all its opponents."""
-        faced = opposing.select("season", F.col("team_id").alias("opponent_id"), "value")
-        unexplained = F.col(points) - F.col("games") * (F.col("mean") + F.col("value"))
-        return (
-            pairs.join(faced, ["season", "opponent_id"])
-            .groupBy(*team)
-            .agg(
-                (F.sum(unexplained) / (F.sum("games") + shrinkage)).alias("value"),
-                F.sum("games").alias("games_played"),
-                F.max("mean").alias("mean"),
-            )
-        )
+        faced = opposing.withColumnRenamed("team_id", "opponent_id")
+        meetings = join_summary(pairs, faced, ["season", "opponent_id"], team_count)
+        return meetings.groupBy(*team).agg(effects[points], *extras)
 
-    defense = solve_fixed_point(
-        pairs.select(*team).distinct(),
-        lambda guess: best_reply(best_reply(guess, "scored"), "allowed").select(*team, "value"),
-    )
+    defense = solve_fixed_point(teams, lambda guess: best_reply(best_reply(guess, "scored"), "allowed"))
     return (
-        best_reply(defense, "scored")
+        best_reply(defense, "scored", F.sum("games").alias("games_played"), F.max("mean").alias("mean"))
         .join(defense.withColumnRenamed("value", "defense"), team)
         .select(
             *team,
@@ -75,30 +71,25 @@ def adjusted_scoring(appearances: DataFrame, prior_points: float = 1000.0) -> Da
         .groupBy("player_id", "opponent_id")
         .agg(F.count("*").alias("games"), F.sum("points").alias("points"))
     )
+    player_count = pairs.select("player_id").distinct().count()
+    points, games, ease = F.sum("points"), F.sum("games"), F.exp("value").alias("ease")
+    adjusted_avg = (points / F.sum(F.col("games") * F.col("ease"))).alias("adjusted_avg")
+    expected = F.sum(F.col("games") * F.col("adjusted_avg"))
+    next_log_ease = F.log((prior_points + points) / (prior_points + expected)).alias("value")
 
-    def players(log_ease: DataFrame) -> DataFrame:
-        return (
-            pairs.join(log_ease.select("opponent_id", F.exp("value").alias("ease")), "opponent_id")
-            .groupBy("player_id")
-            .agg(
-                F.sum("games").alias("games_played"),
-                (F.sum("points") / F.sum("games")).alias("raw_avg"),
-                (F.sum("points") / F.sum(F.col("games") * F.col("ease"))).alias("adjusted_avg"),
-            )
-        )
+    def players(log_ease: DataFrame, *extras: Column) -> DataFrame:
+        meetings = pairs.join(log_ease.select("opponent_id", ease), "opponent_id")
+        return meetings.groupBy("player_id").agg(*extras, adjusted_avg)
 
     def opponents(log_ease: DataFrame) -> DataFrame:
-        expected = F.sum(F.col("games") * F.col("adjusted_avg"))
-        return (
-            join_summary(pairs, players(log_ease), ["player_id"])
-            .groupBy("opponent_id")
-            .agg(F.log((prior_points + F.sum("points")) / (prior_points + expected)).alias("value"))
-        )
+        meetings = join_summary(pairs, players(log_ease), ["player_id"], player_count)
+        return meetings.groupBy("opponent_id").agg(next_log_ease)
 
     # The common scale of all eases settles slowest, but is known: the two rules make their mean 1.
     solved = solve_fixed_point(pairs.select("opponent_id").distinct(), opponents)
     excess = solved.agg(F.log(F.avg(F.exp("value")))).scalar()
-    return players(solved.withColumn("value", F.col("value") - excess))
+    centered = solved.withColumn("value", F.col("value") - excess)
+    return players(centered, games.alias("games_played"), (points / games).alias("raw_avg"))
 
 
 def linked_teams(games: DataFrame) -> DataFrame:

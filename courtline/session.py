@@ -36,6 +36,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Tell into how many parts a shuffle is cut, before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply the settings on which the session has no choice of its own, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]

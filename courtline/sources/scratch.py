@@ -18,6 +18,7 @@ from courtline.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER_NAME = f"courtline-{uuid.uuid4().hex}"
+_own_run_folders: set[str] = set()
 _local_folder_lock = threading.Lock()
 
 
@@ -39,13 +40,11 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def _run_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/{_RUN_FOLDER_NAME}"
-
-
 def new_folder(spark: SparkSession, label: str) -> str:
     """Name a scratch folder that nothing has used."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    run_folder = f"{shared_folder(spark)}/{_RUN_FOLDER_NAME}"
+    _own_run_folders.add(run_folder)
+    return f"{run_folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def _write_and_reopen(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
@@ -85,5 +84,6 @@ def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Consume all results first."""
-    file_system, location = files.locate(spark, _run_folder(spark))
-    file_system.delete(location, True)
+    while _own_run_folders:
+        file_system, location = files.locate(spark, _own_run_folders.pop())
+        file_system.delete(location, True)
