@@ -13,8 +13,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGIT_BASE = 1_000_000
-_DIGITS = 4
+# Long division proceeds four places at a time, which keeps denominators up to 9e14 within 64 bits.
+_STEP = 10_000
 
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
@@ -87,10 +87,13 @@ class Ratio:
         """Give a key that sorts and groups like the fraction, by long division to 24 places.
 
         Equal fractions always share a key. Unequal ones get different keys as long as the product
-        of their denominators is below 10**24.
+        of their denominators is below 10**24. The key of an undefined ratio has null fields.
         """
-        digits, rest = [], self.numerator
-        for place in range(_DIGITS + 1):
-            digits.append(whole_quotient(rest, self.denominator).alias(f"place_{place}"))
-            rest = rest % self.denominator * _DIGIT_BASE
-        return F.when(self.denominator.isNotNull(), F.struct(*digits))
+        fields, rest = [whole_quotient(self.numerator, self.denominator).alias("whole")], self.numerator
+        for name in ("places_1_to_12", "places_13_to_24"):
+            places = F.lit(0)
+            for _ in range(3):
+                rest = rest % self.denominator * _STEP
+                places = places * _STEP + whole_quotient(rest, self.denominator)
+            fields.append(places.alias(name))
+        return F.struct(*fields)

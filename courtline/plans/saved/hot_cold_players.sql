@@ -9,23 +9,24 @@ WITH appearances AS (
     JOIN games g USING (game_id)
     JOIN players p USING (player_id)
 ),
-dated AS (
-    SELECT *, game_date = (SELECT max(game_date) FROM appearances) AS is_latest
+latest AS (
+    SELECT *, true AS is_latest
     FROM appearances
+    WHERE game_date = (SELECT max(game_date) FROM appearances)
 ),
 run_up AS (
-    SELECT * EXCEPT (games_back)
+    SELECT * EXCEPT (games_back), false AS is_latest
     FROM (
-        SELECT *,
-               row_number() OVER (PARTITION BY player_id ORDER BY game_date DESC, game_id DESC, stat_id DESC) AS games_back
-        FROM dated
-        WHERE NOT is_latest
+        SELECT *, row_number() OVER newest_first AS games_back
+        FROM appearances
+        WHERE game_date < (SELECT max(game_date) FROM appearances)
+        WINDOW newest_first AS (PARTITION BY player_id ORDER BY game_date DESC, game_id DESC, stat_id DESC)
     )
     WHERE games_back <= 9
 ),
 recent AS (
     SELECT *, sum(points) OVER last_ten AS recent_points, nullif(count(points) OVER last_ten, 0) AS recent_scored
-    FROM (SELECT * FROM run_up UNION ALL SELECT * FROM dated WHERE is_latest)
+    FROM (SELECT * FROM run_up UNION ALL SELECT * FROM latest)
     WINDOW last_ten AS (PARTITION BY player_id ORDER BY game_date, game_id, stat_id ROWS 9 PRECEDING)
 ),
 careers AS (

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.form import RECENT_GAMES
+from courtline.functions.ratios import Ratio
 from courtline.functions.sides import plays_at_home, plays_away
 from courtline.operators.picks import top_rows
 from courtline.operators.series import scan
@@ -30,8 +31,11 @@ def _split_sums(label: str, condition: Column) -> list[Column]:
     ]
 
 
-def _gap_key(first: str, second: str) -> Column:
-    return (mean_of(first).widened() - mean_of(second).widened()).sort_key()
+def _with_gap_key(names: DataFrame, first: str, second: str) -> DataFrame:
+    """Add ``gap``, which sorts like the first mean minus the second and is null if either is."""
+    gap = mean_of(first).widened() - mean_of(second).widened()
+    parts = names.withColumns({"gap_top": gap.numerator, "gap_bottom": gap.denominator})
+    return parts.withColumn("gap", F.when(F.col("gap_bottom") > 0, Ratio.of("gap_top", "gap_bottom").sort_key()))
 
 
 def rank_by_form(appearances: DataFrame, recent_games: int = RECENT_GAMES, top: int = TOP) -> DataFrame:
@@ -70,7 +74,7 @@ def rank_by_home_edge(appearances: DataFrame, min_games: int = MIN_GAMES, top: i
             *_split_sums("away", plays_away()),
         )
         .where(F.col("total_games") >= min_games)
-        .withColumn("gap", _gap_key("home", "away"))
+        .transform(_with_gap_key, "home", "away")
     )
     return top_rows(names, [F.desc_nulls_first("gap"), F.asc("player_name")], top).select(
         "place",
@@ -93,7 +97,7 @@ def rank_by_fatigue(appearances: DataFrame, min_back_to_backs: int = MIN_BACK_TO
         rested.groupBy("player_name")
         .agg(*_split_sums("back_to_back", F.col("rest") == 1), *_split_sums("rested", F.col("rest") > 1))
         .where(F.col("back_to_back_games") >= min_back_to_backs)
-        .withColumn("gap", _gap_key("back_to_back", "rested"))
+        .transform(_with_gap_key, "back_to_back", "rested")
     )
     return top_rows(names, [F.asc_nulls_last("gap"), F.asc("player_name")], top).select(
         "place",

@@ -55,7 +55,7 @@ def rates_per_36(appearances: DataFrame, min_minutes: int = 100) -> DataFrame:
             *[F.sum(stat).alias(stat) for stat in HEADLINE_COUNTS],
         )
         .where(F.col("hundredths") >= min_minutes * 100)
-        .withColumn("pace", Ratio.of("points", "hundredths").sort_key())
+        .withColumn("pace", Ratio.of("points", "hundredths").widened().sort_key())
     )
     return with_standing(seasons, "season", "pace").select(
         "season",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.conditions import flag
 from courtline.functions.form import HOT, MIN_HISTORY, NEUTRAL, RECENT_GAMES, form_status
+from courtline.functions.ratios import Ratio
 from courtline.operators.picks import last_per_key, top_per_group
 from courtline.operators.series import plan_slices, scan
 from courtline.operators.smoothing import with_smoothed
@@ -38,8 +39,10 @@ def form_leaders_by_date(appearances: DataFrame, top: int = 10) -> DataFrame:
             mean_of("recent").value().alias("rolling_10_avg"),
             mean_of("past").value().alias("avg_to_date"),
             gap.value().alias("diff"),
-            abs(gap).sort_key().alias("size"),
+            F.abs(gap.numerator).alias("size_top"),
+            gap.denominator.alias("size_bottom"),
         )
+        .withColumn("size", Ratio.of("size_top", "size_bottom").sort_key())
     )
     leaders = top_per_group(candidates, ["game_date", "list_name"], [F.desc("size"), F.asc("player_id")], top)
     return leaders.select("game_date", "list_name", "place", "player_id", "rolling_10_avg", "avg_to_date", "diff")

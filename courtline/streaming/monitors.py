@@ -12,6 +12,7 @@ from courtline.streaming.runtime import REPLAY_BATCHES, FeedStream
 from courtline.streaming.sinks import UpsertTable
 
 LATE_AFTER_HOURS = 24
+REMEMBER_LINES_FOR = "7 days"
 
 HOURLY_SCHEMA = schema(
     hour_start=CLOCK_TIME, delivered=LONG, distinct_lines=LONG, sat_out=LONG, bad_minutes=LONG, missing_points=LONG
@@ -28,8 +29,8 @@ def _hour_start(clock_time: str) -> Column:
 class FeedMonitor(FeedStream):
     """Counts each hour's deliveries, and the problems among its distinct lines.
 
-    No watermark is set: files that land out of order are what a monitor must not overlook. The
-    price is one key per line in the on-disk state.
+    Lines are stamped on arrival, so they come in time order and need to be remembered only for a
+    while. One that is stamped longer ago than that is taken for a copy: delivered, but not distinct.
     """
 
     name = "feed_monitor"
@@ -47,7 +48,15 @@ class FeedMonitor(FeedStream):
         }
         arrivals = self.arrivals("player_line_feed").withColumn("hour_start", _hour_start("fetched_at"))
         every_copy = arrivals.select("hour_start", F.lit(True).alias("delivered"))
-        once = arrivals.withColumns(marks).select("src_seq", "hour_start", *marks).dropDuplicates(["src_seq"])
+        # A watermark starts at the epoch, and would pass over lines whose clock was not set.
+        event_time = F.greatest(F.col("fetched_at").cast("timestamp"), F.timestamp_seconds(F.lit(1)))
+        once = (
+            arrivals.withColumns({**marks, "event_time": event_time})
+            .select("src_seq", "event_time", "hour_start", *marks)
+            .withWatermark("event_time", REMEMBER_LINES_FOR)
+            .dropDuplicates(["src_seq", "event_time"])
+            .drop("src_seq", "event_time")
+        )
         return (
             every_copy.unionByName(once, allowMissingColumns=True)
             .groupBy("hour_start")

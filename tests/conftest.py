@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -52,7 +53,7 @@ def empty_dir(tmp_path_factory) -> str:
     return write_league(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "messy_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir"])
 def league_dir(request) -> str:
     """The realistic league and the messy one in turn."""
     return request.getfixturevalue(request.param)

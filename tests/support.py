@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,6 +13,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from courtline import jobs
 from courtline.expected import expected_sql
 from courtline.operators.series import MIN_SLICE_ROWS_SETTING
 from courtline.sources.schemas import SCHEMAS
@@ -35,6 +37,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def in_parallel(action: Callable, cases: Iterable) -> dict[Hashable, Future]:
+    """Work through cases several at a time, as one small job leaves most cores idle. Tests then ask for each."""
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(action, case) for case in cases}
+
+
+def job_results(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    return in_parallel(lambda name: getattr(jobs, name)(spark, data_dir).toArrow(), names)
+
+
 def run_duckdb(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

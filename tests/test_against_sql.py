@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pytest
 
 from courtline import jobs
 from courtline.expected import stated_in_sql
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, in_parallel, settings
 
 STATED = [name for name in jobs.__all__ if name in stated_in_sql()]
 LEAGUES = {"sample_dir": {}, "messy_dir": AS_IF_LARGE}
@@ -16,14 +16,13 @@ LEAGUES = {"sample_dir": {}, "messy_dir": AS_IF_LARGE}
 
 @pytest.fixture(scope="module", params=LEAGUES)
 def comparisons(spark, request) -> dict[str, Future]:
-    """Compare all jobs on one league, several at a time, as each alone leaves most cores idle."""
     data_dir = request.getfixturevalue(request.param)
 
     def compare(name: str) -> None:
         assert_matches_sql(getattr(jobs, name)(spark, data_dir), data_dir, name)
 
-    with settings(spark, LEAGUES[request.param]), ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(compare, name) for name in STATED}
+    with settings(spark, LEAGUES[request.param]):
+        return in_parallel(compare, STATED)
 
 
 @pytest.mark.parametrize("name", STATED)

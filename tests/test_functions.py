@@ -78,8 +78,9 @@ def test_different_values_get_different_plain_folder_names(spark):
 @pytest.mark.parametrize("wide", [False, True])
 def test_ratios_sort_and_print_like_fractions(spark, wide, drawn):
     near_ties = [(10**11, 10**11 + 1), (10**11 - 1, 10**11), (1, 3), (2, 6), (-1, 3), (1, 20), (-1, 20), (-1, 21)]
+    huge = [(5 * 10**14 + 1, 9 * 10**14)]
     ratio = Ratio.of("top", "bottom").widened() if wide else Ratio.of("top", "bottom")
-    table = small_table(spark, drawn + near_ties, schema(top=LONG, bottom=LONG))
+    table = small_table(spark, drawn + near_ties + huge, schema(top=LONG, bottom=LONG))
     rows = table.select("*", ratio.sort_key().alias("key"), ratio.signed_text().alias("text")).collect()
     for row in rows:
         exact = Fraction(row.top, row.bottom)

@@ -21,7 +21,7 @@ from courtline.sources.versions import Outputs
 from tests import brute_force
 from tests.brute_force import logistic_weights, mean_log_loss, pairwise_auc, probabilities, train_and_test
 from tests.leagues import Careers, day
-from tests.support import assert_same_rows, expected_frame, expected_records
+from tests.support import assert_same_rows, expected_frame, expected_records, job_results
 
 NEED_A_MODEL = [
     "train_over_under",
@@ -39,6 +39,30 @@ NEED_A_MODEL = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, league_dir):
+    names = [
+        "score_test_games",
+        "score_next_games",
+        "auc_confidence_interval",
+        "walk_forward_backtest",
+        "tune_over_under",
+        "train_with_opponent_defense",
+        "points_regression",
+    ]
+    return job_results(spark, league_dir, names)
+
+
+@pytest.fixture(scope="module")
+def one_label_results(spark, tmp_path_factory):
+    return job_results(spark, Careers().add("Flat", [10] * 300).write(tmp_path_factory.mktemp("flat")), NEED_A_MODEL)
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, empty_dir):
+    return job_results(spark, empty_dir, [*NEED_A_MODEL, "points_regression"])
+
+
 def test_training_finds_the_optimum_and_saves_it_with_a_report(spark, league_dir, tmp_path):
     train, test = train_and_test(league_dir)
     expected = list(zip([*INPUTS, "intercept"], logistic_weights(train).tolist()))
@@ -77,11 +101,11 @@ def test_saving_replaces_the_earlier_model(spark, tmp_path):
         assert load_model(folder) == model
 
 
-def test_test_games_are_scored_by_the_saved_model(spark, league_dir):
+def test_test_games_are_scored_by_the_saved_model(results, league_dir):
     scored = brute_force.scored_test_rows(league_dir)
     expected = scored[["stat_id", "player_id", "game_date", LABEL, "probability"]]
     assert_same_rows(
-        jobs.score_test_games(spark, league_dir), expected.assign(over=(scored.probability > 0.5).astype(int))
+        results["score_test_games"].result(), expected.assign(over=(scored.probability > 0.5).astype(int))
     )
 
 
@@ -126,7 +150,7 @@ def test_cutoff_is_interpolated_exactly(days, cutoff):
     assert Period(None, tally).quantile(0.8) == day(cutoff)
 
 
-def test_next_games_continue_each_players_history(spark, league_dir):
+def test_next_games_continue_each_players_history(results, league_dir):
     weights = logistic_weights(train_and_test(league_dir)[0])
     rows = expected_frame(league_dir, "appearances").sort_values(["game_date", "game_id", "stat_id"])
     expected = []
@@ -136,7 +160,7 @@ def test_next_games_continue_each_players_history(spark, league_dir):
         for is_home in (0, 1) if career.points.tail(10).count() >= 3 else ():
             margin = weights @ [line, norm, is_home, rest, rest == 1, line - norm, 1]
             expected.append((player_id, is_home, line, norm, rest, 1 / (1 + np.exp(-margin))))
-    assert_same_rows(jobs.score_next_games(spark, league_dir), expected)
+    assert_same_rows(results["score_next_games"].result(), expected)
 
 
 def test_calibration_by_tenths(spark, messy_dir, as_if_large):
@@ -156,10 +180,10 @@ def _bootstrap_interval(scored: pd.DataFrame) -> np.ndarray:
     return np.percentile(((draws @ wins) * draws).sum(axis=1)[pairs > 0] / pairs[pairs > 0], [2.5, 97.5])
 
 
-def test_auc_interval_is_that_of_resampling_whole_games(spark, league_dir):
+def test_auc_interval_is_that_of_resampling_whole_games(results, league_dir):
     scored = brute_force.scored_test_rows(league_dir)
     low, high = _bootstrap_interval(scored)
-    (row,) = jobs.auc_confidence_interval(spark, league_dir).collect()
+    (row,) = results["auc_confidence_interval"].result().to_pandas().itertuples()
     assert (row.test_rows, row.test_games) == (len(scored), scored.game_id.nunique())
     assert row.auc == pytest.approx(pairwise_auc(scored[LABEL], scored.probability))
     assert [row.auc_low, row.auc_high] == pytest.approx([low, high], abs=(high - low) / 8)
@@ -175,7 +199,7 @@ def test_auc_interval_of_very_few_games_does_not_depend_on_partitioning(spark, s
     assert [first.auc_low, first.auc_high] == pytest.approx([low, high], abs=(high - low) / 4 + 1e-12)
 
 
-def test_each_quarter_is_tested_with_a_model_of_its_past(spark, league_dir):
+def test_each_quarter_is_tested_with_a_model_of_its_past(results, league_dir):
     rows = expected_frame(league_dir, "model_features")
     expected = []
     for quarter, test in rows.groupby(pd.to_datetime(rows.game_date).dt.to_period("Q")):
@@ -183,10 +207,10 @@ def test_each_quarter_is_tested_with_a_model_of_its_past(spark, league_dir):
         if len(train := rows[rows.game_date < start]) >= 100:
             p = probabilities(test, logistic_weights(train))
             expected.append((start, len(train), len(test), mean_log_loss(test, p), pairwise_auc(test[LABEL], p)))
-    assert_same_rows(jobs.walk_forward_backtest(spark, league_dir), expected)
+    assert_same_rows(results["walk_forward_backtest"].result(), expected)
 
 
-def test_penalties_are_compared_within_the_training_rows(spark, league_dir):
+def test_penalties_are_compared_within_the_training_rows(results, league_dir):
     train, _ = train_and_test(league_dir)
     dates = pd.to_datetime(train.game_date)
     fit, held = train[dates <= dates.quantile(0.8)], train[dates > dates.quantile(0.8)]
@@ -195,10 +219,10 @@ def test_penalties_are_compared_within_the_training_rows(spark, league_dir):
         for penalty in (1, 100, 10_000, 1_000_000)
     }
     expected = [(penalty, len(fit), len(held), loss, loss == min(losses.values())) for penalty, loss in losses.items()]
-    assert_same_rows(jobs.tune_over_under(spark, league_dir), expected)
+    assert_same_rows(results["tune_over_under"].result(), expected)
 
 
-def test_opponent_defense_as_a_seventh_input(spark, league_dir):
+def test_opponent_defense_as_a_seventh_input(results, league_dir):
     allowed = expected_frame(league_dir, "opponent_defense").set_index("stat_id").opponent_allowed_avg
     train, test = (side.assign(allowed=side.stat_id.map(allowed)) for side in train_and_test(league_dir))
     train, test = (side.fillna({"allowed": train.allowed.mean()}) for side in (train, test))
@@ -207,7 +231,7 @@ def test_opponent_defense_as_a_seventh_input(spark, league_dir):
         weights = logistic_weights(train, inputs)
         p, seventh = probabilities(test, weights, inputs), dict(zip(inputs, weights.tolist())).get("allowed")
         expected.append((name, len(train), len(test), seventh, mean_log_loss(test, p), pairwise_auc(test[LABEL], p)))
-    assert_same_rows(jobs.train_with_opponent_defense(spark, league_dir), expected)
+    assert_same_rows(results["train_with_opponent_defense"].result(), expected)
 
 
 def test_each_team_gets_its_own_optimum(spark, league_dir, tmp_path):
@@ -222,7 +246,7 @@ def test_each_team_gets_its_own_optimum(spark, league_dir, tmp_path):
     assert spark.read.parquet(Outputs(spark, str(tmp_path))["team_models"].current()).count() == len(expected) > 1
 
 
-def test_points_are_predicted_by_ridge_regression(spark, league_dir):
+def test_points_are_predicted_by_ridge_regression(results, league_dir):
     train, test = train_and_test(league_dir)
     train = train.dropna(subset="points")
     x = brute_force.design(train)
@@ -230,7 +254,7 @@ def test_points_are_predicted_by_ridge_regression(spark, league_dir):
     expected = test[["stat_id", "player_id", "game_date"]].assign(
         points=test.points.astype("Int64"), predicted=brute_force.design(test) @ weights
     )
-    assert_same_rows(jobs.points_regression(spark, league_dir), expected)
+    assert_same_rows(results["points_regression"].result(), expected)
 
 
 def test_the_forest_keeps_up_with_the_logistic_model(spark, larger_dir):
@@ -248,11 +272,10 @@ def test_the_forest_copes_with_a_few_rows_and_constant_inputs(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", NEED_A_MODEL)
-def test_one_label_gives_no_model_and_no_rows(spark, tmp_path, name):
-    data_dir = Careers().add("Steady", [10] * 300).write(tmp_path)
-    assert getattr(jobs, name)(spark, data_dir).collect() == []
+def test_one_label_gives_no_model_and_no_rows(one_label_results, name):
+    assert one_label_results[name].result().num_rows == 0
 
 
 @pytest.mark.parametrize("name", [*NEED_A_MODEL, "points_regression"])
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert getattr(jobs, name)(spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(empty_results, name):
+    assert empty_results[name].result().num_rows == 0
