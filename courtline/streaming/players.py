@@ -7,10 +7,12 @@ player's rows through one task.
 
 from __future__ import annotations
 
+import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from courtline.functions.conditions import flag, or_zero
 from courtline.functions.form import form_status
@@ -24,7 +26,7 @@ from courtline.session import run_together
 from courtline.sources.feeds import LINE_KEY, attributed_lines
 from courtline.sources.schemas import DATE, DOUBLE, HEADLINE_COUNTS, INT, LONG, SCHEMAS, TEXT, extended, schema
 from courtline.sources.scratch import materialize, staged
-from courtline.sources.tables import join_appearances, read_appearances, read_table, read_tables
+from courtline.sources.tables import join_appearances, read_appearances, read_table, read_tables, small_table
 from courtline.streaming.runtime import REPLAY_BATCHES, FeedStream
 from courtline.streaming.sinks import InsertOnlyTable, UpsertTable
 
@@ -41,7 +43,7 @@ _AVERAGES_SCHEMA = schema(
 
 
 class _AppearanceStream(FeedStream):
-    """A stream of stats rows, joined to the players and games stored in ``data_dir`` at its start."""
+    """A stream of stats rows. Their players and games must be in ``data_dir`` by the time they land."""
 
     def __init__(
         self, spark: SparkSession, landing_dir: str | None = None, out_dir: str | None = None, *, data_dir: str
@@ -50,8 +52,12 @@ class _AppearanceStream(FeedStream):
         self.data_dir = data_dir
 
     def changes(self) -> DataFrame:
+        return self.arrivals("player_game_stats")
+
+    def _appearances(self, stats: DataFrame) -> DataFrame:
+        """Join one batch. A join in the streaming query itself would never see games stored after its start."""
         stored = read_tables(self.spark, self.data_dir, "players", "games")
-        return join_appearances(self.arrivals("player_game_stats"), *stored).select(
+        return join_appearances(stats, *stored).select(
             "player_id", "game_date", "game_id", "stat_id", "points", "team_id", "home_team_id"
         )
 
@@ -66,7 +72,7 @@ class FormTracker(_AppearanceStream):
         return UpsertTable(self.outputs["player_form"], FORM_SCHEMA, ["player_id"])
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with staged(rows, self.spark) as appearances:
+        with staged(self._appearances(rows), self.spark) as appearances:
             earlier = self.form.read(before=batch_id, keys=appearances)
             merged = with_latest_form(merge_histories(earlier, summarize_history(appearances)))
             shown = {
@@ -81,10 +87,25 @@ class FormTracker(_AppearanceStream):
 
 
 class OverUnderScorer(_AppearanceStream):
-    """Scores appearances with the ``model`` saved in ``out_dir``. Whole dates must land in order."""
+    """Scores appearances with the ``model`` saved in ``out_dir``. Whole dates must land in order.
+
+    Stored games up to ``history_until`` are what the first arrivals build on; only later ones may land.
+    """
 
     name = "over_under"
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing_dir: str | None = None,
+        out_dir: str | None = None,
+        *,
+        data_dir: str,
+        history_until: datetime.date,
+    ) -> None:
+        super().__init__(spark, landing_dir, out_dir, data_dir=data_dir)
+        self.history_until = history_until
+
     @cached_property
     def model(self) -> LinearModel:
         model = load_model(self.outputs["model"])
@@ -100,13 +121,19 @@ class OverUnderScorer(_AppearanceStream):
     def predictions(self) -> InsertOnlyTable:
         return InsertOnlyTable(self.outputs["live_predictions"], PREDICTIONS_SCHEMA, ["stat_id"])
 
-    def seed(self, appearances: DataFrame) -> None:
-        """Record the games played before the stream's first batch."""
-        self.histories.upsert(summarize_history(appearances), batch_id=-1)
+    def seed(self) -> None:
+        """Summarize the games played before the stream's first batch, unless that has been done."""
+        if self.histories.folder.find_current() is None:
+            known = read_appearances(self.spark, self.data_dir).where(F.col("game_date") <= self.history_until)
+            self.histories.upsert(summarize_history(known), batch_id=-1)
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        self.seed()
+        return super().start(every)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         with (
-            staged(rows, self.spark) as appearances,
+            staged(self._appearances(rows), self.spark) as appearances,
             staged(self.histories.read(before=batch_id, keys=appearances), self.spark) as earlier,
         ):
             run_together(
@@ -116,13 +143,17 @@ class OverUnderScorer(_AppearanceStream):
             )
 
     def result(self) -> DataFrame:
-        """Give each date's number of predictions, and how good they were."""
-        return self.predictions.read().groupBy("game_date").agg(
-            F.count("*").alias("scored_rows"),
-            F.sum(LABEL).alias("over_rows"),
-            F.avg("probability").alias("avg_probability"),
-            F.avg((F.col("probability") - F.col(LABEL)) ** 2).alias("brier_score"),
-        )
+        return daily_quality(self.predictions.read())
+
+
+def daily_quality(predictions: DataFrame) -> DataFrame:
+    """Give each date's number of predictions, and how good they were."""
+    return predictions.groupBy("game_date").agg(
+        F.count("*").alias("scored_rows"),
+        F.sum(LABEL).alias("over_rows"),
+        F.avg("probability").alias("avg_probability"),
+        F.avg((F.col("probability") - F.col(LABEL)) ** 2).alias("brier_score"),
+    )
 
 
 def continued_features(appearances: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -224,15 +255,15 @@ def stream_corrected_averages(spark: SparkSession, data_dir: str, *, batches: in
 
 def stream_score_over_under(spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Train the model, replay the game days after its cutoff through the scorer, and rate each day."""
-    scorer = OverUnderScorer(spark, data_dir=data_dir)
     split = read_period(spark, data_dir).split()
     if not split.train.has_both_labels:
-        return scorer.result()
-    appearances, is_history = read_appearances(spark, data_dir), F.col("game_date") <= split.cutoff
+        return daily_quality(small_table(spark, [], PREDICTIONS_SCHEMA))
+    scorer = OverUnderScorer(spark, data_dir=data_dir, history_until=split.cutoff)
+    to_come = read_appearances(spark, data_dir).where(F.col("game_date") > split.cutoff)
     later, _, _ = run_together(
         spark,
-        lambda: materialize(appearances.where(~is_history).select(*SCHEMAS["player_game_stats"].names, "game_date")),
+        lambda: materialize(to_come.select(*SCHEMAS["player_game_stats"].names, "game_date")),
         lambda: save_model(fit_logistic(split.train.rows), scorer.outputs["model"]),
-        lambda: scorer.seed(appearances.where(is_history)),
+        scorer.seed,
     )
     return scorer.replay({"player_game_stats": later}, F.col("game_date"), batches)

@@ -21,7 +21,7 @@ from courtline.sources.versions import Outputs
 from tests import brute_force
 from tests.brute_force import logistic_weights, mean_log_loss, pairwise_auc, probabilities, train_and_test
 from tests.leagues import Careers, day
-from tests.support import assert_same_rows, expected_frame, expected_records, job_results
+from tests.support import AS_IF_LARGE, assert_same_rows, expected_frame, expected_records, job_results, settings
 
 NEED_A_MODEL = [
     "train_over_under",
@@ -40,7 +40,7 @@ NEED_A_MODEL = [
 
 
 @pytest.fixture(scope="module")
-def results(spark, league_dir):
+def results(spark, league_dir, messy_dir):
     names = [
         "score_test_games",
         "score_next_games",
@@ -50,7 +50,8 @@ def results(spark, league_dir):
         "train_with_opponent_defense",
         "points_regression",
     ]
-    return job_results(spark, league_dir, names)
+    with settings(spark, AS_IF_LARGE if league_dir == messy_dir else {}):
+        return job_results(spark, league_dir, names)
 
 
 @pytest.fixture(scope="module")

@@ -15,11 +15,13 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from courtline import jobs
+from courtline.sources import files, scratch
 from courtline.sources.csv_files import read_csv, write_csv
 from courtline.sources.database import key_ranges
 from courtline.sources.game_list import land_game_list, read_game_list
 from courtline.sources.schemas import INT, LOADED_TABLES, STORED_TABLES, TEXT, schema
 from courtline.sources.scratch import materialize, shared_folder, staged
+from courtline.sources.season_folders import SeasonFolders
 from courtline.sources.store import Store
 from courtline.sources.tables import read_table, small_table
 from courtline.sources.versions import Outputs, VersionedFolder
@@ -76,6 +78,31 @@ def test_scratch_tables_live_in_the_shared_folder(spark):
     assert not path.exists()
 
 
+def test_releasing_scratch_spares_everything_else_in_the_shared_folder(spark, monkeypatch):
+    other_runs = materialize(spark.range(3))
+    monkeypatch.setattr(scratch, "_RUN_FOLDER_NAME", "this-run")
+    monkeypatch.setattr(scratch, "_own_run_folders", set())
+    materialize(spark.range(3))
+    own = Path(shared_folder(spark)) / "this-run"
+    assert own.exists()
+    scratch.release_scratch(spark)
+    assert not own.exists() and other_runs.count() == 3
+
+
+def test_seasons_of_a_write_that_dies_stay_out_of_sight_together(spark, tmp_path, monkeypatch):
+    table = SeasonFolders(spark, str(tmp_path), schema(season=TEXT, points=INT))
+
+    def publish(*rows: tuple) -> None:
+        table.replace_seasons(small_table(spark, rows, table.schema))
+
+    publish(("a", 1), (None, 1))
+    with monkeypatch.context() as dying:
+        dying.setattr(files, "create_marker", lambda spark, path: None)
+        publish(("a", 2), (None, 2), ("", 2))
+    publish(("a", 3))
+    assert_same_rows(table.read(), [("a", 3), (None, 1)])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -11,14 +11,15 @@ from courtline.model.linear import save_model
 from courtline.model.over_under import Training
 from courtline.model.periods import read_period
 from courtline.sources.schemas import LONG, schema
-from courtline.sources.tables import read_appearances, read_table, small_table
+from courtline.sources.store import open_store
+from courtline.sources.tables import read_appearances, read_table, read_tables, small_table
 from courtline.sources.versions import VersionedFolder
 from courtline.streaming.loading import GamePairer, PlayerLineLoader
 from courtline.streaming.monitors import BoxScoreWatch, FeedMonitor
 from courtline.streaming.players import CorrectedAverages, FormTracker, OverUnderScorer
 from courtline.streaming.sinks import UpsertTable
 from tests import brute_force
-from tests.leagues import Feeds
+from tests.leagues import Careers, Feeds
 from tests.support import assert_matches_sql, assert_same_rows, in_parallel, settings
 
 
@@ -96,6 +97,26 @@ def test_a_fetch_that_lands_again_in_a_later_batch(spark, tmp_path, stream_class
         assert_same_rows(stream.quarantine.read().select("src_seq", "reason"), [(1, "bad_minutes")])
 
 
+def test_a_running_stream_sees_games_stored_after_its_start(spark, tmp_path):
+    data_dir = Careers().add("A", [10, 20]).write(tmp_path)
+    games, stats = read_tables(spark, data_dir, "games", "player_game_stats")
+    store = open_store(spark, data_dir, None, "players")
+    store.create_missing_tables(["games"])
+    tracker = FormTracker(spark, data_dir=store.root)
+    tracker.land("player_game_stats", stats.limit(0))
+    query = tracker.start(every="1 second")
+    try:
+        query.processAllAvailable()
+        store.append("games", games)
+        tracker.land("player_game_stats", stats)
+        # The first wait can be answered by a poll that began before the files landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(tracker.result().select("games_played", "season_avg"), [(2, 15.0)])
+
+
 def test_streamed_days_are_rated_like_a_batch(spark, sample_dir):
     scored = brute_force.scored_test_rows(sample_dir).eval("squared = (probability - target_over) ** 2")
     expected = scored.groupby("game_date").agg(
@@ -108,12 +129,11 @@ def test_streamed_days_are_rated_like_a_batch(spark, sample_dir):
 
 
 def test_every_streamed_probability_survives_a_crash(spark, messy_dir, as_if_large):
-    scorer = _crashing(OverUnderScorer)(spark, data_dir=messy_dir)
     training, appearances = Training.on(read_period(spark, messy_dir)), read_appearances(spark, messy_dir)
-    is_history = F.col("game_date") <= training.split.cutoff
+    scorer = _crashing(OverUnderScorer)(spark, data_dir=messy_dir, history_until=training.split.cutoff)
     save_model(training.model, scorer.outputs["model"])
-    scorer.seed(appearances.where(is_history))
-    scorer.replay({"player_game_stats": appearances.where(~is_history)}, F.col("game_date"))
+    later = appearances.where(F.col("game_date") > training.split.cutoff)
+    scorer.replay({"player_game_stats": later}, F.col("game_date"))
     expected = brute_force.scored_test_rows(messy_dir)[["stat_id", "probability"]]
     assert scorer.crashed
     assert_same_rows(scorer.predictions.read().select("stat_id", "probability"), expected)
