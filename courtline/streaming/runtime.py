@@ -27,6 +27,9 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# A run that stops once it has caught up should not leave its state stores holding native memory.
+_CATCH_UP_SETTINGS = {**_STREAM_SETTINGS, "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 
 class FeedStream(ABC):
     """A stream from Parquet files in ``<landing_dir>/<feed>`` to tables in ``out_dir``.
@@ -65,7 +68,7 @@ class FeedStream(ABC):
             .option("checkpointLocation", f"{self.outputs.root}/progress/{self.name}")
             .foreachBatch(self.write_batch)
         )
-        with temporary_defaults(self.spark, _STREAM_SETTINGS):
+        with temporary_defaults(self.spark, _STREAM_SETTINGS if every else _CATCH_UP_SETTINGS):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> None:
