@@ -25,7 +25,7 @@ _CHUNK_CHARS = 2_000_000
 _BLOCK_OVERHEAD_CHARS = 200
 
 
-def fit_block_labeller(sample: Iterable[str], layouts: int = 1500, seed: int = 0) -> BlockLabeller:
+def fit_block_labeller(sample: Iterable[str], layouts: int = 3000, seed: int = 0) -> BlockLabeller:
     """Fit on the pages of a ``sample`` that have landmarks, and on ``layouts`` generated from its words."""
     pages = list(map(BlockReader().blocks, sample))
     words = list(islice((word for blocks in pages for block in blocks for word in block.text.split()), _TRAINING_WORDS))

@@ -79,12 +79,13 @@ class BlockLabeller:
     def loss_and_gradients(
         self, vectors: np.ndarray, lengths: np.ndarray, labels: np.ndarray
     ) -> tuple[float, dict[str, np.ndarray]]:
-        """Give the mean cross-entropy and, by backpropagation through time, its gradient for each weight."""
+        """Give the cross-entropy, in which all pages weigh alike, and its gradients by backpropagation through time."""
         tape: list[tuple] = []
         embedded = self.embed(vectors)
         states = self._states(embedded, lengths, tape)
         logits, width = self._logits(states), embedded.shape[1]
-        errors = ((_sigmoid(logits) - labels) / len(labels))[:, None]
+        shares = (1 / len(lengths) / np.repeat(lengths, lengths)).astype(logits.dtype)
+        errors = (shares * (_sigmoid(logits) - labels))[:, None]
 
         gradients = {name: np.zeros_like(values) for name, values in self.weights.items()}
         to_states = errors * self.weights["output"].swapaxes(1, 2)
@@ -110,13 +111,13 @@ class BlockLabeller:
         to_dense = (to_inputs.sum(axis=0) + to_states[2]) * (1 - embedded**2)
         gradients["dense"], gradients["dense_bias"] = vectors.T @ to_dense, to_dense.sum(axis=0)
         gradients["output"], gradients["output_bias"] = states.swapaxes(1, 2) @ errors, errors.sum(axis=0)
-        return float(np.mean(np.logaddexp(0, logits) - labels * logits)), gradients
+        return float(shares @ (np.logaddexp(0, logits) - labels * logits)), gradients
 
     def fit(
         self,
         pages: Sequence[tuple[np.ndarray, np.ndarray]],
         random: np.random.Generator,
-        steps: int = 450,
+        steps: int = 600,
         pages_per_step: int = 32,
         rate: float = 0.01,
         decay: float = 0.1,

@@ -18,7 +18,8 @@ from courtline.llm.html_extraction.vocabulary import CONTENT, CUES, HEADER
 LabelledPage = tuple[list[Block], list[bool]]
 
 # A private-use character that tags the content of a generated page until its blocks are labelled.
-_CONTENT_TAG = ""
+_CONTENT_TAG = "\ue000"
+_MIN_WORDS = 1000
 _LANDMARKS = {
     CONTENT: ["article", "main"],
     HEADER: ["header"],
@@ -61,12 +62,16 @@ class _Layout:
 
     def phrase(self, least: int, most: int) -> str:
         count = round(least * (most / least) ** self.draw.random())
-        start = self.draw.randrange(len(self.words))
-        return escape(" ".join(self.words[(start + step) % len(self.words)] for step in range(count)))
+        start = self.draw.randrange(len(self.words) - count)
+        return escape(" ".join(self.words[start : start + count]))
 
     def filler(self, most: int = 25) -> str:
         return self.maybe(0.2, self.draw.choice(_STOCK_PHRASES)) or self.phrase(2, most) + self.maybe(0.4, ".")
 
+    def heading(self) -> str:
+        level = self.draw.choice([2, 2, 3, 3, 4, 5])
+        return self.maybe(0.6, f"<h{level}>{self.phrase(1, 5)}</h{level}>")
+
     def link(self, most: int = 3) -> str:
         return f'<a href="/">{self.phrase(1, most)}</a>'
 
@@ -94,12 +99,13 @@ class _Layout:
         if is_named and self.draw.random() < 0.2:
             return f'<p class="{self.draw.choice(CUES[cue])}">{text}</p>'
         inner = (self.maybe(0.5, f"<p>{text}</p>") or text) + self.maybe(0.3, f"<button>{self.phrase(1, 2)}</button>")
+        inner = self.maybe(0.3 * is_named, self.heading()) + inner
         return self.part(cue, self.maybe(0.1 * is_named, self.box(inner, CONTENT)) or inner, candor)
 
     def sidebar(self) -> str:
         teaser = f"<h4>{self.link(8)}</h4><p>{self.filler()}</p>"
         teaser = self.maybe(0.5 * (self.candor == 1), f"<article>{teaser}</article>") or self.box(teaser)
-        return self.part("sidebar", self.maybe(0.6, f"<h3>{self.filler(4)}</h3>") + self.links(9) + self.maybe(0.4, teaser))
+        return self.part("sidebar", self.heading() + self.links(9) + self.maybe(0.4, teaser))
 
     def comments(self) -> str:
         wrap = self.draw.choice(["<div>{}</div>", "<li>{}</li>", "<article>{}</article>" if self.candor == 1 else "<div>{}</div>"])
@@ -109,7 +115,7 @@ class _Layout:
             wrap.format(f"{byline.format(self.phrase(1, 4))}<p>{self.phrase(4, 120)}.</p>{reply}")
             for _ in range(self.draw.randint(1, 7))
         )
-        return self.part("comments", self.maybe(0.6, f"<h3>{self.phrase(1, 2)}</h3>") + "".join(said), 0.5)
+        return self.part("comments", self.heading() + "".join(said), 0.5)
 
     def passage(self, paragraph: str) -> str:
         def own(least: int, most: int) -> str:
@@ -134,9 +140,15 @@ class _Layout:
             ]
         )
 
+    def passages(self, most: int) -> str:
+        return "".join(self.passage("p") for _ in range(self.draw.randint(1, most)))
+
+    def headline(self) -> str:
+        level = self.draw.choice([1, 1, 1, 2])
+        return f"<h{level}>{_CONTENT_TAG}{self.phrase(1, 16)}{self.maybe(0.2, '.')}</h{level}>"
+
     def article(self) -> str:
-        paragraph = self.draw.choice(["p"] * 7 + ["div"])
-        headline = f"<h1>{_CONTENT_TAG}{self.phrase(1, 16)}{self.maybe(0.2, '.')}</h1>"
+        paragraph, headline = self.draw.choice(["p"] * 7 + ["div"]), self.headline()
         headline = self.maybe(0.2 * (self.candor == 1), f"<header>{headline}{self.snippet('sharing')}</header>") or headline
         intruders = ["advert", "advert", "sidebar", "form", "sharing", "notice", "menu"]
         body = "".join(
@@ -146,30 +158,48 @@ class _Layout:
         ending = self.maybe(0.15, self.snippet("footer", 1.0)) + self.maybe(0.15, self.comments())
         return self.part(CONTENT, self.maybe(0.85, headline) + (self.maybe(0.3, self.box(body)) or body) + ending)
 
+    def imprint(self) -> str:
+        line = self.maybe(0.5, f"© {self.draw.randint(1995, 2030)} ") + self.filler() + self.maybe(0.3, " " + self.link())
+        return self.maybe(0.4, self.links(3)) + (self.maybe(0.5, f"<p>{line}</p>") or line)
+
     def page(self) -> str:
         menu = self.part("menu", self.links(3))
         brand = self.draw.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(self.maybe(0.5, self.link()) or self.phrase(1, 3))
-        header = self.part(HEADER, brand + self.maybe(0.3, f"<p>{self.filler(10)}</p>") + menu)
-        notices = [self.maybe(0.3, self.snippet(cue)) for cue in ("notice", "advert", "advert", "form", "notice")]
+        header = self.part(HEADER, brand + self.maybe(0.3, f"<p>{self.filler(10)}</p>") + self.maybe(0.7, menu))
+        extras = [self.maybe(0.3, self.snippet(cue)) for cue in ("notice", "advert", "advert", "form", "notice")]
         middle = self.article() + self.maybe(0.4, self.comments()) + self.maybe(0.4, self.sidebar())
-        middle = self.maybe(0.2, self.sidebar()) + notices[1] + middle + notices[2]
-        middle = self.draw.choice([middle, middle, self.box(middle), self.part(CONTENT, middle), f"<table><tr><td>{middle}</table>"])
-        footer = self.part("footer", self.maybe(0.5, self.links(3)) + self.draw.choice(["<p>{}</p>", "{}"]).format(self.filler()))
-        body = notices[0] + self.draw.choice([header, header, menu, menu, ""]) + middle + notices[3] + self.maybe(0.85, footer) + notices[4]
-        return self.maybe(0.95, "<body>") + (self.maybe(0.3, self.box(body)) or body)
+        middle = self.maybe(0.2, self.sidebar()) + extras[1] + middle + extras[2]
+        body = (
+            extras[0]
+            + self.draw.choice([header, header + menu, menu, menu, ""])
+            + self.draw.choice([middle, self.box(middle), self.part(CONTENT, middle)])
+            + extras[3]
+            + self.maybe(0.85, self.part("footer", self.imprint()))
+            + extras[4]
+        )
+        return self.draw.choices([body, self.box(body), f"<form>{body}</form>"], [13, 6, 1])[0]
+
+    def table_page(self) -> str:
+        """Write a page that is laid out by an unnamed table."""
+        story = self.maybe(0.8, self.headline()) + self.passages(8)
+        side = self.maybe(0.4, f"<td>{self.heading()}{self.links(9)}")
+        return f"<table>{self.maybe(0.5, '<tr><td>' + self.links(3))}<tr><td>{self.links(3)}<td>{story}{side}<tr><td>{self.imprint()}"
 
     def fragment(self) -> str:
         """Write content with no page around it."""
-        passages = "".join(self.passage("p") for _ in range(self.draw.randint(1, 4)))
-        return self.maybe(0.5, "<body>") + self.draw.choice([passages, self.article(), _CONTENT_TAG + self.phrase(1, 200)])
+        bare = _CONTENT_TAG + self.phrase(1, 100)
+        inner = self.draw.choice([self.maybe(0.5, self.headline()) + self.passages(4), bare, f"<p>{bare}</p>"])
+        return self.maybe(0.6, self.part(CONTENT, inner)) or inner
 
 
 def generated_pages(words: Sequence[str], count: int, seed: int) -> Iterator[LabelledPage]:
     """Pour running ``words`` into random layouts. If there are none, stock phrases stand in."""
     words = [word for word in words if _CONTENT_TAG not in word] or " ".join(_STOCK_PHRASES).split()
+    words *= _MIN_WORDS // len(words) + 1
     draw, reader = random.Random(seed), BlockReader()
     for _ in range(count):
         layout = _Layout(words, draw)
-        blocks = reader.blocks(layout.page() if draw.random() < 0.88 else layout.fragment())
+        (write,) = draw.choices([layout.page, layout.table_page, layout.fragment], [14, 1, 5])
+        blocks = reader.blocks(layout.maybe(0.8, "<body>") + write())
         labels = [block.text.startswith(_CONTENT_TAG) for block in blocks]
         yield [block._replace(text=block.text.lstrip(_CONTENT_TAG)) for block in blocks], labels
