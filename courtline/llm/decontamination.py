@@ -12,6 +12,7 @@ lies. Case is ignored, and any run of characters other than letters and digits c
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -172,19 +173,27 @@ class _PassageIndex:
                 yield from np.stack([passage, start, edits], axis=1)[edits <= self.budgets[passage]].tolist()
 
 
+def _pieces(texts: pa.Array, overlap: int) -> Iterator[tuple[int, int, str]]:
+    """Cut lowered texts into pieces that overlap by so many letters and digits, each with its row and offset."""
+    run_on = re.compile(rf"(?:[\W_]*[^\W_]?){{{overlap}}}")
+    for row, text in enumerate(map(_lowered, each(texts))):
+        for start in range(0, len(text), _CHUNK_CHARS):
+            end = start + _CHUNK_CHARS
+            yield row, start, text[start : run_on.match(text, end).end() if end < len(text) else end]
+
+
 def _leaks_of(texts: pa.Array, passages: list[Passage], index: _PassageIndex, table: np.ndarray) -> pa.Array:
     """Search many texts at once, with barriers between them that no band can span."""
     found: list[dict] = [{} for _ in range(len(texts))]
     barrier = _BARRIER * index.reach
-    numbered = enumerate(map(_lowered, each(texts)))
-    for chunk in in_chunks(numbered, _CHUNK_CHARS, lambda entry: len(entry[1]) + index.reach):
-        rows, parts = zip(*chunk)
+    for chunk in in_chunks(_pieces(texts, index.reach), _CHUNK_CHARS, lambda piece: len(piece[2]) + index.reach):
+        rows, offsets, parts = zip(*chunk)
         starts, ends = (bounds + index.reach for bounds in bounds_of(parts, index.reach))
         codes, places = _fold(barrier.join(("", *parts, "")), table)
         for passage, start, edits in index.search(codes):
             item_id, length = passages[passage].item_id, len(passages[passage].codes)
             part = np.searchsorted(ends, places[start + length // 2])
-            low, high = places[[start, start + length]].clip(starts[part], ends[part]) - starts[part]
+            low, high = places[[start, start + length]].clip(starts[part], ends[part]) - starts[part] + offsets[part]
             _, fewest, first, last = found[rows[part]].get(item_id, (item_id, edits, low, high))
             found[rows[part]][item_id] = (item_id, min(fewest, edits), min(first, low), max(last, high))
     return pa.array([list(leaks.values()) for leaks in found], _LEAKS)
@@ -200,7 +209,9 @@ def _search(text: Column, passages: list[Passage], tolerance: Tolerance) -> Colu
     return leaks(text)
 
 
-def _search_in_blocks(rows: DataFrame, text: Column, blocks: Iterable[list[Passage]], tolerance: Tolerance) -> DataFrame:
+def _search_in_blocks(
+    rows: DataFrame, text: Column, blocks: Iterable[list[Passage]], tolerance: Tolerance
+) -> DataFrame:
     """Search for one block after the other, keeping only the findings of each pass, and merge those per row."""
     passes = [materialize(rows.select(*ROW_KEY, F.inline(_search(text, block, tolerance)))) for block in blocks]
     return (
@@ -233,7 +244,9 @@ def find_benchmark_leaks(
     if len(first_blocks) > 1:
         found = _search_in_blocks(source.keyed(), source.text(), chain(first_blocks, blocks), tolerance)
         rows = source.keyed().join(found.hint("rebalance"), list(ROW_KEY), "left")
+    elif first_blocks:
+        rows = source.rows.withColumn("leaks", _search(source.text(), first_blocks[0], tolerance))
     else:
-        rows = source.rows.withColumn("leaks", _search(source.text(), *first_blocks, tolerance) if first_blocks else nothing)
+        rows = source.rows.withColumn("leaks", nothing)
     leaks = F.sort_array(F.coalesce("leaks", nothing))
     return source.finish(rows, contaminated=F.size(leaks) > 0, leaks=leaks)

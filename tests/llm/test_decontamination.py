@@ -42,6 +42,7 @@ def _corrupted(text: str, edits: int, draw: random.Random) -> str:
 )
 def test_leaks_equal_full_alignment(spark, monkeypatch, tolerance, block_chars, hits_at_once):
     monkeypatch.setattr("courtline.llm.decontamination._HITS_AT_ONCE", hits_at_once)
+    monkeypatch.setattr("courtline.llm.decontamination._CHUNK_CHARS", 3 * hits_at_once)
     draw = random.Random(7)
     items = [prose(("item", count), count) for count in (6, 11, 17, 30, 45)] + ["ba " * 40 + "ba"]
     texts = []
@@ -60,7 +61,9 @@ def test_leaks_equal_full_alignment(spark, monkeypatch, tolerance, block_chars,
             expected += [(doc_id, item_id, edits)] * (edits <= budget)
     assert 40 < len(expected) < 140
 
-    found = find_benchmark_leaks(documents(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS), tolerance, block_chars)
+    found = find_benchmark_leaks(
+        documents(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS), tolerance, block_chars
+    )
     assert_same_rows(found.selectExpr("doc_id", "inline(leaks)").drop("start", "end"), expected)
 
 
@@ -77,7 +80,8 @@ def test_case_punctuation_excerpts_and_odd_rows(spark):
     clean = [*odd_texts(), (5, item[:60]), (6, item[60:110]), (7, " ".join(reversed(item.split())))]
     docs = with_clashing_columns(documents(spark, leaking + clean), "leaks", "contaminated")
     found = find_benchmark_leaks(docs, benchmark)
-    expected = [(doc_id, True, [1 if doc_id < 4 else None]) for doc_id, _ in leaking] + [(doc_id, False, []) for doc_id, _ in clean]
+    expected = [(doc_id, True, [1 if doc_id < 4 else None]) for doc_id, _ in leaking]
+    expected += [(doc_id, False, []) for doc_id, _ in clean]
     assert_same_rows(found.select("doc_id", "contaminated", "leaks.item_id"), expected)
     assert tuple(found.where("doc_id = 1").first().leaks[0]) == (1, 0, 3, 3 + len(item))
     assert "Exchange" not in physical_plan(found)
