@@ -85,7 +85,7 @@ def _sections(turns: DataFrame, section_tokens: int, history_tokens: int) -> Dat
 
 
 def _spans(turns: Column, system_tokens: Column, budget: int, history_tokens: int) -> Column:
-    """Pack greedily. A span's history starts at token ``start``, its own turns at ``fresh``, and none passes ``limit``."""
+    """Pack greedily. A span has its history from token ``start``, and its own turns from ``fresh`` to ``limit``."""
 
     def opened_by(turn: Column) -> Column:
         room = budget - F.when(turn.after_system, system_tokens).otherwise(0)
@@ -119,7 +119,8 @@ def _window_parts(turns: Column, span: Column, system: Column) -> Column:
 
     inside = F.filter(turns, lambda turn: (turn.start >= span.start) & (turn.end <= span["limit"]))
     parts = F.transform(inside, lambda turn: part(turn, turn.end - turn.start, turn.start < span.fresh))
-    return F.when(span.after_system, F.concat(F.array(part(system, system.tokens, F.lit(True))), parts)).otherwise(parts)
+    system_again = F.array(part(system, system.tokens, F.lit(True)))
+    return F.when(span.after_system, F.concat(system_again, parts)).otherwise(parts)
 
 
 def _loss_spans(parts: Column) -> Column:
@@ -164,7 +165,9 @@ def format_conversations(
         .agg(F.min(F.struct(*_TURN_ORDER, "text", "tokens")).alias("system"))
     )
     parts = F.col("parts")
-    rendered = F.transform(parts, lambda part: F.concat(F.format_string(_OPENING, part.role), part.text, F.lit(_CLOSING)))
+    rendered = F.transform(
+        parts, lambda part: F.concat(F.format_string(_OPENING, part.role), part.text, F.lit(_CLOSING))
+    )
     return (
         _sections(turns, budget * _WINDOWS_PER_SECTION, history_tokens)
         .join(systems.hint("rebalance"), "conversation", "left")
@@ -186,7 +189,9 @@ def parse_windows(windows: DataFrame) -> DataFrame:
     """Read each window's text back: add its new ``turns`` and the ``loss_text`` under its mask, unescaped."""
     text = F.col("text")
     roles, texts = (F.regexp_extract_all(text, F.lit(_TURN_PATTERN), group) for group in (1, 2))
-    shown = F.zip_with(roles, texts, lambda role, said: F.struct(unescape(role).alias("role"), unescape(said).alias("text")))
+    shown = F.zip_with(
+        roles, texts, lambda role, said: F.struct(unescape(role).alias("role"), unescape(said).alias("text"))
+    )
     masked = F.transform("loss_spans", lambda span: unescape(F.substring(text, span.start + 1, span.end - span.start)))
     return windows.withColumns(
         {"turns": F.filter(shown, lambda _, place: place >= F.col("n_repeated")), "loss_text": F.array_join(masked, "")}

@@ -46,7 +46,9 @@ class Carried:
     def finish(self, rows: DataFrame, /, *kept: str, **results: Column) -> DataFrame:
         """Restore the input's columns, and add the ``kept`` working columns and the ``results``."""
         results = {**{name: F.col(name) for name in kept}, **results}
-        passed = [F.col(alias).alias(name) for alias, name in zip(self._aliases, self._names) if name.lower() not in results]
+        passed = [
+            F.col(alias).alias(name) for alias, name in zip(self._aliases, self._names) if name.lower() not in results
+        ]
         return rows.select(*passed, *[value.alias(name) for name, value in results.items()])
 
 

@@ -123,7 +123,9 @@ class BlockReader:
         elif tag not in vocabulary.VOID_TAGS and (marks or tag == "a" or is_hidden or self._open[-1].is_hidden):
             if marks or not attributes.endswith("/"):
                 _, path, leaf, nearest, inside_hidden = self._open[-1]
-                self._open.append(_Element(tag, path | marks, marks or leaf, marks & ANY_CUE or nearest, is_hidden or inside_hidden))
+                self._open.append(
+                    _Element(tag, path | marks, marks or leaf, marks & ANY_CUE or nearest, is_hidden or inside_hidden)
+                )
                 self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:

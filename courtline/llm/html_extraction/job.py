@@ -49,7 +49,8 @@ def train_block_labeller(pages: DataFrame, sample_pages: int = 200, max_page_cha
     """
     source = Carried(pages)
     eligible = source.rows.select(source.text("html").alias("html")).where(F.length("html").between(1, max_page_chars))
-    return fit_block_labeller(row.html for row in bounded_sample(eligible, F.xxhash64("html"), sample_pages, pages.count()))
+    sample = bounded_sample(eligible, F.xxhash64("html"), sample_pages, pages.count())
+    return fit_block_labeller(row.html for row in sample)
 
 
 def main_texts_of(pages: Iterable[str], labeller: BlockLabeller) -> Iterator[str]:

@@ -19,7 +19,7 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _steps(lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """Yield the blocks that each step reads forwards and backwards. Longer pages come first, so others drop off the end."""
+    """Yield the blocks that each step reads in the two directions. Pages come longest first, and drop off the end."""
     order = np.argsort(-lengths, kind="stable")
     ends, lengths = np.cumsum(lengths)[order], lengths[order]
     origins, heading = np.stack([ends - lengths, ends - 1]), np.array([[1], [-1]])
@@ -127,7 +127,9 @@ class BlockLabeller:
         for step in range(1, steps + 1):
             vectors, labels = zip(*[pages[page] for page in random.integers(len(pages), size=pages_per_step)])
             lengths = np.array([len(own) for own in labels])
-            _, gradients = self.loss_and_gradients(np.concatenate(vectors, dtype=np.float32), lengths, np.concatenate(labels))
+            _, gradients = self.loss_and_gradients(
+                np.concatenate(vectors, dtype=np.float32), lengths, np.concatenate(labels)
+            )
             for name, gradient in gradients.items():
                 means[name] += 0.1 * (gradient - means[name])
                 squares[name] += 0.01 * (gradient**2 - squares[name])

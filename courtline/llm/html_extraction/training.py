@@ -108,7 +108,9 @@ class _Layout:
         return self.part("sidebar", self.heading() + self.links(9) + self.maybe(0.4, teaser))
 
     def comments(self) -> str:
-        wrap = self.draw.choice(["<div>{}</div>", "<li>{}</li>", "<article>{}</article>" if self.candor == 1 else "<div>{}</div>"])
+        wrap = self.draw.choice(
+            ["<div>{}</div>", "<li>{}</li>", "<article>{}</article>" if self.candor == 1 else "<div>{}</div>"]
+        )
         byline = self.draw.choice(["<div>{}</div>", "<h4>{}</h4>", "<p>{}</p>", "" if self.candor == 1 else "{}"])
         reply = self.maybe(0.4, self.link(1))
         said = (
@@ -132,7 +134,7 @@ class _Layout:
             [
                 *[f"<{heading}>{own(1, 9)}</{heading}><{paragraph}>{own(15, 100)}.</{paragraph}>"] * 3,
                 f"<{listing}>{several('<li>{}</li>', 30)}</{listing}>",
-                f"<table><tr>{several('<th>{}</th>', 3)}</tr><tbody><tr>{several('<td>{}</td>', 8)}</tr></tbody></table>",
+                f"<table><tr>{several('<th>{}</th>', 3)}</tr><tbody><tr>{several('<td>{}</td>', 8)}</table>",
                 f"<blockquote>{self.maybe(0.5, '<p>')}{own(5, 60)}</blockquote>",
                 f"<dl><dt>{own(1, 3)}</dt><dd>{own(4, 30)}</dd></dl>",
                 f"<figure><figcaption>{own(3, 20)}</figcaption></figure>",
@@ -149,22 +151,26 @@ class _Layout:
 
     def article(self) -> str:
         paragraph, headline = self.draw.choice(["p"] * 7 + ["div"]), self.headline()
-        headline = self.maybe(0.2 * (self.candor == 1), f"<header>{headline}{self.snippet('sharing')}</header>") or headline
+        if self.candor == 1:
+            headline = self.maybe(0.2, f"<header>{headline}{self.snippet('sharing')}</header>") or headline
         intruders = ["advert", "advert", "sidebar", "form", "sharing", "notice", "menu"]
         body = "".join(
-            self.passage(paragraph) + (self.snippet(self.draw.choice(intruders), 1.0) if self.draw.random() < 0.1 else "")
+            self.passage(paragraph)
+            + (self.snippet(self.draw.choice(intruders), 1.0) if self.draw.random() < 0.1 else "")
             for _ in range(round(30 ** self.draw.random()))
         )
         ending = self.maybe(0.15, self.snippet("footer", 1.0)) + self.maybe(0.15, self.comments())
         return self.part(CONTENT, self.maybe(0.85, headline) + (self.maybe(0.3, self.box(body)) or body) + ending)
 
     def imprint(self) -> str:
-        line = self.maybe(0.5, f"© {self.draw.randint(1995, 2030)} ") + self.filler() + self.maybe(0.3, " " + self.link())
+        claim = f"© {self.draw.randint(1995, 2030)} "
+        line = self.maybe(0.5, claim) + self.filler() + self.maybe(0.3, " " + self.link())
         return self.maybe(0.4, self.links(3)) + (self.maybe(0.5, f"<p>{line}</p>") or line)
 
     def page(self) -> str:
         menu = self.part("menu", self.links(3))
-        brand = self.draw.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(self.maybe(0.5, self.link()) or self.phrase(1, 3))
+        site = self.maybe(0.5, self.link()) or self.phrase(1, 3)
+        brand = self.draw.choice([f"<h1>{site}</h1>", f"<div>{site}</div>"])
         header = self.part(HEADER, brand + self.maybe(0.3, f"<p>{self.filler(10)}</p>") + self.maybe(0.7, menu))
         extras = [self.maybe(0.3, self.snippet(cue)) for cue in ("notice", "advert", "advert", "form", "notice")]
         middle = self.article() + self.maybe(0.4, self.comments()) + self.maybe(0.4, self.sidebar())
@@ -183,7 +189,8 @@ class _Layout:
         """Write a page that is laid out by an unnamed table."""
         story = self.maybe(0.8, self.headline()) + self.passages(8)
         side = self.maybe(0.4, f"<td>{self.heading()}{self.links(9)}")
-        return f"<table>{self.maybe(0.5, '<tr><td>' + self.links(3))}<tr><td>{self.links(3)}<td>{story}{side}<tr><td>{self.imprint()}"
+        top = self.maybe(0.5, f"<tr><td>{self.links(3)}")
+        return f"<table>{top}<tr><td>{self.links(3)}<td>{story}{side}<tr><td>{self.imprint()}"
 
     def fragment(self) -> str:
         """Write content with no page around it."""

@@ -135,8 +135,8 @@ def count_contexts(labelled: DataFrame, order: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pending in in_chunks(counted_chunks(batches), _PENDING_GRAMS):
-            summed = pa.Table.from_batches(pending).group_by(["lang", "gram"], use_threads=False).aggregate([("n", "sum")])
-            yield from summed.select(["lang", "gram", "n_sum"]).to_batches()
+            grouped = pa.Table.from_batches(pending).group_by(["lang", "gram"], use_threads=False)
+            yield from grouped.aggregate([("n", "sum")]).select(["lang", "gram", "n_sum"]).to_batches()
 
     source = Carried(labelled)
     texts = source.rows.select(source["lang"].cast("string").alias("lang"), source.text().cast("binary").alias("text"))
@@ -163,7 +163,9 @@ def train_language_models(labelled: DataFrame, order: int = 3, max_nodes: int =
     counts = materialize(count_contexts(labelled, order))
     languages = counts.select("lang").distinct().count()
     # Among equally frequent grams the shorter come first, so a kept gram's endings are kept too.
-    counts = counts.withColumn("standing", F.struct((-F.col("n")).alias("rarity"), F.length(F.hex("gram")).alias("size")))
+    counts = counts.withColumn(
+        "standing", F.struct((-F.col("n")).alias("rarity"), F.length(F.hex("gram")).alias("size"))
+    )
     cutoffs = (
         counts.groupBy("lang", "standing")
         .count()

@@ -19,7 +19,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -131,15 +131,14 @@ def _hashed_sections(texts: DataFrame, min_overlap_chars: int, section_lines: in
 
 def _overlapping_pairs(sections: DataFrame, min_overlap_chars: int, max_holders: int) -> DataFrame:
     """Pair each ``later`` section with the first holder of each of its rare lines and of its sufficient runs."""
-    long_lines = F.filter("lines", lambda _, place: F.col("sizes")[place] >= min_overlap_chars)
 
-    def as_seeds(hashes, suffices: bool):
+    def as_seeds(hashes: Column, suffices: bool) -> Column:
         return F.transform(hashes, lambda seed: F.struct(seed.alias("seed"), F.lit(suffices).alias("suffices")))
 
-    seeds = sections.select(
-        F.struct(*_SECTION_KEY).alias("later"),
-        F.inline(F.concat(as_seeds(F.array_except("lines", long_lines), False), as_seeds(F.array_union(long_lines, "runs"), True))),
-    )
+    long_lines = F.filter("lines", lambda _, place: F.col("sizes")[place] >= min_overlap_chars)
+    short_lines = as_seeds(F.array_except("lines", long_lines), suffices=False)
+    runs = as_seeds(F.array_union(long_lines, "runs"), suffices=True)
+    seeds = sections.select(F.struct(*_SECTION_KEY).alias("later"), F.inline(F.concat(short_lines, runs)))
     shared = (
         seeds.groupBy("seed")
         .agg(F.min("later").alias("first"), F.count("*").alias("holders"), F.max("suffices").alias("suffices"))
@@ -197,12 +196,13 @@ def remove_copied_lines(
     sections = materialize(_hashed_sections(rows.select(*ROW_KEY, source.text()), min_overlap_chars, section_lines))
     copied = _copied_lines(sections, _overlapping_pairs(sections, min_overlap_chars, max_holders), min_overlap_chars)
 
-    def between_removed(lines):
+    def between_removed(lines: Column) -> Column:
         after, before = F.array_prepend("removed_lines", -1), F.array_append("removed_lines", F.size(lines))
         stretches = F.zip_with(after, before, lambda low, high: F.slice(lines, low + 2, high - low - 1))
         return F.array_join(F.flatten(stretches), "\n")
 
-    text = F.when(F.isnull("removed_lines"), source["text"]).otherwise(bind(F.split(source.text(), "\n"), between_removed))
+    shortened = bind(F.split(source.text(), "\n"), between_removed)
+    text = F.when(F.isnull("removed_lines"), source["text"]).otherwise(shortened)
     return source.finish(
         rows.join(copied.hint("rebalance"), list(ROW_KEY), "left").withColumn("text", text),
         "text",

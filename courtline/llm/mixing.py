@@ -29,7 +29,9 @@ def measure_words(docs: DataFrame) -> DataFrame:
     source = Carried(docs)
     split = source.rows.withColumn("words", words_of(source.text()))
     size = F.size("words")
-    return source.finish(split, size=size.cast("long"), preference=F.try_divide(F.size(F.array_distinct("words")), size))
+    return source.finish(
+        split, size=size.cast("long"), preference=F.try_divide(F.size(F.array_distinct("words")), size)
+    )
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -50,7 +52,9 @@ def _target(sources: DataFrame, total_share: float, max_copies: int) -> Column:
     while True:
         is_exhausted = weight * level >= most
         total, exhausted, exhausted_size, open_weight = sources.agg(
-            F.sum(size), F.count_if(is_exhausted), F.sum(size * flag(is_exhausted)), F.sum(F.when(~is_exhausted, weight))
+            F.sum(size), F.count_if(is_exhausted), F.sum(size * flag(is_exhausted)), F.sum(
+                F.when(~is_exhausted, weight)
+            )
         ).first()
         if not open_weight or exhausted <= exhausted_before:
             return F.least(weight * level, most)
@@ -64,7 +68,9 @@ def _sample_sizes(classes: Column, fraction: Column) -> Column:
         owed, mean_size = state.owed + fraction * stratum.words, stratum.words / stratum.members
         ideal = F.coalesce(F.try_divide(owed, mean_size), fraction * stratum.members)
         wanted = F.least(F.greatest(F.round(ideal).cast("long"), F.lit(0)), stratum.members)
-        return F.struct((owed - wanted * mean_size).alias("owed"), F.concat(state.sizes, F.array(wanted)).alias("sizes"))
+        return F.struct(
+            (owed - wanted * mean_size).alias("owed"), F.concat(state.sizes, F.array(wanted)).alias("sizes")
+        )
 
     nothing = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<long>").alias("sizes"))
     return F.aggregate(classes, nothing, allot).sizes
@@ -166,4 +172,6 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total_share: float, max_cop
 def repeat_copies(mixed: DataFrame) -> DataFrame:
     """Expand the result of :func:`mix_sources` into the mix itself, with each ``copy`` numbered from 1."""
     source = Carried(mixed)
-    return source.finish(source.rows.where(source["copies"] > 0), copy=F.explode(F.sequence(F.lit(1), source["copies"])))
+    return source.finish(
+        source.rows.where(source["copies"] > 0), copy=F.explode(F.sequence(F.lit(1), source["copies"]))
+    )

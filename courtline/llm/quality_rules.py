@@ -19,7 +19,16 @@ from courtline.sources.scratch import materialize, materialize_measured
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_non_letters", "n_capitals")
+COUNTS = (
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_dup_lines",
+    "n_repeat_words",
+    "n_lines",
+    "n_non_letters",
+    "n_capitals",
+)
 
 _WINDOW_WORDS = 3
 
@@ -51,7 +60,9 @@ def _with_equal_neighbor(items: Column, key: Callable[[Column], Column]) -> Colu
     """Sort an array, and keep the items whose ``key`` occurs more than once."""
 
     def repeated(ordered: Column) -> Column:
-        return F.filter(ordered, lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+        return F.filter(
+            ordered, lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+        )
 
     return bind(F.sort_array(items), repeated)
 
@@ -144,13 +155,17 @@ def judge_quality(
     )
     readings = F.array(
         *[
-            F.struct(F.lit(each.name).alias("signal"), F.try_divide(source[each.count], source[each.per]).alias("value"))
+            F.struct(
+                F.lit(each.name).alias("signal"), F.try_divide(source[each.count], source[each.per]).alias("value")
+            )
             for each in signals
         ]
     )
     observed = rows.where(~F.col("base_failed")).select("language", "origin", F.inline(readings))
     sketches = materialize(quantile_sketch.sketch(observed, ["language", "origin", "signal"], F.col("value")))
-    thresholds, seen = materialize_measured(derive_thresholds(sketches, signals, spreads, min_group), groups=F.count("*"))
+    thresholds, seen = materialize_measured(
+        derive_thresholds(sketches, signals, spreads, min_group), groups=F.count("*")
+    )
 
     def is_outside(reading: Column) -> Column:
         limit = F.col("limits")[reading.signal]
@@ -158,4 +173,6 @@ def judge_quality(
 
     judged = look_up(rows, thresholds, ["language", "origin"], seen["groups"] * len(signals))
     judged = judged.withColumn("failed_signals", F.filter(readings, is_outside).signal)
-    return source.finish(judged, "base_failed", "failed_signals", kept=~F.col("base_failed") & (F.size("failed_signals") == 0))
+    return source.finish(
+        judged, "base_failed", "failed_signals", kept=~F.col("base_failed") & (F.size("failed_signals") == 0)
+    )

@@ -40,5 +40,8 @@ def quantiles(sketches: DataFrame, key: Sequence[str], **shares: float) -> DataF
     middle = 2 * F.pow(F.lit(_GROWTH), "bucket") / (1 + _GROWTH)
     return ranked.groupBy(*key).agg(
         F.sum("weight").alias("weight"),
-        *[F.min(F.when(F.col("covered") >= share * F.col("total"), middle)).alias(name) for name, share in shares.items()],
+        *[
+            F.min(F.when(F.col("covered") >= share * F.col("total"), middle)).alias(name)
+            for name, share in shares.items()
+        ],
     )

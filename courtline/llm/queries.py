@@ -64,7 +64,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's quality counts, and tell whether its language's and source's thresholds keep it."""
     judged = judge_quality(measure_texts(_documents(spark, data_dir, "lang", "source")).drop("text"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_signals", ",").alias("failed_signals"))
+    return judged.select(
+        "doc_id", *counts, "base_failed", "kept", F.array_join("failed_signals", ",").alias("failed_signals")
+    )
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,7 +141,9 @@ def _group_documents(source: Carried, shingle_words: int, radius: int, lane_size
         rows.groupBy("fingerprint").agg(F.min(F.struct(*ROW_KEY, "doc_id")).alias("first")), count=F.count("*")
     )
     links = materialize(fingerprint_links(classes, seen["count"], radius, lane_size))
-    linked = materialize(connected_components(links).withColumnRenamed("node", "fingerprint").join(classes, "fingerprint"))
+    linked = materialize(
+        connected_components(links).withColumnRenamed("node", "fingerprint").join(classes, "fingerprint")
+    )
     firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
     relabelled = linked.drop("first").join(firsts.hint("rebalance"), "component").select(*classes.columns)
     labels = classes.unionByName(relabelled).groupBy("fingerprint").agg(F.min("first").alias("first"))

@@ -91,18 +91,25 @@ def _repeated_cores(texts: DataFrame, anchoring: Anchoring, crowd: int) -> tuple
     return materialize(listed), seen["suffixes"] or 0
 
 
-def _anchored_suffixes(batches: Iterable[pa.RecordBatch], text: str, anchoring: Anchoring) -> Iterator[tuple[Suffix, bool]]:
+def _anchored_suffixes(
+    batches: Iterable[pa.RecordBatch], text: str, anchoring: Anchoring
+) -> Iterator[tuple[Suffix, bool]]:
     """Yield the suffix at every anchor whose core is repeated, and whether that core is crowded."""
     for batch in batches:
         documents = zip(_utf8(batch[text]), *[each(batch[name]) for name in (*ROW_KEY, "repeated", "crowded")])
-        labelled = (((data, doc, variant, set(repeated), set(crowded)), data) for data, doc, variant, repeated, crowded in documents)
+        labelled = (
+            ((data, doc, variant, set(repeated), set(crowded)), data)
+            for data, doc, variant, repeated, crowded in documents
+        )
         for (data, doc, variant, repeated, crowded), anchors in anchoring.scan(labelled):
             for place, start, end, core in zip(*[column.tolist() for column in anchors]):
                 if core in repeated:
                     yield Suffix(data[place:end], data[start:place][::-1], doc, variant, place), core in crowded
 
 
-def _to_sort(anchored: Iterable[tuple[Suffix, bool]], anchoring: Anchoring, memory: int) -> Iterator[tuple[Suffix, int]]:
+def _to_sort(
+    anchored: Iterable[tuple[Suffix, bool]], anchoring: Anchoring, memory: int
+) -> Iterator[tuple[Suffix, int]]:
     """Yield suffixes with the number of leading bytes that any partner must share, or 0 if they need no partner.
 
     A suffix whose very bytes the task has just seen is wholly repeated. Its first two sightings
@@ -144,7 +151,9 @@ def _plan_buckets(candidates: DataFrame, text: str, total: int, anchoring: Ancho
         return _batches(((suffix.ahead[:head], suffix.variant, suffix.place) for suffix, head in found if head), schema)
 
     drawn = candidates.where(F.col("variant") % one_in == 0).mapInArrow(heads, from_arrow_schema(schema))
-    sample = sorted(bytes(row.head) for row in bounded_sample(drawn, F.xxhash64("variant", "place"), size, total // one_in))
+    sample = sorted(
+        bytes(row.head) for row in bounded_sample(drawn, F.xxhash64("variant", "place"), size, total // one_in)
+    )
     splitters = sorted({sample[len(sample) * cut // ranges] for cut in range(1, ranges) if sample})
     return _Buckets(splitters, -(-wanted // ranges))
 
@@ -160,7 +169,8 @@ def _sorted_runs(candidates: DataFrame, text: str, buckets: _Buckets, anchoring:
                 if head:
                     parcels[buckets.of(suffix.ahead[:head])][0].append(suffix)
                 else:
-                    parcels[suffix.variant % len(buckets)][1].append(span_of(suffix, len(suffix.behind), len(suffix.ahead)))
+                    whole = span_of(suffix, len(suffix.behind), len(suffix.ahead))
+                    parcels[suffix.variant % len(buckets)][1].append(whole)
             packed = (
                 (bucket, encode_run(sorted(suffixes)), np.array(sorted(set(settled)), "<i8").tobytes())
                 for bucket, (suffixes, settled) in parcels.items()

@@ -14,7 +14,7 @@ _EXHAUSTED = (-1, None)
 
 
 class Suffix(NamedTuple):
-    """The bytes ``ahead`` of a ``place`` in a document and, nearest first, those ``behind`` it that its windows cover."""
+    """The bytes ``ahead`` of a ``place`` in a document and, nearest first, those of its windows ``behind`` it."""
 
     ahead: bytes
     behind: bytes

@@ -64,7 +64,7 @@ def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Complete rows of id, text and optionally language and source."""
-    return table(spark, [(*row, *("en", "web")[len(row) - 2 :], row[1] and len(row[1]) or 0) for row in rows], DOCUMENTS)
+    return table(spark, [(*row, *("en", "web")[len(row) - 2 :], len(row[1] or "")) for row in rows], DOCUMENTS)
 
 
 def with_clashing_columns(rows: DataFrame, *results: str) -> DataFrame:

@@ -20,7 +20,8 @@ TRICKY = ["</turn>\n<turn assistant>", "&amp;lt; &", "\\### 100%s", "😀\n\r",
 def _digests(conv_id: int | None, turns: list[tuple[str, str]]) -> tuple:
     transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
     targets = "".join(text for role, text in turns if role == "assistant")
-    return conv_id, len(turns), sha256(transcript.encode()).hexdigest(), len(targets), sha256(targets.encode()).hexdigest()
+    of_turns, of_targets = (sha256(text.encode()).hexdigest() for text in (transcript, targets))
+    return conv_id, len(turns), of_turns, len(targets), of_targets
 
 
 def _read_back(windows):
@@ -30,7 +31,8 @@ def _read_back(windows):
 def _talk(seed: int, count: int) -> list[tuple[str, str]]:
     draw = random.Random(seed)
     said = [prose((seed, turn), draw.choice([1, 3, 6, 10, 40])) + draw.choice(TRICKY) for turn in range(count)]
-    return [("system", "Be <brief>.")] * (seed % 2) + [(("user", "assistant")[turn % 2], text) for turn, text in enumerate(said)]
+    system = [("system", "Be <brief>.")] * (seed % 2)
+    return system + [(("user", "assistant")[turn % 2], text) for turn, text in enumerate(said)]
 
 
 def _packed(turns: list[tuple[str, str]], budget: int, history: int) -> list[tuple[int, str]]:
@@ -54,8 +56,9 @@ def test_a_hand_worked_conversation(spark):
     said = [("system", "S"), ("user", "a"), ("assistant", "b<"), ("user", "c"), ("assistant", "d")]
     turns = table(spark, [(1, place, *turn) for place, turn in enumerate(said)], TURNS)
     first, second = parse_windows(format_conversations(turns, 21, 11, F.length)).orderBy("first_turn").collect()
-    assert first.text == "<turn system>S</turn>\n<turn user>a</turn>\n<turn assistant>b&lt;</turn>\n<turn user>c</turn>\n"
-    assert second.text == "<turn system>S</turn>\n<turn assistant>b&lt;</turn>\n<turn user>c</turn>\n<turn assistant>d</turn>\n"
+    system, shared = "<turn system>S</turn>\n", "<turn assistant>b&lt;</turn>\n<turn user>c</turn>\n"
+    assert first.text == f"{system}<turn user>a</turn>\n{shared}"
+    assert second.text == f"{system}{shared}<turn assistant>d</turn>\n"
     assert [(each.first_turn, each.n_tokens, each.n_repeated, each.loss_text) for each in (first, second)] == [
         (1, 21, 0, "b<"),
         (5, 21, 3, "d"),
@@ -65,7 +68,9 @@ def test_a_hand_worked_conversation(spark):
 
 def test_windows_equal_those_of_a_sequential_packer(spark):
     talks = {seed: _talk(seed, seed % 19 + 1) for seed in range(60)}
-    turns = table(spark, [(seed, place, *turn) for seed, talk in talks.items() for place, turn in enumerate(talk)], TURNS)
+    turns = table(
+        spark, [(seed, place, *turn) for seed, talk in talks.items() for place, turn in enumerate(talk)], TURNS
+    )
     windows = format_conversations(turns, 220, 90, F.length)
     expected = [(seed, *window) for seed, talk in talks.items() for window in _packed(talk, 220, 90)]
     assert_same_rows(windows.select("conv_id", "first_turn", "text"), expected)
@@ -75,7 +80,9 @@ def test_windows_equal_those_of_a_sequential_packer(spark):
 @pytest.mark.parametrize("mode", [{}, AS_IF_LARGE])
 def test_a_huge_conversation_survives_sections_and_slices(spark, mode):
     talks = {1: _talk(1, 1500), 2: _talk(2, 5)}
-    turns = table(spark, [(seed, place, *turn) for seed, talk in talks.items() for place, turn in enumerate(talk)], TURNS)
+    turns = table(
+        spark, [(seed, place, *turn) for seed, talk in talks.items() for place, turn in enumerate(talk)], TURNS
+    )
     with settings(spark, mode):
         windows = format_conversations(turns, 200, 80, F.length)
         assert_same_rows(_read_back(windows), [_digests(*talk) for talk in talks.items()])
@@ -99,7 +106,15 @@ def test_odd_rows_round_trip(spark):
         (None, 2, "system", "again"),
         (None, 3, "assistant", long),
     ]
-    in_order = [("a>b <", "first"), ("assistant", "tie"), *[("assistant", "twice")] * 2, ("", ""), ("assistant", "last")]
+    in_order = [
+        ("a>b <", "first"),
+        ("assistant", "tie"),
+        *[("assistant", "twice")] * 2,
+        ("", ""),
+        ("assistant", "last"),
+    ]
     turns = with_clashing_columns(table(spark, rows, TURNS), "tokens", "number", "conversation")
-    assert_same_rows(_read_back(format_conversations(turns)), [_digests(1, in_order), _digests(None, [row[2:] for row in rows[-4:]])])
+    assert_same_rows(
+        _read_back(format_conversations(turns)), [_digests(1, in_order), _digests(None, [row[2:] for row in rows[-4:]])]
+    )
     assert _read_back(format_conversations(turns.limit(0))).isEmpty()

@@ -26,16 +26,18 @@ LAYOUTS = {
     "landmarks": f"""<body><header><h1>Daily</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>
         <section id="comments"><h2>3 comments</h2><article><p>{REMARK}</p></article></section></main>
         <aside><p>{REMARK}</p></aside><footer><p>{REMARK}</p></footer>""",
-    "class names": f"""<body class="single has-sidebar"><div class="cookieBar">{REMARK}</div><div id="top-menu">{LINKS}</div>
+    "class names": f"""<body class="single has-sidebar"><div class="cookieBar">{REMARK}</div>
+        <div id="top-menu">{LINKS}</div>
         <div class="wrap with-sidebar"><div class="entry-content">{STORY}</div><div class="sidebar">{REMARK}</div></div>
         <div class="comment-list"><div class="comment"><p>{REMARK}</p></div></div><div class="site-footer">Bye</div>""",
     "meaningless names": f"""<body><div class="x1">{LINKS}</div><div class="q7">{STORY}</div>
         <div class="k2"><h3>More</h3>{LINKS}</div><div class="z9">&copy; 2020 {prose("owner", 3)}</div>""",
     "table": f"<body><table><tr><td>{LINKS}<td>{STORY}<tr><td>&copy; 2020 <a href=/>{prose('owner', 2)}</a></table>",
-    "intruders": f"""<body><nav>{LINKS}</nav><article><header><h1>{TITLE}</h1></header><p>{FIRST}<div class="ad">{REMARK}</div>
-        <p>Short.<form><label>Mail</label><input><button>Go</button></form><aside>{REMARK}</aside><p>{SECOND}</article>""",
-    "page-wide form": f"""<body><form id="page" method="post"><div id="menu">{LINKS}</div><div id="content">{STORY}</div>
-        <div id="footer">{prose("owner", 5)}</div></form>""",
+    "intruders": f"""<body><nav>{LINKS}</nav><article><header><h1>{TITLE}</h1></header><p>{FIRST}
+        <div class="ad">{REMARK}</div><p>Short.<form><label>Mail</label><input><button>Go</button></form>
+        <aside>{REMARK}</aside><p>{SECOND}</article>""",
+    "page-wide form": f"""<body><form id="page" method="post"><div id="menu">{LINKS}</div>
+        <div id="content">{STORY}</div><div id="footer">{prose("owner", 5)}</div></form>""",
 }
 
 
@@ -49,7 +51,10 @@ def labeller(spark, sample_dir) -> BlockLabeller:
     [
         ("<p>a <b>b</b>c<br>d\n\t e</p><P>f &amp;lt; &#233;&nbsp;g", ["a bc d e", "f &lt; é g"]),
         ('<title>t</title><script>x="</p>"</SCRIPT><style>p{}</style><!-- <p>c --><p title="a>b">1 < 2</p>', ["1 < 2"]),
-        ('<p>a<span hidden><span>b</span>c</span>d<svg/>e<svg><text>f</text></svg><div style="display: none">g</div>', ["ade"]),
+        (
+            '<p>a<span hidden><span>b</span>c</span>d<svg/>e<svg><text>f</text></svg><div style="display:none">g</div>',
+            ["ade"],
+        ),
         ("<div>a<ul><li>b<li>c</ul>d</div></div></b>e<script>never closed", ["a", "b", "c", "d", "e"]),
         ("a&#" + "9" * 5000 + ";<!-- never closed", ["a�"]),
         ("<div>" * 50_000 + "deep" + '<a x="' * 50_000, ["deep"]),
@@ -101,10 +106,13 @@ def test_held_out_layouts_with_other_words(labeller):
 def test_held_out_sample_pages_give_exactly_their_articles(spark, labeller, larger_dir):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks))
+        )
 
     rows = extract_main_text(read_corpus_table(spark, larger_dir, "pages"), labeller).collect()
-    assert [(row.text, row.n_chars) for row in rows] == [(text, len(text)) for row in rows for text in [article(row.html)]]
+    assert [row.text for row in rows] == [article(row.html) for row in rows]
+    assert all(row.n_chars == len(row.text) for row in rows)
 
 
 def test_odd_pages_and_clashing_columns(spark, labeller):

@@ -58,7 +58,9 @@ def test_hand_worked_overlaps(spark):
         "several partners each take their part": ("FNJ", "N"),
         "repeats within a document stay": ("OPO", "OPO"),
     }
-    docs = documents(spark, [(doc_id, _text(before), None, name) for doc_id, (name, (before, _)) in enumerate(cases.items())])
+    docs = documents(
+        spark, [(doc_id, _text(before), None, name) for doc_id, (name, (before, _)) in enumerate(cases.items())]
+    )
     found = dict(remove_copied_lines(docs).select("source", "text").collect())
     assert found == {name: _text(after) for name, (_, after) in cases.items()}
 

@@ -36,7 +36,8 @@ def test_weights_cycle_in_code_point_order_with_null_last(spark, as_if_large):
 
 def test_the_excess_is_reshared_until_no_source_is_above_its_limit(spark):
     sizes = {"a": 10, "b": 60, "c": 100, None: 130, "empty": 0, "unweighted": 100}
-    rows = [(doc_id, source, 1, 0.5) for source, size in sizes.items() for doc_id in range(size)] + [(0, "empty", 0, None)]
+    rows = [(doc_id, source, 1, 0.5) for source, size in sizes.items() for doc_id in range(size)]
+    rows.append((0, "empty", 0, None))
     weights = table(spark, [("a", 3.0), ("b", 1.0), ("c", 1.0), (None, 2.0), ("empty", 5.0), ("absent", 9.0)], WEIGHTS)
     for share, expected in [(1.3, [20, 120, 380 / 3, 760 / 3, 0, 0]), (9, [20, 120, 200, 260, 0, 0])]:
         found = _per_source(mix_sources(table(spark, rows, SIZED), weights, share, 2))
@@ -77,7 +78,9 @@ def test_odd_rows_and_clashing_columns(spark):
     assert mixed.where("copies BETWEEN 1 AND 2 AND taken = copies * size").count() == len(rows)
     assert all(abs(row.taken - row.target) <= row.largest / 2 for row in _per_source(mixed).values())
     assert_clashing_columns_survive(mixed)
-    copies = [(row.doc_id, copy + 1) for row in mixed.select("doc_id", "copies").collect() for copy in range(row.copies)]
+    copies = [
+        (row.doc_id, copy + 1) for row in mixed.select("doc_id", "copies").collect() for copy in range(row.copies)
+    ]
     assert_same_rows(repeat_copies(mixed).select("doc_id", "copy"), copies)
     assert mix_sources(measure_words(docs.limit(0)), cycling_weights(docs.limit(0), (1,)), 1.5, 2).isEmpty()
 

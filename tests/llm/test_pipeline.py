@@ -45,7 +45,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 
 @pytest.mark.parametrize("place, rows_out", [(0, {7}), (1, {12}), (2, {8}), (3, {12}), (4, range(12, 25))])
 def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, place, rows_out):
-    docs = with_clashing_columns(documents(spark, [(*row, None, None) for row in odd_texts()]), "kept", "leaks", "copies")
+    docs = with_clashing_columns(
+        documents(spark, [(*row, None, None) for row in odd_texts()]), "kept", "leaks", "copies"
+    )
     result = STAGES[place][1](spark, docs, _folder(spark, tmp_path, []))
     assert tuple(result.columns[:5]) == DOCUMENT_COLUMNS
     assert len(result.collect()) in rows_out

@@ -83,16 +83,25 @@ def test_the_same_text_passes_where_it_is_usual_and_fails_elsewhere(spark):
     judged = judge_quality(measure_texts(documents(spark, usual + probes)))
     rejected = {row.doc_id: row.failed_signals for row in judged.where("NOT kept").collect()}
     assert rejected.keys() == {-1, -3, -5, -7}
-    assert "symbols" in rejected[-1] and rejected[-3] == rejected[-5] == ["word_length"] and rejected[-7] == ["capitals"]
+    assert "symbols" in rejected[-1]
+    assert rejected[-3] == rejected[-5] == ["word_length"]
+    assert rejected[-7] == ["capitals"]
 
 
 def test_odd_rows_base_rules_and_clashing_columns(spark):
     half = " ".join(f"w{first}{second}ra" for first in "abcde" for second in "abcde")
-    edges = [(1, prose(1, 49)), (2, prose(2, 50)), (3, f"{half} {prose(3, 50)} {half}"), (4, f"{half} {prose(4, 49)} {half}")]
+    edges = [
+        (1, prose(1, 49)),
+        (2, prose(2, 50)),
+        (3, f"{half} {prose(3, 50)} {half}"),
+        (4, f"{half} {prose(4, 49)} {half}"),
+    ]
     docs = with_clashing_columns(documents(spark, odd_texts() + edges), "kept", "N_Words")
     judged = judge_quality(measure_texts(docs))
     failing = {1, 4, 900, 901, 902, 903}
-    expected = [(doc_id, fails, not fails) for doc_id, text in odd_texts() + edges for fails in [doc_id in failing or not text]]
+    expected = [
+        (doc_id, fails, not fails) for doc_id, text in odd_texts() + edges for fails in [doc_id in failing or not text]
+    ]
     assert_same_rows(judged.select("doc_id", "base_failed", "kept"), expected)
     assert_clashing_columns_survive(judged)
     assert judge_quality(measure_texts(docs.limit(0))).isEmpty()
@@ -100,7 +109,9 @@ def test_odd_rows_base_rules_and_clashing_columns(spark):
 
 def test_the_sample_matches_plain_sql_and_its_labels(spark, larger_dir):
     judged = document_quality(spark, larger_dir)
-    assert_same_rows(judged.select(*BASE_COUNTS, "base_failed"), by_plain_sql(larger_dir, "quality_counts", "documents"))
+    assert_same_rows(
+        judged.select(*BASE_COUNTS, "base_failed"), by_plain_sql(larger_dir, "quality_counts", "documents")
+    )
     labelled = judged.where("NOT base_failed").join(read_corpus_table(spark, larger_dir, "labels"), "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.05

@@ -12,7 +12,15 @@ from hypothesis import strategies as st
 
 from courtline.llm.queries import read_corpus_table, simhash_groups
 from courtline.llm.simhash import _block_masks, drop_near_duplicates, fingerprint_links, near_duplicate_groups
-from tests.llm.corpora import assert_clashing_columns_survive, documents, odd_texts, prose, table, with_clashing_columns, words
+from tests.llm.corpora import (
+    assert_clashing_columns_survive,
+    documents,
+    odd_texts,
+    prose,
+    table,
+    with_clashing_columns,
+    words,
+)
 from tests.support import assert_same_rows
 
 
@@ -45,7 +53,10 @@ def _by_all_pairs(rows) -> list[tuple]:
     distinct = {bits for _, bits in marked}
     group = _groups(distinct, _close_pairs(distinct, 4))
     named = [(doc_id, bits) for doc_id, bits in marked if doc_id is not None]
-    return [(doc_id, bits, min((other for other, its in named if its in group[bits]), default=None)) for doc_id, bits in marked]
+    return [
+        (doc_id, bits, min((other for other, its in named if its in group[bits]), default=None))
+        for doc_id, bits in marked
+    ]
 
 
 @given(st.sets(st.integers(0, 63), max_size=4), st.sampled_from([1, 10**4, 10**7]))
@@ -60,7 +71,9 @@ def test_links_connect_exactly_what_all_pairs_connect(spark, as_if_large, radius
     draw = random.Random(radius)
     drawn = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(30))]
     for _ in range(700):
-        drawn.append(draw.choice(drawn) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(radius - 1, radius + 1))))
+        drawn.append(
+            draw.choice(drawn) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(radius - 1, radius + 1)))
+        )
     crowd = [drawn[5] ^ 1 << one ^ 1 << other for one, other in combinations(range(40), 2)]
     nodes = {_signed(bits) for bits in drawn + crowd}
     links = fingerprint_links(table(spark, zip(nodes), "fingerprint long"), len(nodes), radius, lane_size).collect()
@@ -77,7 +90,9 @@ def test_odd_rows_edited_copies_and_clashing_columns(spark):
     expected = _by_all_pairs(rows)
     assert_same_rows(near_duplicate_groups(docs), [(doc_id, _signed(bits), first) for doc_id, bits, first in expected])
     kept = drop_near_duplicates(docs)
-    assert_same_rows(kept.select("doc_id", "text"), {row for row, (doc_id, _, first) in zip(rows, expected) if doc_id == first})
+    assert_same_rows(
+        kept.select("doc_id", "text"), {row for row, (doc_id, _, first) in zip(rows, expected) if doc_id == first}
+    )
     assert kept.columns == docs.columns
     assert_clashing_columns_survive(kept)
     assert near_duplicate_groups(docs.limit(0)).isEmpty()

@@ -30,7 +30,9 @@ def _by_counting_windows(rows: list[tuple], length: int) -> list[tuple]:
             if counts[data[at : at + length]] > 1:
                 removed[at : at + length] = b"\1" * length
         spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", removed)]
-        results.append((doc_id, len(data), sum(removed), spans, bytes(byte for byte, gone in zip(data, removed) if not gone)))
+        results.append(
+            (doc_id, len(data), sum(removed), spans, bytes(byte for byte, gone in zip(data, removed) if not gone))
+        )
     return results
 
 
@@ -48,7 +50,9 @@ def test_merged_runs_are_sorted_and_know_their_common_prefixes(lists):
     merged = list(merge_runs(_runs_of(lists)))
     expected = sorted(text for texts in lists for text in texts)
     assert [suffix for _, suffix in merged] == [(text, text[:2], -1, 2, 3) for text in expected]
-    assert [shared for shared, _ in merged] == [len(os.path.commonprefix(pair)) for pair in zip([b"", *expected], expected)]
+    assert [shared for shared, _ in merged] == [
+        len(os.path.commonprefix(pair)) for pair in zip([b"", *expected], expected)
+    ]
 
 
 def test_the_merge_never_compares_a_known_prefix_again(monkeypatch):
@@ -83,7 +87,9 @@ def test_tangled_repeats_equal_counting_every_window(spark, as_if_large, length,
 
     def patchwork() -> str:
         starts = [draw.randrange(len(pool)) for _ in range(draw.randint(1, 4))]
-        return "".join(pool[at : at + draw.randint(length // 3, length)] + draw.choice(["", "a", "b", "ab"]) for at in starts)
+        return "".join(
+            pool[at : at + draw.randint(length // 3, length)] + draw.choice(["", "a", "b", "ab"]) for at in starts
+        )
 
     exact, short = prose("exact", 99)[:length], prose("short", 99)[: length - 1]
     special = ["q" * length, "r" * (length + 1), "xyz" * length, f"1{exact}2", f"3{exact}", f"4{short}5", f"6{short}7"]
@@ -109,5 +115,7 @@ def test_a_character_that_is_cut_in_two_is_replaced_in_the_text(spark):
 
 def test_the_sample_equals_counting_every_window(spark, sample_dir):
     rows = read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    expected = [(*counts, len(spans), sha256(kept).hexdigest()) for *counts, spans, kept in _by_counting_windows(rows, 200)]
+    expected = [
+        (*counts, len(spans), sha256(kept).hexdigest()) for *counts, spans, kept in _by_counting_windows(rows, 200)
+    ]
     assert_same_rows(repeated_strings(spark, sample_dir), expected)

@@ -41,7 +41,9 @@ def test_colliding_hash_prefixes_change_no_verdict(spark, as_if_large, monkeypat
     draw = random.Random(1)
 
     def place(most: int) -> tuple[str, str]:
-        return ".".join(draw.choices("abcd", k=draw.randint(1, most))), "/" + "".join(draw.choices("xy/", k=draw.randint(1, most)))
+        return ".".join(
+            draw.choices("abcd", k=draw.randint(1, most))
+        ), "/" + "".join(draw.choices("xy/", k=draw.randint(1, most)))
 
     rules = [(*place(3), draw.choice(["allow", "block"])) for _ in range(400)]
     places = [place(4) for _ in range(600)]
