@@ -54,7 +54,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it, with its ``copy`` numbered. A null source is a source."""
-    mixed = mix_sources(measure_words(docs.select(*DOCUMENT_COLUMNS)), cycling_weights(docs, WEIGHT_CYCLE), MIX_SHARE, MAX_COPIES)
+    weights = cycling_weights(docs, WEIGHT_CYCLE)
+    mixed = mix_sources(measure_words(docs.select(*DOCUMENT_COLUMNS)), weights, MIX_SHARE, MAX_COPIES)
     return repeat_copies(mixed).select(*DOCUMENT_COLUMNS, "copy")
 
 
