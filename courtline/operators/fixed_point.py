@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.sources.scratch import materialize_measured
+from courtline.sources.scratch import discard, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -65,9 +65,12 @@ def solve_fixed_point(
     remembered = [_push("results", F.col("result")), _push("misses", F.col("result") - F.col("value"))]
     corrections = F.transform("shares", lambda share, age: share * (F.col("results")[age] - result))
     blended = F.aggregate(corrections, result, lambda total, correction: total + correction)
+    earlier: list[DataFrame] = []
     for number in range(1, MAX_STEPS + 1):
         stepped = state.join(step(state.select(*key, "value")).withColumnRenamed("value", "result"), key)
         history, seen = materialize_measured(stepped.select(*key, *remembered), **measures)
+        discard(*earlier)
+        earlier = [history]
         log.debug("Step %d moved values by at most %s.", number, seen["worst"])
         if seen["worst"] is None or seen["worst"] <= tolerance:
             return history.select(*key, result.alias("value"))

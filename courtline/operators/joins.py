@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 # A hash table of this many rows of a few keys and numbers takes some 32 MB.
 MAX_BROADCAST_KEYS = 500_000
 
+_ROWS_PER_PARTITION = 2_000_000
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], keys: int | None = None) -> DataFrame:
     """Join rows to a freshly aggregated, narrow table that has one row per key.
@@ -23,6 +26,20 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], keys:
     return rows.join(F.broadcast(summary) if fits else summary.hint("rebalance"), list(key))
 
 
+@contextmanager
+def partitioned_by(table: DataFrame, key: Sequence[str], rows: int) -> Iterator[DataFrame]:
+    """Cache a stored table of so many ``rows`` shuffled and sorted by ``key``, for the passes of an iteration.
+
+    A join on that key then moves only the other side. Lost partitions are rebuilt from the table.
+    """
+    partitions = max(rows // _ROWS_PER_PARTITION, 1) + 1
+    placed = table.repartition(partitions, *key).sortWithinPartitions(*key).persist()
+    try:
+        yield placed
+    finally:
+        placed.unpersist()
+
+
 def with_group_totals(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> DataFrame:
     """Attach aggregates of each row's group, like an unordered window that no task must hold."""
     summary = rows.groupBy(*key).agg(*[value.alias(name) for name, value in aggregates.items()])

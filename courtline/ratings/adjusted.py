@@ -1,7 +1,8 @@
 """Ratings corrected for the schedule, and the groups of teams within which they are comparable.
 
 Games and appearances are first reduced to one row per pair that met, so every pass of a solve
-reads that table only, however often a pair met.
+reads that table only, however often a pair met. It is partitioned once by each key that it is joined
+on, so a pass moves only the table of values to it.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from courtline.functions.sides import of_opponent
 from courtline.operators.components import connected_components
 from courtline.operators.fixed_point import solve_fixed_point
-from courtline.operators.joins import join_summary, with_group_totals
+from courtline.operators.joins import join_summary, partitioned_by, with_group_totals
 from courtline.reports.results import has_two_teams, is_result, team_sides
-from courtline.sources.scratch import materialize
+from courtline.sources.scratch import materialize, materialize_measured
 from courtline.sources.tables import read_appearances, read_table
 
 
@@ -29,7 +30,8 @@ def team_ratings(games: DataFrame, shrinkage: float = 10.0) -> DataFrame:
         .groupBy("season", "team_id", "opponent_id")
         .agg(F.count("*").alias("games"), F.sum("scored").alias("scored"), F.sum("allowed").alias("allowed"))
     )
-    pairs = materialize(with_group_totals(pairs, ["season"], mean=F.sum("scored") / F.sum("games")))
+    with_mean = with_group_totals(pairs, ["season"], mean=F.sum("scored") / F.sum("games"))
+    pairs, seen = materialize_measured(with_mean, rows=F.count("*"))
     team = ["season", "team_id"]
     teams = pairs.select(*team).distinct()
     team_count = teams.count()
@@ -39,15 +41,16 @@ def team_ratings(games: DataFrame, shrinkage: float = 10.0) -> DataFrame:
         for points in ("scored", "allowed")
     }
 
-    def best_reply(opposing: DataFrame, points: str, *extras: Column) -> DataFrame:
+    def best_reply(met: DataFrame, opposing: DataFrame, points: str, *extras: Column) -> DataFrame:
         """Solve one side of every team, given the other side of all its opponents."""
         faced = opposing.withColumnRenamed("team_id", "opponent_id")
-        meetings = join_summary(pairs, faced, ["season", "opponent_id"], team_count)
+        meetings = join_summary(met, faced, ["season", "opponent_id"], team_count)
         return meetings.groupBy(*team).agg(effects[points], *extras)
 
-    defense = solve_fixed_point(teams, lambda guess: best_reply(best_reply(guess, "scored"), "allowed"))
+    with partitioned_by(pairs, ["season", "opponent_id"], seen["rows"]) as met:
+        defense = solve_fixed_point(teams, lambda guess: best_reply(met, best_reply(met, guess, "scored"), "allowed"))
     return (
-        best_reply(defense, "scored", F.sum("games").alias("games_played"), F.max("mean").alias("mean"))
+        best_reply(pairs, defense, "scored", F.sum("games").alias("games_played"), F.max("mean").alias("mean"))
         .join(defense.withColumnRenamed("value", "defense"), team)
         .select(
             *team,
@@ -65,31 +68,36 @@ def adjusted_scoring(appearances: DataFrame, prior_points: float = 1000.0) -> Da
     ``prior_points`` added to both so that little-seen opponents stay near 1. It is solved for as
     a logarithm, which keeps it positive. Appearances need a known opponent and points of 0 or more.
     """
-    pairs = materialize(
+    pairs, seen = materialize_measured(
         appearances.withColumn("opponent_id", of_opponent("team_id"))
         .where(F.col("opponent_id").isNotNull() & (F.col("points") >= 0))
         .groupBy("player_id", "opponent_id")
-        .agg(F.count("*").alias("games"), F.sum("points").alias("points"))
+        .agg(F.count("*").alias("games"), F.sum("points").alias("points")),
+        rows=F.count("*"),
     )
-    player_count = pairs.select("player_id").distinct().count()
+    player_count, opponent_count = pairs.agg(F.count_distinct("player_id"), F.count_distinct("opponent_id")).first()
     points, games, ease = F.sum("points"), F.sum("games"), F.exp("value").alias("ease")
     adjusted_avg = (points / F.sum(F.col("games") * F.col("ease"))).alias("adjusted_avg")
     expected = F.sum(F.col("games") * F.col("adjusted_avg"))
     next_log_ease = F.log((prior_points + points) / (prior_points + expected)).alias("value")
 
-    def players(log_ease: DataFrame, *extras: Column) -> DataFrame:
-        meetings = pairs.join(log_ease.select("opponent_id", ease), "opponent_id")
+    def players(met: DataFrame, log_ease: DataFrame, *extras: Column) -> DataFrame:
+        meetings = join_summary(met, log_ease.select("opponent_id", ease), ["opponent_id"], opponent_count)
         return meetings.groupBy("player_id").agg(*extras, adjusted_avg)
 
-    def opponents(log_ease: DataFrame) -> DataFrame:
-        meetings = join_summary(pairs, players(log_ease), ["player_id"], player_count)
-        return meetings.groupBy("opponent_id").agg(next_log_ease)
+    def opponents(met: DataFrame, scorers: DataFrame) -> DataFrame:
+        return join_summary(met, scorers, ["player_id"], player_count).groupBy("opponent_id").agg(next_log_ease)
 
+    with (
+        partitioned_by(pairs, ["opponent_id"], seen["rows"]) as by_opponent,
+        partitioned_by(pairs, ["player_id"], seen["rows"]) as by_player,
+    ):
+        unknowns = pairs.select("opponent_id").distinct()
+        solved = solve_fixed_point(unknowns, lambda guess: opponents(by_player, players(by_opponent, guess)))
     # The common scale of all eases settles slowest, but is known: the two rules make their mean 1.
-    solved = solve_fixed_point(pairs.select("opponent_id").distinct(), opponents)
     excess = solved.agg(F.log(F.avg(F.exp("value")))).scalar()
     centered = solved.withColumn("value", F.col("value") - excess)
-    return players(centered, games.alias("games_played"), (points / games).alias("raw_avg"))
+    return players(pairs, centered, games.alias("games_played"), (points / games).alias("raw_avg"))
 
 
 def linked_teams(games: DataFrame) -> DataFrame:

@@ -1,30 +1,33 @@
 """Elo ratings through all game dates.
 
-A date depends on every date before it, but its own games are independent of each other. The work
-therefore moves through the calendar in steps. A busy date is a step of its own, done as a join and
-an aggregate across the cluster. Quiet dates are bundled up to a fixed number of games and replayed
-in one task, because scheduling a job for each would cost far more than the arithmetic.
+A date depends on every date before it, so following the calendar would take a job per date. Instead
+all teams replay their own dates at once, against the ratings that their opponents had in the
+previous sweep, until nothing moves (waveform relaxation). After n sweeps the first n dates are
+exact, and as one game moves a rating only a little, some twenty sweeps settle several seasons.
+
+Games are summed per team and date by an ordinary aggregate, so a team's replay has one step per
+date however many games it plays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import logging
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators.picks import last_per_key
+from courtline.operators.joins import join_summary, partitioned_by
 from courtline.reports.results import is_result, team_sides
-from courtline.sources.schemas import DATE, DOUBLE, INT, LONG, schema
-from courtline.sources.scratch import materialize, new_folder
-from courtline.sources.tables import read_table, small_table
+from courtline.sources.scratch import discard, materialize_measured
+from courtline.sources.tables import read_table
+
+log = logging.getLogger(__name__)
 
-MAX_BUNDLED_GAMES = 250_000
+MAX_SWEEPS = 1000
+TOLERANCE = 1e-8
 
-RATINGS_SCHEMA = schema(team_id=LONG, game_date=DATE, games_played=LONG, rating_before=DOUBLE, rating_after=DOUBLE)
+_TEAM_DAY = ["team_id", "game_date"]
 
 
 @dataclass(frozen=True)
@@ -35,82 +38,79 @@ class Elo:
     stake: float = 20.0
     spread: float = 400.0
 
-    def gain(self, outcome, rating, opposing):
-        """Give a game's effect on a rating. It works alike on Spark columns and on arrays."""
-        return self.stake * (outcome - 1 / (1 + 10.0 ** ((opposing - rating) / self.spread)))
+    def expectations(self, meetings: DataFrame) -> DataFrame:
+        """Sum each team's date: ``wins``, ``expected`` wins at the guessed ratings, and their ``slope`` in its own.
+
+        Decimal sums do not depend on the order of the rows, so a settled date stays exactly as it is.
+        """
+
+        def total(per_game: Column) -> Column:
+            return F.sum((F.col("games") * per_game).cast("decimal(28,15)")).cast("double")
 
-    def rate_one_date(self, sides: DataFrame) -> DataFrame:
-        gain = self.gain(F.col("outcome"), F.col("team_rating"), F.col("opponent_rating"))
-        return sides.groupBy("team_id", "game_date").agg(
-            F.count("*").alias("games_played"),
-            F.max("team_rating").alias("rating_before"),
-            (F.max("team_rating") + F.sum(gain)).alias("rating_after"),
+        chance = 1 / (1 + 10.0 ** ((F.col("opposing") - F.col("guess")) / self.spread))
+        return meetings.groupBy(*_TEAM_DAY).agg(
+            F.sum("games").alias("games"),
+            F.sum("wins").alias("wins"),
+            F.max("guess").alias("guess"),
+            total(chance).alias("expected"),
+            (total(chance * (1 - chance)) * F.log(F.lit(10.0)) / self.spread).alias("slope"),
         )
 
-    def rate_bundle(self, sides: DataFrame) -> DataFrame:
-        def replay(bundle: pd.DataFrame) -> pd.DataFrame:
-            ids, first, team = np.unique(bundle["team_id"], return_index=True, return_inverse=True)
-            opponent, outcome = np.searchsorted(ids, bundle["opponent_id"]), bundle["outcome"].to_numpy()
-            ratings = bundle["team_rating"].to_numpy()[first]
-            days = []
-            for date, rows in sorted(bundle.groupby("game_date").indices.items()):
-                playing, slot, games = np.unique(team[rows], return_inverse=True, return_counts=True)
-                before = ratings[playing]
-                gains = self.gain(outcome[rows], ratings[team[rows]], ratings[opponent[rows]])
-                ratings[playing] += np.bincount(slot, gains)
-                days.append((ids[playing], np.full(len(playing), date), games, before, ratings[playing]))
-            return pd.DataFrame(dict(enumerate(map(np.concatenate, zip(*days, strict=True)))))
-
-        return sides.groupBy("step").applyInPandas(replay, RATINGS_SCHEMA)
-
-
-def _steps(calendar: Iterable[Row], max_games: int) -> Iterator[list]:
-    """Cut the dates, in order, into lists that are either one date or at most ``max_games`` games."""
-    dates, games = [], 0
-    for date, count in sorted(calendar):
-        if dates and games + count > max_games:
-            yield dates
-            dates, games = [], 0
-        dates.append(date)
-        games += count
-    if dates:
-        yield dates
-
-
-def rating_history(games: DataFrame, elo: Elo = Elo(), max_bundled_games: int = MAX_BUNDLED_GAMES) -> DataFrame:
+    def replay(self, days: DataFrame) -> DataFrame:
+        """Follow each team's dates, correcting the expected wins for how far its own rating has left the guess."""
+
+        def play(ratings: Column, day: Column) -> Column:
+            rating = F.element_at(ratings, -1)
+            expected = F.least(F.greatest(day.expected + day.slope * (rating - day.guess), F.lit(0.0)), day.games)
+            return F.concat(ratings, F.array(rating + self.stake * (day.wins - expected)))
+
+        calendar = F.sort_array(F.collect_list(F.struct("game_date", "games", "wins", "guess", "expected", "slope")))
+        return (
+            days.groupBy("team_id")
+            .agg(calendar.alias("days"))
+            .withColumn("ratings", F.aggregate("days", F.array(F.lit(self.start)), play))
+            .select("team_id", "ratings", F.posexplode("days").alias("turn", "day"))
+            .select(
+                "team_id",
+                "day.game_date",
+                F.col("day.games").alias("games_played"),
+                F.get("ratings", F.col("turn")).alias("rating_before"),
+                F.get("ratings", F.col("turn") + 1).alias("rating_after"),
+                "day.guess",
+            )
+        )
+
+
+def rating_history(games: DataFrame, elo: Elo = Elo(), max_sweeps: int = MAX_SWEEPS) -> DataFrame:
     """Give each team's rating before and after every date on which it has a result.
 
     All of a date's games use the ratings from before that date. There is no home advantage and
-    no reset between seasons.
+    no reset between seasons. Ratings that still move after ``max_sweeps`` raise an error.
     """
-    spark, results = games.sparkSession, games.where(is_result())
-    steps = list(_steps(results.groupBy("game_date").count().collect(), max_bundled_games))
-    latest = small_table(spark, [], RATINGS_SCHEMA)
-    if not steps:
-        return latest
-
-    folder = new_folder(spark, "elo")
-    step_of_date = [(date, number) for number, dates in enumerate(steps) for date in dates]
     outcome = (F.signum(F.col("scored").cast("long") - F.col("allowed")) + 1) / 2
-    sides = (
-        team_sides(results)
-        .join(small_table(spark, step_of_date, schema(game_date=DATE, step=INT)), "game_date")
-        .select("game_date", "team_id", "opponent_id", outcome.alias("outcome"), "step")
+    pairs, counted = materialize_measured(
+        team_sides(games.where(is_result()))
+        .groupBy(*_TEAM_DAY, "opponent_id")
+        .agg(F.count("*").alias("games"), F.sum(outcome).alias("wins")),
+        rows=F.count("*"),
     )
-    sides.write.partitionBy("step").parquet(f"{folder}/sides")
-    stored_sides = spark.read.schema(sides.schema).option("basePath", f"{folder}/sides")
-
-    for number, dates in enumerate(steps):
-        due = stored_sides.parquet(f"{folder}/sides/step={number}")
-        for side in ("team", "opponent"):
-            rating = latest.select("team_id", "rating_after").toDF(f"{side}_id", f"{side}_rating")
-            due = due.join(rating, f"{side}_id", "left").fillna({f"{side}_rating": elo.start})
-        rated = elo.rate_one_date(due) if len(dates) == 1 else elo.rate_bundle(due)
-        rated.write.parquet(f"{folder}/ratings/step={number}")
-        if number + 1 < len(steps):
-            rated = spark.read.schema(RATINGS_SCHEMA).parquet(f"{folder}/ratings/step={number}")
-            latest = materialize(last_per_key(latest.unionByName(rated), ["team_id"], "game_date"))
-    return spark.read.schema(RATINGS_SCHEMA).parquet(f"{folder}/ratings").drop("step")
+    with partitioned_by(pairs, ["opponent_id", "game_date"], counted["rows"]) as by_opponent:
+        meetings, earlier = pairs.withColumns({"guess": F.lit(elo.start), "opposing": F.lit(elo.start)}), []
+        for sweep in range(1, max_sweeps + 1):
+            history, seen = materialize_measured(
+                elo.replay(elo.expectations(meetings)),
+                moved=F.max(F.abs(F.col("rating_before") - F.col("guess"))),
+                days=F.count("*"),
+            )
+            discard(*earlier)
+            log.debug("Sweep %d moved ratings by at most %s.", sweep, seen["moved"])
+            if seen["moved"] is None or seen["moved"] <= TOLERANCE:
+                return history.drop("guess")
+            meetings, earlier = by_opponent, [history]
+            for side, rating in (("opponent_id", "opposing"), ("team_id", "guess")):
+                known = history.select(*_TEAM_DAY, "rating_before").toDF(side, "game_date", rating)
+                meetings = join_summary(meetings, known, [side, "game_date"], seen["days"])
+    raise ArithmeticError(f"The Elo ratings did not settle in {max_sweeps} sweeps.")
 
 
 def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from courtline.functions.ratios import to_hundredths
+from courtline.operators.clustering import with_cluster
 from courtline.operators.neighbors import nearest_neighbors
-from courtline.session import map_together
 from courtline.sources.schemas import DOUBLE, INT, schema
 from courtline.sources.scratch import materialize_measured
 from courtline.sources.tables import read_appearances, small_table
@@ -18,8 +16,6 @@ from courtline.sources.tables import read_appearances, small_table
 PROFILE_STATS = ("points", "rebounds", "assists", "steals", "blocks")
 MIN_PROFILE_MINUTES = 100
 
-_RESTARTS = 4
-
 
 def player_profiles(appearances: DataFrame, min_minutes: int = MIN_PROFILE_MINUTES) -> DataFrame:
     """Give each regular's ``total_minutes`` and ``profile``: five rates per minute as standard scores.
@@ -53,27 +49,9 @@ def closest_matches(profiles: DataFrame, count: int = 5) -> DataFrame:
     return nearest_neighbors(points, count).select(F.col("id").alias("player_id"), "place", "neighbor_id", "distance")
 
 
-def _with_cluster(profiles: DataFrame, count: int) -> DataFrame:
-    """Add the ``cluster`` from the best of several k-means runs, as one run can get stuck."""
-    distinct = [row.profile for row in profiles.select("profile").distinct().take(count + 1)]
-    if len(distinct) <= count:
-        known = F.array(*map(F.lit, distinct)).cast("array<array<double>>")
-        return profiles.withColumn("cluster", F.array_position(known, F.col("profile")).cast("int"))
-
-    vectors = profiles.withColumn("features", array_to_vector("profile"))
-
-    def attempt(seed: int) -> KMeansModel:
-        return KMeans(k=count, seed=seed, maxIter=100, tol=5e-3, predictionCol="cluster").fit(vectors)
-
-    def shortcoming(model: KMeansModel) -> tuple[int, float]:
-        return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
-
-    return min(map_together(profiles.sparkSession, attempt, range(_RESTARTS)), key=shortcoming).transform(vectors)
-
-
 def archetypes(profiles: DataFrame, count: int = 5) -> DataFrame:
     """Cluster profiles, numbering clusters by lowest player id, and measure each one from its mean."""
-    clustered = _with_cluster(profiles, count)
+    clustered = with_cluster(profiles, "profile", count)
     axes = range(len(PROFILE_STATS))
     clusters = clustered.groupBy("cluster").agg(
         F.min("player_id").alias("founder"), F.array(*[F.avg(F.col("profile")[axis]) for axis in axes]).alias("center")

@@ -7,6 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -17,8 +18,10 @@ from courtline.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ROWS_PER_FILE = 1_000_000
 _RUN_FOLDER_NAME = f"courtline-{uuid.uuid4().hex}"
 _own_run_folders: set[str] = set()
+_own_tables: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _local_folder_lock = threading.Lock()
 
 
@@ -58,7 +61,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage as a checkpoint does. Unlike a checkpoint, the table still lets later steps
     prune columns, push filters down and choose joins by its true size.
     """
-    return _write_and_reopen(rows, rows.sparkSession, new_folder(rows.sparkSession, "table"))
+    folder = new_folder(rows.sparkSession, "table")
+    table = _write_and_reopen(rows, rows.sparkSession, folder)
+    _own_tables[table] = folder
+    return table
+
+
+def in_few_files(rows: DataFrame, at_most: int) -> DataFrame:
+    """Merge the partitions of a narrow result of ``at_most`` so many rows, so that it is not stored as tiny files."""
+    return rows.coalesce(max(at_most // _ROWS_PER_FILE, rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again, such as earlier passes."""
+    for table in tables:
+        file_system, location = files.locate(table.sparkSession, _own_tables.pop(table))
+        file_system.delete(location, True)
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
