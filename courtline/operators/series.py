@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType
 
 from courtline.functions.conditions import flag, is_among, or_zero
 from courtline.session import shuffle_partitions
+from courtline.sources.scratch import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.courtline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 32_768
@@ -30,6 +31,7 @@ _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 128
 _SLICE = "_slice"
 _OWN_SLICE = "_own_slice"
+_IS_CUT = "_is_cut"
 
 Trailing = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -99,6 +101,16 @@ class Slices:
         scanned = spread.withColumns(_window_columns(window, trailing, own_running, own_totals)).where(is_own)
         return self._add_other_slices(scanned, placed.where(is_own), running, totals) if running or totals else scanned
 
+    def with_cut_series_stored(self, rows: DataFrame) -> DataFrame:
+        """Store the rows of the cut series, which each scan with sums reads once more. Select few columns first.
+
+        The constant flag lets Spark drop the other rows' whole plan from those extra readings.
+        """
+        if not self.cuts:
+            return rows
+        stored = materialize(rows.where(self._is_cut())).withColumn(_IS_CUT, F.lit(True))
+        return stored.unionByName(rows.where(~self._is_cut().eqNullSafe(True)).withColumn(_IS_CUT, F.lit(False)))
+
     def _is_cut(self) -> Column:
         """Select the long series with a filter that is simple enough to reach the scan."""
         per = self.series.per
@@ -129,7 +141,7 @@ class Slices:
         values = {**running, **totals}
         identity = [*self.series.key, _SLICE]
         per_slice = (
-            placed.where(self._is_cut())
+            placed.where(F.col(_IS_CUT) if _IS_CUT in placed.columns else self._is_cut())
             .groupBy(*identity)
             .agg(*[or_zero(F.sum(value)).alias(name) for name, value in values.items()])
         )
@@ -170,20 +182,25 @@ def _total_and_longest(sample: DataFrame, series: Series) -> tuple[int, int]:
 
 
 def _cuts(sample: DataFrame, series: Series, every: int, lookback: int) -> list[Row]:
-    """Cut at every so many sampled rows. A run-up that spans ``lookback`` of them is surely long enough."""
+    """Cut at every so many sampled rows. A run-up that spans ``lookback`` of them is surely long enough.
+
+    Should that make more than ``MAX_CUTS``, a hash thins them out evenly over all series.
+    """
     window = Window.partitionBy(*series.key).orderBy(*series.order)
     position = F.struct(*series.sort_columns)
     marks = {"_place": F.row_number().over(window), "_run_up": F.lag(position, max(0, lookback - 1)).over(window)}
     return (
         sample.withColumns(marks)
         .where(F.col("_place") % every == 0)
+        .orderBy(F.xxhash64(position))
+        .limit(MAX_CUTS)
         .orderBy(*series.sort_columns)
         .select(
             F.to_json(position).alias("last_row"),
             F.to_json("_run_up").alias("run_up"),
             *[F.col(name).alias("series") for name in series.key],
         )
-        .take(MAX_CUTS)
+        .collect()
     )
 
 

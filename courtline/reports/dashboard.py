@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from courtline.functions.form import COLD, FORM_THRESHOLD, HOT, RECENT_GAMES, form_status
 from courtline.operators.series import Series, number_rows, scan
-from courtline.reports.history import PLAYER_GAMES, mean_of, with_form
-from courtline.sources.tables import read_appearances, read_table
+from courtline.reports.history import PLAYER_GAMES, mean_of, summarize_history, with_form, with_latest_form
+from courtline.sources.tables import read_appearances, read_season, read_table
 
 # What the dashboard shows, and searches for, until the user chooses.
 FEATURED_PLAYER = "Tavrin Okolesh"
@@ -18,7 +18,7 @@ FEATURED_SEARCH = "^tavrin|ić"
 def numbered_names(players: DataFrame) -> DataFrame:
     """Number the distinct names in code point order; players without games are included."""
     names = players.select("player_name").distinct()
-    return number_rows(names, Series(order=("player_name",)), "list_number")
+    return number_rows(names, Series(order=("player_name",)), "list_number").orderBy("list_number")
 
 
 def search_players(players: DataFrame, pattern: str) -> DataFrame:
@@ -65,30 +65,31 @@ def newest_first(appearances: DataFrame) -> DataFrame:
         "points",
         "rebounds",
         "assists",
-    )
+    ).orderBy("log_number")
+
 
+def form_by_name(stats: DataFrame, players: DataFrame, games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
+    """Take each name's form at its own last game. Namesakes add their games; the latest gives the form.
 
-def _form_by_name(appearances: DataFrame, recent_games: int) -> DataFrame:
-    """Take each name's form at its own last game. Namesakes add their games; the latest gives the form."""
-    sums = F.struct("recent_points", "recent_scored", "all_points", "all_scored")
+    Names are attached last, to one row per player, so no join sees the shared id's appearances.
+    """
+    sums, last = F.struct("recent_points", "recent_scored", "all_points", "all_scored"), F.col("latest")[0]
     return (
-        with_form(appearances, recent_games)
-        .where(F.col("game_number") == F.col("games_played"))
+        with_latest_form(summarize_history(stats.join(games, "game_id"), recent_games))
+        .join(players, "player_id")
         .groupBy("player_name")
         .agg(
             F.sum("games_played").alias("games_played"),
-            F.max_by(sums, F.struct("game_date", "game_id", "player_id")).alias("form"),
+            F.max_by(sums, F.struct(last.game_date, last.game_id, "player_id")).alias("form"),
         )
         .select("player_name", "games_played", "form.*")
     )
 
 
-def form_summaries(
-    appearances: DataFrame, recent_games: int = RECENT_GAMES, threshold: int = FORM_THRESHOLD
-) -> DataFrame:
-    """Give every name's overall and recent scoring, the gap between them, and its status."""
+def form_summaries(forms: DataFrame, threshold: int = FORM_THRESHOLD) -> DataFrame:
+    """Turn :func:`form_by_name` into overall and recent scoring, the gap between them, and its status."""
     gap = mean_of("recent") - mean_of("all")
-    return _form_by_name(appearances, recent_games).select(
+    return forms.select(
         "player_name",
         "games_played",
         mean_of("all").value().alias("season_avg"),
@@ -99,8 +100,8 @@ def form_summaries(
     )
 
 
-def form_cards(appearances: DataFrame, recent_games: int = RECENT_GAMES, threshold: int = FORM_THRESHOLD) -> DataFrame:
-    """Give every name's form as ready-made text: three figures to one decimal and a sentence."""
+def form_cards(forms: DataFrame, recent_games: int = RECENT_GAMES, threshold: int = FORM_THRESHOLD) -> DataFrame:
+    """Turn :func:`form_by_name` into ready-made text: three figures to one decimal and a sentence."""
     recent, overall = mean_of("recent"), mean_of("all")
     gap = recent - overall
     status = form_status(gap, threshold)
@@ -111,7 +112,7 @@ def form_cards(appearances: DataFrame, recent_games: int = RECENT_GAMES, thresho
             sentence, "player_name", F.lower(status), gap.magnitude_text(), F.when(gap > 0, "over").otherwise("under")
         ),
     ).otherwise(F.concat("player_name", F.lit(" is scoring about as usual.")))
-    return _form_by_name(appearances, recent_games).select(
+    return forms.select(
         "player_name",
         "games_played",
         overall.to_one_decimal().cast("decimal(18,1)").cast("string").alias("season_avg_text"),
@@ -121,12 +122,6 @@ def form_cards(appearances: DataFrame, recent_games: int = RECENT_GAMES, thresho
     )
 
 
-def _appearances_of(spark: SparkSession, data_dir: str, season: str | None, name: str | None) -> DataFrame:
-    """Filter by name ahead of the windows, as Spark moves only filters on ``player_id`` below them."""
-    appearances = read_appearances(spark, data_dir, season)
-    return appearances if name is None else appearances.where(F.col("player_name") == name)
-
-
 def player_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names for the player picker."""
     return numbered_names(read_table(spark, data_dir, "players"))
@@ -140,22 +135,23 @@ def find_player(spark: SparkSession, data_dir: str, *, pattern: str = FEATURED_S
 def player_timeline(
     spark: SparkSession, data_dir: str, *, name: str | None = None, season: str | None = None
 ) -> DataFrame:
-    """Trace game numbers and scoring means through time, for one name or for all players."""
-    return timelines(_appearances_of(spark, data_dir, season, name))
+    """Trace game numbers and scoring means through time, for one name (in date order) or for all players."""
+    traced = timelines(read_appearances(spark, data_dir, season, name))
+    return traced if name is None else traced.orderBy("game_date", "player_id", "game_number")
 
 
 def player_form_summary(
     spark: SparkSession, data_dir: str, *, name: str | None = None, season: str | None = None
 ) -> DataFrame:
     """Tell who is hot, cold or neutral as of their own last game, for one name or for all."""
-    return form_summaries(_appearances_of(spark, data_dir, season, name))
+    return form_summaries(form_by_name(*read_season(spark, data_dir, season, name)))
 
 
 def player_form_cards(
     spark: SparkSession, data_dir: str, *, name: str | None = None, season: str | None = None
 ) -> DataFrame:
     """Word the dashboard's headline figures and form message, for one name or for all."""
-    return form_cards(_appearances_of(spark, data_dir, season, name))
+    return form_cards(form_by_name(*read_season(spark, data_dir, season, name)))
 
 
 def scoring_series(
@@ -164,7 +160,7 @@ def scoring_series(
     """Give the two lines of one name's scoring chart, oldest game first."""
     chosen = choose_name(read_table(spark, data_dir, "players"), name)
     return (
-        with_form(_appearances_of(spark, data_dir, season, chosen))
+        with_form(read_appearances(spark, data_dir, season, chosen))
         .orderBy(*PLAYER_GAMES.order)
         .select("stat_id", "game_date", "points", mean_of("recent").value().alias("rolling_10_avg"))
     )
@@ -175,4 +171,4 @@ def player_game_log(
 ) -> DataFrame:
     """List the games played under one exact name, numbered from the newest."""
     chosen = choose_name(read_table(spark, data_dir, "players"), name)
-    return newest_first(_appearances_of(spark, data_dir, season, chosen))
+    return newest_first(read_appearances(spark, data_dir, season, chosen))

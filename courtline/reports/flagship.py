@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from courtline.functions.form import RECENT_GAMES
 from courtline.functions.ratios import Ratio
 from courtline.functions.sides import plays_at_home, plays_away
+from courtline.operators.joins import join_summary
 from courtline.operators.picks import top_rows
 from courtline.operators.series import scan
 from courtline.reports.history import PLAYER_GAMES, days_since_previous, mean_of, with_form
-from courtline.sources.tables import read_appearances
+from courtline.sources.scratch import materialize_measured
+from courtline.sources.tables import join_appearances, read_appearances, read_season
 
 # Length of each report, and the games and back-to-backs that a player needs to be listed.
 TOP = 10
@@ -38,6 +40,26 @@ def _with_gap_key(names: DataFrame, first: str, second: str) -> DataFrame:
     return parts.withColumn("gap", F.when(F.col("gap_bottom") > 0, Ratio.of("gap_top", "gap_bottom").sort_key()))
 
 
+def latest_careers(stats: DataFrame, players: DataFrame, games: DataFrame) -> DataFrame:
+    """Give all appearances of just the players who appear on the latest date.
+
+    The date is found from one row per game, and unknown players are ruled out on that date alone.
+    Only if it has none but those is the whole table searched.
+    """
+
+    def playing_on(date) -> DataFrame:
+        of_date = stats.join(games.where(F.col("game_date") == date), "game_id", "left_semi")
+        return players.join(of_date.select("player_id").distinct(), "player_id")
+
+    with_stats = games.join(stats.select("game_id").distinct(), "game_id")
+    for dated in (with_stats, join_appearances(stats, players, games)):
+        latest_date = dated.agg(F.max("game_date")).first()[0]
+        active, seen = materialize_measured(playing_on(latest_date).select("player_id", "player_name"), n=F.count("*"))
+        if seen["n"]:
+            break
+    return join_summary(stats, active, ["player_id"], seen["n"]).join(games, "game_id")
+
+
 def rank_by_form(appearances: DataFrame, recent_games: int = RECENT_GAMES, top: int = TOP) -> DataFrame:
     """Rank the latest date's appearances by recent minus overall scoring, as shown to one decimal.
 
@@ -112,7 +134,7 @@ def hot_cold_players(
     spark: SparkSession, data_dir: str, *, season: str | None = None, recent_games: int = RECENT_GAMES, top: int = TOP
 ) -> DataFrame:
     """List who is furthest above their usual scoring on the latest game date."""
-    return rank_by_form(read_appearances(spark, data_dir, season), recent_games, top)
+    return rank_by_form(latest_careers(*read_season(spark, data_dir, season)), recent_games, top)
 
 
 def home_away_splits(

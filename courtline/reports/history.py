@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from courtline.functions.conditions import flag
+from courtline.functions.conditions import flag, or_zero
 from courtline.functions.form import RECENT_GAMES
 from courtline.functions.ratios import Ratio
+from courtline.operators.picks import top_per_group
 from courtline.operators.series import Series, scan
 from courtline.sources.schemas import DATE, INT, LONG, TEXT, schema
 
@@ -64,19 +65,19 @@ def with_form(appearances: DataFrame, recent_games: int = RECENT_GAMES) -> DataF
     )
 
 
-def summarize_history(appearances: DataFrame) -> DataFrame:
-    """Reduce each player to one row of bounded size: totals and the latest games, newest first."""
-    counted = scan(
-        appearances.select(*PLAYER_GAMES.sort_columns, "points"),
-        PLAYER_GAMES,
-        running={"game_number": F.lit(1)},
-        totals={"games_played": F.lit(1), **series_sums("all")},
-    )
-    return (
-        counted.where(F.col("game_number") > F.col("games_played") - RECENT_GAMES)
-        .groupBy("player_id", "games_played", "all_points", "all_scored")
-        .agg(F.sort_array(F.collect_list(F.struct(*PLAYER_GAMES.order, "points")), asc=False).alias("latest"))
+def summarize_history(appearances: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
+    """Reduce each player to one row of bounded size: totals and the latest games, newest first.
+
+    Both halves shrink in every map task, so no series is ever sorted whole or needs slicing.
+    """
+    totals = appearances.groupBy("player_id").agg(
+        F.count("stat_id").alias("games_played"),
+        F.sum(or_zero(F.col("points"))).alias("all_points"),
+        F.count("points").alias("all_scored"),
     )
+    newest = top_per_group(appearances, ["player_id"], list(map(F.desc, PLAYER_GAMES.order)), recent_games)
+    latest = F.sort_array(F.collect_list(F.struct(*PLAYER_GAMES.order, "points")), asc=False)
+    return totals.join(newest.groupBy("player_id").agg(latest.alias("latest")), "player_id")
 
 
 def merge_histories(first: DataFrame, second: DataFrame) -> DataFrame:

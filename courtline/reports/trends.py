@@ -59,9 +59,10 @@ def hot_and_cold_spells(appearances: DataFrame) -> DataFrame:
         return {**frame_sums(window, "recent", 1 - RECENT_GAMES, 0), **frame_sums(window, "prior", -RECENT_GAMES, -1)}
 
     slices = plan_slices(appearances, PLAYER_GAMES, lookback=RECENT_GAMES)
+    rows = slices.with_cut_series_stored(appearances.select(*PLAYER_GAMES.sort_columns, "points"))
     gap = mean_of("recent") - mean_of("all")
     in_spell = (
-        slices.scan(appearances, trailing=now_and_before, totals=series_sums("all"))
+        slices.scan(rows, trailing=now_and_before, totals=series_sums("all"))
         .withColumns({"status": form_status(gap), "diff": gap.value()})
         .where(F.col("status") != NEUTRAL)
     )
@@ -94,7 +95,8 @@ def hit_rates(appearances: DataFrame) -> DataFrame:
         return F.when(line.denominator >= MIN_HISTORY, F.col(stat) * line.denominator > line.numerator)
 
     slices = plan_slices(appearances, PLAYER_GAMES, lookback=RECENT_GAMES)
-    with_lines = slices.scan(appearances, trailing=lines)
+    rows = slices.with_cut_series_stored(appearances.select(*PLAYER_GAMES.sort_columns, *HEADLINE_COUNTS))
+    with_lines = slices.scan(rows, trailing=lines)
     with_misses = slices.scan(with_lines, running={f"{stat}_misses": flag(~is_over(stat)) for stat in HEADLINE_COUNTS})
     grades = [
         F.struct(F.lit(stat).alias("stat_name"), is_over(stat).alias("over"), F.col(f"{stat}_misses").alias("misses"))

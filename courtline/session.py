@@ -37,6 +37,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Let a session that was built elsewhere split skewed joins, unless it has decided otherwise."""
+    set_where_unset(spark, SKEW_SETTINGS)
+    return spark
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Tell into how many parts a shuffle is cut, before adaptive execution merges any."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -10,10 +10,9 @@ from pyspark.sql.types import StructType
 
 from courtline.functions.names import folder_name
 from courtline.sources import files
-from courtline.sources.tables import small_table
 from courtline.sources.versions import COMPLETE, VERSION, VersionedFolder
 
-_SEASON_FOLDER = "season_folder"
+SEASON_FOLDER = "season_folder"
 
 
 @dataclass(frozen=True)
@@ -28,7 +27,7 @@ class SeasonFolders:
     schema: StructType
 
     def _seasons(self) -> list[VersionedFolder]:
-        names = files.child_names(self.spark, self.root, f"{_SEASON_FOLDER}=")
+        names = files.child_names(self.spark, self.root, f"{SEASON_FOLDER}=")
         return [VersionedFolder(self.spark, f"{self.root}/{name}") for name in names]
 
     def _finished(self) -> set[int]:
@@ -39,20 +38,20 @@ class SeasonFolders:
         used = self._finished().union(*(season.numbers() for season in self._seasons()))
         number = max(used, default=0) + 1
         filed = rows.select(
-            *self.schema.names, folder_name(F.col("season")).alias(_SEASON_FOLDER), F.lit(number).alias(VERSION)
+            *self.schema.names, folder_name(F.col("season")).alias(SEASON_FOLDER), F.lit(number).alias(VERSION)
         )
-        filed.write.mode("append").partitionBy(_SEASON_FOLDER, VERSION).parquet(self.root)
+        filed.write.mode("append").partitionBy(SEASON_FOLDER, VERSION).parquet(self.root)
         files.create_marker(self.spark, f"{self.root}/{COMPLETE}/{number}")
 
-    def current_paths(self) -> list[str]:
-        """List the newest finished version of every season."""
+    def current_folders(self) -> dict[str, str]:
+        """Give the path of every season's newest finished version, by the season's folder name."""
         finished = self._finished()
         versions = ((season, finished.intersection(season.numbers())) for season in self._seasons())
-        return [season.path(max(numbers)) for season, numbers in versions if numbers]
+        return {season.root.rpartition("=")[2]: season.path(max(numbers)) for season, numbers in versions if numbers}
 
     def read(self) -> DataFrame:
         """Read every season. A filter on ``season`` skips the other seasons' files by their footers."""
-        paths = self.current_paths()
+        paths = self.current_folders().values()
         if not paths:
-            return small_table(self.spark, [], self.schema)
+            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from functools import reduce
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.session import map_together
+from courtline.sources.layout import newer_seasons, read_folder
 from courtline.sources.schemas import LOADED_TABLES, STORED_TABLES
 from courtline.sources.scratch import new_folder
 from courtline.sources.tables import read_table, small_table
@@ -38,8 +40,11 @@ class Store:
         return missing
 
     def read(self, name: str) -> DataFrame:
-        """Return the table as it is now; later writes do not show in the returned frame."""
-        return self._folders[name].read(STORED_TABLES[name])
+        """Return the table as it is now; later writes do not show in the returned frame.
+
+        The unique option keeps Spark from answering a reading after an append with one from before.
+        """
+        return read_folder(self.spark, self._folders[name].current(), name, reading=uuid.uuid4().hex)
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table and return how many. Columns that the table lacks are left out."""
@@ -53,6 +58,18 @@ class Store:
         """Swap a table's content for ``rows``, which may be derived from that same table."""
         return self._folders[name].replace(_conform(name, rows))
 
+    def replace_in_folders(self, name: str, rows: DataFrame, folder_column: str) -> None:
+        """Like :meth:`replace`, with a subfolder for each value of one further column."""
+        with self._folders[name].next_version() as path:
+            # An empty file keeps the schema on record even if there turn out to be no rows.
+            small_table(self.spark, [], STORED_TABLES[name]).write.parquet(path)
+            filed = rows.select(*STORED_TABLES[name].names, folder_column)
+            filed.write.mode("append").partitionBy(folder_column).parquet(path)
+
+    def replace_seasons(self, name: str, rows: DataFrame) -> None:
+        """Swap just the seasons that occur in ``rows``, for a table of ``REPLACED_BY_SEASON``."""
+        newer_seasons(self.spark, self._folders[name].current(), name).replace_seasons(_conform(name, rows))
+
     def quarantine(self, *scope: str) -> VersionedFolder:
         """Return the folder for what the latest load of one feed, season and league rejected."""
         return self._folders["/".join(("quarantine", *scope))]
@@ -62,7 +79,7 @@ class Store:
         return reduce(DataFrame.unionByName, map_together(self.spark, self._describe_table, STORED_TABLES))
 
     def _describe_table(self, name: str) -> DataFrame:
-        table = self.spark.read.parquet(self._folders[name].current())
+        found = self.spark.read.parquet(self._folders[name].current(), recursiveFileLookup=True).schema
         columns = [
             F.struct(
                 F.lit(name).alias("table_name"),
@@ -72,9 +89,9 @@ class Store:
                 F.count("*").alias("table_rows"),
                 (F.count("*") - F.count(field.name)).alias("null_values"),
             )
-            for number, field in enumerate(table.schema, start=1)
+            for number, field in enumerate(found, start=1)
         ]
-        return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        return self.read(name).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def _conform(name: str, rows: DataFrame) -> DataFrame:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from courtline.session import SKEW_SETTINGS, set_where_unset
-from courtline.sources.schemas import SCHEMAS
+from courtline.sources.layout import may_hold_season, read_folder
 from courtline.sources.versions import VersionedFolder
 
+# Up to this many keys are handed to a scan as a list, so that it can skip files and pages without them.
+MAX_PUSHED_KEYS = 1000
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Locate a table in a store or, failing that, as ``<name>.parquet`` in a plain folder."""
@@ -21,13 +23,8 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a stored table or a feed with its declared schema.
-
-    Every job starts here, so this is also where a session that was built elsewhere is allowed
-    to split skewed joins, unless it has decided otherwise.
-    """
-    set_where_unset(spark, SKEW_SETTINGS)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
+    """Read a stored table or a feed with its declared schema."""
+    return read_folder(spark, table_path(spark, data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -50,12 +47,29 @@ def join_appearances(stats: DataFrame, players: DataFrame, games: DataFrame) ->
     return stats.join(games, "game_id").join(players, "player_id")
 
 
-def read_appearances(spark: SparkSession, data_dir: str, season: str | None = None) -> DataFrame:
-    """Read the appearances of all seasons, or of one."""
+def read_season(spark: SparkSession, data_dir: str, season: str | None, name: str | None = None) -> list[DataFrame]:
+    """Read the stats, players and games for the appearances of one season and name, either of which may be open.
+
+    The stats skip what cannot belong to those, but only the joins make the selection exact.
+    """
     stats, players, games = read_tables(spark, data_dir, "player_game_stats", "players", "games")
     if season is not None:
-        games = games.where(F.col("season") == season)
-    return join_appearances(stats, players, games)
+        stats, games = stats.where(may_hold_season(season)), games.where(F.col("season") == season)
+    if name is not None:
+        players = players.where(F.col("player_name") == name)
+        ids = [row.player_id for row in players.select("player_id").take(MAX_PUSHED_KEYS + 1)]
+        if len(ids) <= MAX_PUSHED_KEYS:
+            stats = stats.where(F.col("player_id").isin(ids))
+        else:
+            stats = stats.join(players, "player_id", "left_semi")
+    return [stats, players, games]
+
+
+def read_appearances(
+    spark: SparkSession, data_dir: str, season: str | None = None, name: str | None = None
+) -> DataFrame:
+    """Read the appearances of all seasons and names, or of just one."""
+    return join_appearances(*read_season(spark, data_dir, season, name))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -104,6 +104,17 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result: DataFrame, folder: str) -> int:
+    """Run a query, and count the rows that its scans of a folder could not skip."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = result.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    own = [scan for scan in scans if folder in scan.relation().location().rootPaths().toString()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in own)
+
+
 def data_files(folder: str | Path) -> dict[Path, bytes]:
     """Snapshot the data files under a folder, to show later that nothing touched them."""
     return {path: path.read_bytes() for path in Path(folder).rglob("part-*")}
