@@ -30,3 +30,9 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if there is one already."""
     file_system, location = locate(spark, path)
     file_system.create(location, False).close()
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there already."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)

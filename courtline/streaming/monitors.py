@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.functions.conditions import flag, or_zero
 from courtline.functions.parsing import count_or_null, first_problem, has_malformed_minutes
+from courtline.operators.picks import absent_from
+from courtline.session import run_together
 from courtline.sources.schemas import CLOCK_TIME, LONG, TEXT, schema
+from courtline.sources.scratch import staged
 from courtline.sources.tables import read_table
 from courtline.streaming.runtime import REPLAY_BATCHES, FeedStream
 from courtline.streaming.sinks import UpsertTable
 
 LATE_AFTER_HOURS = 24
-REMEMBER_LINES_FOR = "7 days"
 
 HOURLY_SCHEMA = schema(
     hour_start=CLOCK_TIME, delivered=LONG, distinct_lines=LONG, sat_out=LONG, bad_minutes=LONG, missing_points=LONG
 )
+_SEEN_SCHEMA = schema(hour=TEXT, src_seq=LONG)
 DELAY_SCHEMA = schema(game_id=TEXT, listed_at=CLOCK_TIME, box_score_at=CLOCK_TIME, status=TEXT)
 
 
@@ -29,8 +33,8 @@ def _hour_start(clock_time: str) -> Column:
 class FeedMonitor(FeedStream):
     """Counts each hour's deliveries, and the problems among its distinct lines.
 
-    Lines are stamped on arrival, so they come in time order and need to be remembered only for a
-    while. One that is stamped longer ago than that is taken for a copy: delivered, but not distinct.
+    A line is counted once however late it comes. Copies carry the same time, so a batch is compared
+    only with the lines that were seen for its own hours.
     """
 
     name = "feed_monitor"
@@ -39,6 +43,10 @@ class FeedMonitor(FeedStream):
     def hours(self) -> UpsertTable:
         return UpsertTable(self.outputs["feed_hours"], HOURLY_SCHEMA, ["hour_start"])
 
+    @property
+    def seen(self) -> UpsertTable:
+        return UpsertTable(self.outputs["seen_lines"], _SEEN_SCHEMA, _SEEN_SCHEMA.names)
+
     def changes(self) -> DataFrame:
         marks = {
             "distinct_lines": F.lit(True),
@@ -46,25 +54,28 @@ class FeedMonitor(FeedStream):
             "bad_minutes": has_malformed_minutes(F.col("mins")),
             "missing_points": F.col("mins").isNotNull() & count_or_null(F.col("pts")).isNull(),
         }
-        arrivals = self.arrivals("player_line_feed").withColumn("hour_start", _hour_start("fetched_at"))
-        every_copy = arrivals.select("hour_start", F.lit(True).alias("delivered"))
-        # A watermark starts at the epoch, and would pass over lines whose clock was not set.
-        event_time = F.greatest(F.col("fetched_at").cast("timestamp"), F.timestamp_seconds(F.lit(1)))
-        once = (
-            arrivals.withColumns({**marks, "event_time": event_time})
-            .select("src_seq", "event_time", "hour_start", *marks)
-            .withWatermark("event_time", REMEMBER_LINES_FOR)
-            .dropDuplicates(["src_seq", "event_time"])
-            .drop("src_seq", "event_time")
-        )
-        return (
-            every_copy.unionByName(once, allowMissingColumns=True)
-            .groupBy("hour_start")
-            .agg(*[F.count_if(name).alias(name) for name in ("delivered", *marks)])
+        hour_start = _hour_start("fetched_at")
+        return self.arrivals("player_line_feed").select(
+            hour_start.cast("string").alias("hour"),
+            "src_seq",
+            hour_start.alias("hour_start"),
+            *[flag(mark).alias(name) for name, mark in marks.items()],
         )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.hours.upsert(rows, batch_id)
+        first_seen = absent_from(rows.distinct(), self.seen.read(before=batch_id, keys=rows), self.seen.key)
+        earlier = self.hours.read(before=batch_id).join(rows.select("hour_start").distinct(), "hour_start")
+        with staged(first_seen, self.spark) as new_lines:
+            totals = (
+                rows.select("hour_start", F.lit(1).alias("delivered"))
+                .unionByName(new_lines, allowMissingColumns=True)
+                .unionByName(earlier, allowMissingColumns=True)
+                .groupBy("hour_start")
+                .agg(*[or_zero(F.sum(name)).alias(name) for name in HOURLY_SCHEMA.names[1:]])
+            )
+            run_together(
+                self.spark, lambda: self.hours.upsert(totals, batch_id), lambda: self.seen.upsert(new_lines, batch_id)
+            )
 
     def result(self) -> DataFrame:
         return self.hours.read()

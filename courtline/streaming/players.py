@@ -8,6 +8,8 @@ player's rows through one task.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,16 +25,19 @@ from courtline.model.linear import LinearModel, load_model, save_model, with_pre
 from courtline.model.periods import read_period
 from courtline.reports.history import SUMMARY_SCHEMA, mean_of, merge_histories, summarize_history, with_latest_form
 from courtline.session import run_together
+from courtline.sources import files
 from courtline.sources.feeds import LINE_KEY, attributed_lines
 from courtline.sources.schemas import DATE, DOUBLE, HEADLINE_COUNTS, INT, LONG, SCHEMAS, TEXT, extended, schema
 from courtline.sources.scratch import materialize, staged
 from courtline.sources.tables import join_appearances, read_appearances, read_table, read_tables, small_table
+from courtline.sources.versions import Outputs
 from courtline.streaming.runtime import REPLAY_BATCHES, FeedStream
-from courtline.streaming.sinks import InsertOnlyTable, UpsertTable
+from courtline.streaming.sinks import InsertOnlyTable, SnapshotTable, UpsertTable
 
 FORM_SCHEMA = extended(SUMMARY_SCHEMA, last_date=DATE, season_avg=DOUBLE, rolling_10_avg=DOUBLE, status=TEXT)
 PREDICTIONS_SCHEMA = schema(stat_id=LONG, player_id=LONG, game_date=DATE, **{LABEL: INT}, probability=DOUBLE)
 
+_HELD_SCHEMA = schema(stat_id=LONG, game_id=TEXT, player_id=LONG, points=INT)
 _TALLIES = ("games_played", "refetched_games", *HEADLINE_COUNTS)
 _CURRENT_LINES_SCHEMA = schema(
     game_id=TEXT, team_id=LONG, player_id=LONG, first_seq=LONG, last_seq=LONG, **dict.fromkeys(HEADLINE_COUNTS, INT)
@@ -43,23 +48,50 @@ _AVERAGES_SCHEMA = schema(
 
 
 class _AppearanceStream(FeedStream):
-    """A stream of stats rows. Their players and games must be in ``data_dir`` by the time they land."""
+    """A stream of stats rows. A row whose player or game is not in ``data_dir`` yet is held until it is.
+
+    Held rows are tried again with every batch, at every start, and on :meth:`retry_held_rows`.
+    """
 
     def __init__(
         self, spark: SparkSession, landing_dir: str | None = None, out_dir: str | None = None, *, data_dir: str
     ) -> None:
         super().__init__(spark, landing_dir, out_dir)
         self.data_dir = data_dir
+        self.held = SnapshotTable(Outputs(spark, f"{self.outputs.root}/held_stats/{self.name}"), _HELD_SCHEMA)
+        self._retries = f"{self.outputs.root}/retries/{self.name}"
 
     def changes(self) -> DataFrame:
-        return self.arrivals("player_game_stats")
+        return self.arrivals("player_game_stats").unionByName(self._files_in(self._retries, "player_game_stats"))
 
-    def _appearances(self, stats: DataFrame) -> DataFrame:
-        """Join one batch. A join in the streaming query itself would never see games stored after its start."""
+    def retry_held_rows(self) -> None:
+        """Bring about a batch, by way of an empty file, if a held row has found its player and game."""
         stored = read_tables(self.spark, self.data_dir, "players", "games")
-        return join_appearances(stats, *stored).select(
-            "player_id", "game_date", "game_id", "stat_id", "points", "team_id", "home_team_id"
+        if not join_appearances(self.held.read(), *stored).isEmpty():
+            small_table(self.spark, [], SCHEMAS["player_game_stats"]).write.mode("append").parquet(self._retries)
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        files.create_folder(self.spark, self._retries)
+        self.retry_held_rows()
+        return super().start(every)
+
+    @contextmanager
+    def _appearances(self, stats: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Join one batch and the held rows, and afterwards hold those that found no match.
+
+        A join in the streaming query itself would never see games stored after its start.
+        """
+        players, games = read_tables(self.spark, self.data_dir, "players", "games")
+        offered = stats.select(*_HELD_SCHEMA.names).unionByName(self.held.read(before=batch_id))
+        looked_up = (
+            offered.dropna(subset=["game_id", "player_id"])
+            .join(games.select("game_id", "game_date", "home_team_id"), "game_id", "left")
+            .join(players.select("player_id", "team_id", F.lit(True).alias("has_player")), "player_id", "left")
         )
+        must_wait = F.isnull("game_date") | F.isnull("has_player")
+        with staged(looked_up, self.spark) as rows:
+            yield rows.where(~must_wait).drop("has_player")
+            self.held.replace(rows.where(must_wait), batch_id)
 
 
 class FormTracker(_AppearanceStream):
@@ -72,7 +104,7 @@ class FormTracker(_AppearanceStream):
         return UpsertTable(self.outputs["player_form"], FORM_SCHEMA, ["player_id"])
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with staged(self._appearances(rows), self.spark) as appearances:
+        with self._appearances(rows, batch_id) as appearances:
             earlier = self.form.read(before=batch_id, keys=appearances)
             merged = with_latest_form(merge_histories(earlier, summarize_history(appearances)))
             shown = {
@@ -90,9 +122,12 @@ class OverUnderScorer(_AppearanceStream):
     """Scores appearances with the ``model`` saved in ``out_dir``. Whole dates must land in order.
 
     Stored games up to ``history_until`` are what the first arrivals build on; only later ones may land.
+    A held row is scored once it is released, and from then on counts towards its player's history.
     """
 
     name = "over_under"
+    # A limit could cut a date in two.
+    max_batch_bytes = None
 
     def __init__(
         self,
@@ -133,7 +168,7 @@ class OverUnderScorer(_AppearanceStream):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         with (
-            staged(self._appearances(rows), self.spark) as appearances,
+            self._appearances(rows, batch_id) as appearances,
             staged(self.histories.read(before=batch_id, keys=appearances), self.spark) as earlier,
         ):
             run_together(

@@ -17,6 +17,9 @@ from courtline.sources.versions import Outputs
 
 REPLAY_BATCHES = 3
 
+# By default Spark passes over files that are a week older than the newest, as moved or restored ones can be.
+_NO_FILE_EXPIRES = {"maxFileAge": "1000000d"}
+
 # State that grows with the feeds belongs on disk. No stream here emits anything on a timer, so
 # batches without input would be wasted.
 _STREAM_SETTINGS = {
@@ -36,9 +39,11 @@ class FeedStream(ABC):
 
     Progress is saved in ``out_dir`` too, so starting again with the same folders resumes. Spark
     may then offer the last batch a second time, and :meth:`write_batch` must not count it twice.
+    A backlog is worked off in batches of about ``max_batch_bytes`` per feed.
     """
 
     name: str
+    max_batch_bytes: int | None = 64 * 2**30
 
     def __init__(self, spark: SparkSession, landing_dir: str | None = None, out_dir: str | None = None) -> None:
         self.spark = spark
@@ -46,7 +51,11 @@ class FeedStream(ABC):
         self.outputs = Outputs.at(spark, out_dir)
 
     def arrivals(self, feed: str) -> DataFrame:
-        return self.spark.readStream.schema(SCHEMAS[feed]).parquet(f"{self.landing_dir}/{feed}")
+        return self._files_in(f"{self.landing_dir}/{feed}", feed)
+
+    def _files_in(self, folder: str, feed: str) -> DataFrame:
+        limit = {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes else {}
+        return self.spark.readStream.schema(SCHEMAS[feed]).options(**_NO_FILE_EXPIRES, **limit).parquet(folder)
 
     @abstractmethod
     def changes(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtline.operators.picks import absent_from, last_per_key
+from courtline.sources import files
 from courtline.sources.schemas import LONG, extended
 from courtline.sources.scratch import staged
-from courtline.sources.tables import small_table
-from courtline.sources.versions import VersionedFolder
+from courtline.sources.tables import MAX_PUSHED_KEYS, small_table
+from courtline.sources.versions import Outputs, VersionedFolder
 
-_BATCH = "batch_id"
+_BATCH, _ATTEMPT = "batch_id", "written_at"
 
 
 def _read_if_any(folder: VersionedFolder, schema: StructType) -> DataFrame:
@@ -25,11 +27,16 @@ def _read_if_any(folder: VersionedFolder, schema: StructType) -> DataFrame:
 def matching(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Narrow a growing table to a batch's keys, so that a batch's cost follows its own size.
 
-    The range of the first key column lets the scan skip files from other times by their footers.
+    Files are written in key order. So the batch's values of the first key column, or their range
+    if they are many, let the scan skip the files and pages that hold only other keys.
     """
-    lowest, highest = batch.agg(F.min(key[0]), F.max(key[0])).first()
-    in_range = table.where(F.col(key[0]).between(F.lit(lowest), F.lit(highest)))
-    return in_range.join(batch.select(*key).distinct(), list(key), "left_semi")
+    leading = F.col(key[0])
+    values = [value for (value,) in batch.select(leading).distinct().take(MAX_PUSHED_KEYS + 1)]
+    if len(values) <= MAX_PUSHED_KEYS:
+        narrowed = table.where(leading.isin(values))
+    else:
+        narrowed = table.where(leading.between(*batch.agg(F.min(leading), F.max(leading)).first()))
+    return narrowed.join(batch.select(*key).distinct(), list(key), "left_semi")
 
 
 @dataclass(frozen=True)
@@ -47,11 +54,11 @@ class InsertOnlyTable:
         """Append the rows whose key is new. ``rows`` must not repeat a key."""
         rows = rows.select(*self.schema.names)
         if self.folder.find_current() is None:
-            self.folder.replace(rows)
+            self.folder.replace(rows.sortWithinPartitions(*self.key))
             return
         with staged(rows, self.folder.spark) as batch:
             unseen = absent_from(batch, matching(self.read(), batch, self.key), self.key)
-            self.folder.append(unseen.select(*self.schema.names))
+            self.folder.append(unseen.select(*self.schema.names).sortWithinPartitions(*self.key))
 
 
 @dataclass(frozen=True)
@@ -60,7 +67,7 @@ class UpsertTable:
 
     A batch appends only the rows that it changes, and superseded rows are left behind every so
     often. A batch that builds on the table reads it as it was *before* that batch, so a second
-    attempt computes the same rows as the first, whatever the first managed to write.
+    attempt starts from the same state as the first and supersedes whatever that managed to write.
     """
 
     folder: VersionedFolder
@@ -69,12 +76,12 @@ class UpsertTable:
     compact_every: int = 32
 
     def _newest(self, before: int | None, keys: DataFrame | None) -> DataFrame:
-        written = _read_if_any(self.folder, extended(self.schema, **{_BATCH: LONG}))
+        written = _read_if_any(self.folder, extended(self.schema, **{_BATCH: LONG, _ATTEMPT: LONG}))
         if before is not None:
             written = written.where(F.col(_BATCH) < before)
         if keys is not None and self.folder.find_current():
             written = matching(written, keys, self.key)
-        return last_per_key(written, self.key, _BATCH)
+        return last_per_key(written, self.key, _BATCH, _ATTEMPT)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Read the table, optionally as it was before a batch, or for just the keys in ``keys``."""
@@ -83,5 +90,26 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Set the rows of one batch. ``rows`` must not repeat a key."""
         if batch_id > 0 and batch_id % self.compact_every == 0:
-            self.folder.replace(self._newest(batch_id, None))
-        self.folder.append(rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias(_BATCH)))
+            self.folder.replace(self._newest(batch_id, None).orderBy(*self.key))
+        stamped = rows.select(*self.schema.names).withColumns(
+            {_BATCH: F.lit(batch_id).cast("long"), _ATTEMPT: F.lit(time.time_ns())}
+        )
+        self.folder.append(stamped.sortWithinPartitions(*self.key))
+
+
+@dataclass(frozen=True)
+class SnapshotTable:
+    """A table that each batch reads and writes whole, such as the rows that it has to try again."""
+
+    batches: Outputs
+    schema: StructType
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Read the table, optionally as it was before a batch."""
+        numbers = sorted(map(int, files.child_names(self.batches.spark, self.batches.root)), reverse=True)
+        earlier = (self.batches[str(number)] for number in numbers if before is None or number < before)
+        latest = next((folder for folder in earlier if folder.find_current()), None)
+        return latest.read(self.schema) if latest else small_table(self.batches.spark, [], self.schema)
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        self.batches[str(batch_id)].replace(rows.select(*self.schema.names))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -19,8 +23,8 @@ from courtline.streaming.monitors import BoxScoreWatch, FeedMonitor
 from courtline.streaming.players import CorrectedAverages, FormTracker, OverUnderScorer
 from courtline.streaming.sinks import UpsertTable
 from tests import brute_force
-from tests.leagues import Careers, Feeds
-from tests.support import assert_matches_sql, assert_same_rows, in_parallel, settings
+from tests.leagues import FETCHED_AT, Careers, Feeds
+from tests.support import assert_matches_sql, assert_same_rows, in_parallel, rows_scanned, settings
 
 
 def _crashing(stream_class):
@@ -117,6 +121,68 @@ def test_a_running_stream_sees_games_stored_after_its_start(spark, tmp_path):
     assert_same_rows(tracker.result().select("games_played", "season_avg"), [(2, 15.0)])
 
 
+def test_a_line_that_is_twenty_days_late_counts_once(spark, tmp_path):
+    feeds = Feeds()
+    feeds.line("001", 10)
+    feeds.line("002", 10, mins="bad", fetched_at=FETCHED_AT - datetime.timedelta(days=20))
+    lines = read_table(spark, feeds.write(tmp_path / "in"), "player_line_feed")
+    for src_seq in (1, 2, 2):
+        monitor = FeedMonitor(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+        monitor.land("player_line_feed", lines.where(F.col("src_seq") == src_seq))
+        monitor.catch_up()
+    assert_same_rows(monitor.result().select("delivered", "distinct_lines", "bad_minutes"), [(1, 1, 0), (2, 1, 1)])
+
+
+def test_a_nine_day_old_file_is_loaded_and_a_backlog_comes_in_several_batches(spark, tmp_path):
+    feeds = Feeds()
+    for player_id in (1, 2, 3):
+        feeds.line("001", player_id)
+    lines = read_table(spark, feeds.write(tmp_path / "in"), "player_line_feed")
+    loader = PlayerLineLoader(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    loader.max_batch_bytes = 1
+    loader.land("player_line_feed", lines.where("player_id = 1"))
+    loader.catch_up()
+    known = set((tmp_path / "landing").rglob("part-*"))
+    for player_id in (2, 3):
+        loader.land("player_line_feed", lines.where(F.col("player_id") == player_id))
+    for restored in set((tmp_path / "landing").rglob("part-*")) - known:
+        os.utime(restored, (time.time() - 9 * 86_400,) * 2)
+    loader.catch_up()
+    loader.catch_up()
+    assert_same_rows(loader.result().select("player_id"), [(1,), (2,), (3,)])
+    assert (tmp_path / "out" / "progress" / loader.name / "commits" / "2").exists()
+
+
+def test_stats_that_land_before_their_game_or_player_are_held_and_count_once(spark, tmp_path):
+    data_dir = Careers().add("A", [10, 20]).add("B", [7]).write(tmp_path / "in")
+    players, games, stats = read_tables(spark, data_dir, "players", "games", "player_game_stats")
+    store = open_store(spark, data_dir, str(tmp_path / "store"))
+
+    def restarted() -> FormTracker:
+        return _crashing(FormTracker)(spark, str(tmp_path / "landing"), str(tmp_path / "out"), data_dir=store.root)
+
+    store.append("players", players.where("player_id = 1"))
+    restarted().land("player_game_stats", stats)
+    arrivals = [
+        ("games", games.where("game_id <> '000002'"), [(1, 1, 10.0)]),
+        ("games", games.where("game_id = '000002'"), [(1, 2, 15.0)]),
+        ("players", players.where("player_id = 2"), [(1, 2, 15.0), (2, 1, 7.0)]),
+    ]
+    for table, rows, expected in arrivals:
+        store.append(table, rows)
+        restarted().catch_up()
+        assert_same_rows(restarted().result().select("player_id", "games_played", "season_avg"), expected)
+    assert restarted().held.read().isEmpty()
+
+
+def test_a_small_batch_reads_little_of_a_large_state(spark, tmp_path):
+    table = UpsertTable(VersionedFolder(spark, str(tmp_path / "state")), schema(key=LONG, value=LONG), ["key"])
+    table.upsert(spark.range(0, 1_000_003, 1, 2).selectExpr("id * 7919 % 1000003 AS key", "id AS value"), 0)
+    found = table.read(keys=small_table(spark, [(0,), (999_999,)], schema(key=LONG)))
+    assert found.count() == 2
+    assert rows_scanned(found, "state") < 100_000
+
+
 def test_streamed_days_are_rated_like_a_batch(spark, sample_dir):
     scored = brute_force.scored_test_rows(sample_dir).eval("squared = (probability - target_over) ** 2")
     expected = scored.groupby("game_date").agg(
