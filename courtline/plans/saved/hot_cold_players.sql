@@ -1,38 +1,48 @@
 -- Who, of those playing on the latest date, is furthest above their usual scoring?
 --
--- A ten-game mean on that date needs only the nine games before it. Spark keeps just those in each
--- map task, so no window ever sees a whole career. Means are divided as decimals, which puts exact
--- halves on the right side when they are cut to one place.
+-- Only that date's players are followed. Their appearances are gathered into slices of at most a
+-- thousand game ids, and a ten-game mean reaches back only into the last nine points of earlier
+-- slices. So the window steps through one row per slice instead of one per appearance. Means are
+-- divided as decimals, which puts exact halves on the right side when they are cut to one place.
 WITH appearances AS (
-    SELECT s.stat_id, s.player_id, s.game_id, s.points, p.player_name, g.game_date
-    FROM player_game_stats s
-    JOIN games g USING (game_id)
-    JOIN players p USING (player_id)
+    SELECT player_id, player_name, game_date
+    FROM player_game_stats
+    JOIN games USING (game_id)
+    JOIN players USING (player_id)
 ),
-latest AS (
-    SELECT *, true AS is_latest
+latest_players AS (
+    SELECT DISTINCT player_id, player_name, game_date AS latest_date
     FROM appearances
     WHERE game_date = (SELECT max(game_date) FROM appearances)
 ),
-run_up AS (
-    SELECT * EXCEPT (games_back), false AS is_latest
+slices AS (
+    SELECT player_id, player_name, latest_date, game_date, slice_id,
+           sum(points) AS slice_points, count(points) AS slice_scored,
+           sort_array(collect_list(struct(game_id, stat_id, points))) AS played
     FROM (
-        SELECT *, row_number() OVER newest_first AS games_back
-        FROM appearances
-        WHERE game_date < (SELECT max(game_date) FROM appearances)
-        WINDOW newest_first AS (PARTITION BY player_id ORDER BY game_date DESC, game_id DESC, stat_id DESC)
+        SELECT *, left(game_id, (SELECT max(length(game_id)) - 3 FROM games)) AS slice_id
+        FROM player_game_stats
+        JOIN (SELECT /*+ REBALANCE */ * FROM latest_players) USING (player_id)
+        JOIN games USING (game_id)
     )
-    WHERE games_back <= 9
+    GROUP BY player_id, player_name, latest_date, game_date, slice_id
 ),
-recent AS (
-    SELECT *, sum(points) OVER last_ten AS recent_points, nullif(count(points) OVER last_ten, 0) AS recent_scored
-    FROM (SELECT * FROM run_up UNION ALL SELECT * FROM latest)
-    WINDOW last_ten AS (PARTITION BY player_id ORDER BY game_date, game_id, stat_id ROWS 9 PRECEDING)
+carried AS (
+    SELECT *,
+           flatten(collect_list(slice(played.points, greatest(size(played) - 8, 1), 9)) OVER earlier) AS run_up,
+           sum(slice_points) OVER career AS all_points, nullif(sum(slice_scored) OVER career, 0) AS all_scored
+    FROM slices
+    WINDOW career AS (PARTITION BY player_id),
+           earlier AS (PARTITION BY player_id ORDER BY game_date, slice_id ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING)
 ),
-careers AS (
-    SELECT player_id, sum(points) AS all_points, nullif(count(points), 0) AS all_scored
-    FROM appearances
-    GROUP BY player_id
+recent AS (
+    SELECT player_name, player_id, game_date, all_points, all_scored, own.stat_id, own.points,
+           array_compact(slice(concat(array_repeat(NULL, 9), run_up, played.points), size(run_up) + turn + 1, 10)) AS last_ten,
+           aggregate(last_ten, 0L, (total, scored) -> total + scored) AS recent_points,
+           nullif(size(last_ten), 0) AS recent_scored
+    FROM carried
+    LATERAL VIEW posexplode(played) AS turn, own
+    WHERE game_date = latest_date
 ),
 leaders AS (
     SELECT player_name, player_id, stat_id, game_date, points,
@@ -42,8 +52,6 @@ leaders AS (
                (recent_points * all_scored - all_points * recent_scored)::DECIMAL(19, 0) / (recent_scored * all_scored), 1
            )::DOUBLE AS diff_from_season_avg
     FROM recent
-    JOIN careers USING (player_id)
-    WHERE is_latest
     ORDER BY diff_from_season_avg DESC NULLS FIRST, player_name, player_id, stat_id
     LIMIT 10
 )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
+from contextlib import suppress
 from functools import reduce
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,22 +26,36 @@ _COMPARED_MEANS = {
     "rest_days_effect": ("avg_points_back_to_back", "avg_points_with_rest"),
 }
 
+# How the parser shows the parts of a query that can run outside code.
+_RUNS_OUTSIDE_CODE = re.compile(r"logical\.ScriptTransformation|\b(?:reflect|try_reflect|java_method)\]", re.IGNORECASE)
+_FINAL_SEMICOLON = re.compile(r";(?:[;\s]|--[^\n]*(?:\n|\Z)|/\*(?:(?!\*/).)*\*/)*\Z", re.DOTALL)
+
+
+def checked_query(spark: SparkSession, text: str) -> str:
+    """Return the text that Spark's parser accepts as a plain query, and refuse anything that could change something."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    if not _RUNS_OUTSIDE_CODE.search(parser.parsePlan(text).toJSON()):
+        for query in (text, _FINAL_SEMICOLON.sub("", text)):
+            with suppress(ParseException):
+                parser.parseQuery(query)
+                return query
+    raise ValueError("A saved SQL file must be a single query, which neither changes anything nor runs other code.")
+
 
 def register_tables(spark: SparkSession, data_dir: str) -> None:
     """Make each stored table in ``data_dir`` a temporary view under its own name."""
     for name in STORED_TABLES:
         if files.exists(spark, table_path(spark, data_dir, name)):
-            # Spark would let INSERT write through a view of a bare table, but not of a projection.
-            read_table(spark, data_dir, name).select("*").createOrReplaceTempView(name)
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
 
 
 def run_sql_file(
     spark: SparkSession, data_dir: str, path: str | Path | None = None, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Run the one statement in a file, binding ``parameters`` to its ``:name`` markers."""
+    """Run the one query in a file, binding ``parameters`` to its ``:name`` markers."""
     if not path:
         raise ValueError(f"Give the path of a SQL file to run, such as {SAVED_QUERIES / 'hot_cold_players.sql'}.")
-    text = Path(path).read_text(encoding="utf-8")
+    text = checked_query(spark, Path(path).read_text(encoding="utf-8"))
     register_tables(spark, data_dir)
     return spark.sql(text, args=dict(parameters) if parameters else None)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from courtline.cli import build_parser, execute
 from courtline.plans.saved_sql import SAVED_QUERIES, run_sql_file
@@ -62,6 +61,42 @@ def test_a_missing_path_is_explained(spark, sample_dir, capsys):
 def test_a_saved_file_cannot_write_to_a_table(spark, tmp_path):
     data_dir, query = Careers().add("A", [1]).write(tmp_path), tmp_path / "wipe.sql"
     query.write_text("INSERT OVERWRITE players VALUES (5, 'B', 1, NULL, NULL, NULL, NULL)")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(ValueError, match="single query"):
         run_sql_file(spark, data_dir, query)
     assert [row.player_name for row in read_table(spark, data_dir, "players").collect()] == ["A"]
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "INSERT OVERWRITE DIRECTORY '{folder}' USING parquet SELECT 1 AS player_id",
+        "WITH one AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{folder}' USING parquet SELECT * FROM one",
+        "FROM players INSERT INTO players SELECT *",
+        "WITH old AS (SELECT * FROM players) FROM old INSERT INTO players SELECT *",
+        "/* SELECT */ CREATE TABLE copy USING parquet LOCATION '{folder}' AS SELECT 1 AS one",
+        "EXECUTE IMMEDIATE 'INSERT INTO players SELECT * FROM players'",
+        "BEGIN INSERT INTO players SELECT * FROM players; END",
+        "DROP VIEW players",
+        "SET spark.sql.ansi.enabled = false",
+        "SELECT * FROM (SELECT TRANSFORM (player_id) USING 'cat' FROM players)",
+        "SELECT (SELECT java_method('java.lang.System', 'gc'))",
+    ],
+)
+def test_a_file_that_is_no_plain_query_is_refused_and_changes_nothing(spark, tmp_path, statement):
+    data_dir, query = Careers().add("A", [1]).write(tmp_path / "in"), tmp_path / "harmful.sql"
+    query.write_text(statement.format(folder=data_dir))
+    before = {path: path.read_bytes() for path in (tmp_path / "in").iterdir()}
+    with pytest.raises(ValueError, match="single query"):
+        run_sql_file(spark, data_dir, query)
+    assert {path: path.read_bytes() for path in (tmp_path / "in").iterdir()} == before
+
+
+def test_the_saved_form_report_reaches_back_across_slices_of_one_date(spark, tmp_path):
+    careers = Careers().add("Shared", [turn * turn % 37 or None for turn in range(40)], days=[0] * 12 + [1] * 28)
+    for turn, rows in enumerate(zip(careers.tables["games"], careers.tables["player_game_stats"])):
+        for row in rows:
+            row["game_id"] = str(turn**2 * 13)
+    data_dir = careers.write(tmp_path)
+    assert_matches_sql(
+        run_sql_file(spark, data_dir, SAVED_QUERIES / "hot_cold_players.sql"), data_dir, "hot_cold_players"
+    )
