@@ -15,15 +15,17 @@ from courtline.model.features import LABEL
 from courtline.model.metrics import auc, evaluate, score_ladder
 from courtline.model.over_under import Training
 from courtline.model.periods import read_period
-from courtline.operators.series import Series, scan
+from courtline.operators.series import Series, number_rows, scan
 from courtline.session import run_together
 from courtline.sources.schemas import DOUBLE, LONG, schema
+from courtline.sources.scratch import materialize
 from courtline.sources.tables import small_table
 
 RESAMPLES = 500
 
 _SCORE_BANDS = 128
-_GAMES_PER_BLOCK = 2048
+_MAX_GAMES_PER_BLOCK = 2048
+_MIN_BLOCKS = 8
 _INTERVAL_SCHEMA = schema(test_rows=LONG, test_games=LONG, auc=DOUBLE, auc_low=DOUBLE, auc_high=DOUBLE)
 
 
@@ -47,18 +49,33 @@ def calibration(scored: DataFrame, groups: int = 10) -> DataFrame:
     )
 
 
+def _draws_in_block(block: int, block_size: int, games: int, resamples: int) -> np.ndarray:
+    """Tell how many of each resample's uniform draws among all games fall into one block.
+
+    The draws are split between halves of the blocks, again and again. Each split is seeded by its
+    own range, so all blocks see one and the same multinomial without hearing from each other.
+    """
+    draws, low, high = np.full(resamples, games), 0, math.ceil(games / block_size)
+    while high - low > 1:
+        middle = (low + high) // 2
+        lower_share = (middle - low) * block_size / (min(high * block_size, games) - low * block_size)
+        lower = np.random.default_rng([low, high]).binomial(draws, lower_share)
+        draws, low, high = (lower, low, middle) if block < middle else (draws - lower, middle, high)
+    return draws
+
+
 def _resampled_aucs(scored: DataFrame, edges: list[float], games: int, resamples: int) -> DataFrame:
     """Give the AUC of each ``resample`` of whole games; number 0 is the rows as they are.
 
-    Games are dealt by hash into blocks of bounded size, and each block redraws its own games.
-    Holding the blocks' sizes fixed takes less than a thousandth off the variance.
+    Games are numbered into blocks of bounded size, and each block deals its share of the draws.
     """
-    bands = len(edges) + 1
+    bands, block_size = len(edges) + 1, min(math.ceil(games / _MIN_BLOCKS), _MAX_GAMES_PER_BLOCK)
 
     def redraw(block: pd.DataFrame) -> pd.DataFrame:
         game, ids = pd.factorize(block["game_id"], sort=True)
-        generator = np.random.default_rng(int(block["block"].iloc[0]))
-        draws = generator.multinomial(len(ids), np.full(len(ids), 1 / len(ids)), size=resamples + 1).astype(float)
+        number = int(block["block"].iloc[0])
+        totals = _draws_in_block(number, block_size, games, resamples + 1)
+        draws = np.random.default_rng([number, number + 1]).multinomial(totals, [1 / len(ids)] * len(ids)).astype(float)
         draws[0] = 1
         counts = np.zeros((2, len(ids), bands))
         counts[block[LABEL], game, block["band"]] = block["count"]
@@ -67,11 +84,16 @@ def _resampled_aucs(scored: DataFrame, edges: list[float], games: int, resamples
         return pd.DataFrame({"resample": resample, "band": band, "unders": unders, "overs": overs})
 
     banding = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="probability", outputCol="band")
-    ladders = (
+    per_game = materialize(
         banding.transform(scored)
         .groupBy("game_id", F.col("band").cast("int").alias("band"), LABEL)
         .count()
-        .withColumn("block", F.pmod(F.xxhash64("game_id"), math.ceil(games / _GAMES_PER_BLOCK)))
+        .groupBy("game_id")
+        .agg(F.collect_list(F.struct("band", LABEL, "count")).alias("counts"))
+    )
+    ladders = (
+        number_rows(per_game, Series(order=("game_id",)), "number")
+        .select("game_id", whole_quotient(F.col("number") - 1, F.lit(block_size)).alias("block"), F.inline("counts"))
         .groupBy("block")
         .applyInPandas(redraw, "resample long, band long, unders double, overs double")
         .groupBy("resample", "band")

@@ -10,7 +10,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Row
 
 from courtline import jobs
-from courtline.model.diagnostics import auc_interval
+from courtline.model.diagnostics import _draws_in_block, auc_interval
+from courtline.model.drift import monthly_drift
+from courtline.model.experiments import forest_predictions
 from courtline.model.features import INPUTS, LABEL
 from courtline.model.fitting import fit_logistic
 from courtline.model.linear import LinearModel, load_model, save_model
@@ -200,6 +202,36 @@ def test_auc_interval_of_very_few_games_does_not_depend_on_partitioning(spark, s
     assert [first.auc_low, first.auc_high] == pytest.approx([low, high], abs=(high - low) / 4 + 1e-12)
 
 
+def test_blocks_share_one_uniform_draw_over_all_games():
+    sizes = np.array([10] * 6 + [3])
+    totals = np.array([_draws_in_block(block, 10, 63, 20_000) for block in range(7)])
+    shares = sizes / 63
+    assert (totals.sum(axis=0) == 63).all()
+    assert totals.mean(axis=1) == pytest.approx(sizes, abs=0.1)
+    assert np.cov(totals) == pytest.approx(63 * (np.diag(shares) - np.outer(shares, shares)), abs=0.3)
+
+
+def _feature_rows(spark, **columns):
+    return spark.createDataFrame(pd.DataFrame({**dict.fromkeys(INPUTS, 0), **columns}))
+
+
+def test_the_forest_learns_a_pattern_that_no_straight_line_can(spark):
+    gap = np.random.default_rng(0).uniform(-4, 4, 2000)
+    label, dates = (abs(gap) > 2).astype(int), [day(turn % 50) for turn in range(2000)]
+    rows = _feature_rows(spark, stat_id=range(2000), game_date=dates, hot_cold_diff=gap, **{LABEL: label})
+    scored = forest_predictions(Period.of(rows).split()).toPandas()
+    assert pairwise_auc(scored[LABEL], scored.probability) > 0.97
+    assert abs(pairwise_auc(pd.Series(label), pd.Series(gap)) - 0.5) < 0.05
+
+
+def test_drift_of_a_hand_worked_month_peaks_below_its_lowest_value(spark):
+    train = _feature_rows(spark, game_date=day(0), days_rest=[1, 1, 2, 5], **{LABEL: 1})
+    test = _feature_rows(spark, game_date=day(40), days_rest=[3, 5], hot_cold_diff=1e-12, **{LABEL: 0})
+    drift = {row.feature_name: tuple(row)[1:] for row in monthly_drift(train, test).collect()}
+    assert drift["days_rest"] == (day(31), 4, 2, 2.25, 4.0, 0.75)
+    assert (drift["hot_cold_diff"][-1], drift[LABEL][-1]) == (0, 1)
+
+
 def test_each_quarter_is_tested_with_a_model_of_its_past(results, league_dir):
     rows = expected_frame(league_dir, "model_features")
     expected = []
