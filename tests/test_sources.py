@@ -202,7 +202,16 @@ def test_no_cut_or_gap_in_a_payload_lets_half_read_lines_through(spark, tmp_path
 
 
 @pytest.mark.parametrize(
-    "keys", [list(range(-5, 95)), [3], [2**62, -(2**62)], [f"00{n}" for n in range(100, 200)], ["", "a'b", "7", "é"]]
+    "keys",
+    [
+        list(range(-5, 95)),
+        [3],
+        [2**62, -(2**62)],
+        [f"00{n}" for n in range(100, 200)],
+        [f"Game-{n}" for n in range(100, 200)],
+        [first + second for first in "cdefghijklmn" for second in "0123456789"],
+        ["", "a'b", "7", "é"],
+    ],
 )
 @pytest.mark.parametrize("count", [1, 4])
 def test_key_ranges_match_every_row_once(keys, count):
