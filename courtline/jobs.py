@@ -2,13 +2,15 @@
 
 from courtline.ingest.averages import player_season_averages, refresh_season_averages
 from courtline.ingest.games import backfill_players, load_games, load_player_stats, load_team_stats
+from courtline.ingest.organizing import organize_store
 from courtline.ingest.publishing import publish_season_folders
 from courtline.ingest.recovery import recover_box_scores
 from courtline.ingest.repairs import apply_stat_corrections, remove_reloaded_stats
 from courtline.ingest.rosters import load_rosters, upsert_rosters
 from courtline.ingest.teams import load_teams
-from courtline.ingest.validation import game_load_outcomes
+from courtline.ingest.validation import failed_game_causes, game_load_outcomes
 from courtline.model.diagnostics import auc_confidence_interval, mean_reversion_baseline, model_calibration
+from courtline.model.drift import feature_drift
 from courtline.model.experiments import (
     nonlinear_over_under,
     per_team_models,
@@ -22,7 +24,7 @@ from courtline.model.over_under import model_report, score_next_games, score_tes
 from courtline.model.periods import chronological_split
 from courtline.plans.feeds_to_model import feeds_to_model
 from courtline.plans.saved_sql import run_saved_sql
-from courtline.plans.season_load import season_load, season_load_restart
+from courtline.plans.season_load import load_and_refresh_averages, season_load, season_load_restart
 from courtline.quality.audits import missing_box_scores, namesake_audit, parse_minutes, reconcile_scores
 from courtline.quality.constraints import check_constraints
 from courtline.ratings.adjusted import adjusted_team_ratings, opponent_adjusted_scoring, schedule_components
@@ -43,6 +45,7 @@ from courtline.reports.fatigue import minutes_workload, rest_curve
 from courtline.reports.flagship import home_away_splits, hot_cold_players, rest_days_effect
 from courtline.reports.league import approx_stat_quantiles, per_36_percentiles, scoring_rollup, season_leaders
 from courtline.reports.opponents import opponent_defense, player_vs_opponent
+from courtline.reports.teammates import teammate_absence_effect
 from courtline.reports.teams import team_form, team_rest_matchups, team_standings
 from courtline.reports.trends import daily_form_leaders, form_spells, prop_hit_rates, weighted_form
 from courtline.sources.box_scores import scan_box_scores
@@ -52,91 +55,4 @@ from courtline.streaming.loading import stream_load_player_lines, stream_pair_ga
 from courtline.streaming.monitors import stream_box_score_delay, stream_feed_monitor
 from courtline.streaming.players import stream_corrected_averages, stream_player_form, stream_score_over_under
 
-__all__ = [
-    "create_schema",
-    "scan_game_list",
-    "scan_box_scores",
-    "load_teams",
-    "load_rosters",
-    "upsert_rosters",
-    "game_load_outcomes",
-    "load_games",
-    "load_player_stats",
-    "load_team_stats",
-    "backfill_players",
-    "recover_box_scores",
-    "remove_reloaded_stats",
-    "apply_stat_corrections",
-    "player_season_averages",
-    "refresh_season_averages",
-    "publish_season_folders",
-    "season_load",
-    "season_load_restart",
-    "run_saved_sql",
-    "feeds_to_model",
-    "check_constraints",
-    "parse_minutes",
-    "reconcile_scores",
-    "missing_box_scores",
-    "namesake_audit",
-    "hot_cold_players",
-    "home_away_splits",
-    "rest_days_effect",
-    "player_list",
-    "player_timeline",
-    "player_game_log",
-    "player_form_summary",
-    "find_player",
-    "player_form_cards",
-    "scoring_series",
-    "matchup_log",
-    "player_team_stints",
-    "true_home_away_splits",
-    "searched_matchup_log",
-    "daily_form_leaders",
-    "form_spells",
-    "prop_hit_rates",
-    "weighted_form",
-    "season_leaders",
-    "per_36_percentiles",
-    "scoring_rollup",
-    "approx_stat_quantiles",
-    "player_vs_opponent",
-    "opponent_defense",
-    "rest_curve",
-    "minutes_workload",
-    "team_standings",
-    "team_form",
-    "team_rest_matchups",
-    "approx_active_players",
-    "adjusted_team_ratings",
-    "schedule_components",
-    "opponent_adjusted_scoring",
-    "team_elo_ratings",
-    "similar_players",
-    "player_archetypes",
-    "player_game_extract",
-    "model_features",
-    "label_balance",
-    "chronological_split",
-    "train_over_under",
-    "score_test_games",
-    "model_report",
-    "score_next_games",
-    "mean_reversion_baseline",
-    "auc_confidence_interval",
-    "model_calibration",
-    "walk_forward_backtest",
-    "tune_over_under",
-    "train_with_opponent_defense",
-    "per_team_models",
-    "points_regression",
-    "nonlinear_over_under",
-    "stream_load_player_lines",
-    "stream_pair_games",
-    "stream_player_form",
-    "stream_corrected_averages",
-    "stream_score_over_under",
-    "stream_feed_monitor",
-    "stream_box_score_delay",
-]
+__all__ = [name for name in list(globals()) if not name.startswith("_")]
