@@ -52,7 +52,7 @@ def recover_box_scores(
     lines = lines_from_responses(responses.join(lacking, "game_id", "left_semi"))
     outcomes = materialize(validate_games(listed.join(lacking, "game_id", "left_semi"), *lines, store.read("teams")))
 
-    feeds = ValidatedFeeds(season, outcomes, *lines)
+    feeds = ValidatedFeeds.of(season, outcomes, *lines)
     map_together(spark, lambda table: add_from_games(store, feeds, table), BOX_SCORE_TABLES)
     add_from_games(store, feeds, "games")
     return outcomes.select("game_id", "status", "reason")

@@ -49,7 +49,8 @@ class Store:
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table and return how many. Columns that the table lacks are left out."""
         if name in _WRITTEN_TOGETHER:
-            rows = rows.repartition(*_WRITTEN_TOGETHER[name])
+            # By the bare columns, Spark could skip this shuffle in favor of a join's, and later undo that one.
+            rows = rows.repartition(F.xxhash64(*_WRITTEN_TOGETHER[name]))
         written = Observation()
         self._folders[name].append(_conform(name, rows).observe(written, F.count("*").alias("rows")))
         return written.get["rows"]
