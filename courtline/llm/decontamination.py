@@ -237,15 +237,15 @@ def find_benchmark_leaks(
     id, which may be null, count as one. Repeated documents each get their result.
     """
     source, items = Carried(docs), Carried(benchmark)
-    listed = items.rows.select(items["item_id"].cast("long"), items.text()).toLocalIterator()
+    listed = items.rows.select(items["item_id"].cast("long"), items.decodable()).toLocalIterator()
     blocks = in_chunks(_passages(listed, tolerance), block_chars, lambda _: tolerance.passage_chars)
     first_blocks = list(islice(blocks, 2))
     nothing = F.array().cast(from_arrow_type(_LEAKS))
     if len(first_blocks) > 1:
-        found = _search_in_blocks(source.keyed(), source.text(), chain(first_blocks, blocks), tolerance)
+        found = _search_in_blocks(source.keyed(), source.decodable(), chain(first_blocks, blocks), tolerance)
         rows = source.keyed().join(found.hint("rebalance"), list(ROW_KEY), "left")
     elif first_blocks:
-        rows = source.rows.withColumn("leaks", _search(source.text(), first_blocks[0], tolerance))
+        rows = source.rows.withColumn("leaks", _search(source.decodable(), first_blocks[0], tolerance))
     else:
         rows = source.rows.withColumn("leaks", nothing)
     leaks = F.sort_array(F.coalesce("leaks", nothing))

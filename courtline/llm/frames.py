@@ -36,6 +36,10 @@ class Carried:
         """Read a string column, with null as the empty text."""
         return F.coalesce(self[name].cast("string"), F.lit(""))
 
+    def decodable(self, name: str = "text") -> Column:
+        """Like :meth:`text`, with U+FFFD for bytes that are not UTF-8, which Python could not decode."""
+        return F.make_valid_utf8(self.text(name))
+
     def keyed(self) -> DataFrame:
         """Add ``ROW_KEY``, which is never null, sorts by ``doc_id`` with null last, and tells texts of one id apart."""
         doc_id = self["doc_id"].cast("long")

@@ -21,6 +21,7 @@ ANY_CUE = sum(MARK[f"cue:{cue}"] for cue in vocabulary.CUES)
 
 _CUE_MARK = {word: MARK[f"cue:{cue}"] for cue, words in vocabulary.CUES.items() for word in words}
 _REMEMBERED_TAGS = 50_000
+_LINE_BREAK = "\N{LINE SEPARATOR}"
 
 # Every alternative may end with the page, so unclosed markup never makes the pattern backtrack.
 _ATTRIBUTES = r"""[^>=]*(?:=\s*(?:"[^"]*"|'[^']*')?[^>=]*)*"""
@@ -118,9 +119,10 @@ class BlockReader:
                 self._close("p")
             while self._open[-1].tag in vocabulary.CLOSED_BY.get(tag, ()):
                 self._close(self._open[-1].tag)
+        is_link = tag == "a" and "href" in attributes.lower()
         if tag == "br":
-            self._pieces.append(" ")
-        elif tag not in vocabulary.VOID_TAGS and (marks or tag == "a" or is_hidden or self._open[-1].is_hidden):
+            self._break_line()
+        elif tag not in vocabulary.VOID_TAGS and (marks or is_link or is_hidden or self._open[-1].is_hidden):
             if marks or not attributes.endswith("/"):
                 _, path, leaf, nearest, inside_hidden = self._open[-1]
                 self._open.append(
@@ -128,6 +130,13 @@ class BlockReader:
                 )
                 self._open_tags[tag] += 1
 
+    def _break_line(self) -> None:
+        """One line break is white space, but two in a row are how some pages end a paragraph."""
+        latest = self._pieces[-2:]
+        if _LINE_BREAK in latest and latest[-1].isspace():
+            self._finish_block()
+        self._pieces.append(_LINE_BREAK)
+
     def _end(self, tag: str) -> None:
         if tag in MARK:
             self._finish_block()

@@ -48,7 +48,7 @@ def train_block_labeller(pages: DataFrame, sample_pages: int = 200, max_page_cha
     Without any such page, the labeller learns from generated layouts alone.
     """
     source = Carried(pages)
-    eligible = source.rows.select(source.text("html").alias("html")).where(F.length("html").between(1, max_page_chars))
+    eligible = source.rows.select(source.decodable("html").alias("html")).where(F.length("html").between(1, max_page_chars))
     sample = bounded_sample(eligible, F.xxhash64("html"), sample_pages, pages.count())
     return fit_block_labeller(row.html for row in sample)
 
@@ -71,7 +71,7 @@ def main_texts_of(pages: Iterable[str], labeller: BlockLabeller) -> Iterator[str
 def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     """Add the main ``text`` of each whole ``html``, one block per line, and its code points as ``n_chars``.
 
-    Character references are decoded, and white space and ``<br>`` inside a block become one space.
+    Character references are decoded, and white space or a single ``<br>`` becomes one space.
     Scripts, styles and hidden elements are never text. A page that is null, empty or without content
     gives the empty text, unclosed markup ends with the page, and repeated rows each get their text.
     """
@@ -81,5 +81,5 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
         return pa.array(main_texts_of(each(batch), labeller), pa.string(), size=len(batch))
 
     source = Carried(pages)
-    extracted = source.rows.withColumn("text", main_text(source.text("html")))
+    extracted = source.rows.withColumn("text", main_text(source.decodable("html")))
     return source.finish(extracted, "text", n_chars=F.length("text").cast("long"))

@@ -26,15 +26,15 @@ CLOSED_BY = {
 CONTENT, HEADER = "content", "header"
 CUES = {
     CONTENT: "article content entry main post story".split(),
-    HEADER: "banner header logo masthead topbar".split(),
-    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip toolbar".split(),
-    "footer": "colophon contentinfo copyright foot footer legal".split(),
-    "sidebar": "aside complementary popular rail recommended related side sidebar trending widget".split(),
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup".split(),
-    "advert": "ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored".split(),
-    "form": "button form label login newsletter search signup subscribe".split(),
-    "comments": "comment comments discussion disqus replies reply respond responses".split(),
-    "sharing": "byline share sharing social tags".split(),
+    HEADER: "banner hdr header logo masthead topbar".split(),
+    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip toolbar topnav".split(),
+    "footer": "colophon contentinfo copyright foot footer ftr imprint legal".split(),
+    "sidebar": "aside complementary popular rail recommended related side sidebar teasers trending widget".split(),
+    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay popup".split(),
+    "advert": "ad adbox ads adsbygoogle adv advert advertisement advertising adverts promo sponsor sponsored".split(),
+    "form": "button cta form label login newsletter search signup subscribe".split(),
+    "comments": "comment comments discussion disqus feedback reactions replies reply respond responses".split(),
+    "sharing": "bio byline meta share sharing social tags".split(),
 }
 
 # First words of class names that describe a layout or a subject, as in "has-sidebar", and not the element.

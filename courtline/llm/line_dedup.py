@@ -193,7 +193,8 @@ def remove_copied_lines(
         raise ValueError("min_overlap_chars must be positive.")
     source = Carried(docs)
     rows = source.keyed()
-    sections = materialize(_hashed_sections(rows.select(*ROW_KEY, source.text()), min_overlap_chars, section_lines))
+    texts = rows.select(*ROW_KEY, source.decodable().alias("text"))
+    sections = materialize(_hashed_sections(texts, min_overlap_chars, section_lines))
     copied = _copied_lines(sections, _overlapping_pairs(sections, min_overlap_chars, max_holders), min_overlap_chars)
 
     def between_removed(lines: Column) -> Column:

@@ -52,9 +52,10 @@ def _target(sources: DataFrame, total_share: float, max_copies: int) -> Column:
     while True:
         is_exhausted = weight * level >= most
         total, exhausted, exhausted_size, open_weight = sources.agg(
-            F.sum(size), F.count_if(is_exhausted), F.sum(size * flag(is_exhausted)), F.sum(
-                F.when(~is_exhausted, weight)
-            )
+            F.sum(size),
+            F.count_if(is_exhausted),
+            F.sum(size * flag(is_exhausted)),
+            F.sum(F.when(~is_exhausted, weight)),
         ).first()
         if not open_weight or exhausted <= exhausted_before:
             return F.least(weight * level, most)

@@ -49,7 +49,7 @@ def labeller(spark, sample_dir) -> BlockLabeller:
 @pytest.mark.parametrize(
     "page, expected",
     [
-        ("<p>a <b>b</b>c<br>d\n\t e</p><P>f &amp;lt; &#233;&nbsp;g", ["a bc d e", "f &lt; é g"]),
+        ("<p>a <b>b</b>c<br>d\n\t e</p><P>f &amp;lt; &#233;&nbsp;g<br> <br/>h", ["a bc d e", "f &lt; é g", "h"]),
         ('<title>t</title><script>x="</p>"</SCRIPT><style>p{}</style><!-- <p>c --><p title="a>b">1 < 2</p>', ["1 < 2"]),
         (
             '<p>a<span hidden><span>b</span>c</span>d<svg/>e<svg><text>f</text></svg><div style="display:none">g</div>',

@@ -53,5 +53,14 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, place,
     assert len(result.collect()) in rows_out
 
 
+@pytest.mark.parametrize("place", [1, 2, 3])
+def test_bytes_that_are_no_text_pass_the_stages_that_run_python(spark, tmp_path, place):
+    # The last byte is corrupted on purpose.
+    corrupted = F.concat(F.col("text").cast("binary"), F.lit(b"\xff")).cast("string")
+    docs = documents(spark, CLEAN[:1]).withColumn("text", corrupted)
+    result = STAGES[place][1](spark, docs, _folder(spark, tmp_path, []))
+    assert_same_rows(result.select(F.col("text").cast("binary")), [(CLEAN[0][1].encode() + b"\xff",)])
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert run(spark, _folder(spark, tmp_path, [])).isEmpty()
