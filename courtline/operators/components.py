@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.sources.scratch import materialize, materialize_measured
+from courtline.sources.scratch import discard, in_few_files, materialize, materialize_measured
 
 
 def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -27,15 +27,18 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
         return rows.join(lookup, [*scope, name], "left").withColumn(name, F.coalesce("merged", name)).drop("merged")
 
     merges: list[DataFrame] = []
-    while True:
+    link_count, earlier = links.count(), []
+    while link_count or not merges:
         winner = F.min(F.least(ticket("node"), ticket("other")))["holder"]
-        merges.append(materialize(links.groupBy(*scope, "node").agg(winner.alias("component"))))
-        contracted = relabel(relabel(links.select(*scope, "node", "other"), "node", merges[-1]), "other", merges[-1])
-        links, seen = materialize_measured(contracted.where("node <> other").distinct(), links=F.count("*"))
-        if not seen["links"]:
-            break
+        merge = materialize(in_few_files(links.groupBy(*scope, "node").agg(winner.alias("component")), link_count))
+        merges.append(merge)
+        contracted = relabel(relabel(links.select(*scope, "node", "other"), "node", merge), "other", merge)
+        remaining = in_few_files(contracted.where("node <> other").distinct(), link_count)
+        links, seen = materialize_measured(remaining, links=F.count("*"))
+        discard(*earlier)
+        link_count, earlier = seen["links"], [links]
 
     labels = merges.pop()
-    while merges:
-        labels = relabel(merges.pop(), "component", labels)
+    for merge in reversed(merges):
+        labels = relabel(merge, "component", labels)
     return labels
