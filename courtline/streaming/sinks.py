@@ -106,8 +106,9 @@ class SnapshotTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the table, optionally as it was before a batch."""
-        numbers = sorted(map(int, files.child_names(self.batches.spark, self.batches.root)), reverse=True)
-        earlier = (self.batches[str(number)] for number in numbers if before is None or number < before)
+        if before is None:
+            before = 1 + max(map(int, files.child_names(self.batches.spark, self.batches.root)), default=-1)
+        earlier = (self.batches[str(number)] for number in reversed(range(before)))
         latest = next((folder for folder in earlier if folder.find_current()), None)
         return latest.read(self.schema) if latest else small_table(self.batches.spark, [], self.schema)
 
