@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.ingest.games import BOX_SCORE_TABLES, add_from_games
+from courtline.ingest.games import add_box_scores, add_from_games
 from courtline.ingest.validation import ValidatedFeeds, validate_games
 from courtline.operators.joins import join_summary
 from courtline.operators.series import Series, number_rows
 from courtline.quality.audits import games_to_refetch
-from courtline.session import map_together
 from courtline.sources.box_scores import RESULT_SETS, open_responses, unpack_lines
 from courtline.sources.feeds import LEAGUE_ID, SEASON, listed_in
 from courtline.sources.schemas import LOADED_TABLES
@@ -52,7 +51,7 @@ def recover_box_scores(
     lines = lines_from_responses(responses.join(lacking, "game_id", "left_semi"))
     outcomes = materialize(validate_games(listed.join(lacking, "game_id", "left_semi"), *lines, store.read("teams")))
 
-    feeds = ValidatedFeeds.of(season, outcomes, *lines)
-    map_together(spark, lambda table: add_from_games(store, feeds, table), BOX_SCORE_TABLES)
+    feeds = ValidatedFeeds(season, outcomes, *lines)
+    add_box_scores(store, feeds)
     add_from_games(store, feeds, "games")
     return outcomes.select("game_id", "status", "reason")

@@ -204,13 +204,16 @@ def _cuts(sample: DataFrame, series: Series, every: int, lookback: int) -> list[
     )
 
 
-def plan_slices(rows: DataFrame, series: Series, lookback: int = 0) -> Slices:
+def plan_slices(rows: DataFrame, series: Series, lookback: int = 0, row_count: int | None = None) -> Slices:
     """Place cuts if some series is longer than a task's fair share of ``rows``.
 
     ``lookback`` is the number of rows that trailing columns may reach back. ``rows`` is evaluated
-    more than once, so materialize it if it is costly or not repeatable.
+    more than once, so materialize it if it is costly or not repeatable. A known ``row_count`` can
+    show without a sample that no series is long.
     """
     min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    if row_count is not None and row_count <= min_rows:
+        return Slices(series)
     partitions = shuffle_partitions(rows.sparkSession)
     per_slice = max(min(_SAMPLES_PER_SLICE, min_rows), lookback)
     one_in = max(1, min_rows // per_slice)

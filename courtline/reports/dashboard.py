@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtline.functions.form import COLD, FORM_THRESHOLD, HOT, RECENT_GAMES, form_status
 from courtline.operators.series import Series, number_rows, scan
 from courtline.reports.history import PLAYER_GAMES, mean_of, summarize_history, with_form, with_latest_form
-from courtline.sources.tables import read_appearances, read_season, read_table
+from courtline.sources.tables import on_all_cores, read_appearances, read_season, read_table
 
 # What the dashboard shows, and searches for, until the user chooses.
 FEATURED_PLAYER = "Tavrin Okolesh"
@@ -75,7 +75,7 @@ def form_by_name(stats: DataFrame, players: DataFrame, games: DataFrame, recent_
     """
     sums, last = F.struct("recent_points", "recent_scored", "all_points", "all_scored"), F.col("latest")[0]
     return (
-        with_latest_form(summarize_history(stats.join(games, "game_id"), recent_games))
+        with_latest_form(summarize_history(on_all_cores(stats).join(games, "game_id"), recent_games))
         .join(players, "player_id")
         .groupBy("player_name")
         .agg(

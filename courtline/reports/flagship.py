@@ -5,16 +5,16 @@ The last two group by name, so namesakes merge; ``namesake_audit`` shows whom th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.form import RECENT_GAMES
 from courtline.functions.ratios import Ratio
 from courtline.functions.sides import plays_at_home, plays_away
 from courtline.operators.joins import join_summary
-from courtline.operators.picks import top_rows
-from courtline.operators.series import scan
-from courtline.reports.history import PLAYER_GAMES, days_since_previous, mean_of, with_form
+from courtline.operators.picks import top_per_group, top_rows
+from courtline.operators.series import plan_slices, scan
+from courtline.reports.history import PLAYER_GAMES, days_since_previous, frame_sums, mean_of, series_sums
 from courtline.sources.scratch import materialize_measured
 from courtline.sources.tables import join_appearances, read_appearances, read_season
 
@@ -40,31 +40,46 @@ def _with_gap_key(names: DataFrame, first: str, second: str) -> DataFrame:
     return parts.withColumn("gap", F.when(F.col("gap_bottom") > 0, Ratio.of("gap_top", "gap_bottom").sort_key()))
 
 
-def latest_careers(stats: DataFrame, players: DataFrame, games: DataFrame) -> DataFrame:
-    """Give all appearances of just the players who appear on the latest date.
+def _latest_appearances(stats: DataFrame, players: DataFrame, games: DataFrame) -> tuple[DataFrame, Column, int]:
+    """Store the appearances of the latest date that has any, and give that date and their number.
 
     The date is found from one row per game, and unknown players are ruled out on that date alone.
     Only if it has none but those is the whole table searched.
     """
-
-    def playing_on(date) -> DataFrame:
-        of_date = stats.join(games.where(F.col("game_date") == date), "game_id", "left_semi")
-        return players.join(of_date.select("player_id").distinct(), "player_id")
-
     with_stats = games.join(stats.select("game_id").distinct(), "game_id")
     for dated in (with_stats, join_appearances(stats, players, games)):
-        latest_date = dated.agg(F.max("game_date")).first()[0]
-        active, seen = materialize_measured(playing_on(latest_date).select("player_id", "player_name"), n=F.count("*"))
-        if seen["n"]:
+        date = F.lit(dated.agg(F.max("game_date")).first()[0])
+        of_date = join_appearances(stats, players, games.where(F.col("game_date") == date))
+        latest, seen = materialize_measured(
+            of_date.select(*PLAYER_GAMES.sort_columns, "points", "player_name"), rows=F.count("*")
+        )
+        if seen["rows"]:
             break
-    return join_summary(stats, active, ["player_id"], seen["n"]).join(games, "game_id")
+    return latest, date, seen["rows"]
 
 
-def rank_by_form(appearances: DataFrame, recent_games: int = RECENT_GAMES, top: int = TOP) -> DataFrame:
-    """Rank the latest date's appearances by recent minus overall scoring, as shown to one decimal.
+def latest_form(stats: DataFrame, players: DataFrame, games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
+    """Give the latest date's appearances with the sums behind their recent and overall means.
 
-    An appearance whose gap is unknown comes first, so that missing numbers get noticed. Ranking by
-    date before anything else finds the latest date in the same pass.
+    Only that date's players are followed, and their earlier games shrink in each map task to
+    totals and a short run-up. So the window sees little more than the one date.
+    """
+    latest, date, count = _latest_appearances(stats, players, games)
+    careers = join_summary(stats, latest.select("player_id").distinct(), ["player_id"], count).join(games, "game_id")
+    totals = careers.groupBy("player_id").agg(*[F.sum(value).alias(name) for name, value in series_sums("all").items()])
+    earlier = careers.where(F.col("game_date") < date).select(*PLAYER_GAMES.sort_columns, "points")
+    run_up = top_per_group(earlier, ["player_id"], list(map(F.desc, PLAYER_GAMES.order)), recent_games - 1)
+    windowed = plan_slices(latest, PLAYER_GAMES, recent_games - 1, count).scan(
+        latest.unionByName(run_up.drop("place"), allowMissingColumns=True),
+        trailing=lambda window: frame_sums(window, "recent", 1 - recent_games, 0),
+    )
+    return join_summary(windowed.where(F.col("game_date") == date), totals, ["player_id"], count)
+
+
+def rank_by_form(form: DataFrame, top: int = TOP) -> DataFrame:
+    """Rank the rows of :func:`latest_form` by recent minus overall scoring, as shown to one decimal.
+
+    An appearance whose gap is unknown comes first, so that missing numbers get noticed.
     """
     recent, overall = mean_of("recent"), mean_of("all")
     shown = {
@@ -73,13 +88,8 @@ def rank_by_form(appearances: DataFrame, recent_games: int = RECENT_GAMES, top:
         "diff_from_season_avg": (recent - overall).to_one_decimal(),
     }
     tie_breaks = map(F.asc, ("player_name", "player_id", "stat_id"))
-    order = [F.desc("game_date"), F.desc_nulls_first("diff_from_season_avg"), *tie_breaks]
-    return (
-        top_rows(with_form(appearances, recent_games).withColumns(shown), order, top)
-        .withColumn("latest_date", F.max("game_date").over(Window.orderBy("place")))
-        .where(F.col("game_date") == F.col("latest_date"))
-        .select("place", "player_name", "game_date", "points", *shown)
-    )
+    leaders = top_rows(form.withColumns(shown), [F.desc_nulls_first("diff_from_season_avg"), *tie_breaks], top)
+    return leaders.select("place", "player_name", "game_date", "points", *shown)
 
 
 def rank_by_home_edge(appearances: DataFrame, min_games: int = MIN_GAMES, top: int = TOP) -> DataFrame:
@@ -134,7 +144,7 @@ def hot_cold_players(
     spark: SparkSession, data_dir: str, *, season: str | None = None, recent_games: int = RECENT_GAMES, top: int = TOP
 ) -> DataFrame:
     """List who is furthest above their usual scoring on the latest game date."""
-    return rank_by_form(latest_careers(*read_season(spark, data_dir, season)), recent_games, top)
+    return rank_by_form(latest_form(*read_season(spark, data_dir, season), recent_games), top)
 
 
 def home_away_splits(
