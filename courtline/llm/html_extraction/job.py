@@ -48,7 +48,8 @@ def train_block_labeller(pages: DataFrame, sample_pages: int = 200, max_page_cha
     Without any such page, the labeller learns from generated layouts alone.
     """
     source = Carried(pages)
-    eligible = source.rows.select(source.decodable("html").alias("html")).where(F.length("html").between(1, max_page_chars))
+    readable = source.rows.select(source.decodable("html").alias("html"))
+    eligible = readable.where(F.length("html").between(1, max_page_chars))
     sample = bounded_sample(eligible, F.xxhash64("html"), sample_pages, pages.count())
     return fit_block_labeller(row.html for row in sample)
 
