@@ -162,10 +162,9 @@ def train_language_models(labelled: DataFrame, order: int = 3, max_nodes: int =
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}.")
     counts = materialize(count_contexts(labelled, order))
     languages = counts.select("lang").distinct().count()
-    # Among equally frequent grams the shorter come first, so a kept gram's endings are kept too.
-    counts = counts.withColumn(
-        "standing", F.struct((-F.col("n")).alias("rarity"), F.length(F.hex("gram")).alias("size"))
-    )
+    # Grams are pruned by half-doublings of their count, and the longer first, so a kept gram's endings are kept too.
+    rarity, size = -F.floor(2 * F.log2("n")), F.length(F.hex("gram"))
+    counts = counts.withColumn("standing", F.struct(rarity.alias("rarity"), size.alias("size")))
     cutoffs = (
         counts.groupBy("lang", "standing")
         .count()
