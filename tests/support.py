@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from courtline import jobs
 from courtline.expected import expected_sql
 from courtline.operators.series import MIN_SLICE_ROWS_SETTING
-from courtline.sources.schemas import SCHEMAS
 
 # These make small tables take the paths of huge ones: series are sliced and joins shuffle.
 AS_IF_LARGE = {MIN_SLICE_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -49,10 +48,8 @@ def job_results(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
 
 def run_duckdb(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
