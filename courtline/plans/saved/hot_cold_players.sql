@@ -2,8 +2,9 @@
 --
 -- Only that date's players are followed. Their appearances are gathered into slices of at most a
 -- thousand game ids, and a ten-game mean reaches back only into the last nine points of earlier
--- slices. So the window steps through one row per slice instead of one per appearance. Means are
--- divided as decimals, which puts exact halves on the right side when they are cut to one place.
+-- slices. So a player's window steps through a few numbers per slice. The appearances themselves are
+-- needed for the latest date only, and each such slice passes the window in a lane of its own. Means
+-- are divided as decimals, which puts exact halves on the right side when they are cut to one place.
 WITH appearances AS (
     SELECT player_id, player_name, game_date
     FROM player_game_stats
@@ -27,22 +28,39 @@ slices AS (
     )
     GROUP BY player_id, player_name, latest_date, game_date, slice_id
 ),
+lanes AS (
+    SELECT * EXCEPT (played, is_summary),
+           slice(played.points, greatest(size(played) - 8, 1), 9) AS last_nine,
+           CASE WHEN NOT is_summary THEN slice_id END AS lane,
+           CASE WHEN NOT is_summary THEN played END AS played
+    FROM slices
+    LATERAL VIEW explode(array(TRUE, FALSE)) AS is_summary
+    WHERE is_summary OR game_date = latest_date
+),
 carried AS (
     SELECT *,
-           flatten(collect_list(slice(played.points, greatest(size(played) - 8, 1), 9)) OVER earlier) AS run_up,
+           flatten(collect_list(last_nine) OVER earlier) AS run_up,
            sum(slice_points) OVER career AS all_points, nullif(sum(slice_scored) OVER career, 0) AS all_scored
-    FROM slices
-    WINDOW career AS (PARTITION BY player_id),
-           earlier AS (PARTITION BY player_id ORDER BY game_date, slice_id ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING)
+    FROM lanes
+    WINDOW career AS (PARTITION BY player_id, lane),
+           earlier AS (PARTITION BY player_id, lane ORDER BY game_date, slice_id ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING)
+),
+latest_slices AS (
+    SELECT player_id, player_name, game_date, any_value(played, TRUE) AS played,
+           any_value(run_up) FILTER (WHERE lane IS NULL) AS run_up,
+           any_value(all_points) FILTER (WHERE lane IS NULL) AS all_points,
+           any_value(all_scored) FILTER (WHERE lane IS NULL) AS all_scored
+    FROM carried
+    WHERE game_date = latest_date
+    GROUP BY player_id, player_name, game_date, slice_id
 ),
 recent AS (
     SELECT player_name, player_id, game_date, all_points, all_scored, own.stat_id, own.points,
            array_compact(slice(concat(array_repeat(NULL, 9), run_up, played.points), size(run_up) + turn + 1, 10)) AS last_ten,
            aggregate(last_ten, 0L, (total, scored) -> total + scored) AS recent_points,
            nullif(size(last_ten), 0) AS recent_scored
-    FROM carried
+    FROM latest_slices
     LATERAL VIEW posexplode(played) AS turn, own
-    WHERE game_date = latest_date
 ),
 leaders AS (
     SELECT player_name, player_id, stat_id, game_date, points,
