@@ -207,9 +207,9 @@ def _cuts(sample: DataFrame, series: Series, every: int, lookback: int) -> list[
 def plan_slices(rows: DataFrame, series: Series, lookback: int = 0, row_count: int | None = None) -> Slices:
     """Place cuts if some series is longer than a task's fair share of ``rows``.
 
-    ``lookback`` is the number of rows that trailing columns may reach back. ``rows`` is evaluated
-    more than once, so materialize it if it is costly or not repeatable. A known ``row_count`` can
-    show without a sample that no series is long.
+    ``lookback`` is the number of rows that trailing columns may reach back. The sample evaluates
+    ``rows`` once, and a scan does so again, so materialize it if it is costly or not repeatable. A
+    known ``row_count`` can show without a sample that no series is long.
     """
     min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     if row_count is not None and row_count <= min_rows:
@@ -219,12 +219,16 @@ def plan_slices(rows: DataFrame, series: Series, lookback: int = 0, row_count: i
     one_in = max(1, min_rows // per_slice)
 
     drawn = rows.select(*series.sort_columns, F.xxhash64(*(series.sample_on or series.sort_columns)).alias("_draw"))
-    sample = drawn.where(F.col("_draw") % one_in == 0)
-    total, longest = _total_and_longest(sample, series)
-    if longest <= max(per_slice, total // partitions):
-        return Slices(series)
-    thinning = 1 + total // (per_slice * min(partitions * _SLICES_PER_PARTITION, MAX_CUTS // 2))
-    return Slices(series, _cuts(sample.where(F.col("_draw") % (one_in * thinning) == 0), series, per_slice, lookback))
+    sample = drawn.where(F.col("_draw") % one_in == 0).persist()
+    try:
+        total, longest = _total_and_longest(sample, series)
+        if longest <= max(per_slice, total // partitions):
+            return Slices(series)
+        thinning = 1 + total // (per_slice * min(partitions * _SLICES_PER_PARTITION, MAX_CUTS // 2))
+        thinned = sample.where(F.col("_draw") % (one_in * thinning) == 0)
+        return Slices(series, _cuts(thinned, series, per_slice, lookback))
+    finally:
+        sample.unpersist()
 
 
 def scan(

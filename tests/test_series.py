@@ -58,6 +58,18 @@ def test_even_series_are_scanned_with_one_shuffle(spark):
     assert physical_plan(number_rows(rows, SERIES, "place")).count("Exchange") == 1
 
 
+def test_placing_cuts_reads_the_rows_once(spark, as_if_large):
+    rows, rows_read = _rows(spark, 6000, 5), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    assert plan_slices(rows.mapInArrow(counted, rows.schema), SERIES).cuts
+    assert rows_read.value == 6000
+
+
 def test_slices_grow_to_fit_a_long_look_back(spark, as_if_large):
     rows, far_back = _rows(spark, 6000, 5), F.lag("id", 300)
     scanned = scan(rows, SERIES, trailing=lambda window: {"far_back": far_back.over(window)}, lookback=300)
