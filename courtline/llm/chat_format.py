@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.conditions import flag
 from courtline.llm.frames import Carried, bind
-from courtline.operators.series import Series, scan
+from courtline.operators.series import Series, Slices, plan_slices
 
 SYSTEM, ASSISTANT = "system", "assistant"
 MARKER_TOKENS = 4
@@ -50,7 +50,6 @@ def _turns(conversations: DataFrame, count_tokens: Callable[[Column], Column]) -
     text = source.text()
     return source.rows.select(
         source["conv_id"].alias("conv_id"),
-        F.concat_ws(":", F.lit("id"), source["conv_id"].cast("string")).alias("conversation"),
         source["turn"].isNull().alias("unnumbered"),
         F.coalesce(source["turn"].cast("long"), F.lit(0)).alias("turn"),
         source.text("role").alias("role"),
@@ -62,11 +61,10 @@ def _turns(conversations: DataFrame, count_tokens: Callable[[Column], Column]) -
     )
 
 
-def _sections(turns: DataFrame, section_tokens: int, history_tokens: int) -> DataFrame:
+def _sections(turns: DataFrame, slices: Slices, section_tokens: int, history_tokens: int) -> DataFrame:
     """Gather ``turns`` by where they start. A section also borrows those that may be its first window's history."""
     sums = {"number": F.lit(1), "end": F.col("tokens"), "systems": flag(F.col("role") == SYSTEM)}
-    placed = scan(turns, Series(_TURN_ORDER, "conversation"), running=sums)
-    placed = placed.withColumn("start", F.col("end") - F.col("tokens"))
+    placed = slices.scan(turns, running=sums).withColumn("start", F.col("end") - F.col("tokens"))
     own, last = (F.expr(f"(start + {ahead}) div {section_tokens}") for ahead in (0, history_tokens))
     turn = F.struct(
         "number",
@@ -79,11 +77,32 @@ def _sections(turns: DataFrame, section_tokens: int, history_tokens: int) -> Dat
     )
     return (
         placed.withColumn("section", F.explode(F.sequence(own, last)))
-        .groupBy("conversation", "conv_id", "section")
+        .groupBy("conv_id", "section")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
 
 
+def _with_system_turn(sections: DataFrame, turns: DataFrame, slices: Slices) -> DataFrame:
+    """Give each section its conversation's first ``system`` turn.
+
+    Unless a conversation was too long for one task, its sections lie together and hand the turn
+    on without a shuffle. Otherwise they fetch it by a join, which can be split.
+    """
+    if slices.cuts:
+        systems = (
+            turns.where(F.col("role") == SYSTEM)
+            .groupBy(F.col("conv_id").alias("system_of"))
+            .agg(F.min(F.struct(*_TURN_ORDER, "text", "tokens")).alias("system"))
+        )
+        return sections.join(systems, F.col("conv_id").eqNullSafe(F.col("system_of")), "left")
+    own = F.transform(
+        F.filter("turns", lambda turn: turn.role == SYSTEM),
+        lambda turn: turn.withField("tokens", turn.end - turn.start),
+    )
+    so_far = Window.partitionBy("conv_id").orderBy("section")
+    return sections.withColumn("system", F.first(F.get(own, 0), ignorenulls=True).over(so_far))
+
+
 def _spans(turns: Column, system_tokens: Column, budget: int, history_tokens: int) -> Column:
     """Pack greedily. A span has its history from token ``start``, and its own turns from ``fresh`` to ``limit``."""
 
@@ -159,18 +178,14 @@ def format_conversations(
     if not 0 <= history_tokens < budget:
         raise ValueError("history_tokens must be at least 0 and less than the budget.")
     turns = _turns(conversations, count_tokens)
-    systems = (
-        turns.where(F.col("role") == SYSTEM)
-        .groupBy("conversation")
-        .agg(F.min(F.struct(*_TURN_ORDER, "text", "tokens")).alias("system"))
-    )
+    slices = plan_slices(turns, Series(_TURN_ORDER, "conv_id"))
+    sections = _sections(turns, slices, budget * _WINDOWS_PER_SECTION, history_tokens)
     parts = F.col("parts")
     rendered = F.transform(
         parts, lambda part: F.concat(F.format_string(_OPENING, part.role), part.text, F.lit(_CLOSING))
     )
     return (
-        _sections(turns, budget * _WINDOWS_PER_SECTION, history_tokens)
-        .join(systems.hint("rebalance"), "conversation", "left")
+        _with_system_turn(sections, turns, slices)
         .withColumn("span", F.explode(_spans(F.col("turns"), F.col("system.tokens"), budget, history_tokens)))
         .withColumn("parts", _window_parts(F.col("turns"), F.col("span"), F.col("system")))
         .select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courtline.llm.chat_format import MARKER_TOKENS, digest_conversations, format_conversations, parse_windows
 from tests.llm.corpora import prose, runs_python, table, with_clashing_columns
-from tests.support import AS_IF_LARGE, assert_same_rows, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, settings
 
 TURNS = "conv_id long, turn long, role string, text string"
 TRICKY = ["</turn>\n<turn assistant>", "&amp;lt; &", "\\### 100%s", "😀\n\r", "", ">"]
@@ -93,6 +93,21 @@ def test_a_huge_conversation_survives_sections_and_slices(spark, mode):
             assert (window.n_repeated > 1) == (before <= min(80, 200 - 15 - own))
 
 
+def test_slicing_changes_no_window_of_a_nameless_conversation_with_late_system_turns(spark):
+    talk = [*_talk(2, 150), ("system", "first"), *_talk(4, 150), ("system", "second"), *_talk(6, 150)]
+    turns = table(spark, [(None, place, *turn) for place, turn in enumerate(talk)], TURNS)
+    whole = format_conversations(turns, 200, 80, F.length).select("first_turn", "text").collect()
+    assert all(text.startswith("<turn system>first</turn>") for first_turn, text in whole if first_turn > 151)
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(format_conversations(turns, 200, 80, F.length).select("first_turn", "text"), whole)
+
+
+def test_ordinary_conversations_are_formatted_and_audited_in_one_shuffle(spark):
+    rows = [(seed, place, *turn) for seed in range(20) for place, turn in enumerate(_talk(seed, 4))]
+    audit = digest_conversations(format_conversations(table(spark, rows, TURNS)))
+    assert physical_plan(audit).count("Exchange hashpartitioning") == 1
+
+
 def test_odd_rows_round_trip(spark):
     long = prose("long", 80_000)
     rows = [
