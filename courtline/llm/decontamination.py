@@ -44,7 +44,8 @@ _BANDS_AT_ONCE = 4096
 class Tolerance:
     """What counts as a leak: a passage of ``passage_chars`` of an item, with up to ``edit_share`` of them edited.
 
-    Longer items are cut into passages that overlap by half, and shorter ones are taken whole.
+    Longer items are cut into passages that overlap so far that a verbatim excerpt of that length
+    is found wherever it starts. Shorter items are taken whole.
     Items of fewer than ``min_chars`` turn up by chance, and are not looked for. ``q`` is the
     length of a q-gram; a larger one filters faster, but allows less than one edit in ``q``.
     """
@@ -62,6 +63,11 @@ class Tolerance:
         """Allow the share of edits, but few enough that ``q`` q-grams survive, which limits only short items."""
         return np.minimum((chars * self.edit_share + 1e-9).astype(int), (chars + 1) // self.q - 2)
 
+    @property
+    def stride(self) -> int:
+        """Space the passages so that any excerpt is shifted from the nearest by no more than the edit budget."""
+        return 2 * int(self.edit_budget(np.array(self.passage_chars))) + 1
+
 
 class Passage(NamedTuple):
     item_id: int | None
@@ -91,12 +97,12 @@ def _fold(text: str, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _passages(items: Iterable[tuple[int | None, str]], tolerance: Tolerance) -> Iterator[Passage]:
-    table, size = _folding_table(), tolerance.passage_chars
+    table, size, stride = _folding_table(), tolerance.passage_chars, tolerance.stride
     for item_id, text in items:
         codes = _fold(_lowered(text) + " ", table)[0][:-1]
         if len(codes) >= tolerance.min_chars:
             last = max(0, len(codes) - size)
-            yield from (Passage(item_id, codes[start : start + size]) for start in [*range(0, last, size // 2), last])
+            yield from (Passage(item_id, codes[start : start + size]) for start in [*range(0, last, stride), last])
 
 
 class _PassageIndex:

@@ -54,8 +54,8 @@ def test_leaks_equal_full_alignment(spark, monkeypatch, tolerance, block_chars,
     expected = []
     for item_id, item in enumerate(items):
         size = min(len(item), tolerance.passage_chars)
-        passages = [item[at : at + size] for at in [*range(0, len(item) - size, size // 2), len(item) - size]]
         budget = min(int(size * tolerance.edit_share + 1e-9), (size + 1) // tolerance.q - 2)
+        passages = [item[at : at + size] for at in [*range(0, len(item) - size, 2 * budget + 1), len(item) - size]]
         for doc_id, text in enumerate(texts):
             edits = min(_fewest_edits(passage, _folded(text)) for passage in passages)
             expected += [(doc_id, item_id, edits)] * (edits <= budget)
@@ -67,6 +67,15 @@ def test_leaks_equal_full_alignment(spark, monkeypatch, tolerance, block_chars,
     assert_same_rows(found.selectExpr("doc_id", "inline(leaks)").drop("start", "end"), expected)
 
 
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(60, 0.15, 20, 4), Tolerance(edit_share=0)])
+def test_a_verbatim_excerpt_is_found_wherever_it_starts(spark, tolerance):
+    item, size = prose("item", 70), tolerance.passage_chars
+    excerpts = [item[start : start + size] for start in range(len(item) - size + 1)]
+    docs = documents(spark, enumerate([*excerpts, *[f"{'1' * 40}{excerpt}{'2' * 40}" for excerpt in excerpts]]))
+    found = find_benchmark_leaks(docs, table(spark, [(1, item)], ITEMS), tolerance)
+    assert found.where("contaminated").count() == 2 * len(excerpts)
+
+
 def test_case_punctuation_excerpts_and_odd_rows(spark):
     item, greek = prose("item", 70), prose("greek", 20, ["σο", "φος", "κα", "λη"])
     benchmark = table(spark, [(1, item), (1, item), (None, greek), (2, None), (3, ""), (4, "ba be")], ITEMS)
