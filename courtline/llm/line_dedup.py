@@ -182,8 +182,10 @@ def remove_copied_lines(
 
     An alignment counts if its lines have ``min_overlap_chars`` characters in all, so a short line
     that two documents merely happen to share stays. A line is rare with at most ``max_holders``
-    holders. Lines are compared without their outer white space, always on the input. Added are
-    the numbers from 0 of the ``removed_lines`` and the number of ``removed_chars``.
+    holders. An unbroken block of that size pairs its holders however common its lines are.
+    Scattered short lines add up only against a document that first holds one of the rare ones.
+    Lines are compared without their outer white space, always on the input. Added are the numbers
+    from 0 of the ``removed_lines`` and the number of ``removed_chars``.
 
     Blank lines, repeats within one document, and null or empty texts stay as they are. A whole
     copy is left without words. Null ids come last, and different texts under one id in a fixed
