@@ -2,9 +2,9 @@
 
 If a passage of m characters occurs with at most k edits, then at least m - q + 1 - kq of its
 q-grams survive, on k + 1 adjacent diagonals of the alignment matrix (Jokinen and Ukkonen, 1991;
-Rasmussen, Stoye and Myers, 2006). Shared q-grams are counted in every such band, and only bands
-that reach the bound are aligned. The filter therefore misses nothing, and the alignment admits
-nothing beyond the edit budget.
+Rasmussen, Stoye and Myers, 2006). Shared q-grams are counted in every such band of an item. A
+window slides along the bands that reach the bound, and each passage that reaches it on its own is
+aligned. The filter therefore misses nothing, and the alignment admits nothing beyond the edit budget.
 
 The benchmark travels to the tasks in blocks of bounded size, and the corpus is searched where it
 lies. Case is ignored, and any run of characters other than letters and digits counts as one space.
@@ -37,15 +37,16 @@ _SPACE, _BARRIER = ord(" "), "\0"
 _GRAM_MIXER = np.uint32(0x9E3779B1)
 _CHUNK_CHARS = 1 << 18
 _HITS_AT_ONCE = 1 << 21
-_BANDS_AT_ONCE = 4096
+_BANDS_AT_ONCE = 512
+_PASSAGES_AT_ONCE = 4096
+_STRETCH_STARTS = 400
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """What counts as a leak: a passage of ``passage_chars`` of an item, with up to ``edit_share`` of them edited.
 
-    Longer items are cut into passages that overlap so far that a verbatim excerpt of that length
-    is found wherever it starts. Shorter items are taken whole.
+    A passage may start anywhere in a longer item, always with the full budget. Shorter items are taken whole.
     Items of fewer than ``min_chars`` turn up by chance, and are not looked for. ``q`` is the
     length of a q-gram; a larger one filters faster, but allows less than one edit in ``q``.
     """
@@ -63,13 +64,8 @@ class Tolerance:
         """Allow the share of edits, but few enough that ``q`` q-grams survive, which limits only short items."""
         return np.minimum((chars * self.edit_share + 1e-9).astype(int), (chars + 1) // self.q - 2)
 
-    @property
-    def stride(self) -> int:
-        """Space the passages so that any excerpt is shifted from the nearest by no more than the edit budget."""
-        return 2 * int(self.edit_budget(np.array(self.passage_chars))) + 1
 
-
-class Passage(NamedTuple):
+class Stretch(NamedTuple):
     item_id: int | None
     codes: np.ndarray
 
@@ -96,30 +92,57 @@ def _fold(text: str, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes.take(places), places
 
 
-def _passages(items: Iterable[tuple[int | None, str]], tolerance: Tolerance) -> Iterator[Passage]:
-    table, size, stride = _folding_table(), tolerance.passage_chars, tolerance.stride
+def _stretches(items: Iterable[tuple[int | None, str]], tolerance: Tolerance) -> Iterator[Stretch]:
+    """Fold the items, and cut long ones into stretches that overlap so far that every passage lies within one."""
+    table, overlap = _folding_table(), tolerance.passage_chars - 1
     for item_id, text in items:
         codes = _fold(_lowered(text) + " ", table)[0][:-1]
         if len(codes) >= tolerance.min_chars:
-            last = max(0, len(codes) - size)
-            yield from (Passage(item_id, codes[start : start + size]) for start in [*range(0, last, stride), last])
+            for start in range(0, max(1, len(codes) - overlap), _STRETCH_STARTS):
+                yield Stretch(item_id, codes[start : start + _STRETCH_STARTS + overlap])
+
+
+def _ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """String together so many consecutive numbers from each first one."""
+    return np.repeat(firsts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
 
+class _Passages(NamedTuple):
+    """For each stretch, the length of its passages of one size, their edit budget, and the q-grams that survive it."""
 
-class _PassageIndex:
-    """The q-grams of a block of passages. A *hit* packs a passage's number and a diagonal into one integer."""
+    lengths: np.ndarray
+    budgets: np.ndarray
+    needed: np.ndarray
 
-    def __init__(self, passages: list[Passage], tolerance: Tolerance):
-        self.q, self.width = tolerance.q, tolerance.passage_chars
-        self.lengths = np.array([len(passage.codes) for passage in passages])
-        self.budgets = tolerance.edit_budget(self.lengths)
-        self.needed = self.lengths - self.q + 1 - self.budgets * self.q
-        self.reach = self.width + 2 * int(self.budgets.max())
-        self.codes = np.stack([np.pad(passage.codes, (0, self.width - len(passage.codes))) for passage in passages])
+    @classmethod
+    def of(cls, lengths: np.ndarray, tolerance: Tolerance) -> _Passages:
+        budgets = tolerance.edit_budget(lengths)
+        return cls(lengths, budgets, lengths + 1 - (budgets + 1) * tolerance.q)
+
+
+class _GramIndex:
+    """The q-grams of a block of stretches.
+
+    A *band* packs a stretch's number and a diagonal into one integer, and a *hit* also the q-gram's offset.
+    """
 
-        passage, offset = np.nonzero(np.arange(self.width) <= (self.lengths - self.q)[:, None])
-        self.slot_bits = min(len(passage).bit_length() + 3, 23)
-        slots = self._slots(self.codes.ravel())[passage * self.width + offset]
-        self.postings = ((passage << 32) + self.width - offset)[np.argsort(slots)]
+    def __init__(self, stretches: list[Stretch], tolerance: Tolerance):
+        self.q = tolerance.q
+        self.item_ids = [stretch.item_id for stretch in stretches]
+        self.codes = np.concatenate([stretch.codes for stretch in stretches])
+        self.starts, ends = bounds_of([stretch.codes for stretch in stretches])
+        self.lengths = ends - self.starts
+        self.passages = _Passages.of(np.minimum(self.lengths, tolerance.passage_chars), tolerance)
+        self.reach = tolerance.passage_chars + 2 * int(tolerance.edit_budget(np.array(tolerance.passage_chars)))
+        self.offset_bits = int(self.lengths.max()).bit_length()
+        self.width = 1 << self.offset_bits
+
+        grams = self.lengths - self.q + 1
+        stretch, places = np.repeat(np.arange(len(stretches)), grams), _ranges(self.starts, grams)
+        offset = places - self.starts[stretch]
+        self.slot_bits = min(len(places).bit_length() + 5, 23)
+        slots = self._slots(self.codes)[places]
+        self.postings = (((stretch << 32) + self.width - offset) * self.width + offset)[np.argsort(slots)]
         self.firsts = np.cumsum(np.bincount(slots + 1, minlength=2**self.slot_bits + 1), dtype=np.int32)
         self.is_filled = self.firsts[1:] > self.firsts[:-1]
 
@@ -132,7 +155,7 @@ class _PassageIndex:
         return hashes >> (32 - self.slot_bits)
 
     def _hits(self, slots: np.ndarray, start: int, end: int) -> Iterator[np.ndarray]:
-        """Yield the sorted hits of a stretch, or of overlapping parts of it if they would be too many at once."""
+        """Yield the sorted hits of a span of text, or of overlapping parts of it if they would be too many at once."""
         places = start + np.flatnonzero(self.is_filled.take(slots[start:end]))
         filled = slots.take(places)
         firsts = self.firsts.take(filled)
@@ -142,41 +165,71 @@ class _PassageIndex:
             middle = (start + end) // 2
             yield from chain(self._hits(slots, start, middle + self.reach), self._hits(slots, middle, end))
         else:
-            entries = np.repeat(firsts - np.cumsum(counts) + counts, counts) + np.arange(total)
-            yield np.sort(self.postings.take(entries) + np.repeat(places, counts))
-
-    def _full_bands(self, hits: np.ndarray) -> np.ndarray:
-        """Keep the hits that open a band with enough hits. The laxest bound of all passages thins them out first."""
-        ahead = int(self.needed.min()) - 1
-        openers = np.flatnonzero(hits[ahead:] - hits[: max(0, len(hits) - ahead)] <= self.budgets.max())
-        passage = hits[openers] >> 32
-        counts = np.searchsorted(hits, hits[openers] + self.budgets[passage], side="right") - openers
-        return np.unique(hits[openers[counts >= self.needed[passage]]])
-
-    def _banded_edits(self, codes: np.ndarray, passage: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Align each passage around where it would ``start``, and give its fewest edits. All advance together."""
-        slack = int(self.budgets.max())
-        band = np.arange(2 * slack + 1, dtype=np.int32)[:, None]
-        text = codes.take(start - slack + np.arange(self.reach)[:, None], mode="clip")
-        costs, edits = np.zeros((len(band), len(passage)), np.int32), np.zeros(len(passage), np.int32)
-        lengths = self.lengths[passage]
-        for row, wanted in enumerate(self.codes[passage].T):
-            stepped = costs + (text[row : row + len(band)] != wanted)
-            np.minimum(stepped[:-1], costs[1:] + 1, out=stepped[:-1])
-            costs = np.minimum.accumulate(stepped - band) + band
-            if (is_whole := lengths == row + 1).any():
-                edits[is_whole] = costs[:, is_whole].min(axis=0)
-        return edits
-
-    def search(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Yield the passage, approximate start and edits of each occurrence, possibly several times."""
-        slots = self._slots(codes)
-        for bands in map(self._full_bands, self._hits(slots, 0, len(slots))):
-            for first in range(0, len(bands), _BANDS_AT_ONCE):
-                passage, diagonal = np.divmod(bands[first : first + _BANDS_AT_ONCE], 1 << 32)
-                start = diagonal - self.width
-                edits = self._banded_edits(codes, passage, start)
-                yield from np.stack([passage, start, edits], axis=1)[edits <= self.budgets[passage]].tolist()
+            yield np.sort(self.postings.take(_ranges(firsts, counts)) + np.repeat(places * self.width, counts))
+
+    def _full_bands(self, bands: np.ndarray, passages: _Passages) -> np.ndarray:
+        """Give the first hit and the hit count of each band with enough. The laxest bound thins them out first."""
+        ahead = int(passages.needed.min()) - 1
+        openers = np.flatnonzero(bands[ahead:] - bands[: max(0, len(bands) - ahead)] <= passages.budgets.max())
+        openers = openers[(openers == 0) | (bands[openers] != bands[openers - 1])]
+        stretch = bands[openers] >> 32
+        counts = np.searchsorted(bands, bands[openers] + passages.budgets[stretch], side="right") - openers
+        return np.stack([openers, counts], axis=1)[counts >= passages.needed[stretch]]
+
+    def _full_windows(self, hits: np.ndarray, full_bands: np.ndarray, passages: _Passages) -> np.ndarray:
+        """Slide a passage along each band, and give the band and the offset wherever it covers enough hits."""
+        openers, counts = full_bands.T
+        numbered = np.repeat(np.arange(len(openers)) << 32, counts)
+        marks = np.unique(numbered + hits[_ranges(openers, counts)] % self.width)
+        number, offset = np.divmod(marks, 1 << 32)
+        band = hits[openers[number]] >> self.offset_bits
+        stretch = band >> 32
+        length, last = passages.lengths[stretch], np.arange(len(marks)) + passages.needed[stretch] - 1
+        spanned = np.append(marks, len(openers) << 32).take(last, mode="clip") - marks + self.q
+        # Each hit answers for the windows in which it comes first.
+        lead = np.minimum(length - spanned, np.diff(marks, prepend=-1) - 1)
+        low, high = np.maximum(offset - lead, 0), np.minimum(offset, self.lengths[stretch] - length)
+        windows = np.maximum(high - low + 1, 0)
+        return np.stack([np.repeat(band, windows), _ranges(low, windows)], axis=1)
+
+    def _occurrences(self, codes: np.ndarray, windows: np.ndarray, passages: _Passages) -> np.ndarray:
+        """Keep the windows that are within their budget. Verbatim ones need no alignment."""
+        (stretch, diagonal), offset = np.divmod(windows[:, 0], 1 << 32), windows[:, 1]
+        start, lengths, budgets = diagonal - self.width + offset, passages.lengths[stretch], passages.budgets[stretch]
+        size, slack = int(lengths.max()), int(budgets.max())
+        wanted = self.codes.take(self.starts[stretch] + offset + np.arange(size)[:, None], mode="clip")
+        text = codes.take(start - slack + np.arange(size + 2 * slack)[:, None], mode="clip")
+        edits = np.zeros(len(windows), int)
+        if (differs := (text[slack : slack + size] != wanted).any(axis=0)).any():
+            edits[differs] = _banded_edits(wanted.compress(differs, 1), text.compress(differs, 1), lengths[differs])
+        return np.stack([stretch, start, start + lengths, edits], axis=1)[edits <= budgets]
+
+    def search(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """Yield rows of the stretch, approximate start and end, and edits of each occurrence, possibly repeated."""
+        slots, passages = self._slots(codes), self.passages
+        for hits in self._hits(slots, 0, len(slots)):
+            for bands in _batches(self._full_bands(hits >> self.offset_bits, passages), _BANDS_AT_ONCE):
+                for windows in _batches(self._full_windows(hits, bands, passages), _PASSAGES_AT_ONCE):
+                    yield self._occurrences(codes, windows, passages)
+
+
+def _batches(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[first : first + size] for first in range(0, len(rows), size))
+
+
+def _banded_edits(passages: np.ndarray, text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Give the fewest edits of each column of ``passages`` within that of ``text``. All advance together."""
+    diagonals = len(text) - len(passages) + 1
+    costs = np.zeros((diagonals, len(lengths)), np.min_scalar_type(len(text) + 1))
+    edits = np.zeros(len(lengths), int)
+    for row, wanted in enumerate(passages):
+        above, costs = costs, costs + (text[row : row + diagonals] != wanted)
+        np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+        for skipped in (1 << power for power in range((diagonals - 1).bit_length())):
+            np.minimum(costs[skipped:], costs[:-skipped] + skipped, out=costs[skipped:])
+        if (is_whole := lengths == row + 1).any():
+            edits[is_whole] = costs.min(axis=0)[is_whole]
+    return edits
 
 
 def _pieces(texts: pa.Array, overlap: int) -> Iterator[tuple[int, int, str]]:
@@ -188,35 +241,38 @@ def _pieces(texts: pa.Array, overlap: int) -> Iterator[tuple[int, int, str]]:
             yield row, start, text[start : run_on.match(text, end).end() if end < len(text) else end]
 
 
-def _leaks_of(texts: pa.Array, passages: list[Passage], index: _PassageIndex, table: np.ndarray) -> pa.Array:
-    """Search many texts at once, with barriers between them that no band can span."""
+def _leaks_of(texts: pa.Array, index: _GramIndex, table: np.ndarray) -> pa.Array:
+    """Search many texts at once, with barriers between them that no passage can span."""
     found: list[dict] = [{} for _ in range(len(texts))]
     barrier = _BARRIER * index.reach
     for chunk in in_chunks(_pieces(texts, index.reach), _CHUNK_CHARS, lambda piece: len(piece[2]) + index.reach):
         rows, offsets, parts = zip(*chunk)
         starts, ends = (bounds + index.reach for bounds in bounds_of(parts, index.reach))
         codes, places = _fold(barrier.join(("", *parts, "")), table)
-        for passage, start, edits in index.search(codes):
-            item_id, length = passages[passage].item_id, len(passages[passage].codes)
-            part = np.searchsorted(ends, places[start + length // 2])
-            low, high = places[[start, start + length]].clip(starts[part], ends[part]) - starts[part] + offsets[part]
-            _, fewest, first, last = found[rows[part]].get(item_id, (item_id, edits, low, high))
-            found[rows[part]][item_id] = (item_id, min(fewest, edits), min(first, low), max(last, high))
+        for stretch, start, end, edits in map(np.transpose, index.search(codes)):
+            part = np.searchsorted(ends, places[(start + end) // 2])
+            low, high = places[[start, end]].clip(starts[part], ends[part]) - starts[part] + np.take(offsets, part)
+            heads = np.flatnonzero(np.diff((part << 32) + stretch, prepend=-1))
+            merged = *np.minimum.reduceat([edits, low], heads, axis=1), np.maximum.reduceat(high, heads)
+            for piece, number, least, left, right in np.stack([part[heads], stretch[heads], *merged], axis=1).tolist():
+                leaks, item_id = found[rows[piece]], index.item_ids[number]
+                _, fewest, first, last = leaks.get(item_id, (item_id, least, left, right))
+                leaks[item_id] = (item_id, min(fewest, least), min(first, left), max(last, right))
     return pa.array([list(leaks.values()) for leaks in found], _LEAKS)
 
 
-def _search(text: Column, passages: list[Passage], tolerance: Tolerance) -> Column:
+def _search(text: Column, stretches: list[Stretch], tolerance: Tolerance) -> Column:
     @F.arrow_udf(from_arrow_type(_LEAKS))
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index, table = _PassageIndex(passages, tolerance), _folding_table()
+        index, table = _GramIndex(stretches, tolerance), _folding_table()
         for texts in batches:
-            yield _leaks_of(texts, passages, index, table)
+            yield _leaks_of(texts, index, table)
 
     return leaks(text)
 
 
 def _search_in_blocks(
-    rows: DataFrame, text: Column, blocks: Iterable[list[Passage]], tolerance: Tolerance
+    rows: DataFrame, text: Column, blocks: Iterable[list[Stretch]], tolerance: Tolerance
 ) -> DataFrame:
     """Search for one block after the other, keeping only the findings of each pass, and merge those per row."""
     passes = [materialize(rows.select(*ROW_KEY, F.inline(_search(text, block, tolerance)))) for block in blocks]
@@ -236,7 +292,7 @@ def find_benchmark_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. A leak names the ``item_id``, the fewest ``edits``
     of any of its passages, and the code points from ``start`` to ``end`` in which they were found,
-    give or take the edit budget. Passages of ``block_chars`` in all take one pass over the corpus;
+    give or take the edit budget. Items of ``block_chars`` in all take one pass over the corpus;
     if one pass suffices, nothing is shuffled.
 
     Null and empty texts are clean, as is everything under an empty benchmark. Items with the same
@@ -244,7 +300,7 @@ def find_benchmark_leaks(
     """
     source, items = Carried(docs), Carried(benchmark)
     listed = items.rows.select(items["item_id"].cast("long"), items.decodable()).toLocalIterator()
-    blocks = in_chunks(_passages(listed, tolerance), block_chars, lambda _: tolerance.passage_chars)
+    blocks = in_chunks(_stretches(listed, tolerance), block_chars, lambda stretch: len(stretch.codes))
     first_blocks = list(islice(blocks, 2))
     nothing = F.array().cast(from_arrow_type(_LEAKS))
     if len(first_blocks) > 1:

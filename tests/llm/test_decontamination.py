@@ -20,11 +20,13 @@ def _folded(text: str) -> str:
     return re.sub(r"[\W_]+", " ", text.lower())
 
 
-def _fewest_edits(passage: str, text: str) -> int:
-    letters, steps = np.array(list(text)), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for wanted in passage:
-        stepped = np.append(costs[0] + 1, np.minimum(costs[1:] + 1, costs[:-1] + (letters != wanted)))
+def _fewest_edits(item: str, size: int, text: str) -> int:
+    """Align the passage at every offset of an item with the whole text."""
+    passages = np.lib.stride_tricks.sliding_window_view(np.array(list(map(ord, item))), size)
+    letters, steps = np.array(list(map(ord, text)))[:, None], np.arange(len(text) + 1, dtype=np.int16)[:, None]
+    costs = np.zeros((len(text) + 1, len(passages)), np.int16)
+    for wanted in passages.T:
+        stepped = np.vstack([costs[0] + 1, np.minimum(costs[1:] + 1, costs[:-1] + (letters != wanted))])
         costs = np.minimum.accumulate(stepped - steps) + steps
     return int(costs.min())
 
@@ -55,9 +57,8 @@ def test_leaks_equal_full_alignment(spark, monkeypatch, tolerance, block_chars,
     for item_id, item in enumerate(items):
         size = min(len(item), tolerance.passage_chars)
         budget = min(int(size * tolerance.edit_share + 1e-9), (size + 1) // tolerance.q - 2)
-        passages = [item[at : at + size] for at in [*range(0, len(item) - size, 2 * budget + 1), len(item) - size]]
         for doc_id, text in enumerate(texts):
-            edits = min(_fewest_edits(passage, _folded(text)) for passage in passages)
+            edits = _fewest_edits(item, size, _folded(text))
             expected += [(doc_id, item_id, edits)] * (edits <= budget)
     assert 40 < len(expected) < 140
 
@@ -76,6 +77,21 @@ def test_a_verbatim_excerpt_is_found_wherever_it_starts(spark, tolerance):
     assert found.where("contaminated").count() == 2 * len(excerpts)
 
 
+def test_an_excerpt_has_the_whole_edit_budget_wherever_it_starts(spark):
+    item = prose("item", 220).replace(" ", "")
+
+    def damaged(start: int, places: range) -> str:
+        """Make up a corrupted excerpt, with a digit at each of the places."""
+        excerpt = "".join("0" if at in places else letter for at, letter in enumerate(item[start : start + 100]))
+        return f"{'1' * 40}{excerpt}{'2' * 40}"
+
+    starts = range(len(item) - 99)
+    within = [(start, damaged(start, range(5, 100, 10))) for start in starts]
+    beyond = [(-1 - start, damaged(start, range(4, 100, 9))) for start in starts]
+    found = find_benchmark_leaks(documents(spark, within + beyond), table(spark, [(1, item)], ITEMS))
+    assert_same_rows(found.where("contaminated").select("doc_id"), [(start,) for start in starts])
+
+
 def test_case_punctuation_excerpts_and_odd_rows(spark):
     item, greek = prose("item", 70), prose("greek", 20, ["σο", "φος", "κα", "λη"])
     benchmark = table(spark, [(1, item), (1, item), (None, greek), (2, None), (3, ""), (4, "ba be")], ITEMS)
