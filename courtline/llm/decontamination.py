@@ -46,7 +46,9 @@ _STRETCH_STARTS = 400
 class Tolerance:
     """What counts as a leak: a passage of ``passage_chars`` of an item, with up to ``edit_share`` of them edited.
 
-    A passage may start anywhere in a longer item, always with the full budget. Shorter items are taken whole.
+    So does a passage of ``quote_chars`` with the same share edited, and an unedited one of
+    ``verbatim_chars``, such as the end of an item whose other lines were deleted. A passage may
+    start anywhere in a longer item, always with the full budget. Shorter items are taken whole.
     Items of fewer than ``min_chars`` turn up by chance, and are not looked for. ``q`` is the
     length of a q-gram; a larger one filters faster, but allows less than one edit in ``q``.
     """
@@ -55,6 +57,8 @@ class Tolerance:
     edit_share: float = 0.1
     min_chars: int = 24
     q: int = 8
+    quote_chars: int = 48
+    verbatim_chars: int = 30
 
     def __post_init__(self):
         if not 0 < 2 * self.q <= self.min_chars <= self.passage_chars or not 0 <= self.edit_share * self.q < 1:
@@ -64,6 +68,13 @@ class Tolerance:
         """Allow the share of edits, but few enough that ``q`` q-grams survive, which limits only short items."""
         return np.minimum((chars * self.edit_share + 1e-9).astype(int), (chars + 1) // self.q - 2)
 
+    def passages(self, item_chars: np.ndarray) -> Iterator[_Passages]:
+        """Describe the three sizes of passage, all kept between ``min_chars`` and ``passage_chars``."""
+        for size, is_editable in ((self.passage_chars, True), (self.quote_chars, True), (self.verbatim_chars, False)):
+            lengths = np.minimum(item_chars, np.clip(size, self.min_chars, self.passage_chars))
+            budgets = self.edit_budget(lengths) * is_editable
+            yield _Passages(lengths, budgets, lengths + 1 - (budgets + 1) * self.q)
+
 
 class Stretch(NamedTuple):
     item_id: int | None
@@ -114,11 +125,6 @@ class _Passages(NamedTuple):
     budgets: np.ndarray
     needed: np.ndarray
 
-    @classmethod
-    def of(cls, lengths: np.ndarray, tolerance: Tolerance) -> _Passages:
-        budgets = tolerance.edit_budget(lengths)
-        return cls(lengths, budgets, lengths + 1 - (budgets + 1) * tolerance.q)
-
 
 class _GramIndex:
     """The q-grams of a block of stretches.
@@ -132,7 +138,7 @@ class _GramIndex:
         self.codes = np.concatenate([stretch.codes for stretch in stretches])
         self.starts, ends = bounds_of([stretch.codes for stretch in stretches])
         self.lengths = ends - self.starts
-        self.passages = _Passages.of(np.minimum(self.lengths, tolerance.passage_chars), tolerance)
+        self.passages = list(tolerance.passages(self.lengths))
         self.reach = tolerance.passage_chars + 2 * int(tolerance.edit_budget(np.array(tolerance.passage_chars)))
         self.offset_bits = int(self.lengths.max()).bit_length()
         self.width = 1 << self.offset_bits
@@ -206,11 +212,12 @@ class _GramIndex:
 
     def search(self, codes: np.ndarray) -> Iterator[np.ndarray]:
         """Yield rows of the stretch, approximate start and end, and edits of each occurrence, possibly repeated."""
-        slots, passages = self._slots(codes), self.passages
+        slots = self._slots(codes)
         for hits in self._hits(slots, 0, len(slots)):
-            for bands in _batches(self._full_bands(hits >> self.offset_bits, passages), _BANDS_AT_ONCE):
-                for windows in _batches(self._full_windows(hits, bands, passages), _PASSAGES_AT_ONCE):
-                    yield self._occurrences(codes, windows, passages)
+            for passages in self.passages:
+                for bands in _batches(self._full_bands(hits >> self.offset_bits, passages), _BANDS_AT_ONCE):
+                    for windows in _batches(self._full_windows(hits, bands, passages), _PASSAGES_AT_ONCE):
+                        yield self._occurrences(codes, windows, passages)
 
 
 def _batches(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
