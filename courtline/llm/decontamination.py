@@ -6,33 +6,35 @@ Rasmussen, Stoye and Myers, 2006). Shared q-grams are counted in every such band
 window slides along the bands that reach the bound, and each passage that reaches it on its own is
 aligned. The filter therefore misses nothing, and the alignment admits nothing beyond the edit budget.
 
-The benchmark travels to the tasks in blocks of bounded size, and the corpus is searched where it
-lies. Case is ignored, and any run of characters other than letters and digits counts as one space.
+The benchmark is folded by tasks and travels in blocks of bounded size to where the corpus lies.
+Case is ignored, and any run of characters other than letters and digits counts as one space.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import chain, islice
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from courtline.llm.buffers import bounds_of, each, in_chunks
 from courtline.llm.frames import ROW_KEY, Carried
-from courtline.sources.scratch import materialize
+from courtline.sources.scratch import materialize_measured
 
 BLOCK_CHARS = 2_000_000
 
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "start": pa.int32(), "end": pa.int32()}))
+_STRETCHES = pa.schema({"item_id": pa.int64(), "folded": pa.string()})
+_FINDINGS = pa.schema({"doc": pa.int64(), "variant": pa.int64(), "leaks": _LEAKS})
 _SPACE, _BARRIER = ord(" "), "\0"
 _GRAM_MIXER = np.uint32(0x9E3779B1)
 _CHUNK_CHARS = 1 << 18
@@ -78,7 +80,7 @@ class Tolerance:
 
 class Stretch(NamedTuple):
     item_id: int | None
-    codes: np.ndarray
+    folded: str
 
 
 def _folding_table() -> np.ndarray:
@@ -107,10 +109,21 @@ def _stretches(items: Iterable[tuple[int | None, str]], tolerance: Tolerance) ->
     """Fold the items, and cut long ones into stretches that overlap so far that every passage lies within one."""
     table, overlap = _folding_table(), tolerance.passage_chars - 1
     for item_id, text in items:
-        codes = _fold(_lowered(text) + " ", table)[0][:-1]
-        if len(codes) >= tolerance.min_chars:
-            for start in range(0, max(1, len(codes) - overlap), _STRETCH_STARTS):
-                yield Stretch(item_id, codes[start : start + _STRETCH_STARTS + overlap])
+        folded = _fold(_lowered(text) + " ", table)[0][:-1].tobytes().decode("utf-32-le")
+        if len(folded) >= tolerance.min_chars:
+            for start in range(0, max(1, len(folded) - overlap), _STRETCH_STARTS):
+                yield Stretch(item_id, folded[start : start + _STRETCH_STARTS + overlap])
+
+
+def _folded_benchmark(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed = (item for batch in batches for item in zip(*map(each, batch.columns)))
+        for chunk in in_chunks(_stretches(listed, tolerance), _CHUNK_CHARS, lambda stretch: len(stretch.folded)):
+            yield pa.record_batch(list(zip(*chunk)), schema=_STRETCHES)
+
+    items = Carried(benchmark)
+    texts = items.rows.select(items["item_id"].cast("long").alias("item_id"), items.decodable().alias("text"))
+    return texts.mapInArrow(fold, from_arrow_schema(_STRETCHES))
 
 
 def _ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -135,8 +148,8 @@ class _GramIndex:
     def __init__(self, stretches: list[Stretch], tolerance: Tolerance):
         self.q = tolerance.q
         self.item_ids = [stretch.item_id for stretch in stretches]
-        self.codes = np.concatenate([stretch.codes for stretch in stretches])
-        self.starts, ends = bounds_of([stretch.codes for stretch in stretches])
+        self.codes = np.frombuffer("".join(stretch.folded for stretch in stretches).encode("utf-32-le"), "<u4")
+        self.starts, ends = bounds_of([stretch.folded for stretch in stretches])
         self.lengths = ends - self.starts
         self.passages = list(tolerance.passages(self.lengths))
         self.reach = tolerance.passage_chars + 2 * int(tolerance.edit_budget(np.array(tolerance.passage_chars)))
@@ -278,13 +291,34 @@ def _search(text: Column, stretches: list[Stretch], tolerance: Tolerance) -> Col
     return leaks(text)
 
 
-def _search_in_blocks(
-    rows: DataFrame, text: Column, blocks: Iterable[list[Stretch]], tolerance: Tolerance
-) -> DataFrame:
-    """Search for one block after the other, keeping only the findings of each pass, and merge those per row."""
-    passes = [materialize(rows.select(*ROW_KEY, F.inline(_search(text, block, tolerance)))) for block in blocks]
+def _search_in_blocks(texts: DataFrame, stretches: DataFrame, block_count: int, tolerance: Tolerance) -> DataFrame:
+    """Give each pair of a corpus partition and a block its own task, and merge the findings per row."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Put many texts into one row, as the join repeats the block for every row."""
+        for batch in batches:
+            for chunk in in_chunks(each(batch.to_struct_array()), BLOCK_CHARS, lambda row: len(row["text"])):
+                yield pa.record_batch({"texts": pa.array([chunk], pa.list_(pa.struct(batch.schema)))})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, indexed, index = _folding_table(), None, None
+        for packed, block, members in (row for batch in batches for row in zip(*batch.columns)):
+            if block.as_py() != indexed:
+                indexed, index = block.as_py(), _GramIndex([Stretch(**row) for row in members.as_py()], tolerance)
+            *key, text = packed.values.flatten()
+            yield pa.record_batch([*key, _leaks_of(text, index, table)], schema=_FINDINGS)
+
+    blocks = (
+        stretches.withColumn("block", F.pmod(F.hash(*Stretch._fields), F.lit(block_count)))
+        .repartitionById(block_count, "block")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct(*Stretch._fields)).alias("members"))
+    )
     return (
-        reduce(DataFrame.unionByName, passes)
+        texts.mapInArrow(pack, f"texts array<{texts.schema.simpleString()}>")
+        .crossJoin(blocks.hint("shuffle_replicate_nl"))
+        .mapInArrow(search, from_arrow_schema(_FINDINGS))
+        .select(*ROW_KEY, F.inline("leaks"))
         .groupBy(*ROW_KEY, "item_id")
         .agg(F.min("edits").alias("edits"), F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy(*ROW_KEY)
@@ -300,21 +334,22 @@ def find_benchmark_leaks(
     ``benchmark`` has ``item_id`` and ``text``. A leak names the ``item_id``, the fewest ``edits``
     of any of its passages, and the code points from ``start`` to ``end`` in which they were found,
     give or take the edit budget. Items of ``block_chars`` in all take one pass over the corpus;
-    if one pass suffices, nothing is shuffled.
+    if one pass suffices, nothing is shuffled. A larger benchmark never leaves the cluster.
 
     Null and empty texts are clean, as is everything under an empty benchmark. Items with the same
     id, which may be null, count as one. Repeated documents each get their result.
     """
-    source, items = Carried(docs), Carried(benchmark)
-    listed = items.rows.select(items["item_id"].cast("long"), items.decodable()).toLocalIterator()
-    blocks = in_chunks(_stretches(listed, tolerance), block_chars, lambda stretch: len(stretch.codes))
-    first_blocks = list(islice(blocks, 2))
+    source = Carried(docs)
+    stretches, seen = materialize_measured(_folded_benchmark(benchmark, tolerance), chars=F.sum(F.length("folded")))
+    block_count = math.ceil((seen["chars"] or 0) / block_chars)
     nothing = F.array().cast(from_arrow_type(_LEAKS))
-    if len(first_blocks) > 1:
-        found = _search_in_blocks(source.keyed(), source.decodable(), chain(first_blocks, blocks), tolerance)
+    if block_count > 1:
+        texts = source.keyed().select(*ROW_KEY, source.decodable().alias("text"))
+        found = _search_in_blocks(texts, stretches, block_count, tolerance)
         rows = source.keyed().join(found.hint("rebalance"), list(ROW_KEY), "left")
-    elif first_blocks:
-        rows = source.rows.withColumn("leaks", _search(source.decodable(), first_blocks[0], tolerance))
+    elif block_count:
+        block = [Stretch(*row) for row in stretches.collect()]
+        rows = source.rows.withColumn("leaks", _search(source.decodable(), block, tolerance))
     else:
         rows = source.rows.withColumn("leaks", nothing)
     leaks = F.sort_array(F.coalesce("leaks", nothing))

@@ -109,6 +109,19 @@ def test_what_line_deduplication_leaves_of_an_item_is_found(spark):
     assert_same_rows(found.select("removed_lines", "leaks.item_id"), [([0], [size]) for size in items])
 
 
+def test_a_benchmark_of_several_blocks_stays_in_the_cluster(spark, monkeypatch):
+    items = [(item_id, prose(("item", item_id), 200)) for item_id in range(6)]
+    quoting = [(item_id, item[380 + 20 * item_id :][:40]) for item_id, item in items]
+    docs, benchmark = documents(spark, quoting + odd_texts()), table(spark, items, ITEMS)
+    with monkeypatch.context() as patched:
+        for fetch in ("collect", "toLocalIterator", "toArrow", "toPandas"):
+            patched.setattr(type(benchmark), fetch, lambda *_: pytest.fail("Rows left the cluster."))
+        found = find_benchmark_leaks(docs, benchmark, block_chars=3000)
+    expected = [(doc_id, [doc_id]) for doc_id, _ in quoting] + [(doc_id, []) for doc_id, _ in odd_texts()]
+    assert_same_rows(found.select("doc_id", "leaks.item_id"), expected)
+    assert "BroadcastNestedLoopJoin" not in physical_plan(found)
+
+
 def test_case_punctuation_excerpts_and_odd_rows(spark):
     item, greek = prose("item", 70), prose("greek", 20, ["σο", "φος", "κα", "λη"])
     benchmark = table(spark, [(1, item), (1, item), (None, greek), (2, None), (3, ""), (4, "ba be")], ITEMS)
