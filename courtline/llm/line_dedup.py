@@ -1,9 +1,10 @@
 """Deleting the lines that a document has taken over from an earlier one, by pairwise alignment.
 
-Two documents probably overlap if they share a rare line. Each holder of such a line is paired
-with its first holder only, so pairs grow with the lines and not with the square of a group.
-Common lines say little one by one, but a text copied thousands of times has no others. So a run of
-lines that is long enough to be an overlap on its own pairs its holders however many they are.
+Two documents probably overlap if they share a rare line, so all of its few holders are paired.
+Any other overlap consists of common lines alone. Every ordered combination of those that is long
+enough, adjacent or not, pairs its holders with the first of them, however many they are. A text with
+too many combinations to list is compared with the holders of its lines instead, among which texts
+with the same common lines count once. So counts decide how a partner is found, but not whether.
 
 Each pair is aligned by patience diff on line hashes; the texts are only touched again to cut them.
 Long documents are aligned in sections, which bounds the work and the data of every pair.
@@ -14,7 +15,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from courtline.sources.scratch import materialize
 
 SECTION_LINES = 512
 
+_MAX_COMBINATIONS = 256
 _SECTION_KEY = (*ROW_KEY, "section")
 _SECTIONS = pa.schema(
     {
@@ -38,7 +40,6 @@ _SECTIONS = pa.schema(
         "numbers": pa.list_(pa.int32()),
         "sizes": pa.list_(pa.int32()),
         "lines": pa.list_(pa.int64()),
-        "runs": pa.list_(pa.int64()),
     }
 )
 
@@ -84,35 +85,56 @@ def patience_diff(ours: Sequence[int], theirs: Sequence[int]) -> list[tuple[int,
     return sorted(matched)
 
 
+def _chars_ahead(lines: list[int], sizes: list[int], earlier: np.ndarray) -> np.ndarray:
+    """Give for each pair of places the most characters that can be aligned ahead of both."""
+    chars = np.zeros((len(lines) + 1, len(earlier) + 1), np.int64)
+    for row, (line, size) in enumerate(zip(lines, sizes)):
+        chars[row + 1, 1:] = np.maximum.accumulate(np.where(earlier == line, chars[row, :-1] + size, chars[row, 1:]))
+    return chars[:-1, :-1]
+
+
+def _longest_through(lines: list[int], sizes: list[int], earlier: np.ndarray) -> np.ndarray:
+    """Give for each line the characters of the longest alignment that it is part of."""
+    around = _chars_ahead(lines, sizes, earlier) + _chars_ahead(lines[::-1], sizes[::-1], earlier[::-1])[::-1, ::-1]
+    return ((around + np.array(sizes)[:, None]) * np.equal.outer(lines, earlier)).max(axis=1)
+
+
 def _copied_places(lines: list[int], sizes: list[int], earlier: list[int], min_overlap_chars: int) -> list[int]:
-    """Find the lines of alignments that are long enough. What one leaves is aligned again, as blocks may have moved."""
+    """Find the lines of alignments that are long enough. What one leaves is aligned again, as blocks may have moved.
+
+    Patience diff counts lines and not characters, so it can break up a sufficient alignment. The
+    unique lines that it passes over are therefore held against the longest alignment through them.
+    """
     known = set(earlier)
-    left = [place for place, line in enumerate(lines) if line in known]
+    left = shared = [place for place, line in enumerate(lines) if line in known]
     copied: list[int] = []
     while sum(sizes[place] for place in left) >= min_overlap_chars:
         aligned = {left[index] for index, _ in patience_diff([lines[place] for place in left], earlier)}
         if sum(sizes[place] for place in aligned) >= min_overlap_chars:
             copied += aligned
         left = [place for place in left if place not in aligned]
+    if len(copied) < len(shared) and sum(sizes[place] for place in shared) >= min_overlap_chars:
+        ours = [lines[place] for place in shared]
+        longest, counts = _longest_through(ours, [sizes[place] for place in shared], np.array(earlier)), Counter(ours)
+        sufficient = {place for place, chars in zip(shared, longest) if chars >= min_overlap_chars}
+        copied += [place for place in sufficient.difference(copied) if counts[lines[place]] == 1]
     return copied
 
 
 def _sections_of(text: str, min_overlap_chars: int, section_lines: int) -> Iterator[dict]:
-    """Hash a text's lines that are not blank, and the shortest sufficient run from each. No run is cut in two."""
+    """Hash a text's lines that are not blank. Sections overlap, so that no sufficient run is cut in two."""
     filled = {number: line for number, line in enumerate(map(str.strip, text.split("\n"))) if line}
     numbers, sizes = list(filled), list(map(len, filled.values()))
     lines = np.frombuffer(b"".join(xxhash.xxh3_64_digest(line.encode()) for line in filled.values()), "<i8")
     offsets = [0, *accumulate(sizes)]
     for section, first in enumerate(range(0, len(lines), section_lines)):
-        starts = range(first, min(first + section_lines, len(lines)))
-        ends = [bisect_left(offsets, offsets[start] + min_overlap_chars) for start in starts]
-        runs = [lines[start:end].tobytes() for start, end in zip(starts, ends) if start + 1 < end <= len(lines)]
+        last = min(first + section_lines, len(lines)) - 1
+        end = bisect_left(offsets, offsets[last] + min_overlap_chars)
         yield {
             "section": section,
-            "numbers": numbers[first : ends[-1]],
-            "sizes": sizes[first : ends[-1]],
-            "lines": lines[first : ends[-1]],
-            "runs": np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, runs)), "<i8"),
+            "numbers": numbers[first:end],
+            "sizes": sizes[first:end],
+            "lines": lines[first:end],
         }
 
 
@@ -129,27 +151,92 @@ def _hashed_sections(texts: DataFrame, min_overlap_chars: int, section_lines: in
     return texts.mapInArrow(hash_lines, from_arrow_schema(_SECTIONS)).distinct()
 
 
-def _overlapping_pairs(sections: DataFrame, min_overlap_chars: int, max_holders: int) -> DataFrame:
-    """Pair each ``later`` section with the first holder of each of its rare lines and of its sufficient runs."""
-
-    def as_seeds(hashes: Column, suffices: bool) -> Column:
-        return F.transform(hashes, lambda seed: F.struct(seed.alias("seed"), F.lit(suffices).alias("suffices")))
-
-    long_lines = F.filter("lines", lambda _, place: F.col("sizes")[place] >= min_overlap_chars)
-    short_lines = as_seeds(F.array_except("lines", long_lines), suffices=False)
-    runs = as_seeds(F.array_union(long_lines, "runs"), suffices=True)
-    seeds = sections.select(F.struct(*_SECTION_KEY).alias("later"), F.inline(F.concat(short_lines, runs)))
-    shared = (
-        seeds.groupBy("seed")
-        .agg(F.min("later").alias("first"), F.count("*").alias("holders"), F.max("suffices").alias("suffices"))
-        .where((F.col("holders") > 1) & ((F.col("holders") <= max_holders) | F.col("suffices")))
+def _combinations(sizes: list[int], min_overlap_chars: int) -> Iterator[tuple[int, ...]]:
+    """Yield the ascending places of lines that fall short without any one of them but the shortest.
+
+    Each line of a sufficient alignment lies in a sufficient part of it that is such a combination.
+    """
+    growing: list[tuple[int, ...]] = [()]
+    while growing:
+        places = growing.pop()
+        for place in range(places[-1] + 1 if places else 0, len(sizes)):
+            grown = (*places, place)
+            shortest, *others = sorted(sizes[at] for at in grown)
+            if not others or shortest + sum(others[1:]) < min_overlap_chars:
+                growing.append(grown)
+                yield grown
+
+
+def _seeds_of(lines: np.ndarray, sizes: list[int], min_overlap_chars: int) -> np.ndarray | None:
+    """Hash the sufficient combinations of the lines, or give nothing if there are too many to list."""
+    listed = list(islice(_combinations(sizes, min_overlap_chars), len(lines) + _MAX_COMBINATIONS + 1))
+    if len(listed) > len(lines) + _MAX_COMBINATIONS:
+        return None
+    sufficient = (places for places in listed if sum(sizes[at] for at in places) >= min_overlap_chars)
+    seeds = {xxhash.xxh3_64_digest(lines.take(places).tobytes()) for places in sufficient}
+    return np.frombuffer(b"".join(sorted(seeds)), "<i8")
+
+
+def _is_earlier(first: str, later: str) -> Column:
+    """Tell whether one section belongs to a document before that of the other."""
+    return F.col(first).dropFields("section") < F.col(later).dropFields("section")
+
+
+def _with_first_holder(held: DataFrame, key: str) -> DataFrame:
+    return held.join(held.groupBy(key).agg(F.min("later").alias("first")).hint("rebalance"), key)
+
+
+def _with_earlier_holders(held: DataFrame, others: DataFrame) -> DataFrame:
+    holders = others.select("line", F.col("later").alias("first")).distinct()
+    return held.join(holders, "line").where(_is_earlier("first", "later"))
+
+
+def _shared_lines(sections: DataFrame) -> DataFrame:
+    """Give every ``place`` of a ``line`` that several sections hold, and the number of those ``holders``."""
+    held = sections.select(
+        F.struct(*_SECTION_KEY).alias("later"), F.posexplode(F.arrays_zip("lines", "sizes")).alias("place", "held")
+    ).select("later", "place", F.col("held.lines").alias("line"), F.col("held.sizes").alias("size"))
+    distinct = sections.select(F.explode(F.array_distinct("lines")).alias("line"))
+    shared = distinct.groupBy("line").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    return held.join(shared.hint("rebalance"), "line")
+
+
+def _outlines(common: DataFrame, min_overlap_chars: int) -> DataFrame:
+    """List each section's common lines, if they suffice. The ``first`` document with a list gets its ``seeds``."""
+
+    @F.arrow_udf("array<long>")
+    def seeds(lines: pa.Array, sizes: pa.Array) -> pa.Array:
+        found = [_seeds_of(np.array(own), chars, min_overlap_chars) for own, chars in zip(each(lines), each(sizes))]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    outlines = (
+        common.groupBy("later")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "line", "size"))).alias("held"), F.sum("size").alias("sum"))
+        .where(F.col("sum") >= min_overlap_chars)
+        .select("later", "held", F.xxhash64("held.line").alias("outline"))
     )
-    return (
-        seeds.join(shared.select("seed", "first").hint("rebalance"), "seed")
-        .where((F.col("first.doc") != F.col("later.doc")) | (F.col("first.variant") != F.col("later.variant")))
-        .select("later", "first.*")
-        .distinct()
+    held = F.when(_is_earlier("first", "later"), F.array()).otherwise(F.col("held"))
+    listed = _with_first_holder(outlines, "outline").select("later", "first", held.alias("held"))
+    return listed.withColumn("seeds", seeds("held.line", "held.size"))
+
+
+def _overlapping_pairs(sections: DataFrame, min_overlap_chars: int, max_holders: int) -> DataFrame:
+    """Pair each ``later`` section with earlier ones that together hold all of its sufficient overlaps."""
+    shared, is_rare = materialize(_shared_lines(sections)), F.col("holders") <= max_holders
+    outlines = materialize(_outlines(shared.where(~is_rare), min_overlap_chars))
+    seeds = outlines.select("later", F.explode("seeds").alias("seed"))
+    common = outlines.select("later", F.isnull("seeds").alias("unseeded"), F.inline("held"))
+    compared = (
+        _with_earlier_holders(common.where("unseeded"), common)
+        .unionByName(_with_earlier_holders(common.where("NOT unseeded"), common.where("unseeded")))
+        .groupBy("later", "first")
+        .agg(F.sum("size").alias("chars"))
+        .where(F.col("chars") >= min_overlap_chars)
     )
+    pairs = _with_earlier_holders(shared.where(is_rare), shared.where(is_rare)).select("later", "first")
+    for more in (outlines, _with_first_holder(seeds, "seed"), compared):
+        pairs = pairs.unionByName(more.select("later", "first"))
+    return pairs.where(_is_earlier("first", "later")).select("later", "first.*").distinct()
 
 
 def _copied_lines(sections: DataFrame, pairs: DataFrame, min_overlap_chars: int) -> DataFrame:
@@ -181,9 +268,8 @@ def remove_copied_lines(
     """Delete from each ``text`` the blocks of lines that align with a document of smaller ``doc_id``.
 
     An alignment counts if its lines have ``min_overlap_chars`` characters in all, so a short line
-    that two documents merely happen to share stays. A line is rare with at most ``max_holders``
-    holders. An unbroken block of that size pairs its holders however common its lines are.
-    Scattered short lines add up only against a document that first holds one of the rare ones.
+    that two documents merely happen to share stays. The lines need not be adjacent, and may have any
+    number of holders: ``max_holders`` only says up to how many are all paired with each other.
     Lines are compared without their outer white space, always on the input. Added are the numbers
     from 0 of the ``removed_lines`` and the number of ``removed_chars``.
 

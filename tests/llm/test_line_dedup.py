@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 from hypothesis import given
@@ -95,6 +96,28 @@ def test_every_copied_run_goes_and_no_first_occurrence_does(spark, section_lines
                 assert set(range(start, ends[0])) <= set(row.removed_lines)
 
 
+def test_scattered_lines_go_however_often_their_source_is_copied(spark):
+    exact, edited = [_text("AaBbCc")] * 60, [f"{_text('dDeEf')}\n{prose(copy, 30)}" for copy in range(60)]
+    cases = {"aHbIc": "HI", "dJeKf": "JK", "gL": "gL", "hM": "hM", "iN": "iN", "gOhPi": "gOhPi", "gQhRi": "QR"}
+    cut = remove_copied_lines(documents(spark, enumerate([*exact, *edited, *map(_text, cases)], -120)))
+    assert_same_rows(cut.where("doc_id >= 0").select("doc_id", "text"), list(enumerate(map(_text, cases.values()))))
+
+
+@pytest.mark.parametrize("max_holders", [1, 50, 1000])
+def test_deletions_equal_a_search_of_all_combinations(spark, max_holders):
+    draw = random.Random(9)
+    lines = [name * draw.choice([9, 14, 22, 35, 60, 110]) for name in "abcdefghijklmnopqrst"]
+    texts = [draw.sample(lines, draw.choice([2, 3, 4, 6, 13])) for _ in range(170)]
+    seen, expected = set(), []
+    for doc_id, own in enumerate(texts):
+        parts = {part for count in range(len(own)) for part in combinations(own, count + 1)}
+        copied = {line for part in parts & seen if sum(map(len, part)) >= 100 for line in part}
+        expected.append((doc_id, sorted(map(own.index, copied))))
+        seen |= parts
+    cut = remove_copied_lines(documents(spark, enumerate(map("\n".join, texts))), max_holders=max_holders)
+    assert_same_rows(cut.select("doc_id", "removed_lines"), expected)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = dict(odd_texts())[904]
     copies = [(1000, "new\n" + long.replace("\n", " \r\n")), *[(None, "mine\n" + dict(odd_texts())[905])] * 2]
