@@ -31,13 +31,15 @@ COUNTS = (
 )
 
 _WINDOW_WORDS = 3
+_SCOPES = {"own": ["signal", "language", "origin"], "of_language": ["signal", "language"], "of_corpus": ["signal"]}
 
 
 @dataclass(frozen=True)
 class Signal:
     """The ratio of two of the ``COUNTS``. High values are suspect, and low ones too if it is ``two_sided``.
 
-    ``min_spread`` stands in for the spread of a group whose documents nearly all have one value.
+    ``min_spread`` is the least rough spread, by which junk is set aside before a group's spread is
+    measured. It also stands in for the spread of a group whose documents nearly all have one value.
     """
 
     name: str
@@ -110,25 +112,42 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     return source.finish(split, **{name: counts[name].cast("long") for name in COUNTS})
 
 
-def derive_thresholds(sketches: DataFrame, signals: Sequence[Signal], spreads: float, min_group: int) -> DataFrame:
-    """Turn sketches per ``language``, ``origin`` and ``signal`` into each group's map of ``limits``.
-
-    Limits lie so many ``spreads`` from the median. The spread is the distance to the nearer
-    quartile, which junk on one side cannot widen until it is half of the group. A group of fewer
-    than ``min_group`` documents uses its language's merged sketch, or else that of the corpus.
-    """
-    scopes = {"own": ["signal", "language", "origin"], "of_language": ["signal", "language"], "of_corpus": ["signal"]}
-    groups = sketches.select(*scopes["own"]).distinct()
-    for name, key in scopes.items():
+def _centers(sketches: DataFrame, signals: Sequence[Signal], min_group: int) -> DataFrame:
+    """Give each sketch's ``median``, and its ``rough`` spread: the way to the nearer quartile, or ``min_spread``."""
+    groups = sketches.select(*_SCOPES["own"]).distinct()
+    for name, key in _SCOPES.items():
         found = quantile_sketch.quantiles(quantile_sketch.merge(sketches, key), key, lower=0.25, median=0.5, upper=0.75)
         trusted = found if name == "of_corpus" else found.where(F.col("weight") >= min_group)
         groups = groups.join(trusted.select(*key, F.struct("lower", "median", "upper").alias(name)), key, "left")
 
-    usual, signal = F.coalesce(*scopes), F.col("signal")
-    min_spread = F.coalesce(*[F.when(signal == each.name, each.min_spread) for each in signals])
-    reach = spreads * F.greatest(F.least(usual.upper - usual.median, usual.median - usual.lower), min_spread)
-    low = F.when(signal.isin([each.name for each in signals if each.two_sided]), usual.median - reach).otherwise(0.0)
-    limits = F.struct(signal, F.struct(low.alias("low"), (usual.median + reach).alias("high")))
+    usual = F.coalesce(*_SCOPES)
+    min_spread = F.coalesce(*[F.when(F.col("signal") == each.name, each.min_spread) for each in signals])
+    rough = F.greatest(F.least(usual.upper - usual.median, usual.median - usual.lower), min_spread)
+    return groups.select(*_SCOPES["own"], usual.median.alias("median"), rough.alias("rough"))
+
+
+def derive_thresholds(sketches: DataFrame, signals: Sequence[Signal], spreads: float, min_group: int) -> DataFrame:
+    """Turn sketches per ``language``, ``origin`` and ``signal`` into each group's map of ``limits``.
+
+    Limits lie so many ``spreads`` from the median. The spread is the root mean square distance from
+    the median, which unlike a quartile also measures a signal that is mostly 0. It leaves out values
+    beyond as many rough spreads, a bound that junk on one side cannot widen until it is half of the group.
+
+    A group of fewer than ``min_group`` documents uses its language's median, or else that of the corpus.
+    With fewer values off the median it borrows the spread likewise, unless its rough one is smaller.
+    """
+    groups = materialize(_centers(sketches, signals, min_group))
+    signal, median, weight = F.col("signal"), F.col("median"), F.col("weight")
+    distance = F.abs(quantile_sketch.bucket_value() - median)
+    plausible = sketches.join(groups, _SCOPES["own"]).where(distance <= spreads * F.col("rough"))
+    is_trusted = F.sum(F.when(distance > 0, weight)) >= min_group
+    spread = F.when(is_trusted, F.sqrt(F.sum(weight * distance * distance) / F.sum(weight)))
+    for name, key in _SCOPES.items():
+        groups = groups.join(plausible.groupBy(*key).agg(spread.alias(name)), key, "left")
+
+    reach = spreads * F.coalesce("own", F.least(F.coalesce("of_language", "of_corpus"), "rough"))
+    low = F.when(signal.isin([each.name for each in signals if each.two_sided]), median - reach).otherwise(0.0)
+    limits = F.struct(signal, F.struct(low.alias("low"), (median + reach).alias("high")))
     return groups.groupBy("language", "origin").agg(F.map_from_entries(F.collect_list(limits)).alias("limits"))
 
 
@@ -141,6 +160,7 @@ def judge_quality(
     empty texts, or with more than ``MAX_REPEATED_PERCENT`` of them repeated. All others shape the
     thresholds of their ``lang`` and ``source`` and are judged by them. A null language or source
     is a value like any other, repeated rows each count, and a value on a threshold passes.
+    So does a count of one, such as a single repeated line, whose ratio only tells how short the text is.
 
     The input is written to the shared folder once, so drop ``text`` first if it is not needed.
     """
@@ -156,7 +176,9 @@ def judge_quality(
     readings = F.array(
         *[
             F.struct(
-                F.lit(each.name).alias("signal"), F.try_divide(source[each.count], source[each.per]).alias("value")
+                F.lit(each.name).alias("signal"),
+                source[each.count].alias("counted"),
+                F.try_divide(source[each.count], source[each.per]).alias("value"),
             )
             for each in signals
         ]
@@ -169,7 +191,7 @@ def judge_quality(
 
     def is_outside(reading: Column) -> Column:
         limit = F.col("limits")[reading.signal]
-        return ~reading.value.between(limit.low, limit.high)
+        return (reading.counted > 1) & ~reading.value.between(limit.low, limit.high)
 
     judged = look_up(rows, thresholds, ["language", "origin"], seen["groups"] * len(signals))
     judged = judged.withColumn("failed_signals", F.filter(readings, is_outside).signal)

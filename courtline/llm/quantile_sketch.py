@@ -31,17 +31,21 @@ def merge(sketches: DataFrame, key: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*key, "bucket").agg(F.sum("weight").alias("weight"))
 
 
+def bucket_value() -> Column:
+    """Give the value that stands for a ``bucket``."""
+    return 2 * F.pow(F.lit(_GROWTH), "bucket") / (1 + _GROWTH)
+
+
 def quantiles(sketches: DataFrame, key: Sequence[str], **shares: float) -> DataFrame:
     """Give each sketch's total ``weight`` and, for each named share, the least value that covers it."""
     group = Window.partitionBy(*key)
     ranked = sketches.withColumns(
         {"covered": F.sum("weight").over(group.orderBy("bucket")), "total": F.sum("weight").over(group)}
     )
-    middle = 2 * F.pow(F.lit(_GROWTH), "bucket") / (1 + _GROWTH)
     return ranked.groupBy(*key).agg(
         F.sum("weight").alias("weight"),
         *[
-            F.min(F.when(F.col("covered") >= share * F.col("total"), middle)).alias(name)
+            F.min(F.when(F.col("covered") >= share * F.col("total"), bucket_value())).alias(name)
             for name, share in shares.items()
         ],
     )

@@ -88,6 +88,35 @@ def test_the_same_text_passes_where_it_is_usual_and_fails_elsewhere(spark):
     assert rejected[-7] == ["capitals"]
 
 
+def test_limits_are_as_wide_as_the_group_varies(spark):
+    def with_capitals(seed, count: int) -> str:
+        return f"{prose(seed, count).title()} {prose((seed, 'rest'), 200 - count)}"
+
+    steady = [(seed, with_capitals(seed, 38 + seed % 5), "en", "steady") for seed in range(300)]
+    varied = [(seed, with_capitals(seed, 10 + seed % 61), "en", "varied") for seed in range(300, 600)]
+    probes = [(-1, with_capitals("probe", 150), "en", "steady"), (-2, with_capitals("probe", 150), "en", "varied")]
+    judged = judge_quality(measure_texts(documents(spark, steady + varied + probes)))
+    assert_same_rows(judged.where("NOT kept").select("doc_id", "failed_signals"), [(-1, ["capitals"])])
+
+
+def test_a_signal_that_is_mostly_zero_adapts_but_not_to_junk(spark):
+    def repeating(seed, repeats: int, lines: int = 20) -> str:
+        return "\n".join([prose(seed, 60 * (lines - repeats - 1), per_line=60), *["refrain"] * (repeats + 1)])
+
+    news = [(seed, repeating(seed, int(seed % 5 == 0)), "en", "news") for seed in range(300)]
+    songs = [(seed, repeating(seed, 6 * (seed % 5 == 0)), "en", "songs") for seed in range(300, 600)]
+    # Junk made up for the test.
+    junk = [(seed, repeating(seed, 16), "en", "news") for seed in range(600, 700)]
+    probes = [
+        (-1, repeating("half", 10), "en", "news"),
+        (-2, repeating("most", 12), "en", "songs"),
+        (-3, repeating("once", 1, lines=3), "en", "news"),
+    ]
+    judged = judge_quality(measure_texts(documents(spark, news + songs + junk + probes)))
+    expected = [(doc_id, ["repeated_lines"]) for doc_id in (-1, *range(600, 700))]
+    assert_same_rows(judged.where("NOT kept").select("doc_id", "failed_signals"), expected)
+
+
 def test_odd_rows_base_rules_and_clashing_columns(spark):
     half = " ".join(f"w{first}{second}ra" for first in "abcde" for second in "abcde")
     edges = [
