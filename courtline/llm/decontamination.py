@@ -288,7 +288,8 @@ def _search(text: Column, stretches: list[Stretch], tolerance: Tolerance) -> Col
         for texts in batches:
             yield _leaks_of(texts, index, table)
 
-    return leaks(text)
+    # Otherwise Spark copies the call into later filters, where it cannot run on a text built by array functions.
+    return leaks.asNondeterministic()(text)
 
 
 def _search_in_blocks(texts: DataFrame, stretches: DataFrame, block_count: int, tolerance: Tolerance) -> DataFrame:

@@ -109,6 +109,14 @@ def test_what_line_deduplication_leaves_of_an_item_is_found(spark):
     assert_same_rows(found.select("removed_lines", "leaks.item_id"), [([0], [size]) for size in items])
 
 
+def test_leaks_can_be_filtered_straight_after_line_deduplication(spark):
+    opening, ending = prose("opening", 30), prose("ending", 10)
+    item = f"{opening}\n{ending}"
+    cut = remove_copied_lines(documents(spark, [(1, opening), (2, item), (3, f"{opening}\n{prose('own', 10)}")]))
+    found = find_benchmark_leaks(cut, table(spark, [(1, item)], ITEMS))
+    assert_same_rows(found.where("contaminated").select("doc_id", "text"), [(1, opening), (2, ending)])
+
+
 def test_a_benchmark_of_several_blocks_stays_in_the_cluster(spark, monkeypatch):
     items = [(item_id, prose(("item", item_id), 200)) for item_id in range(6)]
     quoting = [(item_id, item[380 + 20 * item_id :][:40]) for item_id, item in items]
