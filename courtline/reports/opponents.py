@@ -63,7 +63,8 @@ def with_defense_records(games: DataFrame) -> DataFrame:
     records = days.select("team_id", "game_date", results, settled_mean(F.sum("allowed").over(earlier), results))
     for side in ("home", "away"):
         record = records.toDF(f"{side}_team_id", "game_date", f"{side}_results", f"{side}_allowed_avg")
-        games = games.join(record, [f"{side}_team_id", "game_date"], "left")
+        # Going by the games' compressed size, Spark would broadcast the records, which are twice as many.
+        games = games.join(record.hint("merge"), [f"{side}_team_id", "game_date"], "left")
     return games
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from courtline.operators.dealing import Dealer
 from courtline.sources.layout import may_hold_season, read_folder
 from courtline.sources.versions import VersionedFolder
 
@@ -41,10 +42,11 @@ def join_appearances(stats: DataFrame, players: DataFrame, games: DataFrame) ->
     """Return the *appearances*: stats rows with a known player and game, and the columns of all three.
 
     Rows that were loaded twice appear twice. ``team_id`` is the player's one stored team, which
-    need not be the team they played that game for. Players are joined last, so that per-player
-    work can reuse that shuffle. Neither side is forced to broadcast, as both grow with the stats.
+    need not be the team they played that game for. Many stats are dealt out by game, so that the work
+    which follows has tasks of even size. Players are broadcast only while their number allows it.
     """
-    return stats.join(games, "game_id").join(players, "player_id")
+    dealer = Dealer.of(stats)
+    return dealer.look_up(dealer.deal_and_join(stats, games, "game_id"), players, "player_id")
 
 
 def read_season(spark: SparkSession, data_dir: str, season: str | None, name: str | None = None) -> list[DataFrame]:
