@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # A hash table of this many rows of a few keys and numbers takes some 32 MB.
 MAX_BROADCAST_KEYS = 500_000
 
-_ROWS_PER_PARTITION = 2_000_000
+_ROWS_PER_PARTITION = 500_000
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], keys: int | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ previous sweep, until nothing moves (waveform relaxation). After n sweeps the fi
 exact, and as one game moves a rating only a little, some twenty sweeps settle several seasons.
 
 Games are summed per team and date by an ordinary aggregate, so a team's replay has one step per
-date however many games it plays.
+date however many games it plays. Between sweeps a team's ratings are one row, which the calendar
+bounds, and a sweep shuffles the meetings only once: from the opponent to the team.
 """
 
 from __future__ import annotations
@@ -57,7 +58,11 @@ class Elo:
         )
 
     def replay(self, days: DataFrame) -> DataFrame:
-        """Follow each team's dates, correcting the expected wins for how far its own rating has left the guess."""
+        """Follow each team's dates, correcting the expected wins for how far its own rating has left the guess.
+
+        A team's row has its ``dates`` and their ``games``, its ``ratings`` before each date and after
+        the last, and the most that one of them ``moved`` from its guess.
+        """
 
         def play(ratings: Column, day: Column) -> Column:
             rating = F.element_at(ratings, -1)
@@ -65,22 +70,35 @@ class Elo:
             return F.concat(ratings, F.array(rating + self.stake * (day.wins - expected)))
 
         calendar = F.sort_array(F.collect_list(F.struct("game_date", "games", "wins", "guess", "expected", "slope")))
+        moves = F.transform("days", lambda day, turn: F.abs(F.get("ratings", turn) - day.guess))
         return (
             days.groupBy("team_id")
             .agg(calendar.alias("days"))
             .withColumn("ratings", F.aggregate("days", F.array(F.lit(self.start)), play))
-            .select("team_id", "ratings", F.posexplode("days").alias("turn", "day"))
-            .select(
-                "team_id",
-                "day.game_date",
-                F.col("day.games").alias("games_played"),
-                F.get("ratings", F.col("turn")).alias("rating_before"),
-                F.get("ratings", F.col("turn") + 1).alias("rating_after"),
-                "day.guess",
-            )
+            .select("team_id", "days.game_date", "days.games", "ratings", F.array_max(moves))
+            .toDF("team_id", "dates", "games", "ratings", "moved")
         )
 
 
+def _with_guesses(meetings: DataFrame, history: DataFrame, days: int) -> DataFrame:
+    """Add the ratings that a replay of so many team ``days`` gave both sides before each meeting."""
+    before = F.get("ratings", F.array_position("dates", F.col("game_date")).cast("int") - 1)
+    for side, rating in (("opponent_id", "opposing"), ("team_id", "guess")):
+        known = history.select(F.col("team_id").alias(side), "dates", "ratings")
+        meetings = join_summary(meetings, known, [side], days).withColumn(rating, before).drop("dates", "ratings")
+    return meetings
+
+
+def _row_per_date(history: DataFrame) -> DataFrame:
+    return history.select("*", F.posexplode("dates").alias("turn", "game_date")).select(
+        "team_id",
+        "game_date",
+        F.get("games", F.col("turn")).alias("games_played"),
+        F.get("ratings", F.col("turn")).alias("rating_before"),
+        F.get("ratings", F.col("turn") + 1).alias("rating_after"),
+    )
+
+
 def rating_history(games: DataFrame, elo: Elo = Elo(), max_sweeps: int = MAX_SWEEPS) -> DataFrame:
     """Give each team's rating before and after every date on which it has a result.
 
@@ -94,22 +112,17 @@ def rating_history(games: DataFrame, elo: Elo = Elo(), max_sweeps: int = MAX_SWE
         .agg(F.count("*").alias("games"), F.sum(outcome).alias("wins")),
         rows=F.count("*"),
     )
-    with partitioned_by(pairs, ["opponent_id", "game_date"], counted["rows"]) as by_opponent:
+    with partitioned_by(pairs, ["opponent_id"], counted["rows"]) as by_opponent:
         meetings, earlier = pairs.withColumns({"guess": F.lit(elo.start), "opposing": F.lit(elo.start)}), []
         for sweep in range(1, max_sweeps + 1):
             history, seen = materialize_measured(
-                elo.replay(elo.expectations(meetings)),
-                moved=F.max(F.abs(F.col("rating_before") - F.col("guess"))),
-                days=F.count("*"),
+                elo.replay(elo.expectations(meetings)), moved=F.max("moved"), days=F.sum(F.size("dates"))
             )
             discard(*earlier)
             log.debug("Sweep %d moved ratings by at most %s.", sweep, seen["moved"])
             if seen["moved"] is None or seen["moved"] <= TOLERANCE:
-                return history.drop("guess")
-            meetings, earlier = by_opponent, [history]
-            for side, rating in (("opponent_id", "opposing"), ("team_id", "guess")):
-                known = history.select(*_TEAM_DAY, "rating_before").toDF(side, "game_date", rating)
-                meetings = join_summary(meetings, known, [side, "game_date"], seen["days"])
+                return _row_per_date(history)
+            meetings, earlier = _with_guesses(by_opponent, history, seen["days"]), [history]
     raise ArithmeticError(f"The Elo ratings did not settle in {max_sweeps} sweeps.")
 
 
