@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.conditions import flag
 from courtline.functions.parsing import count_or_null, count_or_zero, is_away_matchup, is_home_matchup, iso_date
+from courtline.operators.dealing import Dealer
 from courtline.operators.joins import join_summary
 from courtline.operators.picks import first_per_key, top_per_group
 from courtline.operators.series import Series, plan_slices
@@ -27,7 +28,8 @@ def listed_lines(player_lines: DataFrame, game_list: DataFrame, *values: str) ->
     """
     lines = attributed_lines(player_lines).select(*LINE_KEY, "src_seq", *values)
     listings = game_list.select("game_id", "team_id", "src_seq", "game_date", "matchup")
-    first_lines = first_per_key(lines, LINE_KEY, "src_seq").drop("src_seq")
+    box_scores = Dealer.of(player_lines).deal(lines, "game_id", "team_id")
+    first_lines = first_per_key(box_scores, LINE_KEY, "src_seq").drop("src_seq")
     first_listings = (
         first_per_key(listings, ["game_id", "team_id"], "src_seq")
         .withColumn("game_date", iso_date(F.col("game_date")))

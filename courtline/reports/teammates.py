@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.parsing import count_or_zero
+from courtline.operators.dealing import Dealer
 from courtline.reports.box_lines import listed_lines
 from courtline.sources.scratch import materialize
 from courtline.sources.tables import read_tables
@@ -20,28 +21,30 @@ def absence_effects(player_lines: DataFrame, game_list: DataFrame, min_games: in
 
     A teammate belongs to a team from their first to their last line for it. Only the regulars of
     one box score are ever paired. Games without a teammate are not listed but derived: the
-    player's totals during the teammate's time, less the games that they shared.
+    player's totals during the teammate's time, less the games that they shared. Lines are dealt
+    out by team, so the pairs of a box score are summed where they arise and never shuffled.
     """
     dated = listed_lines(player_lines, game_list, "pts").dropna(subset=["game_date"])
     lines = materialize(dated.select("game_id", *_MEMBER, "game_date", count_or_zero(F.col("pts")).alias("points")))
-    members = materialize(
-        lines.groupBy(*_MEMBER, "game_date")
+    dealer = Dealer.of(lines)
+    by_team = dealer.deal(lines, "team_id")
+    players = (
+        by_team.groupBy(*_MEMBER, "game_date")
         .agg(F.count("*").alias("games"), F.sum("points").alias("points"))
         .groupBy(*_MEMBER)
-        .agg(
-            F.sum("games").alias("games"),
-            F.min("game_date").alias("joined"),
-            F.max("game_date").alias("left"),
-            F.collect_list(F.struct("game_date", "games", "points")).alias("days"),
-        )
-    )
-    players, teammates = (members.where(F.col("games") >= least) for least in (2 * min_games, min_games))
-    alongside = lines.join(teammates, _MEMBER).select(
-        "game_id", "team_id", F.col("player_id").alias("teammate_id"), "joined", "left"
+        .agg(F.collect_list(F.struct("game_date", "games", "points")).alias("days"))
     )
+    career = Window.partitionBy(*_MEMBER)
+    tenure = {"games": F.count("*"), "joined": F.min("game_date"), "left": F.max("game_date")}
+    as_player = F.when(F.col("games") >= 2 * min_games, F.struct("player_id", "points"))
+    as_teammate = F.struct(F.col("player_id").alias("teammate_id"), "joined", "left")
     together = (
-        lines.join(players, _MEMBER, "left_semi")
-        .join(alongside, ["game_id", "team_id"])
+        by_team.withColumns({name: value.over(career) for name, value in tenure.items()})
+        .where(F.col("games") >= min_games)
+        .groupBy("team_id", "game_id")
+        .agg(F.collect_list(as_player).alias("players"), F.collect_list(as_teammate).alias("teammates"))
+        .select("team_id", "teammates", F.inline("players"))
+        .select(*_MEMBER, "points", F.inline("teammates"))
         .where(F.col("player_id") != F.col("teammate_id"))
         .groupBy(*_MEMBER, "teammate_id", "joined", "left")
         .agg(F.count("*").alias("games_with"), F.sum("points").alias("points_with"))
@@ -54,7 +57,8 @@ def absence_effects(player_lines: DataFrame, game_list: DataFrame, min_games: in
 
     mean_with, mean_without = (F.col(f"points_{kind}") / F.col(f"games_{kind}") for kind in ("with", "without"))
     return (
-        together.join(players.select(*_MEMBER, "days"), _MEMBER)
+        dealer.deal(together, *_MEMBER)
+        .join(dealer.deal(players, *_MEMBER).hint("merge"), _MEMBER)
         .withColumns({"games_without": without("games"), "points_without": without("points")})
         .where(F.col("games_without") >= min_games)
         .select(
