@@ -2,7 +2,8 @@
 --
 -- The gap is one division of exact whole numbers, so equal gaps tie and fall back on the name.
 WITH sided AS (
-    SELECT p.player_name, s.points, p.team_id = g.home_team_id AS at_home, p.team_id = g.away_team_id AS on_road
+    SELECT /*+ SHUFFLE_HASH(g) */
+           p.player_name, s.points, p.team_id = g.home_team_id AS at_home, p.team_id = g.away_team_id AS on_road
     FROM player_game_stats s
     JOIN games g USING (game_id)
     JOIN players p USING (player_id)

@@ -5,8 +5,10 @@
 -- slices. So a player's window steps through a few numbers per slice. The appearances themselves are
 -- needed for the latest date only, and each such slice passes the window in a lane of its own. Means
 -- are divided as decimals, which puts exact halves on the right side when they are cut to one place.
+--
+-- Games are never broadcast: their hash table is dozens of times the size of their files.
 WITH appearances AS (
-    SELECT player_id, player_name, game_date
+    SELECT /*+ SHUFFLE_HASH(games) */ player_id, player_name, game_date
     FROM player_game_stats
     JOIN games USING (game_id)
     JOIN players USING (player_id)
@@ -21,7 +23,7 @@ slices AS (
            sum(points) AS slice_points, count(points) AS slice_scored,
            sort_array(collect_list(struct(game_id, stat_id, points))) AS played
     FROM (
-        SELECT *, left(game_id, (SELECT max(length(game_id)) - 3 FROM games)) AS slice_id
+        SELECT /*+ SHUFFLE_HASH(games) */ *, left(game_id, (SELECT max(length(game_id)) - 3 FROM games)) AS slice_id
         FROM player_game_stats
         JOIN (SELECT /*+ REBALANCE */ * FROM latest_players) USING (player_id)
         JOIN games USING (game_id)
