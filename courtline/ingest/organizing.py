@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.names import folder_name
+from courtline.operators.dealing import Dealer
 from courtline.reports.dashboard import choose_name
 from courtline.reports.history import PLAYER_GAMES
 from courtline.session import shuffle_partitions
@@ -24,6 +25,12 @@ _STATS = "player_game_stats"
 _MIN_RANGES = 64
 
 
+def _stats_with(store: Store, games: DataFrame) -> DataFrame:
+    """Give every stats row with the columns of its game, which are null if that is unknown."""
+    stats = store.read(_STATS)
+    return Dealer.of(stats).deal_and_join(stats, games, "game_id", "left")
+
+
 def organize_stats(store: Store) -> None:
     """Rewrite the stats into a folder per season, whose files hold consecutive ranges of players.
 
@@ -31,7 +38,7 @@ def organize_stats(store: Store) -> None:
     over ``stat_id``, so the shared player id is spread over as many files as it needs.
     """
     seasons = store.read("games").select("game_id", folder_name(F.col("season")).alias(SEASON_FOLDER))
-    filed = store.read(_STATS).join(seasons, "game_id", "left").fillna({SEASON_FOLDER: UNKNOWN_SEASON})
+    filed = _stats_with(store, seasons).fillna({SEASON_FOLDER: UNKNOWN_SEASON})
     order = (SEASON_FOLDER, "player_id", "stat_id")
     ranges = max(shuffle_partitions(store.spark), _MIN_RANGES)
     arranged = filed.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
@@ -61,7 +68,7 @@ def organize_store(
     store = open_store(spark, data_dir, store_dir, _STATS, "players", "games")
     organize_stats(store)
     lookups = {
-        "all": store.read(_STATS).join(store.read("games"), "game_id", "left"),
+        "all": _stats_with(store, store.read("games")),
         "season": season_stats(spark, store.root, season),
         "player": player_stats(spark, store.root, choose_name(store.read("players"), name)),
     }
