@@ -23,6 +23,7 @@ from courtline.model.features import LABEL, with_history_sums, with_inputs_and_l
 from courtline.model.fitting import fit_logistic
 from courtline.model.linear import LinearModel, load_model, save_model, with_predictions
 from courtline.model.periods import read_period
+from courtline.operators.dealing import Dealer
 from courtline.reports.history import SUMMARY_SCHEMA, mean_of, merge_histories, summarize_history, with_latest_form
 from courtline.session import run_together
 from courtline.sources import files
@@ -83,11 +84,11 @@ class _AppearanceStream(FeedStream):
         """
         players, games = read_tables(self.spark, self.data_dir, "players", "games")
         offered = stats.select(*_HELD_SCHEMA.names).unionByName(self.held.read(before=batch_id))
-        looked_up = (
-            offered.dropna(subset=["game_id", "player_id"])
-            .join(games.select("game_id", "game_date", "home_team_id"), "game_id", "left")
-            .join(players.select("player_id", "team_id", F.lit(True).alias("has_player")), "player_id", "left")
-        )
+        dealer = Dealer.of(offered)
+        dates = games.select("game_id", "game_date", "home_team_id")
+        teams = players.select("player_id", "team_id", F.lit(True).alias("has_player"))
+        dated = dealer.deal_and_join(offered.dropna(subset=["game_id", "player_id"]), dates, "game_id", "left")
+        looked_up = dealer.look_up(dated, teams, "player_id", "left")
         must_wait = F.isnull("game_date") | F.isnull("has_player")
         with staged(looked_up, self.spark) as rows:
             yield rows.where(~must_wait).drop("has_player")
