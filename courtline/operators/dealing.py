@@ -29,6 +29,12 @@ def _task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def bounded_tasks(spark: SparkSession, rows: int) -> int | None:
+    """Tell how many tasks so many ``rows`` need, or ``None`` if they are few enough to leave that to Spark."""
+    tasks = rows // _task_rows(spark) + 1
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > _FEW_TASKS else None
+
+
 def _tasks_for(table: DataFrame) -> int:
     return table.count() // _task_rows(table.sparkSession) + 1
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from courtline.functions.conditions import flag, is_among, or_zero
+from courtline.operators.dealing import bounded_tasks
 from courtline.session import shuffle_partitions
 from courtline.sources.scratch import materialize
 
@@ -62,11 +63,13 @@ class Slices:
     """Where the series of one table are cut. Without cuts, every series is a single slice.
 
     Cuts ascend. Each has its ``series`` and, as JSON of the sort columns, the ``last_row`` of a
-    slice and the row at which the next slice's ``run_up`` starts.
+    slice and the row at which the next slice's ``run_up`` starts. A large table also has a number
+    of ``tasks``, which grows with its rows so that no task sorts more than a bounded share.
     """
 
     series: Series
     cuts: Sequence[Row] = ()
+    tasks: int | None = None
 
     def scan(
         self,
@@ -87,7 +90,8 @@ class Slices:
         key, order = self.series.key, self.series.order
         if not self.cuts:
             window = Window.partitionBy(*key).orderBy(*order)
-            return rows.withColumns(_window_columns(window, trailing, running, totals))
+            spread = self._spread(rows, *key) if key and self.tasks else rows
+            return spread.withColumns(_window_columns(window, trailing, running, totals))
 
         is_own = F.col(_SLICE) == F.col(_OWN_SLICE)
         if _SLICE in rows.columns:
@@ -95,7 +99,7 @@ class Slices:
         else:
             placed = self._place(rows)
             # Rows that arrive partitioned by key alone would otherwise stay that way.
-            spread = placed.repartition(*key, _SLICE)
+            spread = self._spread(placed, *key, _SLICE)
         own_running, own_totals = ({name: F.when(is_own, x) for name, x in sums.items()} for sums in (running, totals))
         window = Window.partitionBy(*key, _SLICE).orderBy(*order)
         scanned = spread.withColumns(_window_columns(window, trailing, own_running, own_totals)).where(is_own)
@@ -111,6 +115,9 @@ class Slices:
         stored = materialize(rows.where(self._is_cut())).withColumn(_IS_CUT, F.lit(True))
         return stored.unionByName(rows.where(~self._is_cut().eqNullSafe(True)).withColumn(_IS_CUT, F.lit(False)))
 
+    def _spread(self, rows: DataFrame, *key: str) -> DataFrame:
+        return rows.repartition(self.tasks, *key) if self.tasks else rows.repartition(*key)
+
     def _is_cut(self) -> Column:
         """Select the long series with a filter that is simple enough to reach the scan."""
         per = self.series.per
@@ -214,7 +221,6 @@ def plan_slices(rows: DataFrame, series: Series, lookback: int = 0, row_count: i
     min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     if row_count is not None and row_count <= min_rows:
         return Slices(series)
-    partitions = shuffle_partitions(rows.sparkSession)
     per_slice = max(min(_SAMPLES_PER_SLICE, min_rows), lookback)
     one_in = max(1, min_rows // per_slice)
 
@@ -222,11 +228,13 @@ def plan_slices(rows: DataFrame, series: Series, lookback: int = 0, row_count: i
     sample = drawn.where(F.col("_draw") % one_in == 0).persist()
     try:
         total, longest = _total_and_longest(sample, series)
+        tasks = bounded_tasks(rows.sparkSession, total * one_in)
+        partitions = max(shuffle_partitions(rows.sparkSession), tasks or 1)
         if longest <= max(per_slice, total // partitions):
-            return Slices(series)
+            return Slices(series, tasks=tasks)
         thinning = 1 + total // (per_slice * min(partitions * _SLICES_PER_PARTITION, MAX_CUTS // 2))
         thinned = sample.where(F.col("_draw") % (one_in * thinning) == 0)
-        return Slices(series, _cuts(thinned, series, per_slice, lookback))
+        return Slices(series, _cuts(thinned, series, per_slice, lookback), tasks)
     finally:
         sample.unpersist()
 
