@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import csv
+import gzip
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from courtline import jobs
+from courtline.model.features import feature_rows
+from courtline.model.periods import for_fitting
 from courtline.operators.dealing import TASK_ROWS_SETTING
 from courtline.operators.series import MIN_SLICE_ROWS_SETTING, Series, number_rows
-from tests.support import settings
+from courtline.sources.tables import read_appearances
+from tests.support import assert_matches_sql, assert_same_rows, data_files, settings
 
 
 @pytest.fixture(autouse=True)
@@ -25,3 +33,22 @@ def test_series_are_sorted_in_tasks_of_bounded_size(spark, series):
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(is_right)).collect()
     assert sum(right for _, _, right in tasks) == 1600
     assert max(size for _, size, _ in tasks) < 150
+
+
+def test_the_extract_is_sorted_in_tasks_of_bounded_size(spark, messy_dir, tmp_path):
+    extract = jobs.player_game_extract(spark, messy_dir, out_dir=str(tmp_path))
+    assert_matches_sql(extract, messy_dir, "player_game_extract")
+    keys = []
+    for path in sorted(data_files(tmp_path)):
+        with gzip.open(path, "rt", encoding="utf-8", newline="") as lines:
+            rows = list(csv.DictReader(lines))
+        assert len(rows) < 100
+        keys += [(int(row["player_id"]), row["game_date"], row["game_id"], int(row["stat_id"])) for row in rows]
+    assert keys and keys == sorted(keys)
+
+
+def test_derived_inputs_come_back_exactly_without_being_stored(spark, messy_dir):
+    features = feature_rows(read_appearances(spark, messy_dir))
+    rows = for_fitting(features).rows
+    assert "hot_cold_diff" not in pq.read_schema(rows.inputFiles()[0]).names
+    assert_same_rows(rows, features.select(*rows.columns), tolerance=0)
