@@ -7,9 +7,10 @@ Here rows are counted instead, which for a whole Parquet table takes only its fo
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.conditions import is_among
@@ -43,7 +44,7 @@ def _tasks_for(table: DataFrame) -> int:
 class Dealer:
     """Deals out the rows of a stored ``source``, whose first column is their id, or rows derived from them."""
 
-    source: DataFrame
+    source: DataFrame | None
     tasks: int
 
     @classmethod
@@ -69,6 +70,38 @@ class Dealer:
             return rows.join(F.broadcast(table), key, how)
         return self._join_in_lanes(rows, table, key, how, table_tasks)
 
+    def deal_in_lanes(self, rows: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
+        """Like :meth:`deal`, but spread a crowded key over lanes. Also name the columns that the rows were dealt by."""
+        if self.tasks > _FEW_TASKS and (crowded := self._crowded(key)):
+            lane = self._lane(is_among(F.col(key), crowded), self.tasks)
+            return self.deal(rows.withColumn(_LANE, lane), key, _LANE), [key, _LANE]
+        return self.deal(rows, key), [key]
+
+    def totals(
+        self,
+        rows: DataFrame,
+        key: str,
+        within: Sequence[str],
+        sums: Mapping[str, Column],
+        maxima: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
+        """Take ``sums`` and ``maxima`` for each group of ``key`` and ``within``.
+
+        The totals of many rows come back dealt by ``key``, so further work per key stays in bounded tasks.
+        """
+        rules = [(F.sum, *item) for item in sums.items()] + [(F.max, *item) for item in (maxima or {}).items()]
+        of_rows = [rule(value).alias(name) for rule, name, value in rules]
+        if self.tasks <= _FEW_TASKS:
+            return rows.groupBy(key, *within).agg(*of_rows)
+        dealt, by = self.deal_in_lanes(rows, key)
+        parts = dealt.groupBy(*by, *within).agg(*of_rows)
+        if by == [key]:
+            return parts
+        return self.deal(parts, key).groupBy(key, *within).agg(*[rule(name).alias(name) for rule, name, _ in rules])
+
+    def _lane(self, is_crowded: Column, lanes: int) -> Column:
+        return F.when(is_crowded, F.pmod(F.xxhash64(self.source.columns[0]), F.lit(lanes)).cast("int")).otherwise(0)
+
     def _crowded(self, key: str) -> list:
         """Find by a sample the keys that fill a task alone, of which there are no more than tasks."""
         task_rows = _task_rows(self.source.sparkSession)
@@ -81,9 +114,12 @@ class Dealer:
         tasks, on = max(self.tasks, table_tasks), [key]
         if crowded := self._crowded(key):
             is_crowded, on, lanes = is_among(F.col(key), crowded), [key, _LANE], tasks * _LANES_PER_TASK
-            own_lane = F.pmod(F.xxhash64(self.source.columns[0]), F.lit(lanes)).cast("int")
             last_lane = F.when(is_crowded, lanes - 1).otherwise(0)
-            rows = rows.withColumn(_LANE, F.when(is_crowded, own_lane).otherwise(0))
+            rows = rows.withColumn(_LANE, self._lane(is_crowded, lanes))
             table = table.withColumn(_LANE, F.explode(F.sequence(F.lit(0), last_lane)))
         share = table.repartition(tasks, *on).hint("shuffle_hash")
         return rows.repartition(tasks, *on).join(share, on, how).drop(_LANE)
+
+
+# For rows of unknown number: the size of their tasks is left to Spark.
+NO_DEALER = Dealer(None, 1)

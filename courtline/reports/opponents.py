@@ -8,30 +8,30 @@ from pyspark.sql import functions as F
 from courtline.functions.conditions import or_zero
 from courtline.functions.form import settled_mean
 from courtline.functions.sides import of_opponent
-from courtline.operators.joins import with_group_totals
+from courtline.operators.dealing import NO_DEALER, Dealer
 from courtline.reports.results import is_result, team_sides
 from courtline.sources.scratch import materialize
-from courtline.sources.tables import join_appearances, read_appearances, read_tables
+from courtline.sources.tables import join_appearances, read_appearances, read_tables, stats_dealer
 
 
-def scoring_by_opponent(appearances: DataFrame) -> DataFrame:
+def scoring_by_opponent(appearances: DataFrame, dealer: Dealer = NO_DEALER) -> DataFrame:
     """Compare each player's mean against each opponent with their mean over all games with points.
 
-    Games whose opponent is unknown get no row, but count towards the overall mean.
+    Games whose opponent is unknown get no row, but count towards the overall mean. That mean is
+    taken over one row per opponent, however many appearances a player has.
     """
-    meetings = materialize(
-        appearances.where(F.col("points").isNotNull())
-        .groupBy("player_id", of_opponent("team_id").alias("opponent_id"))
-        .agg(
-            F.count("*").alias("games_played"),
-            F.sum("points").alias("points"),
-            F.max("points").alias("best_points"),
-            F.max("game_date").alias("last_date"),
-        )
+    meetings = dealer.totals(
+        appearances.where(F.col("points").isNotNull()).withColumn("opponent_id", of_opponent("team_id")),
+        "player_id",
+        ["opponent_id"],
+        sums={"games_played": F.lit(1), "points": F.col("points")},
+        maxima={"best_points": F.col("points"), "last_date": F.col("game_date")},
     )
+    career = Window.partitionBy("player_id")
+    overall = F.sum("points").over(career) / F.sum("games_played").over(career)
     mean = F.col("points") / F.col("games_played")
     return (
-        with_group_totals(meetings, ["player_id"], overall_avg=F.sum("points") / F.sum("games_played"))
+        materialize(meetings.withColumn("overall_avg", overall))
         .where(F.col("opponent_id").isNotNull())
         .select(
             "player_id",
@@ -82,7 +82,7 @@ def read_appearances_with_defense(spark: SparkSession, data_dir: str) -> DataFra
 
 def player_vs_opponent(spark: SparkSession, data_dir: str, *, season: str | None = None) -> DataFrame:
     """Show which opponents each player scores well or badly against."""
-    return scoring_by_opponent(read_appearances(spark, data_dir, season))
+    return scoring_by_opponent(read_appearances(spark, data_dir, season), stats_dealer(spark, data_dir))
 
 
 def opponent_defense(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,11 @@ def count_stats(spark: SparkSession, data_dir: str) -> int:
     return read_table(spark, data_dir, "player_game_stats").count()
 
 
+def stats_dealer(spark: SparkSession, data_dir: str) -> Dealer:
+    """Give the dealer for the appearances of a data folder, and for rows derived from them."""
+    return Dealer.of(read_table(spark, data_dir, "player_game_stats"))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """Turn a handful of computed values into a table, without starting Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from courtline import jobs
 from courtline.model.features import feature_rows
 from courtline.model.periods import for_fitting
-from courtline.operators.dealing import TASK_ROWS_SETTING
+from courtline.operators.dealing import TASK_ROWS_SETTING, Dealer
 from courtline.operators.series import MIN_SLICE_ROWS_SETTING, Series, number_rows
 from courtline.sources.tables import read_appearances
-from tests.support import assert_matches_sql, assert_same_rows, data_files, settings
+from tests.support import assert_matches_sql, assert_same_rows, data_files, physical_plan, settings
 
 
 @pytest.fixture(autouse=True)
@@ -24,6 +24,10 @@ def small_tasks(spark):
         yield
 
 
+def _shuffles_left_to_spark(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if "Exchange hash" in line and "REPARTITION_BY_NUM" not in line]
+
+
 @pytest.mark.parametrize("series", [1, 400])
 def test_series_are_sorted_in_tasks_of_bounded_size(spark, series):
     rows = spark.range(1600, numPartitions=2).withColumn("key", F.col("id") % series)
@@ -52,3 +56,17 @@ def test_derived_inputs_come_back_exactly_without_being_stored(spark, messy_dir)
     rows = for_fitting(features).rows
     assert "hot_cold_diff" not in pq.read_schema(rows.inputFiles()[0]).names
     assert_same_rows(rows, features.select(*rows.columns), tolerance=0)
+
+
+@pytest.mark.parametrize("crowded", [7, None])
+def test_totals_of_a_crowded_key_are_merged_from_its_lanes(spark, crowded):
+    key = F.when(F.col("id") % 2 == 0, F.lit(crowded)).otherwise(F.col("id"))
+    rows = spark.range(400, numPartitions=2).withColumns({"key": key, "part": F.col("id") % 3})
+    totals = Dealer.of(rows).totals(rows, "key", ["part"], {"rows": F.lit(1)}, {"last": F.col("id")})
+    assert_same_rows(totals, rows.groupBy("key", "part").agg(F.count("*"), F.max("id")))
+
+
+def test_means_by_opponent_need_no_join_back_and_no_unbounded_shuffle(spark, messy_dir):
+    result = jobs.player_vs_opponent(spark, messy_dir)
+    assert "Join" not in physical_plan(result)
+    assert not _shuffles_left_to_spark(physical_plan(result))
