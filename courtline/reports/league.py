@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.functions.conditions import flag
 from courtline.functions.ratios import Ratio, to_hundredths
 from courtline.functions.sides import side_name
+from courtline.operators.dealing import NO_DEALER, Dealer
 from courtline.operators.picks import top_per_group
 from courtline.operators.series import with_standing
 from courtline.sources.schemas import HEADLINE_COUNTS, PLAYER_COUNTS
 from courtline.sources.scratch import materialize
-from courtline.sources.tables import read_appearances
+from courtline.sources.tables import read_appearances, stats_dealer
 
 PERCENT_LEVELS = (10, 25, 50, 75, 90, 99)
 
@@ -66,7 +68,7 @@ def rates_per_36(appearances: DataFrame, min_minutes: int = 100) -> DataFrame:
     )
 
 
-def scoring_cube(appearances: DataFrame) -> DataFrame:
+def scoring_cube(appearances: DataFrame, dealer: Dealer = NO_DEALER) -> DataFrame:
     """Summarize by every subset of season, position and side.
 
     ``rollup_code`` tells a subtotal from a group whose value is null: it adds 4, 2 and 1 for
@@ -74,21 +76,28 @@ def scoring_cube(appearances: DataFrame) -> DataFrame:
     cube multiplies players rather than appearances.
     """
     dimensions = ["season", "player_position", "side"]
+    sums = {
+        "games": F.lit(1),
+        "points": F.col("points"),
+        "scored": flag(F.col("points").isNotNull()),
+        "hundredths": to_hundredths(F.col("minutes_played")),
+        "timed": flag(F.col("minutes_played").isNotNull()),
+    }
+    kept = {
+        name: F.when(F.bit_get("rollup_code", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    # Unlike ``cube``, exploding leaves a player's rows in one task, so players are told apart without a shuffle.
     per_player = (
-        appearances.withColumn("side", side_name())
-        .groupBy(*dimensions, "player_id")
-        .agg(
-            F.count("*").alias("games"),
-            F.sum("points").alias("points"),
-            F.count("points").alias("scored"),
-            to_hundredths(F.sum("minutes_played")).alias("hundredths"),
-            F.count("minutes_played").alias("timed"),
-        )
+        dealer.totals(appearances.withColumn("side", side_name()), "player_id", dimensions, sums)
+        .withColumn("rollup_code", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .withColumns(kept)
+        .groupBy("rollup_code", *dimensions, "player_id")
+        .agg(*[F.sum(name).alias(name) for name in sums])
     )
-    cube = per_player.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rollup_code"),
+    cube = per_player.groupBy("rollup_code", *dimensions).agg(
         F.sum("games").alias("appearances"),
-        F.count_distinct("player_id").alias("player_count"),
+        F.count("player_id").alias("player_count"),
         F.try_divide(F.sum("points"), F.sum("scored")).alias("avg_points"),
         F.try_divide(F.sum("hundredths"), F.sum("timed") * 100).alias("avg_minutes"),
     )
@@ -128,7 +137,7 @@ def per_36_percentiles(spark: SparkSession, data_dir: str, *, min_minutes: int =
 
 def scoring_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute scoring and minutes for any slice by season, position and side."""
-    return scoring_cube(read_appearances(spark, data_dir))
+    return scoring_cube(read_appearances(spark, data_dir), stats_dealer(spark, data_dir))
 
 
 def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

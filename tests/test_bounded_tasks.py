@@ -70,3 +70,8 @@ def test_means_by_opponent_need_no_join_back_and_no_unbounded_shuffle(spark, mes
     result = jobs.player_vs_opponent(spark, messy_dir)
     assert "Join" not in physical_plan(result)
     assert not _shuffles_left_to_spark(physical_plan(result))
+
+
+def test_the_rollup_tells_players_apart_in_bounded_tasks(spark, messy_dir):
+    shuffles = _shuffles_left_to_spark(physical_plan(jobs.scoring_rollup(spark, messy_dir)))
+    assert len(shuffles) == 1 and "player_id" not in shuffles[0]
