@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from courtline.functions.conditions import or_zero
 from courtline.functions.ratios import from_hundredths, to_hundredths
+from courtline.operators.dealing import NO_DEALER, Dealer
 from courtline.operators.series import scan
 from courtline.reports.history import PLAYER_GAMES, days_since_previous, mean_of, series_sums
-from courtline.sources.tables import read_appearances
+from courtline.sources.tables import read_appearances, stats_dealer
 
 LONG_REST_DAYS = 7
 WORKLOAD_DAYS = (7, 28)
@@ -44,14 +45,14 @@ def scoring_by_rest(appearances: DataFrame, long_rest_days: int = LONG_REST_DAYS
     )
 
 
-def workloads(appearances: DataFrame, periods: Sequence[int] = WORKLOAD_DAYS) -> DataFrame:
+def workloads(appearances: DataFrame, periods: Sequence[int] = WORKLOAD_DAYS, dealer: Dealer = NO_DEALER) -> DataFrame:
     """Total each player's games and minutes in the calendar days before each of their game days.
 
     The window runs over one row per day, so the calendar bounds it however many rows a player has.
     """
-    days = appearances.groupBy("player_id", "game_date").agg(
-        F.count("*").alias("games"), to_hundredths(F.sum("minutes_played")).alias("hundredths")
-    )
+    day = ["player_id", "game_date"]
+    totals = [F.count("*").alias("games"), to_hundredths(F.sum("minutes_played")).alias("hundredths")]
+    days = dealer.deal(dealer.deal(appearances, *day).groupBy(*day).agg(*totals), "player_id")
     columns = [from_hundredths(or_zero(F.col("hundredths"))).alias("minutes_today")]
     calendar = Window.partitionBy("player_id").orderBy("day_number")
     for length in periods:
@@ -68,4 +69,4 @@ def rest_curve(spark: SparkSession, data_dir: str, *, season: str | None = None)
 
 def minutes_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the load that each player carried into each game day, over one week and over four."""
-    return workloads(read_appearances(spark, data_dir))
+    return workloads(read_appearances(spark, data_dir), dealer=stats_dealer(spark, data_dir))

@@ -75,3 +75,7 @@ def test_means_by_opponent_need_no_join_back_and_no_unbounded_shuffle(spark, mes
 def test_the_rollup_tells_players_apart_in_bounded_tasks(spark, messy_dir):
     shuffles = _shuffles_left_to_spark(physical_plan(jobs.scoring_rollup(spark, messy_dir)))
     assert len(shuffles) == 1 and "player_id" not in shuffles[0]
+
+
+def test_workloads_are_totalled_and_sorted_in_bounded_tasks(spark, messy_dir):
+    assert not _shuffles_left_to_spark(physical_plan(jobs.minutes_workload(spark, messy_dir)))
