@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.conditions import or_zero
+from courtline.operators.dealing import NO_DEALER, Dealer
 from courtline.sources.schemas import DATE, LONG, STORED_TABLES, TEXT, extended
 from courtline.sources.season_folders import SeasonFolders
 from courtline.sources.tables import read_appearances
@@ -20,12 +21,19 @@ def published_appearances(spark: SparkSession, out_dir: str | None) -> SeasonFol
     return SeasonFolders(spark, f"{Outputs.at(spark, out_dir).root}/appearances", PUBLISHED_SCHEMA)
 
 
-def control_totals(appearances: DataFrame) -> DataFrame:
-    """Total each season and date, for checking a publication against its source."""
-    return appearances.groupBy("season", "game_date").agg(
-        F.count("*").alias("appearances"),
-        F.count_distinct("game_id").alias("game_count"),
-        F.count_distinct("player_id").alias("player_count"),
+def control_totals(appearances: DataFrame, dealer: Dealer = NO_DEALER) -> DataFrame:
+    """Total each season and date, for checking a publication against its source.
+
+    Games and players are counted apart, as two distinct counts in one aggregate would triple the rows.
+    """
+    day = ["season", "game_date"]
+    games = appearances.groupBy(*day, "game_id").agg(F.count("*").alias("rows"), F.sum("points").alias("points"))
+    players = dealer.deal(appearances.select(*day, "player_id"), *day, "player_id").distinct()
+    both = games.unionByName(players, allowMissingColumns=True)
+    return both.groupBy(*day).agg(
+        F.sum("rows").alias("appearances"),
+        F.count("game_id").alias("game_count"),
+        F.count("player_id").alias("player_count"),
         or_zero(F.sum("points")).alias("total_points"),
     )
 
@@ -44,4 +52,5 @@ def publish_season_folders(
         season = folders.read().agg(F.max("season")).first()[0]
     if season is not None:
         folders.replace_seasons(read_appearances(spark, data_dir, season))
-    return control_totals(folders.read())
+    published = folders.read()
+    return control_totals(published, Dealer.of(published))

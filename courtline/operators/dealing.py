@@ -24,6 +24,8 @@ _SAMPLES_PER_TASK = 200
 # Lanes are hashed to tasks, which comes out even only if there are many more of them.
 _LANES_PER_TASK = 16
 _LANE = "_lane"
+# A sieve has at most so many rows of 64 bits, however many keys it stands for.
+_SIEVE_WORDS = 500_000
 
 
 def _task_rows(spark: SparkSession) -> int:
@@ -70,6 +72,19 @@ class Dealer:
             return rows.join(F.broadcast(table), key, how)
         return self._join_in_lanes(rows, table, key, how, table_tasks)
 
+    def sift(self, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        """Of many rows, drop most of those whose ``key`` is not in ``table``, before a join has to move them.
+
+        Each key sets one bit of a broadcast bitmap, so a row with a match always passes.
+        """
+        if self.tasks <= _FEW_TASKS:
+            return rows
+        word, bit = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_SIEVE_WORDS)), F.pmod(F.xxhash64(key), F.lit(64))
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+        sieve = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
+        return rows.join(F.broadcast(sieve), passes, "left_semi")
+
     def deal_in_lanes(self, rows: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
         """Like :meth:`deal`, but spread a crowded key over lanes. Also name the columns that the rows were dealt by."""
         if self.tasks > _FEW_TASKS and (crowded := self._crowded(key)):

@@ -71,7 +71,10 @@ def read_appearances(
     spark: SparkSession, data_dir: str, season: str | None = None, name: str | None = None
 ) -> DataFrame:
     """Read the appearances of all seasons and names, or of just one."""
-    return join_appearances(*read_season(spark, data_dir, season, name))
+    stats, players, games = read_season(spark, data_dir, season, name)
+    if season is not None:
+        stats = Dealer.of(stats).sift(stats, games, "game_id")
+    return join_appearances(stats, players, games)
 
 
 def count_stats(spark: SparkSession, data_dir: str) -> int:

@@ -79,3 +79,23 @@ def test_the_rollup_tells_players_apart_in_bounded_tasks(spark, messy_dir):
 
 def test_workloads_are_totalled_and_sorted_in_bounded_tasks(spark, messy_dir):
     assert not _shuffles_left_to_spark(physical_plan(jobs.minutes_workload(spark, messy_dir)))
+
+
+def test_sifting_keeps_every_match_and_few_other_rows(spark):
+    rows = spark.range(5000).withColumn("key", F.when(F.col("id") > 0, F.col("id").cast("string")))
+    table = rows.where(F.col("id") % 10 == 1).select("key")
+    kept = {row.id for row in Dealer.of(rows).sift(rows, table, "key").collect()}
+    assert kept >= set(range(1, 5000, 10)) and len(kept) < 510
+
+
+def test_one_season_is_sifted_before_it_is_shuffled(spark, messy_dir):
+    everything = read_appearances(spark, messy_dir)
+    newest = everything.agg(F.max("season")).first()[0]
+    season = read_appearances(spark, messy_dir, newest)
+    assert "LeftSemi" in physical_plan(season)
+    assert_same_rows(season, everything.where(F.col("season") == newest))
+
+
+def test_control_totals_count_players_in_bounded_tasks_without_copying_rows(spark, messy_dir):
+    plan = physical_plan(jobs.publish_season_folders(spark, messy_dir))
+    assert "Expand" not in plan and not any("player_id" in shuffle for shuffle in _shuffles_left_to_spark(plan))
