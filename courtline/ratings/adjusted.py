@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from courtline.functions.sides import of_opponent
 from courtline.operators.components import connected_components
+from courtline.operators.dealing import NO_DEALER, Dealer
 from courtline.operators.fixed_point import solve_fixed_point
 from courtline.operators.joins import join_summary, partitioned_by, with_group_totals
 from courtline.reports.results import has_two_teams, is_result, team_sides
 from courtline.sources.scratch import materialize, materialize_measured
-from courtline.sources.tables import read_appearances, read_table
+from courtline.sources.tables import read_appearances, read_table, stats_dealer
 
 
 def team_ratings(games: DataFrame, shrinkage: float = 10.0) -> DataFrame:
@@ -61,21 +62,17 @@ def team_ratings(games: DataFrame, shrinkage: float = 10.0) -> DataFrame:
     )
 
 
-def adjusted_scoring(appearances: DataFrame, prior_points: float = 1000.0) -> DataFrame:
+def adjusted_scoring(appearances: DataFrame, prior_points: float = 1000.0, dealer: Dealer = NO_DEALER) -> DataFrame:
     """Explain points as the player's ``adjusted_avg`` times the opponent's ease of being scored on.
 
     Ease is the points conceded over the points that those scorers would be expected to make, with
     ``prior_points`` added to both so that little-seen opponents stay near 1. It is solved for as
     a logarithm, which keeps it positive. Appearances need a known opponent and points of 0 or more.
     """
-    pairs, seen = materialize_measured(
-        appearances.withColumn("opponent_id", of_opponent("team_id"))
-        .where(F.col("opponent_id").isNotNull() & (F.col("points") >= 0))
-        .groupBy("player_id", "opponent_id")
-        .agg(F.count("*").alias("games"), F.sum("points").alias("points")),
-        rows=F.count("*"),
-    )
-    player_count, opponent_count = pairs.agg(F.count_distinct("player_id"), F.count_distinct("opponent_id")).first()
+    faced = appearances.withColumn("opponent_id", of_opponent("team_id"))
+    usable = faced.where(F.col("opponent_id").isNotNull() & (F.col("points") >= 0))
+    sums = {"games": F.lit(1), "points": F.col("points")}
+    pairs, seen = materialize_measured(dealer.totals(usable, "player_id", ["opponent_id"], sums), rows=F.count("*"))
     points, games, ease = F.sum("points"), F.sum("games"), F.exp("value").alias("ease")
     adjusted_avg = (points / F.sum(F.col("games") * F.col("ease"))).alias("adjusted_avg")
     expected = F.sum(F.col("games") * F.col("adjusted_avg"))
@@ -92,12 +89,14 @@ def adjusted_scoring(appearances: DataFrame, prior_points: float = 1000.0) -> Da
         partitioned_by(pairs, ["opponent_id"], seen["rows"]) as by_opponent,
         partitioned_by(pairs, ["player_id"], seen["rows"]) as by_player,
     ):
-        unknowns = pairs.select("opponent_id").distinct()
+        unknowns = by_opponent.select("opponent_id").distinct()
+        player_count, opponent_count = by_player.select("player_id").distinct().count(), unknowns.count()
         solved = solve_fixed_point(unknowns, lambda guess: opponents(by_player, players(by_opponent, guess)))
     # The common scale of all eases settles slowest, but is known: the two rules make their mean 1.
     excess = solved.agg(F.log(F.avg(F.exp("value")))).scalar()
     centered = solved.withColumn("value", F.col("value") - excess)
-    return players(pairs, centered, games.alias("games_played"), (points / games).alias("raw_avg"))
+    dealt = dealer.deal(pairs, "player_id")
+    return players(dealt, centered, games.alias("games_played"), (points / games).alias("raw_avg"))
 
 
 def linked_teams(games: DataFrame) -> DataFrame:
@@ -122,7 +121,7 @@ def adjusted_team_ratings(spark: SparkSession, data_dir: str, *, shrinkage: floa
 
 def opponent_adjusted_scoring(spark: SparkSession, data_dir: str, *, season: str | None = None) -> DataFrame:
     """Tell what each player would score per game if every defense were average."""
-    return adjusted_scoring(read_appearances(spark, data_dir, season))
+    return adjusted_scoring(read_appearances(spark, data_dir, season), dealer=stats_dealer(spark, data_dir))
 
 
 def schedule_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from courtline.model.features import feature_rows
 from courtline.model.periods import for_fitting
 from courtline.operators.dealing import TASK_ROWS_SETTING, Dealer
 from courtline.operators.series import MIN_SLICE_ROWS_SETTING, Series, number_rows
+from courtline.ratings import adjusted
+from courtline.sources.scratch import materialize
 from courtline.sources.tables import read_appearances
 from tests.support import assert_matches_sql, assert_same_rows, data_files, physical_plan, settings
 
@@ -99,3 +101,14 @@ def test_one_season_is_sifted_before_it_is_shuffled(spark, messy_dir):
 def test_control_totals_count_players_in_bounded_tasks_without_copying_rows(spark, messy_dir):
     plan = physical_plan(jobs.publish_season_folders(spark, messy_dir))
     assert "Expand" not in plan and not any("player_id" in shuffle for shuffle in _shuffles_left_to_spark(plan))
+
+
+def test_a_step_of_adjusted_scoring_is_the_same_from_bounded_tasks(spark, messy_dir, monkeypatch):
+    def one_step(unknowns, step):
+        return materialize(step(unknowns.withColumn("value", F.lit(0.0))))
+
+    monkeypatch.setattr(adjusted, "solve_fixed_point", one_step)
+    dealt = jobs.opponent_adjusted_scoring(spark, messy_dir)
+    assert not _shuffles_left_to_spark(physical_plan(dealt))
+    with settings(spark, {TASK_ROWS_SETTING: "500000"}):
+        assert_same_rows(dealt, jobs.opponent_adjusted_scoring(spark, messy_dir))
