@@ -15,8 +15,9 @@ from courtline.model.periods import for_fitting
 from courtline.operators.dealing import TASK_ROWS_SETTING, Dealer
 from courtline.operators.series import MIN_SLICE_ROWS_SETTING, Series, number_rows
 from courtline.ratings import adjusted
+from courtline.reports.history import summarize_history
 from courtline.sources.scratch import materialize
-from courtline.sources.tables import read_appearances
+from courtline.sources.tables import read_appearances, stats_dealer
 from tests.support import assert_matches_sql, assert_same_rows, data_files, physical_plan, settings
 
 
@@ -112,3 +113,10 @@ def test_a_step_of_adjusted_scoring_is_the_same_from_bounded_tasks(spark, messy_
     assert not _shuffles_left_to_spark(physical_plan(dealt))
     with settings(spark, {TASK_ROWS_SETTING: "500000"}):
         assert_same_rows(dealt, jobs.opponent_adjusted_scoring(spark, messy_dir))
+
+
+def test_histories_are_summarized_in_bounded_tasks(spark, messy_dir):
+    appearances = read_appearances(spark, messy_dir)
+    summaries = summarize_history(appearances, dealer=stats_dealer(spark, messy_dir))
+    assert not _shuffles_left_to_spark(physical_plan(summaries))
+    assert_same_rows(summaries, summarize_history(appearances))
